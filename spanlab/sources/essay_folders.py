@@ -1,0 +1,84 @@
+"""Essay folders: one UTF-8 file ``<essay_id>.txt`` per essay.
+
+Spark's own file scan would hold the whole listing in the planning process, and it skips empty
+files and names that start with ``_`` or ``.``, all of which are essays here. So tasks list the
+folder and other tasks read the files. A flat folder can only be listed by one task; a corpus too
+large for that may be divided among subfolders, which are listed in parallel.
+"""
+
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from spanlab.execution import task_count
+from spanlab.functions.text import normalize_newlines
+from spanlab.sources import filesystem
+
+SUFFIX = ".txt"
+PATHS_PER_BATCH = 10_000
+ESSAYS_PER_BATCH = 1000
+
+
+def read_essays(spark: SparkSession, folder: str) -> DataFrame:
+    """``essay_id, essay_text`` for every ``.txt`` file, with line ends turned into LF.
+
+    Every action reads the files again, so store the result if it is needed more than once.
+    """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"no essay folder at {folder}")
+    uri = filesystem.qualified_uri(spark, folder)
+
+    def list_top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_store(uri)
+        for entries in batched(_entries(store, root), PATHS_PER_BATCH):
+            paths, is_file = zip(*((entry.path, entry.is_file) for entry in entries))
+            yield pa.record_batch({"path": paths, "is_file": is_file})
+
+    def read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = open_store(uri)
+        for batch in batches:
+            entries = zip(batch["path"].to_pylist(), batch["is_file"].to_pylist())
+            for paths in batched(_files(store, entries), ESSAYS_PER_BATCH):
+                ids = [path.rpartition("/")[2].removesuffix(SUFFIX) for path in paths]
+                texts = [_read_text(store, path) for path in paths]
+                yield pa.record_batch({"essay_id": ids, "essay_text": texts})
+
+    return (
+        spark.range(0, 1, numPartitions=1)
+        .mapInArrow(list_top_level, "path string, is_file boolean")
+        .repartition(task_count(spark), "path")
+        .mapInArrow(read_entries, "essay_id string, essay_text string")
+        .withColumn("essay_text", normalize_newlines("essay_text"))
+    )
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for a Hadoop URI, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _entries(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """The essay files and the subfolders of a folder; hidden and work folders are passed over."""
+    for entry in store.get_file_info(fs.FileSelector(folder)):
+        if entry.type == fs.FileType.Directory:
+            if not entry.base_name.startswith((".", "_")):
+                yield entry
+        elif entry.is_file and entry.base_name.endswith(SUFFIX):
+            yield entry
+
+
+def _files(store: fs.FileSystem, entries: Iterable[tuple[str, bool]]) -> Iterator[str]:
+    for path, is_file in entries:
+        if is_file:
+            yield path
+        else:
+            yield from _files(store, ((item.path, item.is_file) for item in _entries(store, path)))
+
+
+def _read_text(store: fs.FileSystem, path: str) -> str:
+    with store.open_input_stream(path, compression=None) as stream:
+        return stream.read().decode("utf-8", errors="replace")
