@@ -62,9 +62,9 @@ def row_index(
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows under ``order``, led by their ``position`` from 0."""
-    # A limit leaves a single sorted partition, in which the generated ids count up from 0.
-    position = F.monotonically_increasing_id().cast("int").alias("position")
-    return rows.orderBy(*order).limit(n).select(position, "*")
+    # Within a single partition, the generated ids count up from 0.
+    leading = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return leading.selectExpr("int(monotonically_increasing_id()) AS position", "*")
 
 
 def equal_shards(rows: DataFrame, order: Sequence[Column | str], n_shards: int) -> DataFrame:

@@ -16,12 +16,15 @@ def publish_fold_scores(
 ) -> DataFrame:
     """Write the current scores of ``folds``, by default all, and read back every fold's file.
 
-    The files of other folds stay as they are. Invalid rows go to ``quarantine/scores``.
+    The files of other folds stay as they are. All invalid rows go to ``quarantine/scores``.
     """
-    screened = screen_scores(scores if folds is None else scores.where(scores.fold.isin(*folds)))
+    screened = screen_scores(scores)
+    current = latest_scores(screened.accepted)
+    if folds is not None:
+        current = current.where(current.fold.isin(*folds))
     run_together(
         lambda: quarantine(screened, output_folder, f"{QUARANTINE}/scores"),
-        lambda: csv_files.write_fold_predictions(latest_scores(screened.accepted), output_folder),
+        lambda: csv_files.write_fold_predictions(current, output_folder),
     )
     return csv_files.read_fold_predictions(scores.sparkSession, output_folder)
 

@@ -90,7 +90,7 @@ def load_test_spans(
     """The usable test spans and their essays. A template, if present, must have our layout."""
     template = f"{input_folder}/{TEMPLATE_FILE}"
     if filesystem.exists(spark, template):
-        csv_files.read_predictions(spark, template).first()
+        csv_files.read_predictions(spark, template)
     corpus = load_corpus(spark, input_folder, "test")
     return usable_spans(corpus, output_folder, "test"), corpus.essays
 

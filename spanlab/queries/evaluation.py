@@ -129,9 +129,9 @@ WITH passes AS (
     SELECT *, [exp(x - list_max(mean_logits)) FOR x IN mean_logits] AS odds
     FROM ({FORWARD_PASSES_SQL}) JOIN ({SPAN_LABELS_SQL}) USING (discourse_id))
 SELECT fold, batch_id, label,
-       list_avg([ln(list_sum([exp(x - list_max(h)) FOR x IN h])) + list_max(h) - h[label + 1]
+       list_avg([ln(list_sum([exp(x - list_max(h)) FOR x IN h])) + (list_max(h) - h[label + 1])
                  FOR h IN heads]) AS loss,
-       ln(list_sum(odds)) + list_max(mean_logits) - mean_logits[label + 1] AS loss_of_mean,
+       ln(list_sum(odds)) + (list_max(mean_logits) - mean_logits[label + 1]) AS loss_of_mean,
        odds[1] / list_sum(odds) AS ineffective, odds[2] / list_sum(odds) AS adequate,
        odds[3] / list_sum(odds) AS effective
 FROM passes

@@ -1,6 +1,6 @@
 """Span, fold and prediction files: CSV with a header, in which text survives unchanged.
 
-Every reader declares its schema and fails on a file with a different header. An empty field is
+Every reader declares its schema and fails on a header that does not fit it. An empty field is
 read as null; the texts ``NA`` and ``null`` stay texts.
 """
 
@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spanlab.execution import local_table
 from spanlab.schemas import (
@@ -15,12 +16,12 @@ from spanlab.schemas import (
     FOLD_FILE_SCHEMA,
     SCORE_COLUMNS,
     SPAN_COLUMNS,
-    SPAN_SCHEMA,
-    UNLABELLED_SCHEMA,
+    UNLABELLED_COLUMNS,
 )
 
 FOLD_FILE = "train_folds"
 FOLD_PREDICTIONS = "predictions"
+PREDICTION_HEADER = ["discourse_id", *CLASS_NAMES]
 PREDICTION_SCHEMA = ", ".join(["discourse_id string", *(f"{name} double" for name in CLASS_NAMES)])
 
 READ_OPTIONS = {
@@ -43,9 +44,15 @@ WRITE_OPTIONS = {
 def read_spans(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """Spans from a CSV file or a folder of them.
 
-    Texts hold line breaks, so a file cannot be split: deliver a large corpus as many files.
+    Columns are found by name and are all declared as strings; further columns are ignored. Texts
+    hold line breaks, so a file cannot be split: deliver a large corpus as many files.
     """
-    return _read(spark, path, SPAN_SCHEMA if labelled else UNLABELLED_SCHEMA)
+    columns = SPAN_COLUMNS if labelled else UNLABELLED_COLUMNS
+    header = _header(spark, path)
+    if missing := [name for name in columns if name not in header]:
+        raise ValueError(f"the header of {path} lacks the columns {missing}")
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return _read(spark, path, schema).select(*columns)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -71,6 +78,8 @@ def write_predictions(scores: DataFrame, folder: str, name: str) -> str:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """A prediction file or template, with the class columns in lower case."""
+    if (header := _header(spark, path)) != PREDICTION_HEADER:
+        raise ValueError(f"the header of {path} is {header}, not {PREDICTION_HEADER}")
     return _read(spark, path, PREDICTION_SCHEMA).toDF("discourse_id", *SCORE_COLUMNS)
 
 
@@ -94,7 +103,12 @@ def read_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return scores.toDF(*columns, "fold").select("fold", *columns)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The header of one file. The scan then holds every other file to the same one."""
+    return spark.read.csv(path, header=True, inferSchema=False).columns
+
+
+def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.csv(path, schema, **READ_OPTIONS)
 
 
