@@ -3,7 +3,6 @@
 SEED = 42
 N_FOLDS = 5
 
-VOCABULARY = "piece_bpe_32k.model"
 MAX_LEN = 1024
 BATCH_SIZE = 8
 

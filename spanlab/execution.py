@@ -1,20 +1,33 @@
 """Shared scratch space, lineage cuts and other small helpers for running jobs."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spanlab.sources.filesystem import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Compressed text grows several times over in memory, so a higher session threshold is not followed.
+MAX_BROADCAST_BYTES = 16 * 2**20
+# How much input is worth a task of its own, and how much Spark gives to one task by default.
+MIN_TASK_BYTES = 128 * 2**10
+MAX_TASK_BYTES = 128 * 2**20
+
+_table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +43,6 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spanlab-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -40,34 +52,61 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialize` wrote within it.
+
+    Results may be read from those tables, so write or collect them inside the block.
+    """
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _table_folder.set(folder)
+        try:
+            yield
+        finally:
+            _table_folder.reset(outer)
+
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive executors.
 
-def as_parquet(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for wide rows that are read again a few columns at a time."""
+    Unlike a checkpoint, the table is compact, can be read a column at a time and has a known size.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = f"{_table_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from; enormous if Spark does not know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's inputs together lie within the session's broadcast threshold.
+
+    Spark applies the threshold to an estimate that multiplies the sizes of joined inputs.
+    """
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(table) <= min(settings.autoBroadcastJoinThreshold(), MAX_BROADCAST_BYTES)
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to occupy the cluster and to respect its shuffle sizing."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it is too small to occupy them.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come from too few files to occupy the cores, before a CPU-heavy step.
 
-    Meant for input to CPU-heavy steps. A scan of several waves of tasks is returned unchanged, so
-    large tables pay for no extra shuffle.
+    Large or many-file inputs are returned unchanged, and so pay for no extra shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    starved = size <= cores * MAX_TASK_BYTES and 0 < len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if starved else rows
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -86,9 +125,17 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A long list or dict as one literal; ``lit`` would make a call to the JVM for each entry."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def run_together(*actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [result.result() for result in pending]

@@ -7,8 +7,11 @@ bytes per text, and every join back to the rows is a skew-safe :func:`lookup`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlab import defaults
+from spanlab.execution import materialize
 from spanlab.functions.text import text_digest
-from spanlab.operators.joins import lookup
+from spanlab.operators.folds import attach_folds
+from spanlab.operators.joins import lookup, measured
 from spanlab.operators.ordering import first_rows
 from spanlab.schemas import RATING
 
@@ -22,7 +25,7 @@ def duplicate_rows(spans: DataFrame) -> DataFrame:
     """
     keyed = _with_digest(spans)
     repeated = keyed.groupBy("_text").agg(F.expr("count(*) AS n_same")).where("n_same > 1")
-    return lookup(keyed, repeated, "_text").drop("_text")
+    return lookup(keyed, measured(repeated), "_text").drop("_text")
 
 
 def flag_matches(spans: DataFrame, text: str) -> DataFrame:
@@ -79,7 +82,7 @@ def conflict_rows(spans: DataFrame) -> DataFrame:
         .select("_text")
         .distinct()
     )
-    return lookup(keyed, conflicting, "_text").drop("_text")
+    return lookup(keyed, measured(conflicting), "_text").drop("_text")
 
 
 def with_text_kind(rows: DataFrame, spans: DataFrame) -> DataFrame:
@@ -93,30 +96,32 @@ def with_text_kind(rows: DataFrame, spans: DataFrame) -> DataFrame:
         .where("n > 1")
         .selectExpr("_text AS text_digest", "if(n_ratings > 1, 'conflict', 'duplicate') AS kind")
     )
-    return lookup(rows, kinds, "text_digest", "left").drop("text_digest").fillna({"kind": "unique"})
+    judged = lookup(rows, measured(kinds), "text_digest", "left")
+    return judged.drop("text_digest").fillna({"kind": "unique"})
 
 
-def cross_fold_duplicates(folded: DataFrame) -> DataFrame:
+def cross_fold_duplicates(
+    spans: DataFrame, folds: DataFrame, n_folds: int = defaults.N_FOLDS
+) -> DataFrame:
     """Texts that occur in several folds, and so leak from training into validation.
 
-    A text may occur in any number of essays, so essays are counted by grouping on them first;
-    only the folds and ratings of a text are ever held as sets.
+    The counting is done on digests; only the texts that turn out to leak are fetched.
     """
-    per_essay = (
-        folded.where("kfold >= 0 AND discourse_text IS NOT NULL")
-        .groupBy("discourse_text", "essay_id", "kfold", RATING)
-        .count()
-    )
-    return (
-        per_essay.groupBy("discourse_text")
+    keyed = _with_digest(spans.where("discourse_text IS NOT NULL"))
+    own_folds = ", ".join(f"max(if(kfold = {fold}, kfold, NULL))" for fold in range(n_folds))
+    leaks = materialize(
+        attach_folds(keyed.drop("discourse_text"), folds)
+        .where("kfold >= 0")
+        .groupBy("_text")
         .agg(
-            F.expr("sum(count) AS n_rows"),
+            F.expr("count(*) AS n_rows"),
             F.expr("count(DISTINCT essay_id) AS n_essays"),
-            F.expr("sort_array(collect_set(kfold)) AS folds"),
+            F.expr(f"array_compact(array({own_folds})) AS folds"),
             F.expr(f"count(DISTINCT {RATING}) AS n_labels"),
         )
         .where("size(folds) > 1")
     )
+    return lookup(keyed, leaks, "_text").select("discourse_text", *leaks.columns[1:]).distinct()
 
 
 def _with_digest(spans: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spanlab import defaults
 from spanlab.execution import local_table
 from spanlab.functions.labels import stratum_key
-from spanlab.operators.joins import lookup
+from spanlab.operators.joins import broadcast_if_small, lookup
 from spanlab.operators.ordering import row_index
 from spanlab.schemas import RATING
 
@@ -46,13 +46,10 @@ def group_kfold(spans: DataFrame, n_folds: int = defaults.N_FOLDS) -> DataFrame:
     fold from its rank among the essays of its size.
     """
     sizes = spans.where("essay_id != ''").groupBy("essay_id").agg(F.expr("count(*) AS n_rows"))
-    ranked, counts = row_index(sizes, [F.desc("essay_id")], "rank", within=["n_rows"])
+    ranked, counts = row_index(sizes, [F.desc("essay_id")], "rank", within="n_rows")
     require_enough_essays(counts.total(), n_folds)
-    deals = local_table(
-        spans.sparkSession,
-        list(plan_deals({size: n for (size,), n in counts.items()}, n_folds)),
-        "size bigint, start bigint, stop bigint, folds array<int>",
-    )
+    schema = "size bigint, start bigint, stop bigint, folds array<int>"
+    deals = local_table(spans.sparkSession, list(plan_deals(counts, n_folds)), schema)
     return ranked.join(
         F.broadcast(deals), F.expr("n_rows = size AND rank >= start AND rank < stop")
     ).selectExpr("essay_id", "n_rows", "folds[int(pmod(rank - start, size(folds)))] AS kfold")
@@ -89,7 +86,7 @@ def attach_folds(spans: DataFrame, folds: DataFrame) -> DataFrame:
 
 def fold_essays(essays: DataFrame, folds: DataFrame) -> DataFrame:
     """Give essays their ``kfold``, so that spans get text and fold from a single lookup."""
-    return essays.join(folds.select("essay_id", "kfold"), "essay_id")
+    return essays.join(broadcast_if_small(folds.select("essay_id", "kfold")), "essay_id")
 
 
 def side_of(held_out: int) -> Column:
@@ -100,7 +97,7 @@ def side_of(held_out: int) -> Column:
 def train_valid_split(folded: DataFrame, held_out: int) -> DataFrame:
     """Add ``side`` and number each side afresh by span id, as ``row_index``."""
     sided = folded.withColumn("side", side_of(held_out))
-    return row_index(sided, ["discourse_id"], within=["side"]).rows
+    return row_index(sided, ["discourse_id"], within="side").rows
 
 
 def fold_label_counts(spans: DataFrame, folds: DataFrame) -> DataFrame:
@@ -154,7 +151,7 @@ def _count_by_fold(rows: DataFrame, folds: DataFrame, column: str) -> DataFrame:
         rows.where(F.col(column).isNotNull())
         .groupBy("essay_id", column)
         .count()
-        .join(folds, "essay_id")
+        .join(broadcast_if_small(folds), "essay_id")
         .groupBy("kfold", column)
         .agg(F.expr("sum(count) AS n"))
     )

@@ -1,20 +1,46 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A side is broadcast only after :func:`~spanlab.execution.is_small` has checked its size. Beyond
+that size each function has a shuffling way that gives the same rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import local_table, task_count
+from spanlab.execution import is_small, materialize, task_count
 
 # A key is cut into one slice per this many rows.
 SLICE_ROWS = 512
 # Only the heaviest keys are cut. Any other key holds less than 1 / HEAVY_KEYS of the rows.
 HEAVY_KEYS = 4096
-# The most rows that ``lookup_rare`` will broadcast.
-BROADCAST_ROWS = 20_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if is_small(table) else table
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """A table that is usually far smaller than its inputs, stored so that its true size is known.
+
+    Adaptive execution would learn that size only after shuffling the other side of the join.
+    """
+    return table if is_small(table) else materialize(table)
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join on the columns of ``keys`` that leaves ``rows`` in place if it can."""
+    return rows.join(broadcast_if_small(measured(keys.distinct())), keys.columns, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join span rows to a table with at most one row per ``key``; ``how`` is inner or left.
+    """Join span rows to a table with at most one row per ``key``; ``how`` is inner or left."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return sliced_lookup(rows, table, key, how)
+
+
+def sliced_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The shuffling :func:`lookup`, salted where the data calls for it.
 
     Rows of a heavy key are dealt into slices, and the table's row is repeated once per slice.
     Ordinary keys are not repeated, so the table is shuffled about once. Adaptive skew handling
@@ -23,9 +49,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     The slice is a hash of the span id and of the partition that the row comes from. The latter
     separates copies of one row and, unlike a random number, is the same when a task is retried.
     """
-    max_slices = 4 * task_count(rows.sparkSession)
+    max_slices = 16 * task_count(rows.sparkSession)
     heavy = F.broadcast(
-        rows.where(F.col(key).isNotNull())
+        rows.where(f"{key} IS NOT NULL")
         .groupBy(key)
         .count()
         .where(f"count > {SLICE_ROWS}")
@@ -34,22 +60,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
         .selectExpr(key, f"int(least(ceil(count / {SLICE_ROWS}), {max_slices})) AS _slices")
     )
     slices = f"coalesce(_slices, if({key} IS NULL, {max_slices}, 1))"
-    sliced_rows = rows.join(heavy, key, "left").withColumn(
-        "_slice", F.expr(f"pmod(hash(discourse_id, spark_partition_id()), {slices})")
+    sliced_rows = rows.join(heavy, key, "left").selectExpr(
+        "* EXCEPT (_slices)", f"pmod(hash(discourse_id, spark_partition_id()), {slices}) AS _slice"
     )
-    sliced_table = table.join(heavy, key, "left").withColumn(
-        "_slice", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
+    sliced_table = table.join(heavy, key, "left").selectExpr(
+        "* EXCEPT (_slices)", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
     )
-    return sliced_rows.join(sliced_table, [key, "_slice"], how).drop("_slice", "_slices")
-
-
-def lookup_rare(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table of exceptions, which is usually tiny.
-
-    If it proves to be so it is broadcast and ``rows`` are not shuffled at all; otherwise the
-    join falls back on :func:`lookup`.
-    """
-    found = table.limit(BROADCAST_ROWS + 1).collect()
-    if len(found) > BROADCAST_ROWS:
-        return lookup(rows, table, key, "left")
-    return rows.join(F.broadcast(local_table(rows.sparkSession, found, table.schema)), key, "left")
+    return sliced_rows.join(sliced_table.hint("merge"), [key, "_slice"], how).drop("_slice")

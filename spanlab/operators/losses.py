@@ -45,8 +45,9 @@ def forward_pass_losses(head_logits: DataFrame, spans: DataFrame) -> DataFrame:
     which is what gets predicted.
     """
     passes = average_logits(sound_head_logits(head_logits).join(span_labels(spans), "discourse_id"))
+    heads = F.col("logits").cast("array<array<double>>")
     summed = F.aggregate(
-        "logits", F.lit(0.0), lambda total, head: total + cross_entropy(class_values(head), "label")
+        heads, F.lit(0.0), lambda total, head: total + cross_entropy(class_values(head), "label")
     )
     mean_logits = class_values("mean_logits")
     return passes.withColumns(

@@ -8,56 +8,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import local_table, materialize, task_count
+from spanlab.execution import constant, materialize, task_count
 
 # Copies of one row are written out again in runs of this many.
 COPY_RUN = 10_000
 
 
 class Numbered(NamedTuple):
-    """Numbered rows, and the row count of each group (of ``()`` if there are no groups)."""
+    """Numbered rows, and the row count of each group; of group 0 if there are no groups."""
 
     rows: DataFrame
-    counts: Counter[tuple]
+    counts: Counter
 
 
 def row_index(
     rows: DataFrame,
     order: Sequence[Column | str],
     name: str = "row_index",
-    within: Sequence[str] = (),
+    within: str | None = None,
 ) -> Numbered:
-    """Number rows from 0 without gaps under ``order``, afresh in each group of ``within``.
+    """Number rows from 0 without gaps under ``order``, afresh for each value of ``within``.
 
-    Rows are range-partitioned, sorted and checkpointed; each partition then adds the count of the
-    rows before it. One count per partition and group is collected, so ``within`` must have few
-    distinct values, while a group may be of any size. Rows that tie on ``order`` should be
+    Rows are range-partitioned, sorted and stored; each partition then adds the count of the rows
+    before it. One count per partition and group is collected, so ``within`` must have few distinct
+    values, while a group may be of any size. Rows that tie on ``order`` should be
     interchangeable: they are split by their source partition, so that no tie outgrows a task.
 
     The input is read twice, once to choose the ranges. Materialize it first if that is costly.
     """
-    keys = [*within, *order, "_source"]
+    keys = ["_group", *order, "_source"]
     ranked = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
+        rows.selectExpr("*", f"{within or 0} AS _group", "spark_partition_id() AS _source")
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .drop("_source")
-        .withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id")
     )
-    runs = ranked.groupBy("_part", *within).agg(
-        F.min(name).alias("_shift"), F.count("*").alias("_rows")
-    )
-    counts, shifts = Counter(), []
-    for part, *group, first, size in sorted(runs.collect(), key=lambda run: run["_part"]):
-        shifts.append((part, *group, counts[tuple(group)] - first))
-        counts[tuple(group)] += size
-
-    shift_table = local_table(rows.sparkSession, shifts, runs.schema[:-1])
-    same_run = [ranked[key].eqNullSafe(shift_table[key]) for key in ("_part", *within)]
-    numbered = ranked.join(F.broadcast(shift_table), same_run).select(
-        *(ranked[column] for column in rows.columns), F.expr(f"{name} + _shift AS {name}")
-    )
-    return Numbered(numbered, counts)
+    runs = ranked.groupBy("_part", "_group").agg(F.expr("min(_id) AS first"), F.expr("count(*)"))
+    counts, part_shifts, group_starts, n_before = Counter(), {}, {}, 0
+    for part, group, first, size in sorted(runs.collect(), key=lambda run: run.first):
+        part_shifts.setdefault(part, n_before - first)
+        group_starts.setdefault(group, n_before)
+        counts[group] += size
+        n_before += size
+
+    shifts = [part_shifts.get(part, 0) for part in range(max(part_shifts, default=0) + 1)]
+    position = F.col("_id") + F.get(constant(shifts, "array<bigint>"), "_part")
+    if within:
+        # A map is searched from its start, so the largest groups come first.
+        starts = {group: group_starts[group] for group, _ in counts.most_common()}
+        null_start = F.lit(starts.pop(None, 0))
+        start = constant(starts, "map<string, bigint>")[F.expr("string(_group)")]
+        position -= F.coalesce(start, null_start)
+    return Numbered(ranked.select(*rows.columns, position.alias(name)), counts)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
+from spanlab.execution import spread
 from spanlab.functions.sequences import attention_mask, frame_sequence, segment_ids, token_budget
 from spanlab.functions.text import normalize_newlines, span_prompt
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary, tokenize
@@ -35,7 +36,7 @@ def tokenize_prompts(spans: DataFrame, vocabulary: Vocabulary, keep: int | None)
     """
     rated = spans if RATING in spans.columns else with_placeholder_rating(spans)
     return (
-        with_label(rated)
+        with_label(spread(rated))
         .where(f"{HAS_PROMPT} AND label IS NOT NULL")
         .withColumn("_tokens", tokenize(span_prompt(), vocabulary, keep))
         .selectExpr(
@@ -49,7 +50,7 @@ def tokenize_prompts(spans: DataFrame, vocabulary: Vocabulary, keep: int | None)
 def tokenize_essays(essays: DataFrame, vocabulary: Vocabulary, keep: int | None) -> DataFrame:
     """Replace ``essay_text`` by ``essay_ids`` (at most ``keep``) and the full count ``n_essay``."""
     tokens = tokenize(normalize_newlines("essay_text"), vocabulary, keep)
-    return essays.withColumn("_tokens", tokens).selectExpr(
+    return spread(essays).withColumn("_tokens", tokens).selectExpr(
         "* EXCEPT (essay_text, _tokens)", "_tokens.ids AS essay_ids", "_tokens.n AS n_essay"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlab.functions.labels import label_of
-from spanlab.operators.joins import lookup_rare
+from spanlab.operators.joins import lookup, measured
 from spanlab.schemas import PLACEHOLDER_RATING, RATING
 
 # What is wrong with a span, in order of precedence.
@@ -62,7 +62,7 @@ def screen_spans(spans: DataFrame, essays: DataFrame, check_labels: bool = True)
     label = label_of() if check_labels and RATING in spans.columns else F.lit(0)
     cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in SPAN_FAULTS.items())
     return Screened(
-        lookup_rare(spans, missing, "essay_id")
+        lookup(spans, measured(missing), "essay_id", "left")
         .withColumn("_label", label)
         .select(*spans.columns, F.expr(f"CASE {cases} END AS reason"))
     )

@@ -6,7 +6,6 @@ the corpus, and since an essay's fold follows from its id, no join is needed to
 """
 
 import itertools
-import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
+from spanlab.execution import constant
 from spanlab.functions.labels import stratum_key
 from spanlab.functions.text import is_filled
 from spanlab.operators.folds import NO_FOLD, require_enough_essays
@@ -36,7 +36,7 @@ class StratifiedFolds:
 
     def kfold(self) -> Column:
         """The fold of a row with an ``essay_id``; ``NO_FOLD`` if that is null or empty."""
-        folds = F.from_json(F.lit(json.dumps(self.lot_folds)), "array<int>")
+        folds = constant(self.lot_folds, "array<int>")
         return F.when(is_filled("essay_id"), F.get(folds, _lot(self.salt))).otherwise(NO_FOLD)
 
 

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlab.execution import as_parquet, run_together, spread
+from spanlab.execution import materialize, run_together, spread
 from spanlab.operators.duplicates import (
     conflict_rows,
     conflict_texts,
@@ -24,7 +24,7 @@ def audit_span_file(spark: SparkSession, span_file: str, report_folder: str) ->
     The tables are ``column_info``, ``column_profile``, ``unknown_labels``, ``type_counts``,
     ``duplicate_rows``, ``conflicts``, ``conflict_texts`` and ``conflict_rows``.
     """
-    spans = as_parquet(spread(read_spans(spark, span_file)))
+    spans = materialize(spread(read_spans(spark, span_file)))
     report: dict[str, DataFrame] = {}
 
     def publish(name: str, rows: DataFrame) -> DataFrame:

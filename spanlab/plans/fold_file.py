@@ -21,6 +21,5 @@ def make_fold_file(
     """
     spans = read_spans(spark, span_file)
     folds = plan_stratified_folds(spans, n_folds, seed)
-    shuffled = with_shuffle_key(spans, seed).repartition("shuffle_key")
-    folded = shuffled.sortWithinPartitions("shuffle_key").withColumn("kfold", folds.kfold())
-    return read_folds(spark, write_folds(folded, output_folder))
+    folded = with_shuffle_key(spans, seed).withColumn("kfold", folds.kfold())
+    return read_folds(spark, write_folds(folded.orderBy("shuffle_key"), output_folder))

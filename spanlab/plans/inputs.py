@@ -2,22 +2,25 @@
 
 Its layout is ``train.csv`` and ``test.csv`` for the spans, each a file or a folder of files,
 ``train/`` and ``test/`` for the essays, and ``sample_submission.csv`` for the prediction layout.
+A Parquet table such as ``train_essays.parquet`` takes the place of the files it stands for, which
+suits a corpus of very many essays.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlab.execution import as_parquet, run_together, spread
+from spanlab.execution import materialize, run_together
 from spanlab.operators.corpus import concat_parts
 from spanlab.operators.folds import group_kfold
 from spanlab.operators.scores import match_template
 from spanlab.operators.screening import screen_spans
+from spanlab.sources import filesystem
 from spanlab.sources.csv_files import read_predictions, read_spans
-from spanlab.sources.essay_folders import read_essays
-from spanlab.sources.tables import QUARANTINE, quarantine, write_table
+from spanlab.sources.tables import QUARANTINE, quarantine, read_table, write_table
+from spanlab.sources.text_folders import read_essays, scan_essays
 
 PARTS = ("train", "test")
 TEMPLATE_FILE = "sample_submission.csv"
@@ -31,37 +34,42 @@ class Corpus(NamedTuple):
 def load_corpus(spark: SparkSession, input_folder: str, part: str) -> Corpus:
     """The spans and essays of ``train`` or ``test``.
 
-    Both are parsed once and kept as Parquet, since jobs go over their id columns several times.
+    Files are parsed once and kept as Parquet, since jobs go over the id columns several times.
     """
-    spans = read_spans(spark, f"{input_folder}/{part}.csv", labelled=part == "train")
-    essays = read_essays(spark, f"{input_folder}/{part}")
-    return Corpus(*run_together(lambda: as_parquet(spread(spans)), lambda: as_parquet(essays)))
 
+    def load(table: str, parse: Callable[[], DataFrame]) -> DataFrame:
+        is_stored = filesystem.exists(spark, f"{input_folder}/{table}.parquet")
+        return read_table(spark, input_folder, table) if is_stored else parse()
 
-def usable_spans(corpus: Corpus, output_folder: str, part: str, strict: bool = False) -> DataFrame:
-    """The spans that can be prepared. The others go to ``quarantine/<part>`` with a reason."""
-    return quarantine(screen_spans(*corpus), output_folder, f"{QUARANTINE}/{part}", strict)
+    def parse_spans() -> DataFrame:
+        return materialize(read_spans(spark, f"{input_folder}/{part}.csv", part == "train"))
+
+    spans, essays = run_together(
+        lambda: load(f"{part}_spans", parse_spans),
+        lambda: load(f"{part}_essays", lambda: read_essays(spark, f"{input_folder}/{part}")),
+    )
+    return Corpus(spans, essays)
 
 
 def screen_and_fold(
     corpus: Corpus, output_folder: str, n_folds: int, strict: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The usable training spans and the fold table.
+) -> DataFrame:
+    """Quarantine the unusable training spans and return the fold table.
 
     Folds are dealt from all rows, so repairing a bad row later moves no essay to another fold.
     """
-    usable, folds = run_together(
-        lambda: usable_spans(corpus, output_folder, "train", strict),
+    _, folds = run_together(
+        lambda: quarantine(screen_spans(*corpus), output_folder, f"{QUARANTINE}/train", strict),
         lambda: group_kfold(corpus.spans, n_folds),
     )
-    return usable, folds
+    return folds
 
 
 def build_essay_table(
     spark: SparkSession, input_folder: str, output_folder: str, parts: Sequence[str] = PARTS
 ) -> DataFrame:
     """Write the essay folders as the table ``essays``: ``folder, essay_id, essay_text, n_chars``."""
-    folders = {part: read_essays(spark, f"{input_folder}/{part}") for part in parts}
+    folders = {part: scan_essays(spark, f"{input_folder}/{part}") for part in parts}
     essays = concat_parts(folders, "folder").selectExpr("*", "length(essay_text) AS n_chars")
     return write_table(essays, output_folder, "essays")
 
@@ -71,6 +79,18 @@ def check_template(template_file: str, spans: DataFrame) -> DataFrame:
     return match_template(read_predictions(spans.sparkSession, template_file), spans)
 
 
+def validate_input_folder(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    parts: Sequence[str] = PARTS,
+    strict: bool = False,
+) -> DataFrame:
+    """Find every span of an input folder that would break preparation, with the reason."""
+    corpora = {part: load_corpus(spark, input_folder, part) for part in parts}
+    return validate_corpora(corpora, output_folder, strict)
+
+
 def validate_corpora(
     corpora: Mapping[str, Corpus], output_folder: str, strict: bool = False
 ) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import materialize, run_together
-from spanlab.operators.scores import blend_for_spans, latest_scores, screen_scores
+from spanlab.operators.scores import blend_folds, blend_for_spans, latest_scores, screen_scores
 from spanlab.operators.screening import Screened
 from spanlab.sources import csv_files
 from spanlab.sources.tables import QUARANTINE, quarantine
 
+SUBMISSION = "submission"
+
 
 def publish_fold_scores(
     scores: DataFrame, output_folder: str, folds: Sequence[int] | None = None
@@ -37,6 +39,13 @@ def publish_blend(spans: DataFrame, scores: DataFrame, output_folder: str) -> Da
     blended = Screened(materialize(blend_for_spans(spans, scores).rows))
     run_together(
         lambda: quarantine(blended, output_folder, "unscored"),
-        lambda: csv_files.write_predictions(blended.accepted, output_folder, "submission"),
+        lambda: csv_files.write_predictions(blended.accepted, output_folder, SUBMISSION),
     )
     return blended.accepted
+
+
+def blend_prediction_files(spark: SparkSession, scoring_folder: str) -> DataFrame:
+    """Average the per-fold prediction files of a scoring folder into its ``submission``."""
+    blended = blend_folds(csv_files.read_fold_predictions(spark, scoring_folder))
+    path = csv_files.write_predictions(blended, scoring_folder, SUBMISSION)
+    return csv_files.read_predictions(spark, path)

@@ -13,13 +13,16 @@ from spanlab.execution import run_together
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary
 from spanlab.operators.features import encode_features
 from spanlab.operators.heads import linear_logits, with_probabilities
-from spanlab.plans.inputs import TEMPLATE_FILE, load_corpus, usable_spans
+from spanlab.operators.screening import screen_spans
+from spanlab.plans.inputs import TEMPLATE_FILE, Corpus, load_corpus
 from spanlab.schemas import SCORE_COLUMNS
 from spanlab.sources import csv_files, filesystem
-from spanlab.sources.tables import read_table
+from spanlab.sources.tables import QUARANTINE, quarantine, read_table
 from spanlab.sources.weights import Heads, load_embeddings, load_heads
 from spanlab.training.classifier import classifier_features, predict_proba
+from spanlab.training.fine_tuning import encoder_probabilities
 from spanlab.training.model_store import ModelStore
+from spanlab.training.settings import EncoderSettings
 
 
 def score_with_models(
@@ -29,11 +32,14 @@ def score_with_models(
     output_folder: str,
     folds: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Score with the classifiers that training saved; returns all prediction files, read back."""
+    """Score with the classifiers or encoders of a training folder, and read all files back."""
     models = ModelStore(spark, training_folder).require(folds)
-    spans, essays = load_test_spans(spark, input_folder, output_folder)
-    scores = predict_proba(classifier_features(spans, essays, models[0].settings), models)
-    return publish_folds(scores, spans, [model.fold for model in models], output_folder)
+    corpus = load_test_corpus(spark, input_folder)
+    if isinstance(models[0].settings, EncoderSettings):
+        scores = encoder_probabilities(*corpus, models)
+    else:
+        scores = predict_proba(classifier_features(*corpus, models[0].settings), models)
+    return publish_folds(scores, corpus, [model.fold for model in models], output_folder)
 
 
 def score_with_heads(
@@ -46,12 +52,12 @@ def score_with_heads(
     max_len: int = defaults.MAX_LEN,
 ) -> DataFrame:
     """Score with the tables ``token_embeddings`` and ``head_weights`` of ``weights_folder``."""
-    (embeddings, heads), (spans, essays) = run_together(
+    (embeddings, heads), corpus = run_together(
         lambda: load_stored_weights(spark, weights_folder, vocabulary, folds),
-        lambda: load_test_spans(spark, input_folder, output_folder),
+        lambda: load_test_corpus(spark, input_folder),
     )
-    scores = head_probabilities(spans, essays, embeddings, heads, vocabulary, max_len)
-    return publish_folds(scores, spans, heads.folds, output_folder)
+    scores = head_probabilities(*corpus, embeddings, heads, vocabulary, max_len)
+    return publish_folds(scores, corpus, heads.folds, output_folder)
 
 
 def load_stored_weights(
@@ -84,26 +90,27 @@ def head_probabilities(
     return with_probabilities(linear_logits(features, "features", heads))
 
 
-def load_test_spans(
-    spark: SparkSession, input_folder: str, output_folder: str
-) -> tuple[DataFrame, DataFrame]:
-    """The usable test spans and their essays. A template, if present, must have our layout."""
+def load_test_corpus(spark: SparkSession, input_folder: str) -> Corpus:
+    """The test spans and essays. A template, if present, must have the layout that is written."""
     template = f"{input_folder}/{TEMPLATE_FILE}"
     if filesystem.exists(spark, template):
         csv_files.read_predictions(spark, template)
-    corpus = load_corpus(spark, input_folder, "test")
-    return usable_spans(corpus, output_folder, "test"), corpus.essays
+    return load_corpus(spark, input_folder, "test")
 
 
 def publish_folds(
-    scores: DataFrame, spans: DataFrame, folds: Sequence[int], output_folder: str
+    scores: DataFrame, corpus: Corpus, folds: Sequence[int], output_folder: str
 ) -> DataFrame:
-    """Write the scores of ``spans``, copies once, and read back the files of all folds."""
+    """Write a corpus's scores, copies once, and its quarantine; read back the files of all folds."""
     spark = scores.sparkSession
-    if spans.isEmpty():
+    screened = screen_spans(*corpus)
+    key = ["fold", "discourse_id"]
+    distinct = scores.select(*key, *SCORE_COLUMNS).dropDuplicates(key)
+    nothing_scored, *_ = run_together(
+        screened.accepted.isEmpty,
+        lambda: quarantine(screened, output_folder, f"{QUARANTINE}/test"),
+        lambda: csv_files.write_fold_predictions(distinct, output_folder),
+    )
+    if nothing_scored:
         csv_files.write_empty_fold_predictions(spark, output_folder, folds)
-    else:
-        key = ["fold", "discourse_id"]
-        distinct = scores.select(*key, *SCORE_COLUMNS).dropDuplicates(key)
-        csv_files.write_fold_predictions(distinct, output_folder)
     return csv_files.read_fold_predictions(spark, output_folder)

@@ -156,10 +156,9 @@ FROM ({PASS_LOSSES_SQL}) GROUP BY fold, batch_id
 
 def evaluate_stored_heads(spark: SparkSession, tables: str) -> DataFrame:
     """From raw text: the log loss of each stored classifier on each fold of the labelled spans."""
-    weights, folds, (spans, essays) = run_together(
-        lambda: load_stored_weights(spark, tables),
-        lambda: group_kfold(read_table(spark, tables, "train_spans")),
-        lambda: read_corpus(spark, tables, "train"),
+    spans, essays = read_corpus(spark, tables, "train")
+    weights, folds = run_together(
+        lambda: load_stored_weights(spark, tables), lambda: group_kfold(spans)
     )
     scored = head_probabilities(spans, fold_essays(essays, folds), *weights)
     measured = scored.withColumn("log_loss", log_loss(SCORE_COLUMNS, "label"))

@@ -6,7 +6,7 @@ from spanlab.execution import scratch_folder
 from spanlab.functions.tokens import BYTE_BPE, PIECE_BPE, vocabulary_named
 from spanlab.operators import batches, samples, sketches
 from spanlab.operators.screening import screen_spans
-from spanlab.sources.tables import quarantine, read_corpus, read_table
+from spanlab.sources.tables import quarantine, read_corpus
 
 LENGTH_PERCENTS = (25, 50, 75, 90, 99)
 
@@ -16,8 +16,7 @@ def attach_context(spark: SparkSession, tables: str, strict: bool = False) -> Da
 
     Spans without essay, type or text are quarantined or, if ``strict``, an error.
     """
-    spans = read_table(spark, tables, "train_spans")
-    essays = read_table(spark, tables, "train_essays")
+    spans, essays = read_corpus(spark, tables, "train")
     screened = screen_spans(spans, essays, check_labels=False)
     quarantine(screened, scratch_folder(spark, "context"), strict=strict)
     return samples.attach_context(spans, essays)
@@ -109,5 +108,4 @@ def _padded(spark: SparkSession, tables: str, side: str) -> DataFrame:
 
 
 def _quarantine_unusable(spark: SparkSession, tables: str, part: str) -> None:
-    spans, essays = (read_table(spark, tables, f"{part}_{kind}") for kind in ("spans", "essays"))
-    quarantine(screen_spans(spans, essays), scratch_folder(spark, "samples"))
+    quarantine(screen_spans(*read_corpus(spark, tables, part)), scratch_folder(spark, "samples"))

@@ -88,7 +88,8 @@ WHERE own_fold >= 0 AND stratum IS NOT NULL GROUP BY stratum, fold
 
 def cross_fold_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated texts that land in several folds although essays are kept whole."""
-    return duplicates.cross_fold_duplicates(attach_folds(spark, tables))
+    spans = read_table(spark, tables, "train_spans")
+    return duplicates.cross_fold_duplicates(spans, folds.group_kfold(spans))
 
 
 CROSS_FOLD_DUPLICATES_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlab.execution import scratch_folder, spread
+from spanlab.execution import scratch_folder
 from spanlab.plans.scoring import load_stored_weights
 from spanlab.queries.evaluation import ROW_LOSS_SQL, SPAN_LABELS_SQL, VALID_SCORES_SQL
 from spanlab.sources.tables import read_table, stream_table
@@ -59,14 +59,14 @@ WHERE discourse_type != '' AND discourse_text != ''
 def stream_prepare_samples(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled spans turned into stored model inputs as they arrive."""
     spans = stream_table(spark, tables, "train_spans")
-    essays = spread(read_table(spark, tables, "train_essays"))
+    essays = read_table(spark, tables, "train_essays")
     return prepare_arrivals(spans, essays, scratch_folder(spark, "samples")).result()
 
 
 def stream_score_spans(spark: SparkSession, tables: str) -> DataFrame:
     """The mean probabilities of all stored fold classifiers, for spans as they arrive."""
     spans = stream_table(spark, tables, "test_spans")
-    essays = spread(read_table(spark, tables, "test_essays"))
+    essays = read_table(spark, tables, "test_essays")
     embeddings, heads = load_stored_weights(spark, tables)
     folder = scratch_folder(spark, "predictions")
     return score_arrivals(spans, essays, embeddings, heads, folder).result()

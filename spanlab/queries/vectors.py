@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlab.execution import spread
 from spanlab.functions.tokens import PIECE_BPE
 from spanlab.operators import features, heads, pooling
-from spanlab.sources.tables import read_table
+from spanlab.sources.tables import read_corpus, read_table
 from spanlab.sources.weights import load_embeddings, load_heads
 
 # The size of one vector in the table ``token_states``.
@@ -82,5 +81,5 @@ FROM (SELECT *, [exp(x - list_max(mean_logits)) FOR x IN mean_logits] AS odds
 
 def _distinct_corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """Copies are dropped while they are still short texts, not once they are long vectors."""
-    spans = read_table(spark, tables, "train_spans").distinct()
-    return spans, spread(read_table(spark, tables, "train_essays"))
+    spans, essays = read_corpus(spark, tables, "train")
+    return spans.distinct(), essays

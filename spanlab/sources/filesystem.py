@@ -1,5 +1,9 @@
 """Small files and listings, through the same file systems and credentials that Spark uses."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -46,6 +50,18 @@ def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) ->
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name inside ``parent``, and remove just that folder afterwards."""
+    path = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

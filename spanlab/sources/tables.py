@@ -4,13 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlab.execution import spread
+from spanlab.execution import MAX_TASK_BYTES
 from spanlab.operators.screening import Screened
 from spanlab.schemas import TABLE_SCHEMAS
 
 QUARANTINE = "quarantine"
-# A micro-batch reads at most this many bytes per core, so that a backlog is worked off in steps.
-TRIGGER_BYTES_PER_CORE = 128 * 2**20
+ROW_GROUP_VALUES = 2**21
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,9 +18,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, folder: str, part: str) -> tuple[DataFrame, DataFrame]:
-    """The spans and essays of ``train`` or ``test``, spread out for tokenizing."""
-    spans, essays = (read_table(spark, folder, f"{part}_{kind}") for kind in ("spans", "essays"))
-    return spread(spans), spread(essays)
+    """The spans and essays of ``train`` or ``test``."""
+    return read_table(spark, folder, f"{part}_spans"), read_table(spark, folder, f"{part}_essays")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,17 +33,33 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def file_stream_options(spark: SparkSession) -> dict[str, str]:
-    """Bound each micro-batch, and accept old files: by default those a week behind are skipped."""
-    trigger_bytes = TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    """Work off a backlog one wave of tasks at a time, and skip no file for being old."""
+    trigger_bytes = MAX_TASK_BYTES * spark.sparkContext.defaultParallelism
     return {"maxBytesPerTrigger": str(trigger_bytes), "maxFileAge": "36500d"}
 
 
+def row_group_options(row_values: int | None) -> dict[str, int]:
+    """Parquet options for rows that hold about ``row_values`` ids each.
+
+    Token ids compress so well that a row group of ordinary size, unpacked thousands of rows at a
+    time, would exhaust the memory of the tasks that read it.
+    """
+    if row_values is None:
+        return {}
+    return {"parquet.block.row.count.limit": max(1, ROW_GROUP_VALUES // row_values)}
+
+
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    row_values: int | None = None,
 ) -> DataFrame:
     """Write ``<folder>/<name>`` in place of an earlier run's, and return it as read back."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").options(**row_group_options(row_values))
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

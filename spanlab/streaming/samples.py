@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from spanlab import defaults
 from spanlab.execution import run_together
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary
+from spanlab.operators.joins import filter_by_keys
 from spanlab.operators.samples import model_inputs
 from spanlab.operators.scores import blend_folds
 from spanlab.operators.screening import screen_spans
@@ -29,7 +30,7 @@ def prepare_arrivals(
 ) -> StreamingJob:
     """Append each usable span's framed ids, uncut token count and label to ``samples``."""
     schema = "discourse_id string, ids array<int>, n_tokens int, targets int"
-    table = StoredTable(spans.sparkSession, f"{folder}/samples", schema)
+    table = StoredTable(spans.sparkSession, f"{folder}/samples", schema, row_values=max_len)
 
     def prepare(batch: DataFrame, contexts: DataFrame) -> DataFrame:
         return model_inputs(batch, contexts, vocabulary, max_len)
@@ -71,7 +72,7 @@ def _append_per_span(
     rejects = StoredTable(spans.sparkSession, f"{folder}/{QUARANTINE}", reject_schema)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        needed = essays.join(batch.select("essay_id").distinct(), "essay_id", "left_semi")
+        needed = filter_by_keys(essays, batch.select("essay_id"))
         run_together(
             lambda: table.append(transform(batch, needed), version),
             lambda: rejects.append(screen_spans(batch, essays).rejected, version),

@@ -1,6 +1,6 @@
 """Keep a table of current spans while CSV files arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlab.execution import run_together
@@ -9,17 +9,23 @@ from spanlab.operators.screening import Screened
 from spanlab.schemas import SPAN_SCHEMA
 from spanlab.sources.stored_table import StoredTable
 from spanlab.sources.tables import QUARANTINE
-from spanlab.sources.uploads import upload_records
+from spanlab.sources.uploads import stream_upload_folder, upload_records
 from spanlab.streaming.runner import StreamingJob, start
 
 RECORD_SCHEMA = f"{SPAN_SCHEMA}, {PROVENANCE_SCHEMA}"
 
 
+def watch_upload_folder(
+    spark: SparkSession, upload_folder: str, job_folder: str, interval: str | None = None
+) -> DataFrame:
+    """Keep a table of current spans up to date with the CSV files that land in a folder."""
+    return track_uploads(stream_upload_folder(spark, upload_folder), job_folder, interval).result()
+
+
 def track_uploads(uploads: DataFrame, folder: str, interval: str | None = None) -> StreamingJob:
     """Keep ``spans``: the latest good record of each span and ``n_records``, how many it has had.
 
-    ``uploads`` is a streaming upload table, as from
-    :func:`~spanlab.sources.uploads.stream_upload_folder`. Bad records go to ``quarantine``.
+    ``uploads`` is a stream with one row per file. Bad records go to ``quarantine``.
     """
     spark = uploads.sparkSession
     table = StoredTable(

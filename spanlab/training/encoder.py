@@ -1,0 +1,105 @@
+"""A one-block transformer, small enough to be trained on the CPUs of Spark's executors.
+
+Token embeddings are summed over patches of neighbouring ids, so that attention sees a whole
+sequence as a few dozen positions. Self-attention and a feed-forward layer follow, then mean
+pooling and the class layer. In training the class layer reads five differently dropped-out copies
+of the pooled vector, and the loss is the mean of their cross-entropies.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from spanlab.schemas import N_CLASSES
+from spanlab.training.model_store import Weights
+from spanlab.training.passes import log_softmax
+
+PATCH_SIZE = 64
+# Dropout rates: one for the pooled vector, then one for each of the five heads.
+POOLED_DROPOUT = 0.1
+HEAD_DROPOUTS = (0.1, 0.2, 0.3, 0.4, 0.5)
+
+
+class Patches:
+    """A batch of id sequences as counts of its distinct ``tokens`` per patch, with a ``mask``."""
+
+    def __init__(self, sequences: Sequence[np.ndarray]):
+        lengths = np.array([len(ids) for ids in sequences])
+        self.mask = np.arange(0, lengths.max(), PATCH_SIZE) < lengths[:, None]
+        self.tokens, columns = np.unique(np.concatenate(sequences), return_inverse=True)
+        padded = np.arange(self.mask.shape[1] * PATCH_SIZE) < lengths[:, None]
+        cells = np.flatnonzero(padded) // PATCH_SIZE * len(self.tokens) + columns
+        counts = np.bincount(cells, minlength=self.mask.size * len(self.tokens))
+        self.counts = counts.reshape(self.mask.size, -1).astype(np.float32) / PATCH_SIZE**0.5
+
+
+def initial_weights(embeddings: np.ndarray, max_len: int, seed: int) -> Weights:
+    """Pretrained embeddings under layers that start out close to doing nothing."""
+    width, rng = embeddings.shape[1], np.random.default_rng(seed)
+    weights = {
+        "embedding": embeddings,
+        "position": rng.normal(0, 1, (-(-max_len // PATCH_SIZE), width)),
+        "query_key_value": rng.normal(0, width**-0.5, (width, 3 * width)),
+        "expand": rng.normal(0, width**-0.5, (width, 2 * width)),
+        "expand_bias": np.zeros(2 * width),
+        "project": np.zeros((2 * width, width)),
+        "output": rng.normal(0, width**-0.5, (width, N_CLASSES)),
+        "output_bias": np.zeros(N_CLASSES),
+    }
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+class ForwardPass:
+    """One batch run through the encoder; ``logits`` are those without dropout."""
+
+    def __init__(self, weights: Weights, patches: Patches):
+        self.weights, self.patches = weights, patches
+        n_rows, n_patches = patches.mask.shape
+        embedded = patches.counts @ weights["embedding"][patches.tokens]
+        self.inputs = embedded.reshape(n_rows, n_patches, -1) + weights["position"][:n_patches]
+        self.query, self.key, self.value = np.split(self.inputs @ weights["query_key_value"], 3, -1)
+        scores = self.query @ self.key.mT / self.key.shape[-1] ** 0.5
+        self.attention = np.exp(log_softmax(np.where(patches.mask[:, None], scores, -np.inf)))
+        self.attended = self.inputs + self.attention @ self.value
+        self.hidden = np.maximum(self.attended @ weights["expand"] + weights["expand_bias"], 0)
+        states = self.attended + self.hidden @ weights["project"]
+        self.shares = (patches.mask / patches.mask.sum(axis=1, keepdims=True)).astype(states.dtype)
+        self.pooled = (self.shares[:, None] @ states)[:, 0]
+        self.logits = self.pooled @ weights["output"] + weights["output_bias"]
+
+    def gradients(self, labels: np.ndarray, rng: np.random.Generator) -> tuple[float, Weights]:
+        """The training loss and its gradients; of the embedding, only the batch's token rows."""
+        weights, targets = self.weights, np.eye(N_CLASSES, dtype=np.float32)[labels]
+        rates = np.array([POOLED_DROPOUT, *HEAD_DROPOUTS], np.float32)[:, None, None]
+        masks = (rng.random((len(rates), *self.pooled.shape)) >= rates) / (1 - rates)
+        kept = masks[0] * masks[1:]
+        log_p = log_softmax((kept * self.pooled) @ weights["output"] + weights["output_bias"])
+        n_losses = len(HEAD_DROPOUTS) * len(labels)
+
+        d_logits = (np.exp(log_p) - targets) / n_losses
+        d_pooled = (kept * (d_logits @ weights["output"].T)).sum(axis=0)
+        d_states = self.shares[:, :, None] * d_pooled[:, None]
+        d_hidden = (d_states @ weights["project"].T) * (self.hidden > 0)
+        d_attended = d_states + d_hidden @ weights["expand"].T
+        d_scores = self.attention * (d_attended @ self.value.mT) / self.key.shape[-1] ** 0.5
+        d_scores -= self.attention * d_scores.sum(axis=-1, keepdims=True)
+        d_projections = np.concatenate(
+            [d_scores @ self.key, d_scores.mT @ self.query, self.attention.mT @ d_attended], axis=-1
+        )
+        d_inputs = d_attended + d_projections @ weights["query_key_value"].T
+        d_position = np.zeros_like(weights["position"])
+        d_position[: d_inputs.shape[1]] = d_inputs.sum(axis=0)
+        return -(targets * log_p).sum() / n_losses, {
+            "embedding": self.patches.counts.T @ _rows(d_inputs),
+            "position": d_position,
+            "query_key_value": _rows(self.inputs).T @ _rows(d_projections),
+            "expand": _rows(self.attended).T @ _rows(d_hidden),
+            "expand_bias": _rows(d_hidden).sum(axis=0),
+            "project": _rows(self.hidden).T @ _rows(d_states),
+            "output": _rows(kept * self.pooled).T @ _rows(d_logits),
+            "output_bias": _rows(d_logits).sum(axis=0),
+        }
+
+
+def _rows(tensor: np.ndarray) -> np.ndarray:
+    return tensor.reshape(-1, tensor.shape[-1])

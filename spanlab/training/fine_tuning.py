@@ -1,0 +1,190 @@
+"""Fine-tune one encoder per fold on length-sorted batches, and score with the encoders.
+
+Batches are shuffled into one shard per core. In a scan, every task takes AdamW steps on its own
+copy of each fold's weights, and Spark averages the copies. Only that average is carried forward,
+so tasks never wait for each other and a lost task is simply run again.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spanlab.functions import ragged
+from spanlab.operators.batches import batched_inputs, gather_batches
+from spanlab.operators.heads import one_row_per_fold, with_probabilities
+from spanlab.operators.samples import model_inputs
+from spanlab.training.early_stopping import Checkpoint, fit_with_early_stopping
+from spanlab.training.encoder import ForwardPass, Patches, initial_weights
+from spanlab.training.model_store import FoldModel, ModelStore, Weights
+from spanlab.training.passes import Samples, cached_samples, log_softmax
+from spanlab.training.settings import EncoderSettings
+
+ADAM_BETAS = (0.9, 0.999)
+# An embedding row moves only when its token occurs, so it takes larger steps than the layers.
+EMBEDDING_PACE = 10
+
+
+def fold_batches(spans: DataFrame, essays: DataFrame, settings: EncoderSettings) -> DataFrame:
+    """Unpadded batches, cut by length within each ``kfold`` of the essays."""
+    inputs = batched_inputs(
+        spans, essays, settings.vocabulary, settings.max_len, settings.batch_size, within="kfold"
+    )
+    return gather_batches(inputs, within="kfold")
+
+
+def fine_tune(
+    batches: DataFrame,
+    folds: Sequence[int],
+    store: ModelStore,
+    settings: EncoderSettings,
+    run: int = 1,
+    *,
+    embeddings: np.ndarray,
+) -> None:
+    """Start from pretrained ``embeddings`` and save each fold's best weights."""
+    n_shards = batches.sparkSession.sparkContext.defaultParallelism
+    shard_size = batches.count() / n_shards
+    shards = (
+        batches.withColumn("key", F.xxhash64(F.lit(settings.seed), "kfold", "batch_id"))
+        .select("key", "kfold", "ids", "targets")
+        .repartition(n_shards, "key")
+        .sortWithinPartitions("key")
+    )
+    weights = initial_weights(embeddings, settings.max_len, settings.seed)
+    with cached_samples(shards) as samples:
+        trainer = _EncoderTrainer(samples, dict.fromkeys(folds, weights), settings, shard_size)
+        fit_with_early_stopping(trainer, folds, store, settings, run)
+
+
+def encoder_probabilities(
+    spans: DataFrame, essays: DataFrame, models: Sequence[FoldModel]
+) -> DataFrame:
+    """From raw text to one row of class probabilities per usable span and ``fold``."""
+    settings = models[0].settings
+    shared = spans.sparkSession.sparkContext.broadcast([model.weights for model in models])
+
+    @F.arrow_udf("array<array<double>>")
+    def fold_logits(ids: pa.Array) -> pa.Array:
+        logits = [
+            np.stack([ForwardPass(weights, patches).logits for weights in shared.value], axis=1)
+            for patches in map(Patches, batched(_sequences(ids), settings.batch_size))
+        ]
+        return ragged.from_tensor(np.concatenate(logits).astype(np.float64))
+
+    inputs = model_inputs(spans, essays, settings.vocabulary, settings.max_len)
+    scored = inputs.select("discourse_id", fold_logits("ids").alias("logits"))
+    per_fold = one_row_per_fold(scored, "logits", [model.fold for model in models])
+    return with_probabilities(per_fold).drop("logits")
+
+
+class _Scan(NamedTuple):
+    """What the tasks need to know: an epoch is ``n_parts`` scans of about ``n_steps`` batches."""
+
+    number: int
+    n_parts: int
+    n_steps: float
+    settings: EncoderSettings
+    weights: dict[int, Weights]
+
+    @property
+    def is_last(self) -> bool:
+        return self.number == self.n_parts * self.settings.epochs
+
+    def learning_rate(self, step: int) -> float:
+        """Falls in a straight line to zero at the end of the last epoch."""
+        done = (self.number + step / self.n_steps) / (self.n_parts * self.settings.epochs)
+        return self.settings.learning_rate * max(1 - done, 0)
+
+
+class _EncoderTrainer:
+    """A scan checks the current weights on the held-out batches while it trains the next ones."""
+
+    def __init__(
+        self, samples: Samples, weights: dict[int, Weights], settings: EncoderSettings, size: float
+    ):
+        n_parts = max(math.ceil(size / settings.steps_per_check), 1)
+        self._samples = samples
+        self._next = _Scan(0, n_parts, size / n_parts, settings, weights)
+
+    def advance(self, folds: Sequence[int]) -> dict[int, Checkpoint]:
+        scan = self._next._replace(weights={fold: self._next.weights[fold] for fold in folds})
+        sizes = [values.size for values in scan.weights[folds[0]].values()]
+        sums = self._samples.sum_tasks(_scan_shard, scan, (len(folds), 4 + sum(sizes)))
+        checkpoints, averaged = {}, {}
+        for (fold, weights), fold_sums in zip(scan.weights.items(), sums):
+            n_train, n_valid, valid_loss, n_steps = fold_sums[:4].tolist()
+            checkpoints[fold] = Checkpoint(weights, valid_loss, n_train, n_valid, scan.is_last)
+            moves = np.split(np.float32(fold_sums[4:] / max(n_steps, 1)), np.cumsum(sizes)[:-1])
+            averaged[fold] = {
+                name: values + move.reshape(values.shape)
+                for (name, values), move in zip(weights.items(), moves)
+            }
+        self._next = scan._replace(number=scan.number + 1, weights=averaged)
+        return checkpoints
+
+
+class _LocalFit:
+    """One task's copy of one fold's weights, and its tallies."""
+
+    def __init__(self, start: Weights, weight_decay: float):
+        self.start, self.weight_decay = start, weight_decay
+        self.weights = {name: values.copy() for name, values in start.items()}
+        self.moments = {name: np.zeros((2, *v.shape), v.dtype) for name, v in start.items()}
+        self.n_train = self.n_valid = self.valid_loss = self.n_steps = 0
+
+    def check(self, patches: Patches, labels: np.ndarray) -> None:
+        log_p = log_softmax(ForwardPass(self.start, patches).logits.astype(np.float64))
+        self.valid_loss -= log_p[np.arange(len(labels)), labels].sum()
+        self.n_valid += len(labels)
+
+    def step(self, patches: Patches, labels: np.ndarray, rate: float, seed: list[int]) -> None:
+        """One AdamW step; biases are not decayed."""
+        forward = ForwardPass(self.weights, patches)
+        _, gradients = forward.gradients(labels, np.random.default_rng(seed))
+        self.n_steps += 1
+        first, second = ADAM_BETAS
+        correction = (1 - second**self.n_steps) ** 0.5 / (1 - first**self.n_steps)
+        for name, gradient in gradients.items():
+            rows, pace = (patches.tokens, EMBEDDING_PACE) if name == "embedding" else (..., 1)
+            means, squares = self.moments[name]
+            means[rows] = mean = first * means[rows] + (1 - first) * gradient
+            squares[rows] = square = second * squares[rows] + (1 - second) * gradient**2
+            kept = 1 if name.endswith("bias") else 1 - rate * self.weight_decay
+            move = pace * rate * correction * mean / (np.sqrt(square) + 1e-8)
+            self.weights[name][rows] = kept * self.weights[name][rows] - move
+
+    def sums(self) -> np.ndarray:
+        """The tallies, then how far the weights have moved, weighted by the number of steps."""
+        moves = (self.n_steps * (self.weights[name] - self.start[name]) for name in self.start)
+        tallies = [self.n_train, self.n_valid, self.valid_loss, self.n_steps]
+        return np.concatenate([tallies, *(move.ravel() for move in moves)])
+
+
+def _scan_shard(shard: Iterator[pa.RecordBatch], scan: _Scan) -> np.ndarray:
+    fits = {fold: _LocalFit(w, scan.settings.weight_decay) for fold, w in scan.weights.items()}
+    step = 0
+    for rows in shard:
+        keys, own_folds = rows["key"].to_pylist(), rows["kfold"].to_pylist()
+        for key, own_fold, ids, targets in zip(keys, own_folds, rows["ids"], rows["targets"]):
+            patches, labels = Patches(_sequences(ids.values)), targets.values.to_numpy()
+            is_due = not scan.is_last and key % scan.n_parts == scan.number % scan.n_parts
+            for fold, fit in fits.items():
+                if fold == own_fold:
+                    fit.check(patches, labels)
+                    continue
+                fit.n_train += len(labels)
+                if is_due:
+                    fit.step(patches, labels, scan.learning_rate(step), [abs(key), scan.number])
+            step += is_due
+    return np.array([fit.sums() for fit in fits.values()])
+
+
+def _sequences(ids: pa.ListArray) -> list[np.ndarray]:
+    values, offsets = ragged.unpack(ids)
+    return np.split(values, offsets[1:-1])

@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 MAX_COLLECTED = 2**23
 
 Summand = Callable[[pa.RecordBatch, Any], np.ndarray]
+TaskSummand = Callable[[Iterator[pa.RecordBatch], Any], np.ndarray]
 
 
 class Samples:
@@ -27,13 +28,19 @@ class Samples:
 
     def sum(self, summand: Summand, parameters: Any, shape: tuple[int, ...]) -> np.ndarray:
         """Add up ``summand(batch, parameters)``, an array of ``shape``, over all Arrow batches."""
+
+        def task_sum(batches: Iterator[pa.RecordBatch], parameters: Any) -> np.ndarray:
+            return sum((summand(batch, parameters) for batch in batches), np.zeros(shape))
+
+        return self.sum_tasks(task_sum, parameters, shape)
+
+    def sum_tasks(self, summand: TaskSummand, parameters: Any, shape: tuple[int, ...]) -> np.ndarray:
+        """Like :meth:`sum`, for a summand that is given all batches of a task in turn."""
         size = int(np.prod(shape))
-        shared = self._context.broadcast(parameters)
+        shared = self._context.broadcast(cloudpickle.dumps(parameters))
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size)
-            for batch in batches:
-                total += summand(batch, shared.value).ravel()
+            total = summand(batches, cloudpickle.loads(shared.value)).ravel()
             slots = np.flatnonzero(total)
             yield pa.record_batch({"slot": slots, "value": total[slots]})
 

@@ -1,9 +1,10 @@
 """Helpers to build small inputs and to compare results regardless of row order."""
 
 import csv
+import io
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from functools import cached_property
 from pathlib import Path
@@ -65,6 +66,12 @@ def file_states(folder: Path) -> dict[str, tuple]:
     return {str(path): (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]):
     before = {name: spark.conf.get(name) for name in settings}

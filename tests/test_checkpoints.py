@@ -10,7 +10,7 @@ from spanlab.queries.evaluation import BEST_CHECKPOINT_SQL
 from spanlab.sources.tables import read_table
 from spanlab.training.early_stopping import Checkpoint, fit_with_early_stopping
 from spanlab.training.model_store import ModelStore
-from spanlab.training.settings import TrainingSettings
+from spanlab.training.settings import ClassifierSettings
 from tests.support import assert_same_rows
 
 # The third loss gains too little to count, yet the fourth is measured against the second.
@@ -43,13 +43,16 @@ class ScriptedTrainer:
     def advance(self, folds):
         n = len(self.seen)
         self.seen.append([self.store.load(fold) for fold in self.losses])
-        return {fold: Checkpoint({"check": n}, self.losses[fold][n], 8, 2) for fold in folds}
+        return {
+            fold: Checkpoint({"check": n}, 2 * self.losses[fold][n], 8, 2, is_last=n == 11)
+            for fold in folds
+        }
 
 
 def test_training_saves_each_improvement_and_finishes_folds_one_by_one(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     trainer = ScriptedTrainer({0: LOSSES, 1: [1 - n / 100 for n in range(12)]}, store)
-    fit_with_early_stopping(trainer, [0, 1], store, TrainingSettings(max_checks=12), run=1)
+    fit_with_early_stopping(trainer, [0, 1], store, ClassifierSettings(), run=1)
 
     saved = [int(first.weights["check"]) for first, _ in trainer.seen[1:]]
     assert saved == [0, 1, 1, *[3] * 8]
@@ -66,4 +69,4 @@ def test_a_fit_without_any_finite_loss_is_an_error(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     trainer = ScriptedTrainer({0: [math.nan] * 9}, store)
     with pytest.raises(RuntimeError, match="finite held-out loss"):
-        fit_with_early_stopping(trainer, [0], store, TrainingSettings(), run=1)
+        fit_with_early_stopping(trainer, [0], store, ClassifierSettings(), run=1)

@@ -1,0 +1,77 @@
+"""The encoder's arithmetic, and fine-tuning and scoring with it."""
+
+import math
+
+import numpy as np
+import pytest
+
+from spanlab.plans.scoring import score_with_models
+from spanlab.plans.training import fine_tune_folds
+from spanlab.training.encoder import PATCH_SIZE, ForwardPass, Patches, initial_weights
+from spanlab.training.model_store import ModelStore
+from spanlab.training.settings import EncoderSettings
+from tests import plain
+from tests.support import assert_same_rows
+
+RNG = np.random.default_rng(0)
+SEQUENCES = [RNG.integers(0, 30, length) for length in (2, PATCH_SIZE, 3 * PATCH_SIZE + 5)]
+WEIGHTS = {
+    name: RNG.normal(0, 0.4, values.shape)
+    for name, values in initial_weights(np.zeros((40, 4)), 5 * PATCH_SIZE, seed=0).items()
+}
+
+
+def probabilities(model, sample) -> np.ndarray:
+    patches = Patches([np.array(sample.framed(model.settings.max_len))])
+    return plain.softmax(ForwardPass(model.weights, patches).logits[0].astype(float))
+
+
+@pytest.mark.parametrize("name", WEIGHTS)
+def test_gradients_match_finite_differences(name):
+    patches = Patches(SEQUENCES)
+
+    def loss_and_gradients(shift):
+        forward = ForwardPass(WEIGHTS | {name: WEIGHTS[name] + shift}, patches)
+        return forward.gradients(np.array([0, 2, 1]), np.random.default_rng(1))
+
+    direction = np.random.default_rng(2).normal(size=WEIGHTS[name].shape)
+    rows = patches.tokens if name == "embedding" else ...
+    slope = (loss_and_gradients(1e-6 * direction)[0] - loss_and_gradients(-1e-6 * direction)[0]) / 2e-6
+    assert (loss_and_gradients(0)[1][name] * direction[rows]).sum() == pytest.approx(slope, rel=1e-5)
+
+
+def test_logits_depend_on_the_last_token_but_not_on_the_batch():
+    together = ForwardPass(WEIGHTS, Patches(SEQUENCES)).logits
+    alone = [ForwardPass(WEIGHTS, Patches([ids])).logits[0] for ids in SEQUENCES]
+    np.testing.assert_allclose(together, alone, atol=1e-12)
+    changed = ForwardPass(WEIGHTS, Patches([np.append(SEQUENCES[2][:-1], 39)])).logits[0]
+    assert np.abs(changed - alone[2]).max() > 1e-4
+
+
+def test_a_fine_tuned_encoder_beats_the_class_shares(spark, medium, tmp_path):
+    (report,) = fine_tune_folds(spark, medium.folder, medium.folder, str(tmp_path), folds=[1]).collect()
+    samples, folds = plain.samples(medium), plain.essay_folds(medium)
+    train = [sample for sample in samples if folds[sample.essay_id] != 1]
+    valid = [sample for sample in samples if folds[sample.essay_id] == 1]
+    assert report[:3] == (1, len(train), len(valid))
+    assert report.log_loss < 0.9 * plain.share_loss(train, valid)
+
+    (model,) = ModelStore(spark, str(tmp_path)).require()
+    losses = [-math.log(probabilities(model, sample)[sample.label]) for sample in valid]
+    assert report.log_loss == pytest.approx(np.mean(losses), abs=1e-5)
+
+
+def test_scoring_with_encoders_that_were_checked_within_the_epoch(spark, awkward, tmp_path):
+    settings = EncoderSettings(n_folds=2, max_len=200, batch_size=1, epochs=1, steps_per_check=16)
+    fine_tune_folds(spark, awkward.folder, awkward.folder, str(tmp_path), settings)
+    models = ModelStore(spark, str(tmp_path)).require()
+    shard_size = len(plain.samples(awkward)) / spark.sparkContext.defaultParallelism
+    assert min(math.ceil(shard_size / 16), 5) < len(models[0].history) <= math.ceil(shard_size / 16) + 1
+
+    expected = [
+        (model.fold, sample.id, *probabilities(model, sample))
+        for model in models
+        for sample in set(plain.samples(awkward, "test"))
+    ]
+    scores = score_with_models(spark, awkward.folder, str(tmp_path), str(tmp_path))
+    assert_same_rows(scores, expected, tolerance=1e-5)

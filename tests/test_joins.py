@@ -1,11 +1,12 @@
 """Lookups give the rows of a plain join, without a hot key piling up in one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from spanlab.operators import joins
-from spanlab.operators.joins import lookup, lookup_rare
-from tests.support import assert_same_rows, spark_settings
+from spanlab.operators.joins import filter_by_keys, lookup
+from tests.support import assert_same_rows, physical_plan, spark_settings
 
 N_ROWS = 60_000
 
@@ -46,9 +47,18 @@ def test_half_of_all_rows_under_one_key(spark, essays, hot_key, hot_id, how):
     assert max(size for _, size in sizes) < N_ROWS / 4
 
 
-@pytest.mark.parametrize("limit", [10, 20_000])
-def test_rare_lookup_is_the_same_on_both_sides_of_its_limit(spark, essays, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+@pytest.mark.parametrize("threshold, strategy", [("1m", "BroadcastHash"), ("1k", "SortMerge")])
+def test_a_table_is_broadcast_only_below_the_threshold(spark, essays, threshold, strategy):
     spans = spans_with(spark, "-1")
-    expected = spans.join(essays, "essay_id", "left").collect()
-    assert_same_rows(lookup_rare(spans, essays, "essay_id"), expected)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup(spans, essays, "essay_id", "left")
+        assert re.search(r"(\w+)Join", physical_plan(joined))[1] == strategy
+        assert_same_rows(joined, spans.join(essays, "essay_id", "left").collect())
+
+
+def test_few_keys_from_a_large_input_filter_without_a_shuffle(spark, essays):
+    keys = spark.range(1_000_000).selectExpr("id % 3 AS essay_id")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        kept = filter_by_keys(essays, keys)
+        assert "hashpartitioning" not in physical_plan(kept)
+        assert_same_rows(kept, [(0, 0), (1, 2), (2, 4)])

@@ -25,7 +25,7 @@ def test_row_index_restarts_in_each_group(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["a", "a", "a", "b", None]), rng.randrange(300)) for _ in range(2000)]
     table = local_table(spark, rows, "side string, value int")
-    numbered, counts = row_index(table, [F.desc("value")], within=["side"])
+    numbered, counts = row_index(table, [F.desc("value")], within="side")
     expected = [
         (*row, position)
         for side in ("a", "b", None)

@@ -18,12 +18,12 @@ from spanlab.queries import fitting
 from spanlab.training import passes
 from spanlab.training.classifier import fit_classifier
 from spanlab.training.model_store import ModelStore
-from spanlab.training.settings import TrainingSettings
+from spanlab.training.settings import ClassifierSettings
 from spanlab.training.softmax_head import cross_validate_heads
 from tests import plain
 from tests.support import assert_same_rows, file_states
 
-SHORT = TrainingSettings(n_folds=3, max_len=64, max_checks=4)
+SHORT = ClassifierSettings(n_folds=3, max_len=64, max_checks=4)
 
 
 class Run(NamedTuple):
@@ -99,10 +99,10 @@ def test_a_stopped_run_is_resumed(spark, awkward, tmp_path):
 def test_held_out_rows_do_not_move_the_weights(spark, run, tmp_path, monkeypatch):
     def weights(features, folder: Path):
         store = ModelStore(spark, str(folder))
-        fit_classifier(features, [2], store, TrainingSettings(max_checks=4, min_gain=-9.0))
+        fit_classifier(features, [2], store, ClassifierSettings(max_checks=4, min_gain=-9.0))
         return store.require([2])[0].weights["layer"]
 
-    features = spark.read.parquet(f"{run.output}/features")
+    features = spark.read.parquet(f"{run.output}/samples")
     with_fold = weights(features, tmp_path / "with")
     # The second fit also takes the route of a large cluster, where Spark adds up the partial sums.
     monkeypatch.setattr(passes, "MAX_COLLECTED", 0)
