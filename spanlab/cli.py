@@ -83,7 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter, default in _parameters(job).items():
             if default is inspect.Parameter.empty:
                 command.add_argument(parameter, **ARGUMENTS.get(parameter, {}))

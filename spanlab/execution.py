@@ -5,7 +5,7 @@ import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -66,14 +66,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _table_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive executors.
 
     Unlike a checkpoint, the table is compact, can be read a column at a time and has a known size.
+    Do not ``compress`` rows whose copies lie together: scans are split by bytes, and files full
+    of copies would shrink until a single task read them all.
     """
     spark = rows.sparkSession
     folder = f"{_table_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    options = {} if compress else {"compression": "none", "parquet.enable.dictionary": False}
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -130,10 +133,23 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Within the block, fill in those of ``settings`` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(*actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     spark = SparkSession.active()
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         pending = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

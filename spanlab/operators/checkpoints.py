@@ -46,7 +46,11 @@ def best_checkpoint(
     def walk(sequence: str, skip: str, on_gain: str) -> str:
         stop_step = f"if(state.misses + 1 >= {patience}, this.step, NULL)"
         on_miss = _state(
-            "state.best_step", "state.best_loss", stop_step, "state.n_checks + 1", "state.misses + 1"
+            best_step="state.best_step",
+            best_loss="state.best_loss",
+            stop_step=stop_step,
+            n_checks="state.n_checks + 1",
+            misses="state.misses + 1",
         )
         return f"""
             aggregate({sequence}, {_state(last_step="NULL")}, (state, this) -> CASE
@@ -97,7 +101,8 @@ def rank_runs(decisions: DataFrame) -> DataFrame:
             F.expr("max(best_loss) AS worst_loss"),
         )
     )
-    return row_index(runs, [F.desc("n_folds"), F.round("cv_loss", 9), "run_id"], "position").rows
+    order = [F.desc("n_folds"), F.round("cv_loss", 9), "run_id"]
+    return row_index(runs, order, "position", unique=True).rows
 
 
 def _state(

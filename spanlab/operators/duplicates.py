@@ -63,7 +63,7 @@ def label_conflicts(spans: DataFrame) -> DataFrame:
 
 
 def conflict_texts(conflicts: DataFrame) -> DataFrame:
-    """The distinct texts of :func:`label_conflicts`, with the number of types they conflict under."""
+    """The texts of :func:`label_conflicts`, with the number of types they conflict under."""
     return conflicts.groupBy("discourse_text").agg(F.expr("count(*) AS n_types"))
 
 
@@ -96,7 +96,7 @@ def with_text_kind(rows: DataFrame, spans: DataFrame) -> DataFrame:
         .where("n > 1")
         .selectExpr("_text AS text_digest", "if(n_ratings > 1, 'conflict', 'duplicate') AS kind")
     )
-    judged = lookup(rows, measured(kinds), "text_digest", "left")
+    judged = lookup(rows, measured(kinds), "text_digest", how="left")
     return judged.drop("text_digest").fillna({"kind": "unique"})
 
 

@@ -46,7 +46,7 @@ def group_kfold(spans: DataFrame, n_folds: int = defaults.N_FOLDS) -> DataFrame:
     fold from its rank among the essays of its size.
     """
     sizes = spans.where("essay_id != ''").groupBy("essay_id").agg(F.expr("count(*) AS n_rows"))
-    ranked, counts = row_index(sizes, [F.desc("essay_id")], "rank", within="n_rows")
+    ranked, counts = row_index(sizes, [F.desc("essay_id")], "rank", within="n_rows", unique=True)
     require_enough_essays(counts.total(), n_folds)
     schema = "size bigint, start bigint, stop bigint, folds array<int>"
     deals = local_table(spans.sparkSession, list(plan_deals(counts, n_folds)), schema)
@@ -80,7 +80,7 @@ def plan_deals(essays_by_size: Mapping[int, int], n_folds: int) -> Iterator[Deal
 
 def attach_folds(spans: DataFrame, folds: DataFrame) -> DataFrame:
     """Give every span its essay's ``kfold``, or ``NO_FOLD``."""
-    folded = lookup(spans, folds.select("essay_id", "kfold"), "essay_id", "left")
+    folded = lookup(spans, folds.select("essay_id", "kfold"), "essay_id", how="left")
     return folded.select(*spans.columns, F.expr(f"coalesce(kfold, {NO_FOLD}) AS kfold"))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spanlab.execution import is_small, materialize, task_count
 
-# A key is cut into one slice per this many rows.
+# A key is cut into one slice per SLICE_ROWS rows, up to SLICES_PER_TASK slices for each task.
 SLICE_ROWS = 512
+SLICES_PER_TASK = 16
 # Only the heaviest keys are cut. Any other key holds less than 1 / HEAVY_KEYS of the rows.
 HEAVY_KEYS = 4096
 
@@ -28,42 +29,44 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """A semi or anti join on the columns of ``keys`` that leaves ``rows`` in place if it can."""
+    """A semi or anti join of one row per key, which leaves ``rows`` in place if keys are few."""
     return rows.join(broadcast_if_small(measured(keys.distinct())), keys.columns, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join span rows to a table with at most one row per ``key``; ``how`` is inner or left."""
+def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with at most one row per ``key``; ``how`` is inner or left."""
     if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    return sliced_lookup(rows, table, key, how)
+        return rows.join(F.broadcast(table), list(key), how)
+    return _sliced_lookup(rows, table, list(key), how)
 
 
-def sliced_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """The shuffling :func:`lookup`, salted where the data calls for it.
+def _sliced_lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A shuffling join, salted where the data calls for it.
 
     Rows of a heavy key are dealt into slices, and the table's row is repeated once per slice.
     Ordinary keys are not repeated, so the table is shuffled about once. Adaptive skew handling
     alone would not do: it goes by bytes read, while here the cost lies in what each row gains.
 
-    The slice is a hash of the span id and of the partition that the row comes from. The latter
+    The slice is a hash of the row's plain columns and of the partition it comes from. The latter
     separates copies of one row and, unlike a random number, is the same when a task is retried.
     """
-    max_slices = 16 * task_count(rows.sparkSession)
+    max_slices = SLICES_PER_TASK * task_count(rows.sparkSession)
+    has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
     heavy = F.broadcast(
-        rows.where(f"{key} IS NOT NULL")
-        .groupBy(key)
+        rows.where(has_key)
+        .groupBy(*key)
         .count()
         .where(f"count > {SLICE_ROWS}")
-        .orderBy(F.desc("count"), key)
+        .orderBy(F.desc("count"), *key)
         .limit(HEAVY_KEYS)
-        .selectExpr(key, f"int(least(ceil(count / {SLICE_ROWS}), {max_slices})) AS _slices")
+        .selectExpr(*key, f"int(least(ceil(count / {SLICE_ROWS}), {max_slices})) AS _slices")
     )
-    slices = f"coalesce(_slices, if({key} IS NULL, {max_slices}, 1))"
+    plain = ", ".join(f"`{name}`" for name, data_type in rows.dtypes if "<" not in data_type)
+    slices = f"coalesce(_slices, if({has_key}, 1, {max_slices}))"
     sliced_rows = rows.join(heavy, key, "left").selectExpr(
-        "* EXCEPT (_slices)", f"pmod(hash(discourse_id, spark_partition_id()), {slices}) AS _slice"
+        "* EXCEPT (_slices)", f"pmod(hash({plain}, spark_partition_id()), {slices}) AS _slice"
     )
     sliced_table = table.join(heavy, key, "left").selectExpr(
         "* EXCEPT (_slices)", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
     )
-    return sliced_rows.join(sliced_table.hint("merge"), [key, "_slice"], how).drop("_slice")
+    return sliced_rows.join(sliced_table.hint("merge"), [*key, "_slice"], how).drop("_slice")

@@ -14,7 +14,7 @@ from spanlab.schemas import SCORE_COLUMNS
 def span_labels(spans: DataFrame, *further: Column | str) -> DataFrame:
     """``discourse_id``, ``label`` and any further columns, once per span with a known rating."""
     labels = spans.select("discourse_id", label_of().alias("label"), *further)
-    return labels.where("label IS NOT NULL").distinct()
+    return labels.where("label IS NOT NULL").dropDuplicates(["discourse_id"])
 
 
 def score_losses(scores: DataFrame, spans: DataFrame, *further: Column | str) -> DataFrame:

@@ -26,22 +26,28 @@ def row_index(
     order: Sequence[Column | str],
     name: str = "row_index",
     within: str | None = None,
+    unique: bool = False,
 ) -> Numbered:
     """Number rows from 0 without gaps under ``order``, afresh for each value of ``within``.
 
     Rows are range-partitioned, sorted and stored; each partition then adds the count of the rows
     before it. One count per partition and group is collected, so ``within`` must have few distinct
-    values, while a group may be of any size. Rows that tie on ``order`` should be
-    interchangeable: they are split by their source partition, so that no tie outgrows a task.
+    values, while a group may be of any size.
 
-    The input is read twice, once to choose the ranges. Materialize it first if that is costly.
+    Unless ``order`` is known to be ``unique``, the rows are first stored with a serial number. It
+    lets a tie of any size be split among tasks, the same way each time a task is retried, and it
+    spares a costly input from being computed a second time to choose the ranges.
     """
-    keys = ["_group", *order, "_source"]
+    keyed, keys = rows.selectExpr("*", f"{within or 0} AS _group"), ["_group", *order]
+    if not unique:
+        keyed = materialize(keyed.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+        keys.append("_serial")
     ranked = materialize(
-        rows.selectExpr("*", f"{within or 0} AS _group", "spark_partition_id() AS _source")
-        .repartitionByRange(*keys)
+        keyed.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id")
+        .drop("_serial")
+        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"),
+        compress=False,
     )
     runs = ranked.groupBy("_part", "_group").agg(F.expr("min(_id) AS first"), F.expr("count(*)"))
     counts, part_shifts, group_starts, n_before = Counter(), {}, {}, 0
@@ -108,5 +114,5 @@ def with_shuffle_key(rows: DataFrame, seed: int = defaults.SEED) -> DataFrame:
 
 def shuffle_rows(rows: DataFrame, seed: int = defaults.SEED) -> DataFrame:
     """Add ``position``, a repeatable random permutation of 0 to N - 1."""
-    keyed = with_shuffle_key(rows, seed)
-    return row_index(keyed, ["shuffle_key", *rows.columns], "position").rows.drop("shuffle_key")
+    keyed, order = with_shuffle_key(rows, seed), ["shuffle_key", *rows.columns]
+    return row_index(keyed, order, "position", unique=True).rows.drop("shuffle_key")

@@ -71,7 +71,8 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def ranked_value_counts(rows: DataFrame, column: str) -> DataFrame:
     """:func:`value_counts` with a ``position`` from 0: commonest first, then by value."""
-    ranked = row_index(value_counts(rows, column), [F.desc("n"), column], "position").rows
+    order = [F.desc("n"), column]
+    ranked = row_index(value_counts(rows, column), order, "position", unique=True).rows
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 

@@ -85,7 +85,8 @@ def sample_records(
         "input_ids": F.concat("prompt_ids", "essay_ids"),
         "token_type_ids": segment_ids("prompt_ids", "essay_ids"),
     }
-    return token_pairs(spans, essays, vocabulary).withColumns(joined).drop("prompt_ids", "essay_ids")
+    pairs = token_pairs(spans, essays, vocabulary)
+    return pairs.withColumns(joined).drop("prompt_ids", "essay_ids")
 
 
 def framed_pair(vocabulary: Vocabulary, max_len: int) -> Column:

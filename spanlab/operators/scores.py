@@ -1,4 +1,4 @@
-"""Class scores delivered by fold models: choose the current ones, match them to spans, blend them."""
+"""Class scores from fold models: choose the current ones, match them to spans, blend them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

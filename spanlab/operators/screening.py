@@ -62,7 +62,7 @@ def screen_spans(spans: DataFrame, essays: DataFrame, check_labels: bool = True)
     label = label_of() if check_labels and RATING in spans.columns else F.lit(0)
     cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in SPAN_FAULTS.items())
     return Screened(
-        lookup(spans, measured(missing), "essay_id", "left")
+        lookup(spans, measured(missing), "essay_id", how="left")
         .withColumn("_label", label)
         .select(*spans.columns, F.expr(f"CASE {cases} END AS reason"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlab.execution import task_count
+
 # A sketch keeps the 2^14 smallest hashes: exact up to there, 0.8% standard error beyond.
 SKETCH_BITS = 14
 # Quantile ranks are off by at most n / QUANTILE_ACCURACY.
@@ -51,9 +53,9 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     together, so only that many groups are shuffled and ``n_estimate`` is in fact exact.
     """
     values = rows.where(F.col(column).isNotNull()).select(column, F.xxhash64(column).alias("hash"))
-    # The sketches are merged by one task, so there should be one per core, not one per file.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    candidates = values.select("hash").coalesce(cores).freqItems(["hash"], min_share / 2).first()[0]
+    # The sketches are merged by one task, so their number must not grow with the files.
+    hashes = values.select("hash").coalesce(task_count(rows.sparkSession))
+    candidates = hashes.freqItems(["hash"], min_share / 2).first()[0]
     listed = ", ".join(f"{candidate}L" for candidate in candidates) or "NULL"
     return (
         values.groupBy(F.expr(f"if(hash IN ({listed}), `{column}`, NULL) AS value"))

@@ -56,7 +56,7 @@ def _summarize(report: dict[str, DataFrame]) -> DataFrame:
         report["column_info"].selectExpr("'non_null'", "column_name", "n_non_null"),
         report["column_profile"].selectExpr("'distinct'", "column_name", "n_distinct"),
         report["type_counts"].selectExpr("'type'", "discourse_type", "n"),
-        report["column_info"].where("column_name = 'label'").selectExpr("'total'", "'rows'", "n_rows"),
+        report["column_info"].selectExpr("'total'", "'rows'", "max(n_rows)"),
         *(report[name].selectExpr("'total'", f"'{name}'", "count(*)") for name in counted),
     ]
     return reduce(DataFrame.union, sections).toDF("section", "item", "n")

@@ -68,7 +68,7 @@ def screen_and_fold(
 def build_essay_table(
     spark: SparkSession, input_folder: str, output_folder: str, parts: Sequence[str] = PARTS
 ) -> DataFrame:
-    """Write the essay folders as the table ``essays``: ``folder, essay_id, essay_text, n_chars``."""
+    """Load the folders of one text file per essay into the table ``essays``."""
     folders = {part: scan_essays(spark, f"{input_folder}/{part}") for part in parts}
     essays = concat_parts(folders, "folder").selectExpr("*", "length(essay_text) AS n_chars")
     return write_table(essays, output_folder, "essays")

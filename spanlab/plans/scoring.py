@@ -101,7 +101,7 @@ def load_test_corpus(spark: SparkSession, input_folder: str) -> Corpus:
 def publish_folds(
     scores: DataFrame, corpus: Corpus, folds: Sequence[int], output_folder: str
 ) -> DataFrame:
-    """Write a corpus's scores, copies once, and its quarantine; read back the files of all folds."""
+    """Write a corpus's scores, copies once, and its quarantine; read back all folds' files."""
     spark = scores.sparkSession
     screened = screen_spans(*corpus)
     key = ["fold", "discourse_id"]

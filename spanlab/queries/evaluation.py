@@ -187,7 +187,8 @@ walk AS (
            if(NOT better AND misses = 4, step, NULL), n_checks + 1, if(better, 0, misses + 1)
     FROM (SELECT *, loss IS NOT NULL AND (best_loss IS NULL OR loss <= best_loss - 0.001) AS better
           FROM walk JOIN checks USING (run_id, fold, n_checks) WHERE stop_step IS NULL))
-SELECT * EXCLUDE (misses) FROM walk QUALIFY n_checks = max(n_checks) OVER (PARTITION BY run_id, fold)
+SELECT * EXCLUDE (misses) FROM walk
+QUALIFY n_checks = max(n_checks) OVER (PARTITION BY run_id, fold)
 """
 
 

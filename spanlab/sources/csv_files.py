@@ -1,7 +1,7 @@
 """Span, fold and prediction files: CSV with a header, in which text survives unchanged.
 
-Every reader declares its schema and fails on a header that does not fit it. An empty field is
-read as null; the texts ``NA`` and ``null`` stay texts.
+Every reader declares its schema and fails on a header or record that does not fit it. An empty
+field is read as null; the texts ``NA`` and ``null`` stay texts.
 """
 
 from collections.abc import Iterable
@@ -27,6 +27,7 @@ PREDICTION_SCHEMA = ", ".join(["discourse_id string", *(f"{name} double" for nam
 READ_OPTIONS = {
     "header": True,
     "enforceSchema": False,
+    "mode": "FAILFAST",
     "multiLine": True,
     "escape": '"',
     # Left unset, this defaults to NUL, which is then dropped from texts. U+FFFE is no character.
@@ -56,7 +57,7 @@ def read_spans(spark: SparkSession, path: str, labelled: bool = True) -> DataFra
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
-    """Write ``<folder>/<name>`` as headed CSV parts in place of an earlier run's; return its path."""
+    """Write ``<folder>/<name>`` as headed CSV parts in place of earlier ones; return its path."""
     path = f"{folder}/{name}"
     _writer(rows).csv(path)
     return path

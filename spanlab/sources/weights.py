@@ -52,7 +52,7 @@ def class_layer_table(spark: SparkSession, heads: Heads) -> DataFrame:
 
 
 def load_embeddings(token_embeddings: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """A matrix with one row per id of the vocabulary, which bounds its size; absent ids are zero."""
+    """One row per id of the vocabulary, which bounds the size; absent ids are zero."""
     in_vocabulary = F.col("token_id").between(0, vocabulary.n_ids - 1)
     table = token_embeddings.where(in_vocabulary).limit(vocabulary.n_ids + 1).toArrow()
     ids = table["token_id"].to_numpy()

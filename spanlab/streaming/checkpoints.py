@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from spanlab import defaults
 from spanlab.operators.checkpoints import CHECK, FIT, best_checkpoint, latest_checks
-from spanlab.operators.joins import filter_by_keys
+from spanlab.operators.joins import lookup, measured
 from spanlab.schemas import TABLE_SCHEMAS
 from spanlab.sources.stored_table import StoredTable
 from spanlab.streaming.runner import StreamingJob, start
@@ -33,7 +33,7 @@ def track_checkpoints(
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         checks.merge(batch, latest_checks, version)
-        touched = filter_by_keys(checks.read(), batch.select(*FIT))
+        touched = lookup(checks.read(), measured(batch.select(*FIT).distinct()), *FIT)
         decisions.upsert(best_checkpoint(touched, patience, min_gain), version)
 
     return start(log, folder, decisions, apply_batch, interval)

@@ -1,18 +1,23 @@
 """What all streaming jobs share: the micro-batch sink and the removal of rows sent twice."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spanlab.execution import task_count, temporary_tables
+from spanlab.execution import session_defaults, temporary_tables
 from spanlab.sources.stored_table import StoredTable
 
 PROGRESS = "progress"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state grows with the corpus and has to live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _streaming_defaults(stream.sparkSession):
+    with session_defaults(stream.sparkSession, STATE_SETTINGS):
         return StreamingJob(writer.start(checkpointLocation=f"{folder}/{PROGRESS}"), table)
 
 
@@ -65,26 +70,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates(list(keys))
-
-
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as a query takes to copy them."""
-    wanted = {
-        # Without a watermark, state grows with the corpus and has to live off the heap.
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        # Otherwise a batch of small files starts by looking each of them up in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
-    }
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -48,7 +48,7 @@ def score_arrivals(
     max_len: int = defaults.MAX_LEN,
     interval: str | None = None,
 ) -> StreamingJob:
-    """Append each usable span's class probabilities, the mean over all heads, to ``predictions``."""
+    """Append each usable span's probabilities, the mean over all heads, to ``predictions``."""
     schema = TABLE_SCHEMAS["submission_template"]
     table = StoredTable(spans.sparkSession, f"{folder}/predictions", schema)
 
@@ -75,7 +75,7 @@ def _append_per_span(
         needed = filter_by_keys(essays, batch.select("essay_id"))
         run_together(
             lambda: table.append(transform(batch, needed), version),
-            lambda: rejects.append(screen_spans(batch, essays).rejected, version),
+            lambda: rejects.append(screen_spans(batch, needed).rejected, version),
         )
 
     return start(first_arrivals(spans, ["discourse_id"]), folder, table, apply_batch, interval)

@@ -17,7 +17,7 @@ UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400)))"
 
 
 def track_scores(scores: DataFrame, folder: str, interval: str | None = None) -> StreamingJob:
-    """Keep ``scores``: the latest valid row per span and fold. Invalid rows go to ``quarantine``."""
+    """Keep ``scores``: the latest valid row per span and fold. Invalid rows are quarantined."""
     spark, schema = scores.sparkSession, TABLE_SCHEMAS["span_scores"]
     table = StoredTable(spark, f"{folder}/scores", schema, SCORE_KEY)
     rejects = StoredTable(spark, f"{folder}/{QUARANTINE}", f"{schema}, reason string")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlab.execution import run_together
+from spanlab.execution import run_together, session_defaults, task_count
 from spanlab.operators.revisions import PROVENANCE_SCHEMA, latest_revision
 from spanlab.operators.screening import Screened
 from spanlab.schemas import SPAN_SCHEMA
@@ -19,7 +19,16 @@ def watch_upload_folder(
     spark: SparkSession, upload_folder: str, job_folder: str, interval: str | None = None
 ) -> DataFrame:
     """Keep a table of current spans up to date with the CSV files that land in a folder."""
-    return track_uploads(stream_upload_folder(spark, upload_folder), job_folder, interval).result()
+    return follow_uploads(stream_upload_folder(spark, upload_folder), job_folder, interval)
+
+
+def follow_uploads(uploads: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
+    """Run :func:`track_uploads` to its end and return the table."""
+    spark = uploads.sparkSession
+    # By default, a batch of small files starts by looking each of them up in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+    with session_defaults(spark, listing):
+        return track_uploads(uploads, folder, interval).result()
 
 
 def track_uploads(uploads: DataFrame, folder: str, interval: str | None = None) -> StreamingJob:

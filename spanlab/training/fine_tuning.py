@@ -1,6 +1,6 @@
 """Fine-tune one encoder per fold on length-sorted batches, and score with the encoders.
 
-Batches are shuffled into one shard per core. In a scan, every task takes AdamW steps on its own
+Batches are shuffled into shards. In a scan, every task takes AdamW steps on its own
 copy of each fold's weights, and Spark averages the copies. Only that average is carried forward,
 so tasks never wait for each other and a lost task is simply run again.
 """
@@ -48,7 +48,7 @@ def fine_tune(
     embeddings: np.ndarray,
 ) -> None:
     """Start from pretrained ``embeddings`` and save each fold's best weights."""
-    n_shards = batches.sparkSession.sparkContext.defaultParallelism
+    n_shards = settings.n_shards or batches.sparkSession.sparkContext.defaultParallelism
     shard_size = batches.count() / n_shards
     shards = (
         batches.withColumn("key", F.xxhash64(F.lit(settings.seed), "kfold", "batch_id"))
@@ -57,7 +57,7 @@ def fine_tune(
         .sortWithinPartitions("key")
     )
     weights = initial_weights(embeddings, settings.max_len, settings.seed)
-    with cached_samples(shards) as samples:
+    with cached_samples(shards, n_shards) as samples:
         trainer = _EncoderTrainer(samples, dict.fromkeys(folds, weights), settings, shard_size)
         fit_with_early_stopping(trainer, folds, store, settings, run)
 

@@ -10,6 +10,8 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlab.execution import task_count
+
 # Partial sums are collected as they are up to this many values, and added up by Spark beyond it.
 MAX_COLLECTED = 2**23
 
@@ -20,11 +22,10 @@ TaskSummand = Callable[[Iterator[pa.RecordBatch], Any], np.ndarray]
 class Samples:
     """Cached samples that a solver scans many times."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, n_tasks: int):
         self._context = rows.sparkSession.sparkContext
-        # Every task returns a model's worth of sums, so there is just one task per core.
-        self._n_tasks = self._context.defaultParallelism
-        self._rows = rows.coalesce(self._n_tasks)
+        # Every task returns a model's worth of sums, so their number must not grow with the files.
+        self._rows, self._n_tasks = rows.coalesce(n_tasks), n_tasks
 
     def sum(self, summand: Summand, parameters: Any, shape: tuple[int, ...]) -> np.ndarray:
         """Add up ``summand(batch, parameters)``, an array of ``shape``, over all Arrow batches."""
@@ -34,7 +35,9 @@ class Samples:
 
         return self.sum_tasks(task_sum, parameters, shape)
 
-    def sum_tasks(self, summand: TaskSummand, parameters: Any, shape: tuple[int, ...]) -> np.ndarray:
+    def sum_tasks(
+        self, summand: TaskSummand, parameters: Any, shape: tuple[int, ...]
+    ) -> np.ndarray:
         """Like :meth:`sum`, for a summand that is given all batches of a task in turn."""
         size = int(np.prod(shape))
         shared = self._context.broadcast(cloudpickle.dumps(parameters))
@@ -55,11 +58,11 @@ class Samples:
 
 
 @contextmanager
-def cached_samples(rows: DataFrame) -> Iterator[Samples]:
+def cached_samples(rows: DataFrame, n_tasks: int | None = None) -> Iterator[Samples]:
     """Keep ``rows`` on the executors while a fit runs. Lost blocks are computed again."""
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield Samples(rows)
+        yield Samples(rows, n_tasks or task_count(rows.sparkSession))
     finally:
         rows.unpersist()
 

@@ -124,5 +124,6 @@ def _newton_sums(batch: pa.RecordBatch, trials: dict[int, np.ndarray]) -> np.nda
             [[(x.T * (p[:, a] * ((a == b) - p[:, b]))) @ x for b in classes] for a in classes]
         )
         gradient = (p - y).T @ x
-        sums.append(np.concatenate([[len(x), -(y * log_p).sum()], gradient.ravel(), hessian.ravel()]))
+        totals = [len(x), -(y * log_p).sum()]
+        sums.append(np.concatenate([totals, gradient.ravel(), hessian.ravel()]))
     return np.array(sums)

@@ -65,7 +65,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "submission_template": _with_copies(rng, [(key, 0.2, None, 3.0) for key in listed]),
         "span_scores": _with_copies(rng, [_score(rng, ids) for _ in range(900)]),
         "token_states": _with_copies(rng, [_states(rng, key) for key in ids[::2]]),
-        "head_logits": _with_copies(rng, [_logits(rng, key, f) for key in ids[::3] for f in (0, 7)]),
+        "head_logits": _with_copies(rng, [_logits(rng, k, f) for k in ids[::3] for f in (0, 7)]),
         "validation_log": _with_copies(rng, _log(rng)),
         "head_weights": [_head(rng, fold) for fold in (0, 1, 7)],
         "token_embeddings": [(token, _numbers(rng, 16)) for token in range(2, 33000, 3)],

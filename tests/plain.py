@@ -97,7 +97,8 @@ def greedy_folds(sizes: dict, n_folds: int = 5) -> dict:
 
 
 def essay_folds(tables: Tables, n_folds: int = 5) -> dict[str, int]:
-    return greedy_folds(Counter(s["essay_id"] for s in tables["train_spans"] if s["essay_id"]), n_folds)
+    sizes = Counter(span["essay_id"] for span in tables["train_spans"] if span["essay_id"])
+    return greedy_folds(sizes, n_folds)
 
 
 def assert_stratified(spans: list[dict], folds: dict[str, int], n_folds: int = 5) -> None:

@@ -41,7 +41,8 @@ class Tables:
             header = SPAN_COLUMNS if part == "train" else SPAN_COLUMNS[:-1]
             write_csv_file(folder / f"{part}.csv", header, (span.values() for span in spans))
             for essay in self[f"{part}_essays"]:
-                (folder / part / f"{essay['essay_id']}.txt").write_bytes(essay["essay_text"].encode())
+                path = folder / part / f"{essay['essay_id']}.txt"
+                path.write_bytes(essay["essay_text"].encode())
         template = (row.values() for row in self["submission_template"])
         write_csv_file(folder / "sample_submission.csv", ["discourse_id", *CLASS_NAMES], template)
         return str(folder)

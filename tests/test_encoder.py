@@ -36,8 +36,9 @@ def test_gradients_match_finite_differences(name):
 
     direction = np.random.default_rng(2).normal(size=WEIGHTS[name].shape)
     rows = patches.tokens if name == "embedding" else ...
-    slope = (loss_and_gradients(1e-6 * direction)[0] - loss_and_gradients(-1e-6 * direction)[0]) / 2e-6
-    assert (loss_and_gradients(0)[1][name] * direction[rows]).sum() == pytest.approx(slope, rel=1e-5)
+    (above, _), (below, _) = (loss_and_gradients(step * direction) for step in (1e-6, -1e-6))
+    gradient = loss_and_gradients(0)[1][name]
+    assert (gradient * direction[rows]).sum() == pytest.approx((above - below) / 2e-6, rel=1e-5)
 
 
 def test_logits_depend_on_the_last_token_but_not_on_the_batch():
@@ -49,7 +50,8 @@ def test_logits_depend_on_the_last_token_but_not_on_the_batch():
 
 
 def test_a_fine_tuned_encoder_beats_the_class_shares(spark, medium, tmp_path):
-    (report,) = fine_tune_folds(spark, medium.folder, medium.folder, str(tmp_path), folds=[1]).collect()
+    folders = (medium.folder, medium.folder, str(tmp_path))
+    (report,) = fine_tune_folds(spark, *folders, EncoderSettings(n_shards=8), [1]).collect()
     samples, folds = plain.samples(medium), plain.essay_folds(medium)
     train = [sample for sample in samples if folds[sample.essay_id] != 1]
     valid = [sample for sample in samples if folds[sample.essay_id] == 1]
@@ -62,11 +64,13 @@ def test_a_fine_tuned_encoder_beats_the_class_shares(spark, medium, tmp_path):
 
 
 def test_scoring_with_encoders_that_were_checked_within_the_epoch(spark, awkward, tmp_path):
-    settings = EncoderSettings(n_folds=2, max_len=200, batch_size=1, epochs=1, steps_per_check=16)
+    steps = len(plain.samples(awkward)) // 5
+    settings = EncoderSettings(
+        n_folds=2, max_len=200, n_shards=2, batch_size=1, epochs=1, steps_per_check=steps
+    )
     fine_tune_folds(spark, awkward.folder, awkward.folder, str(tmp_path), settings)
     models = ModelStore(spark, str(tmp_path)).require()
-    shard_size = len(plain.samples(awkward)) / spark.sparkContext.defaultParallelism
-    assert min(math.ceil(shard_size / 16), 5) < len(models[0].history) <= math.ceil(shard_size / 16) + 1
+    assert [len(model.history) for model in models] == [4, 4]
 
     expected = [
         (model.fold, sample.id, *probabilities(model, sample))

@@ -31,7 +31,9 @@ def folds_of(fold_table) -> dict[str, int]:
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.dictionaries(st.integers(1, 12) | st.integers(1, 400), st.integers(1, 60)), st.integers(2, 7))
+@given(
+    st.dictionaries(st.integers(1, 12) | st.integers(1, 400), st.integers(1, 60)), st.integers(2, 7)
+)
 def test_dealing_by_histogram_equals_dealing_one_by_one(histogram, n_folds):
     sizes = {(size, -rank): size for size, count in histogram.items() for rank in range(count)}
     dealt = {
@@ -88,7 +90,7 @@ def test_stratified_folds_offset_a_hot_essay_among_many_rare_strata(spark):
     rng = random.Random(3)
     kinds = ["Claim"] * 3000 + [f"rare {n}" for n in range(60) for _ in range(1 + n % 9)]
     rows = [
-        (str(n), "hot" if n % 7 == 0 else str(n // 6), "", rng.choice(kinds), rng.choice(CLASS_NAMES))
+        (str(n), str(n // 6) if n % 7 else "hot", "", rng.choice(kinds), rng.choice(CLASS_NAMES))
         for n in range(60_000)
     ]
     folds = folds_of(stratified_group_kfold(span_table(spark, rows)))

@@ -50,7 +50,8 @@ def test_fold_file(spark, awkward, inputs, tmp_path):
     assert abs(np.corrcoef(order, range(len(order)))[0, 1]) < 0.25
 
     reordered = (span.values() for span in reversed(spans))
-    make_fold_file(spark, write_csv_file(tmp_path / "again.csv", SPAN_COLUMNS, reordered), str(tmp_path))
+    reordered_file = write_csv_file(tmp_path / "again.csv", SPAN_COLUMNS, reordered)
+    make_fold_file(spark, reordered_file, str(tmp_path))
     assert csv_records(tmp_path / "train_folds", header) == written
 
 

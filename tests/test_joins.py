@@ -41,7 +41,7 @@ def spans_with(spark, hot_key: str, hot_id: str = "id"):
 )
 def test_half_of_all_rows_under_one_key(spark, essays, hot_key, hot_id, how):
     spans = spans_with(spark, hot_key, hot_id)
-    joined = lookup(spans, essays, "essay_id", how)
+    joined = lookup(spans, essays, "essay_id", how=how)
     assert_same_rows(joined, spans.join(essays, "essay_id", how).collect())
     sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) < N_ROWS / 4
@@ -51,7 +51,7 @@ def test_half_of_all_rows_under_one_key(spark, essays, hot_key, hot_id, how):
 def test_a_table_is_broadcast_only_below_the_threshold(spark, essays, threshold, strategy):
     spans = spans_with(spark, "-1")
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        joined = lookup(spans, essays, "essay_id", "left")
+        joined = lookup(spans, essays, "essay_id", how="left")
         assert re.search(r"(\w+)Join", physical_plan(joined))[1] == strategy
         assert_same_rows(joined, spans.join(essays, "essay_id", "left").collect())
 

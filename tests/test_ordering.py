@@ -32,11 +32,12 @@ def test_row_index_restarts_in_each_group(spark):
         for position, row in enumerate(sorted((r for r in rows if r[0] == side), reverse=True))
     ]
     assert_same_rows(numbered, expected)
-    assert counts == Counter((side,) for side, _ in rows)
+    assert counts == Counter(side for side, _ in rows)
 
 
-def test_row_index_splits_a_hot_tie(spark):
-    values = spark.range(0, 24_000, numPartitions=24).selectExpr("if(id % 2 = 0, 7, id) AS value")
+@pytest.mark.parametrize("n_parts", [1, 24])
+def test_row_index_splits_a_hot_tie(spark, n_parts):
+    values = spark.range(0, 24_000, 1, n_parts).selectExpr("if(id % 2 = 0, 7, id) AS value")
     numbered = row_index(values, ["value"]).rows
     sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) < 24_000 / 4

@@ -94,7 +94,7 @@ def test_current_scores(awkward, deliveries):
 
 def test_daily_log_loss(spark, awkward, deliveries):
     spans = read_table(spark, awkward.folder, "train_spans")
-    result = deliveries.run(["span_scores"], lambda rows, folder: track_log_loss(rows, spans, folder))
+    result = deliveries.run(["span_scores"], lambda rows, job: track_log_loss(rows, spans, job))
     assert_same_rows(result, awkward.database.sql(streams.DAILY_LOG_LOSS_SQL).fetchall())
 
 
@@ -102,7 +102,8 @@ def test_spans_wait_for_their_essays(spark, awkward, deliveries):
     result = deliveries.run(["test_spans", "test_essays"], pair_arrivals)
     assert_same_rows(result, awkward.database.sql(streams.PAIRED_TEST_SPANS_SQL).fetchall())
     unmatched = awkward.database.sql(
-        "SELECT DISTINCT * FROM test_spans ANTI JOIN test_essays USING (essay_id) WHERE essay_id != ''"
+        """SELECT DISTINCT * FROM test_spans ANTI JOIN test_essays USING (essay_id)
+           WHERE essay_id != ''"""
     ).fetchall()
     assert_same_rows(waiting_spans(spark, deliveries.folder).read(), unmatched)
     n_spans = len({span["discourse_id"] for span in awkward["test_spans"]})
@@ -129,7 +130,8 @@ def test_samples_are_appended_once(spark, awkward, deliveries):
 
 
 def test_predictions_are_appended_once(spark, awkward, deliveries):
-    static = read_table(spark, awkward.folder, "test_essays"), *load_stored_weights(spark, awkward.folder)
+    essays = read_table(spark, awkward.folder, "test_essays")
+    static = essays, *load_stored_weights(spark, awkward.folder)
     result = deliveries.run(["test_spans"], lambda rows, job: score_arrivals(rows, *static, job))
     assert_same_rows(result, scored(awkward))
 

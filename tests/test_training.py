@@ -113,7 +113,8 @@ def test_held_out_rows_do_not_move_the_weights(spark, run, tmp_path, monkeypatch
 
 def labelled_vectors(tables) -> list[tuple]:
     """Span id, pooled vector, label and fold of each sound, labelled span."""
-    spans, folds = {span["discourse_id"]: span for span in tables["train_spans"]}, plain.essay_folds(tables)
+    spans = {span["discourse_id"]: span for span in tables["train_spans"]}
+    folds = plain.essay_folds(tables)
     return [
         (key, vector.tolist(), plain.LABELS[rating], folds.get(spans[key]["essay_id"], -1))
         for key, vector in plain.mean_pooled(tables).items()

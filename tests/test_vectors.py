@@ -50,7 +50,8 @@ def test_attention_pool(spark, tables):
     def pooled(head, states):
         if len(states) == 0:
             return np.zeros(16)
-        hidden = [np.tanh(np.dot(head["attention_weight"], h) + head["attention_bias"]) for h in states]
+        weight, bias = np.array(head["attention_weight"]), head["attention_bias"]
+        hidden = [np.tanh(weight @ state + bias) for state in states]
         return plain.softmax(np.dot(hidden, head["score_weight"]) + head["score_bias"]) @ states
 
     expected = [
