@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
@@ -9,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import temporary_tables
 from spanlab.functions.sequences import PADDING_SIDES
-from spanlab.functions.tokens import VOCABULARIES, vocabulary_named
+from spanlab.functions.tokens import VOCABULARIES, Vocabulary, vocabulary_named
 from spanlab.plans.audit import audit_span_file
 from spanlab.plans.fold_file import make_fold_file
 from spanlab.plans.inputs import PARTS, build_essay_table, validate_input_folder
 from spanlab.plans.preparation import prepare_fold
 from spanlab.plans.publishing import blend_prediction_files
-from spanlab.plans.scoring import score_with_heads, score_with_models
+from spanlab.plans.scoring import score_with_heads, score_with_models, score_with_onnx
 from spanlab.plans.training import cross_validate, fine_tune_folds
 from spanlab.plans.uploads import apply_upload_folder
 from spanlab.queries import audit, evaluation, fitting, intake, sequences, splits, streams, vectors
+from spanlab.session import session_builder
 from spanlab.sources.tables import write_table
 from spanlab.streaming.uploads import watch_upload_folder
 
@@ -35,6 +37,12 @@ def run_query(spark: SparkSession, query: str, table_folder: str, output_folder:
     return write_table(QUERIES[query](spark, table_folder), output_folder, query)
 
 
+def parse_vocabulary(text: str) -> Vocabulary:
+    """The name of a built-in vocabulary, or ``path,size,start_id,end_id,pad_id`` for another."""
+    file, *numbers = text.rsplit(",", 4)
+    return Vocabulary(file, *map(int, numbers)) if numbers else vocabulary_named(file)
+
+
 # The parameters of a job become its arguments: positional ones if they have no default.
 JOBS = {
     "audit": audit_span_file,
@@ -46,34 +54,66 @@ JOBS = {
     "fine-tune": fine_tune_folds,
     "score": score_with_models,
     "score-heads": score_with_heads,
+    "score-onnx": score_with_onnx,
     "blend": blend_prediction_files,
     "apply-uploads": apply_upload_folder,
     "watch-uploads": watch_upload_folder,
     "query": run_query,
 }
 
-# Arguments that their default value does not explain.
+# How each parameter is read and explained, whichever job has it.
 ARGUMENTS = {
+    "span_file": {"help": "a headed CSV file of labelled spans, or a folder of such files"},
+    "input_folder": {"help": "the folder with the span files and essay folders"},
+    "table_folder": {"help": "the folder with the Parquet tables"},
+    "upload_folder": {"help": "the folder in which delivered CSV files land"},
+    "weights_folder": {"help": "the folder with the Parquet tables of stored weights"},
+    "model_folder": {"help": "the folder with one file fold_<k>.onnx per fold"},
+    "training_folder": {"help": "the output folder of 'train' or 'fine-tune'"},
+    "scoring_folder": {"help": "the output folder of a scoring job"},
+    "output_folder": {"help": "where to write; only the outputs of this job are replaced"},
+    "report_folder": {"help": "where to write the tables of the report"},
+    "store_folder": {"help": "where the span table and the sample store are kept"},
+    "job_folder": {"help": "where the job keeps its progress and its tables"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": ", ".join(sorted(QUERIES))},
-    "folds": {"type": int, "nargs": "+", "help": "the folds to work on (default: all)"},
-    "parts": {"choices": PARTS, "nargs": "+"},
-    "padding_side": {"choices": PADDING_SIDES},
-    "vocabulary": {"type": vocabulary_named, "help": " or ".join(VOCABULARIES)},
+    "parts": {"choices": PARTS, "nargs": "+", "help": "the parts of the corpus (default: both)"},
+    "strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "n_folds": {"type": int, "help": "the number of folds"},
+    "folds": {"type": int, "nargs": "+", "help": "the folds to work on (default: all)"},
+    "held_out": {"type": int, "help": "the fold to validate on"},
+    "seed": {"type": int, "help": "fixes every random choice"},
+    "vocabulary": {
+        "type": parse_vocabulary,
+        "help": f"{' (default), '.join(VOCABULARIES)}, or /path,size,start_id,end_id,pad_id",
+    },
+    "max_len": {"type": int, "help": "the most ids in a model input, both marks included"},
+    "padding_side": {"choices": PADDING_SIDES, "help": "where short rows are padded"},
+    "batch_size": {"type": int, "help": "the rows in a batch"},
+    "valid_batch_size": {"type": int, "help": "the rows in a validation batch, if different"},
     "resume": {"action": "store_true", "help": "keep the folds that an earlier run finished"},
-    "strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
+    "patience": {"type": int, "help": "stop after this many checks in a row without a gain"},
+    "min_gain": {"type": float, "help": "how far the held-out loss must fall to count as a gain"},
+    "max_checks": {"type": int, "help": "stop after this many checks at the latest"},
+    "epochs": {"type": int, "help": "how often to go through the training batches"},
+    "steps_per_check": {"type": int, "help": "the most batches of a shard between two checks"},
+    "n_shards": {"type": int, "help": "how many tasks train side by side; 0 for one per core"},
+    "learning_rate": {"type": float, "help": "the rate at the start; it falls to zero"},
+    "weight_decay": {"type": float, "help": "the decay of all weights but the biases"},
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job and show the first rows of what it wrote."""
     options = vars(_parser().parse_args(argv))
     name = options.pop("job")
     job = JOBS[name]
     if settings := inspect.signature(job).parameters.get("settings"):
         chosen = {field.name: options.pop(field.name) for field in fields(settings.default)}
         options["settings"] = replace(settings.default, **chosen)
-    builder = SparkSession.builder.appName(f"spanlab {name}").config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("spanlab").setLevel(logging.INFO)
+    spark = session_builder(f"spanlab {name}").getOrCreate()
     with temporary_tables(spark):
         job(spark, **options).show(30, truncate=40)
 
@@ -86,14 +126,20 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         for parameter, default in _parameters(job).items():
-            if default is inspect.Parameter.empty:
-                command.add_argument(parameter, **ARGUMENTS.get(parameter, {}))
-            else:
-                details = ARGUMENTS.get(parameter, {"type": type(default), "help": f"({default})"})
-                command.add_argument(f"--{parameter.replace('_', '-')}", default=default, **details)
+            _add_argument(command, parameter, default)
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: str, default: object) -> None:
+    details = dict(ARGUMENTS[parameter])
+    if default is inspect.Parameter.empty:
+        command.add_argument(parameter, **details)
+        return
+    if type(default) in (int, float, str):
+        details["help"] += f" (default: {default})"
+    command.add_argument(f"--{parameter.replace('_', '-')}", default=default, **details)
+
+
 def _parameters(job: Callable) -> dict[str, object]:
     """The defaults of a job's parameters after ``spark``, with its settings spelled out."""
     defaults = {}

@@ -73,11 +73,15 @@ def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
     Do not ``compress`` rows whose copies lie together: scans are split by bytes, and files full
     of copies would shrink until a single task read them all.
     """
-    spark = rows.sparkSession
-    folder = f"{_table_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_intermediate(rows, compress))
+
+
+def write_intermediate(rows: DataFrame, compress: bool = True) -> str:
+    """The writing half of :func:`materialize`; returns the path of the new Parquet table."""
+    path = f"{_table_folder.get() or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
     options = {} if compress else {"compression": "none", "parquet.enable.dictionary": False}
-    rows.write.options(**options).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**options).parquet(path)
+    return path
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -1,29 +1,75 @@
-"""NumPy views of Arrow list columns.
+"""Conversions between Arrow columns and NumPy, for the vectorized functions that run in tasks.
 
-A ragged column is held as one flat array of values plus ``offsets``: row ``i`` owns
+Rows of different lengths are held as one flat array of values plus ``offsets``: row ``i`` owns
 ``values[offsets[i]:offsets[i + 1]]``. Whole batches are then processed without a Python loop.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
 
-def offsets_of(lists: pa.ListArray) -> np.ndarray:
-    """Where each row starts in the flattened values, followed by their total count."""
+class Ragged(NamedTuple):
+    values: np.ndarray
+    offsets: np.ndarray
+
+
+def read_lists(lists: pa.ListArray) -> Ragged:
+    """A column of arrays."""
     offsets = lists.offsets.to_numpy()
-    return offsets - offsets[0]
+    return Ragged(lists.flatten().to_numpy(zero_copy_only=False), offsets - offsets[0])
+
+
+def read_packed(column: pa.Array, value_type: np.dtype) -> Ragged:
+    """A binary column whose bytes are values of ``value_type``; they are not copied."""
+    _, offset_buffer, data = column.buffers()
+    offset_type = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    bounds = np.frombuffer(offset_buffer, offset_type, column.offset + len(column) + 1)
+    bounds = bounds[column.offset :]
+    values = np.frombuffer(data[bounds[0] : bounds[-1]], value_type)
+    return Ragged(values, (bounds - bounds[0]) // value_type.itemsize)
+
+
+def read_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """A column of vectors as a matrix with one row per vector."""
+    values, offsets = read_lists(vectors)
+    if np.any(np.diff(offsets) != width):
+        raise ValueError(f"expected vectors of {width} values")
+    return values.reshape(len(vectors), width)
 
 
-def unpack(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The flat values and the offsets of a list column."""
-    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lists)
+def read_packed_matrix(column: pa.Array, value_type: np.dtype, width: int) -> np.ndarray:
+    """A binary column of packed vectors as a matrix with one row per vector."""
+    return read_packed(column, value_type).values.reshape(len(column), width)
 
 
-def pack(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    """The inverse of :func:`unpack`."""
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """The inverse of :func:`read_lists`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed_column(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The inverse of :func:`read_packed`."""
+    _, bounds = pa.array(offsets.astype(np.int64) * values.itemsize, pa.int32()).buffers()
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, data])
+
+
+def packed_matrix_column(matrix: np.ndarray) -> pa.BinaryArray:
+    """The inverse of :func:`read_packed_matrix`."""
+    return packed_column(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def tensor_column(tensor: np.ndarray) -> pa.Array:
+    """A column with one (nested) list per entry of the first axis."""
+    column = pa.array(tensor.ravel())
+    for axis in range(tensor.ndim - 1, 0, -1):
+        n_lists = int(np.prod(tensor.shape[:axis]))
+        column = list_column(column, np.arange(n_lists + 1) * tensor.shape[axis])
+    return column
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """The row number of every flat value."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -35,20 +81,3 @@ def reduce_rows(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray) ->
     filled = np.diff(offsets) > 0
     result[filled] = operation.reduceat(values, offsets[:-1][filled], axis=0, dtype=np.float64)
     return result
-
-
-def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """A column of vectors as a matrix with one row per vector."""
-    values, offsets = unpack(vectors)
-    if np.any(np.diff(offsets) != width):
-        raise ValueError(f"expected vectors of {width} values")
-    return values.reshape(len(vectors), width)
-
-
-def from_tensor(tensor: np.ndarray) -> pa.Array:
-    """A column with one (nested) list per entry of the first axis."""
-    column = pa.array(tensor.ravel())
-    for axis in range(tensor.ndim - 1, 0, -1):
-        n_lists = int(np.prod(tensor.shape[:axis]))
-        column = pack(column, np.arange(n_lists + 1) * tensor.shape[axis])
-    return column

@@ -1,8 +1,16 @@
-"""Expressions that turn arrays of token ids into model inputs."""
+"""Expressions that turn sequences of token ids into model inputs.
 
+A sequence is *packed*: one binary value that holds each id as a ``Vocabulary.id_type``. Spark cuts,
+joins, shuffles and stores it as one block, where it would go through an array id by id.
+:func:`spanlab.operators.samples.unpack_ids` makes arrays of such columns.
+"""
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spanlab.functions.tokens import Vocabulary
+
 PADDING_SIDES = ("left", "right")
 
 
@@ -13,10 +21,25 @@ def token_budget(max_len: int) -> int:
     return max_len - 2
 
 
-def frame_sequence(tokens: Column | str, start_id: int, end_id: int, max_len: int) -> Column:
+def packed(vocabulary: Vocabulary, *ids: int) -> Column:
+    """A literal sequence."""
+    return F.lit(np.array(ids, vocabulary.id_type).tobytes())
+
+
+def first_ids(sequence: Column | str, n: Column | int, vocabulary: Vocabulary) -> Column:
+    """The first ``n`` ids, or all if there are fewer."""
+    return F.substring(sequence, 1, n * vocabulary.id_type.itemsize)
+
+
+def ids_after(sequence: Column | str, n: Column, vocabulary: Vocabulary) -> Column:
+    """What :func:`first_ids` leaves out."""
+    return F.substr(sequence, n * vocabulary.id_type.itemsize + 1)
+
+
+def frame_sequence(tokens: Column | str, vocabulary: Vocabulary, max_len: int) -> Column:
     """The start mark, as many leading tokens as fit, and the end mark."""
-    kept = F.slice(tokens, 1, token_budget(max_len))
-    return F.concat(F.array(F.lit(start_id)), kept, F.array(F.lit(end_id)))
+    start, end = packed(vocabulary, vocabulary.start_id), packed(vocabulary, vocabulary.end_id)
+    return F.concat(start, first_ids(tokens, token_budget(max_len), vocabulary), end)
 
 
 def framed_length(n_tokens: Column | str, max_len: int) -> Column:
@@ -24,21 +47,35 @@ def framed_length(n_tokens: Column | str, max_len: int) -> Column:
     return F.least(n_tokens, F.lit(token_budget(max_len))) + 2
 
 
-def attention_mask(ids: Column | str) -> Column:
-    """A 1 for every id."""
-    return F.array_repeat(F.lit(1), F.size(ids))
+def pad(
+    sequence: Column | str, width: Column, filler: int, side: str, vocabulary: Vocabulary
+) -> Column:
+    """Extend a sequence to ``width`` ids with ``filler``, on the left or on the right."""
+    extend = F.lpad if _is_left(side) else F.rpad
+    return extend(sequence, width * vocabulary.id_type.itemsize, packed(vocabulary, filler))
+
+
+def attention_mask(n_ids: Column | str, n_pad: Column | None = None, side: str = "right") -> Column:
+    """An array with a 1 for every id and, on ``side``, a 0 for every place of padding."""
+    ones = F.array_repeat(F.lit(1), n_ids)
+    if n_pad is None:
+        return ones
+    zeros = F.array_repeat(F.lit(0), n_pad)
+    return F.concat(zeros, ones) if _is_left(side) else F.concat(ones, zeros)
+
+
+def packed_mask(n_ids: Column, width: Column, side: str, vocabulary: Vocabulary) -> Column:
+    """:func:`attention_mask` for a row of ``width`` places, packed like the ids it belongs to."""
+    ones = pad(packed(vocabulary), n_ids, 1, side, vocabulary)
+    return pad(ones, width, 0, side, vocabulary)
 
 
-def segment_ids(first: Column | str, second: Column | str) -> Column:
-    """A 0 for every token of the first sequence, then a 1 for every token of the second."""
-    return F.concat(
-        F.array_repeat(F.lit(0), F.size(first)), F.array_repeat(F.lit(1), F.size(second))
-    )
+def segment_ids(n_first: Column | str, n_second: Column | str) -> Column:
+    """An array with a 0 for every token of a first text, then a 1 for every token of a second."""
+    return F.concat(F.array_repeat(F.lit(0), n_first), F.array_repeat(F.lit(1), n_second))
 
 
-def pad(values: Column | str, width: Column, filler: int, side: str) -> Column:
-    """Extend an array to ``width`` entries with ``filler``, on the left or on the right."""
+def _is_left(side: str) -> bool:
     if side not in PADDING_SIDES:
         raise ValueError(f"padding side must be one of {PADDING_SIDES}, got {side!r}")
-    padding = F.array_repeat(F.lit(filler), width - F.size(values))
-    return F.concat(values, padding) if side == "right" else F.concat(padding, values)
+    return side == "left"

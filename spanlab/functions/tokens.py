@@ -41,6 +41,11 @@ class Vocabulary:
         """One more than the greatest id of a padded sequence."""
         return max(self.size - 1, self.start_id, self.end_id, self.pad_id) + 1
 
+    @property
+    def id_type(self) -> np.dtype:
+        """How an id is held in a packed sequence: little-endian, in two bytes if all ids fit."""
+        return np.dtype("<u2" if self.n_ids <= 2**16 else "<i4")
+
 
 PIECE_BPE = Vocabulary("piece_bpe_32k.model", 32000, 1, 2, 32000, wordwise=True)
 BYTE_BPE = Vocabulary("byte_bpe_50k.json", 50257, 50256, 50256, 50256, wordwise=True)
@@ -55,19 +60,22 @@ def vocabulary_named(name: str) -> Vocabulary:
 
 
 def tokenize(text: Column | str, vocabulary: Vocabulary, keep: int | None = None) -> Column:
-    """Encode non-null text without special tokens, as ``struct<ids, n>``.
+    """Encode non-null text without special tokens, as a struct of packed ``ids`` and ``n``.
 
     The whole text is always encoded and ``n`` is its full token count. ``keep`` limits only how
     many leading ids are returned, for callers that would cut the rest anyway.
     """
 
-    @F.arrow_udf("ids array<int>, n int")
+    @F.arrow_udf("ids binary, n int")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = load_encoder(vocabulary)
         for texts in batches:
-            ids = encode_texts(texts, encoder, vocabulary)
-            kept = ids if keep is None else _leading(ids, keep)
-            yield pa.StructArray.from_arrays([kept, pc.list_value_length(ids)], ["ids", "n"])
+            ids, offsets = encode_texts(texts, encoder, vocabulary)
+            kept = ragged.packed_column(ids, offsets)
+            if keep is not None:
+                kept = pc.binary_slice(kept, 0, keep * ids.itemsize)
+            counts = pa.array(np.diff(offsets), pa.int32())
+            yield pa.StructArray.from_arrays([kept, counts], ["ids", "n"])
 
     return token_ids(text)
 
@@ -99,7 +107,7 @@ def load_encoder(vocabulary: Vocabulary) -> Encoder:
     ]
 
 
-def encode_texts(texts: pa.Array, encoder: Encoder, vocabulary: Vocabulary) -> pa.ListArray:
+def encode_texts(texts: pa.Array, encoder: Encoder, vocabulary: Vocabulary) -> ragged.Ragged:
     """The token ids of a batch of texts, encoding each distinct word or text only once."""
     if texts.null_count:
         raise ValueError("cannot tokenize a null text; screen the rows first")
@@ -108,9 +116,10 @@ def encode_texts(texts: pa.Array, encoder: Encoder, vocabulary: Vocabulary) -> p
     else:
         parts, first_part = texts, np.arange(len(texts) + 1)
     distinct = parts.dictionary_encode()
-    encoded = pa.array(encoder(distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
-    ids, offsets = ragged.unpack(encoded.take(distinct.indices))
-    return ragged.pack(ids, offsets[first_part])
+    id_lists = pa.list_(pa.from_numpy_dtype(vocabulary.id_type))
+    encoded = pa.array(encoder(distinct.dictionary.to_pylist()), id_lists)
+    ids, offsets = ragged.read_lists(encoded.take(distinct.indices))
+    return ragged.Ragged(ids, offsets[first_part])
 
 
 def _split_words(texts: pa.Array, drop_space: bool) -> tuple[pa.Array, np.ndarray]:
@@ -138,8 +147,3 @@ def _split_words(texts: pa.Array, drop_space: bool) -> tuple[pa.Array, np.ndarra
         data = data[~is_cut]
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
     return words, np.searchsorted(starts, bounds)
-
-
-def _leading(ids: pa.ListArray, keep: int) -> pa.ListArray:
-    """The first ``keep`` ids of each row. Arrow refuses to take empty slices."""
-    return pc.list_slice(ids, 0, keep) if keep else pa.repeat(pa.scalar([], ids.type), len(ids))

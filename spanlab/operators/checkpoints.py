@@ -4,13 +4,16 @@ A check improves if its loss is finite and lies at least ``min_gain`` below the
 loss; ``patience`` misses in a row stop the fit. The best loss is not the running minimum, so no
 window function gives it: the checks have to be walked in order.
 
-A fit may log any number of checks, so it is never gathered whole. Its steps are cut into blocks
-that are walked in parallel. A fit that is still running must improve within the first
-``patience`` checks of a block, and from there on its past no longer matters. Each block is thus
-walked once from each of those checks, and the fit only follows the outcome of the right one.
+A fit may log any number of checks, so it is never gathered whole. Its steps are cut into blocks.
+A fit that is still running must improve within the first ``patience`` checks of a block, and from
+there on its past no longer matters. A block is thus summed up by that many *entries*: a check, and
+the outcome of walking the rest of the block if that check improves. Neighbouring blocks are merged
+into wider ones of the same form, until few enough entries are left to walk the fit in one go.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
@@ -19,8 +22,15 @@ from spanlab.operators.ordering import row_index
 
 FIT = ("run_id", "fold")
 CHECK = (*FIT, "step")
-# A block spans this many training steps, and so holds at most as many checks.
+# The narrowest blocks span this many training steps, and so hold at most as many checks.
 BLOCK_STEPS = 2**20
+BLOCKS_PER_MERGE = 2**12
+
+# The state of a walk before its first check, and just after a check that improved.
+_AT_START = """struct(bigint(NULL) AS best_step, double(NULL) AS best_loss,
+    bigint(NULL) AS stop_step, 0L AS n_checks, 0 AS misses, bigint(NULL) AS last_step)"""
+_AFTER_GAIN = """struct(bigint(step) AS best_step, valid_loss AS best_loss,
+    bigint(NULL) AS stop_step, 1L AS n_checks, 0 AS misses, bigint(step) AS last_step)"""
 
 
 def latest_checks(log: DataFrame) -> DataFrame:
@@ -43,48 +53,34 @@ def best_checkpoint(
     if patience < 1:
         raise ValueError(f"patience must be positive, got {patience}")
 
-    def walk(sequence: str, skip: str, on_gain: str) -> str:
-        stop_step = f"if(state.misses + 1 >= {patience}, this.step, NULL)"
-        on_miss = _state(
-            best_step="state.best_step",
-            best_loss="state.best_loss",
-            stop_step=stop_step,
-            n_checks="state.n_checks + 1",
-            misses="state.misses + 1",
+    def advance(state: Column, entry: Column) -> Column:
+        is_past = state.stop_step.isNotNull() | (entry.step <= state.last_step)
+        improves = entry.loss <= F.coalesce(state.best_loss - min_gain, entry.loss)
+        gained = entry.outcome.withField("n_checks", state.n_checks + entry.outcome.n_checks)
+        missed = (
+            state.withField("stop_step", F.when(state.misses + 1 >= patience, entry.step))
+            .withField("n_checks", state.n_checks + 1)
+            .withField("misses", state.misses + 1)
+            .withField("last_step", entry.step)
         )
-        return f"""
-            aggregate({sequence}, {_state(last_step="NULL")}, (state, this) -> CASE
-                WHEN state.stop_step IS NOT NULL OR {skip} THEN state
-                WHEN this.loss <= coalesce(state.best_loss - {min_gain}D, this.loss) THEN {on_gain}
-                ELSE {on_miss} END)"""
-
-    take_check = _state("this.step", "this.loss", n_checks="state.n_checks + 1")
-    through_block = walk("slice(checks, place + 1, size(checks))", "false", take_check)
-    entries = (
-        checks.groupBy(*FIT, F.expr(f"step - pmod(step, {block_steps}) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(step, valid_loss AS loss))) AS checks"))
-        .selectExpr(
-            *FIT,
-            f"""explode(transform(slice(checks, 1, {patience}), (first, place) ->
-                struct(first.step, first.loss, {through_block} AS outcome))) AS entry""",
-        )
-    )
+        return F.when(is_past, state).when(improves, gained).otherwise(missed)
 
-    take_outcome = _state(
-        "this.outcome.best_step",
-        "this.outcome.best_loss",
-        "this.outcome.stop_step",
-        "state.n_checks + this.outcome.n_checks",
-        "this.outcome.misses",
-        "this.outcome.last_step",
-    )
-    through_fit = walk("entries", "this.step <= state.last_step", take_outcome)
-    return (
-        entries.groupBy(*FIT)
-        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
-        .selectExpr(*FIT, f"inline(array({through_fit}))")
-        .drop("misses", "last_step")
+    def walk(entries: Column | str) -> Column:
+        return F.aggregate(entries, F.expr(_AT_START), advance)
+
+    def to_end_of_block(entry: Column, place: Column) -> Column:
+        return entry.withField("outcome", walk(F.slice("entries", place + 1, F.size("entries"))))
+
+    in_order = F.expr("sort_array(collect_list(entry)) AS entries")
+    block_entries = F.explode(F.transform(F.slice("entries", 1, patience), to_end_of_block))
+    entries = checks.selectExpr(
+        *FIT, f"struct(bigint(step) AS step, valid_loss AS loss, {_AFTER_GAIN} AS outcome) AS entry"
     )
+    for width in _block_widths(checks, block_steps):
+        blocks = entries.groupBy(*FIT, F.expr(f"entry.step div {width}")).agg(in_order)
+        entries = blocks.select(*FIT, block_entries.alias("entry"))
+    fits = entries.groupBy(*FIT).agg(in_order)
+    return fits.select(*FIT, F.inline(F.array(walk("entries")))).drop("misses", "last_step")
 
 
 def rank_runs(decisions: DataFrame) -> DataFrame:
@@ -105,16 +101,9 @@ def rank_runs(decisions: DataFrame) -> DataFrame:
     return row_index(runs, order, "position", unique=True).rows
 
 
-def _state(
-    best_step: str = "NULL",
-    best_loss: str = "NULL",
-    stop_step: str = "NULL",
-    n_checks: str = "0",
-    misses: str = "0",
-    last_step: str = "this.step",
-) -> str:
-    """SQL for the state of a walk, from SQL for its fields."""
-    return f"""struct(
-        bigint({best_step}) AS best_step, double({best_loss}) AS best_loss,
-        bigint({stop_step}) AS stop_step, bigint({n_checks}) AS n_checks,
-        int({misses}) AS misses, bigint({last_step}) AS last_step)"""
+def _block_widths(checks: DataFrame, width: int) -> Iterator[int]:
+    """Ever wider blocks, for as long as the logged steps do not all fit into one."""
+    first, last = checks.selectExpr("coalesce(min(step), 0)", "coalesce(max(step), 0)").first()
+    while width <= last - first:
+        yield width
+        width *= BLOCKS_PER_MERGE

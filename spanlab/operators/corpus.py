@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def concat_parts(parts: Mapping[str, DataFrame], name: str = "source") -> DataFrame:
+def concat_parts(parts: Mapping[str | int, DataFrame], name: str = "source") -> DataFrame:
     """Append tables by column name, keeping copies; column ``name`` tells where a row came from."""
     tagged = (rows.select(F.lit(tag).alias(name), "*") for tag, rows in parts.items())
     return reduce(DataFrame.unionByName, tagged)

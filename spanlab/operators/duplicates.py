@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import materialize
 from spanlab.functions.text import text_digest
 from spanlab.operators.folds import attach_folds
 from spanlab.operators.joins import lookup, measured
@@ -105,14 +104,15 @@ def cross_fold_duplicates(
 ) -> DataFrame:
     """Texts that occur in several folds, and so leak from training into validation.
 
-    The counting is done on digests; only the texts that turn out to leak are fetched.
+    Only repeated texts can leak, so only their rows are given a fold and counted in detail.
     """
-    keyed = _with_digest(spans.where("discourse_text IS NOT NULL"))
+    placed = spans.where("discourse_text IS NOT NULL AND essay_id != ''")
+    repeated = measured(duplicate_rows(placed.select("discourse_text", "essay_id", RATING)))
     own_folds = ", ".join(f"max(if(kfold = {fold}, kfold, NULL))" for fold in range(n_folds))
-    leaks = materialize(
-        attach_folds(keyed.drop("discourse_text"), folds)
+    return (
+        attach_folds(repeated, folds)
         .where("kfold >= 0")
-        .groupBy("_text")
+        .groupBy("discourse_text")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(DISTINCT essay_id) AS n_essays"),
@@ -121,7 +121,6 @@ def cross_fold_duplicates(
         )
         .where("size(folds) > 1")
     )
-    return lookup(keyed, leaks, "_text").select("discourse_text", *leaks.columns[1:]).distinct()
 
 
 def _with_digest(spans: DataFrame) -> DataFrame:

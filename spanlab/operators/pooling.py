@@ -33,7 +33,7 @@ def mean_pool(token_states: DataFrame, width: int) -> DataFrame:
         offsets = np.append(0, np.cumsum(counts, dtype=np.int64))
         sums = ragged.reduce_rows(np.add, states.vectors[states.mask], offsets)
         return {
-            "pooled": ragged.from_tensor(sums / np.maximum(counts, 1)[:, None]),
+            "pooled": ragged.tensor_column(sums / np.maximum(counts, 1)[:, None]),
             "n_tokens": pa.array(counts.astype(np.int32)),
         }
 
@@ -57,7 +57,7 @@ def attention_pool(token_states: DataFrame, heads: Heads) -> DataFrame:
     def pool(states: States) -> dict[str, pa.Array]:
         owners = ragged.owners(states.offsets)
         pooled = [pool_with(head, states, owners) for head in range(len(heads.folds))]
-        return {"pooled": ragged.from_tensor(np.stack(pooled, axis=1))}
+        return {"pooled": ragged.tensor_column(np.stack(pooled, axis=1))}
 
     pooled = _pool_sound_rows(token_states, heads.width, pool, "pooled array<array<double>>")
     return one_row_per_fold(pooled, "pooled", heads.folds)
@@ -68,8 +68,8 @@ def _pool_sound_rows(
 ) -> DataFrame:
     def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = ragged.to_matrix(batch["hidden_state"].flatten(), width)
-            mask, offsets = ragged.unpack(batch["attention_mask"])
+            vectors = ragged.read_matrix(batch["hidden_state"].flatten(), width)
+            mask, offsets = ragged.read_lists(batch["attention_mask"])
             finite = np.isfinite(vectors)
             sound = ragged.reduce_rows(np.add, ~finite.all(axis=1), offsets) == 0
             columns = pool(States(np.where(finite, vectors, 0), mask == 1, offsets))

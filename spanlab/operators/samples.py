@@ -3,21 +3,41 @@
 An essay is tokenized once, before it is joined to its spans, and carries no more ids into the
 join than the caller can use. Spans that :func:`~spanlab.operators.screening.screen_spans` would
 reject are left out; screen them first to learn which they are.
+
+Token ids stay packed (see :mod:`spanlab.functions.sequences`) until :func:`unpack_ids` is called.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import spread
-from spanlab.functions.sequences import attention_mask, frame_sequence, segment_ids, token_budget
+from spanlab.execution import materialize, spread
+from spanlab.functions import ragged
+from spanlab.functions.sequences import (
+    attention_mask,
+    frame_sequence,
+    framed_length,
+    segment_ids,
+    token_budget,
+)
 from spanlab.functions.text import normalize_newlines, span_prompt
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary, tokenize
-from spanlab.operators.joins import lookup
+from spanlab.operators.joins import filter_by_keys, lookup
 from spanlab.operators.screening import with_label, with_placeholder_rating
 from spanlab.schemas import RATING
 
 HAS_PROMPT = "essay_id != '' AND discourse_type != '' AND discourse_text != ''"
+# Unpacked ids take up to four times the room, so they leave Python in pieces of about this size.
+UNPACK_BYTES = 2**19
+
+
+def essays_named_by(spans: DataFrame, essays: DataFrame) -> DataFrame:
+    """The essays that a delivery of spans needs, stored so that the corpus is scanned only once."""
+    return materialize(filter_by_keys(essays, spans.select("essay_id")))
 
 
 def attach_context(spans: DataFrame, essays: DataFrame) -> DataFrame:
@@ -80,19 +100,20 @@ def token_lengths(
 def sample_records(
     spans: DataFrame, essays: DataFrame, vocabulary: Vocabulary = PIECE_BPE
 ) -> DataFrame:
-    """Uncut samples: ``input_ids``, prompt then essay with no separator, and ``token_type_ids``."""
-    joined = {
-        "input_ids": F.concat("prompt_ids", "essay_ids"),
-        "token_type_ids": segment_ids("prompt_ids", "essay_ids"),
-    }
-    pairs = token_pairs(spans, essays, vocabulary)
-    return pairs.withColumns(joined).drop("prompt_ids", "essay_ids")
+    """Uncut samples: packed ``input_ids``, the prompt and then the essay, with no separator."""
+    return token_pairs(spans, essays, vocabulary).selectExpr(
+        "* EXCEPT (prompt_ids, essay_ids)", "concat(prompt_ids, essay_ids) AS input_ids"
+    )
+
+
+def with_segment_ids(samples: DataFrame) -> DataFrame:
+    """Add ``token_type_ids``: 0 for each token of the prompt, then 1 for each of the essay."""
+    return samples.withColumn("token_type_ids", segment_ids("n_prompt", "n_essay"))
 
 
 def framed_pair(vocabulary: Vocabulary, max_len: int) -> Column:
     """The model's input ids of a tokenized pair. The essay is cut before the prompt is."""
-    tokens = F.concat("prompt_ids", "essay_ids")
-    return frame_sequence(tokens, vocabulary.start_id, vocabulary.end_id, max_len)
+    return frame_sequence(F.concat("prompt_ids", "essay_ids"), vocabulary, max_len)
 
 
 def model_inputs(
@@ -101,17 +122,54 @@ def model_inputs(
     vocabulary: Vocabulary = PIECE_BPE,
     max_len: int = defaults.MAX_LEN,
 ) -> DataFrame:
-    """Framed, unpadded ``ids`` with their ``mask``, ``targets`` and whether they were cut."""
+    """Framed, packed ``ids``, their count ``n_ids``, ``targets`` and whether they were cut."""
     keep = token_budget(max_len)
+    framed = {
+        "ids": framed_pair(vocabulary, max_len),
+        "n_ids": framed_length("n_tokens", max_len),
+        "truncated": F.col("n_tokens") > keep,
+    }
     return (
         token_pairs(spans, essays, vocabulary, keep)
-        .withColumn("ids", framed_pair(vocabulary, max_len))
-        .withColumns({"mask": attention_mask("ids"), "truncated": F.col("n_tokens") > keep})
+        .withColumns(framed)
         .withColumnRenamed("label", "targets")
         .drop("prompt_ids", "essay_ids")
     )
 
 
+def with_attention_mask(inputs: DataFrame) -> DataFrame:
+    """Add the ``mask`` of unpadded model inputs: a 1 for every id."""
+    return inputs.withColumn("mask", attention_mask("n_ids"))
+
+
+def unpack_ids(rows: DataFrame, *columns: str, vocabulary: Vocabulary = PIECE_BPE) -> DataFrame:
+    """Turn packed sequences into ``array<int>``, and lists of them into 64-bit matrices.
+
+    Make this the last step: after all joins and shuffles, and after reading from storage.
+    """
+    array_types = {"binary": "array<int>", "array<binary>": "array<array<bigint>>"}
+    schema = ", ".join(
+        f"`{name}` {array_types[kind] if name in columns else kind}" for name, kind in rows.dtypes
+    )
+    id_type = vocabulary.id_type
+
+    def unpack(column: pa.Array, value_type: type = np.int32) -> pa.Array:
+        if pa.types.is_list(column.type):
+            offsets = column.offsets.to_numpy()
+            return ragged.list_column(unpack(column.flatten(), np.int64), offsets - offsets[0])
+        ids, offsets = ragged.read_packed(column, id_type)
+        return ragged.list_column(ids.astype(value_type), offsets)
+
+    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = max(1, len(batch) * UNPACK_BYTES // (batch.nbytes or 1))
+            for start in range(0, len(batch), size):
+                piece = dict(zip(batch.schema.names, batch.slice(start, size).columns))
+                yield pa.record_batch(piece | {name: unpack(piece[name]) for name in columns})
+
+    return rows.mapInArrow(unpack_batches, schema)
+
+
 def truncation_report(lengths: DataFrame, max_len: int = defaults.MAX_LEN) -> DataFrame:
     """Per span type, how many rows and tokens of :func:`token_lengths` the length limit cuts."""
     keep = token_budget(max_len)

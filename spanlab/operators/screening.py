@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlab.execution import is_small
 from spanlab.functions.labels import label_of
 from spanlab.operators.joins import lookup, measured
 from spanlab.schemas import PLACEHOLDER_RATING, RATING
@@ -49,20 +50,12 @@ class Screened:
 def screen_spans(spans: DataFrame, essays: DataFrame, check_labels: bool = True) -> Screened:
     """Find the spans that cannot be prepared, each with the first of ``SPAN_FAULTS`` that applies.
 
-    Ratings are checked if there are any. The essay check works on distinct ids, so it is
-    indifferent to hot essays, and no text is shuffled unless very many essays are missing.
+    Ratings are checked if there are any.
     """
-    missing = (
-        spans.where("essay_id IS NOT NULL")
-        .select("essay_id")
-        .distinct()
-        .join(essays.select("essay_id"), "essay_id", "left_anti")
-        .withColumn("_missing", F.lit(True))
-    )
     label = label_of() if check_labels and RATING in spans.columns else F.lit(0)
     cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in SPAN_FAULTS.items())
     return Screened(
-        lookup(spans, measured(missing), "essay_id", how="left")
+        _flag_missing_essays(spans, essays.select("essay_id"))
         .withColumn("_label", label)
         .select(*spans.columns, F.expr(f"CASE {cases} END AS reason"))
     )
@@ -81,3 +74,17 @@ def with_label(spans: DataFrame) -> DataFrame:
 def with_placeholder_rating(spans: DataFrame) -> DataFrame:
     """Rate unlabelled spans alike, so that they pass through the same steps as labelled ones."""
     return spans.withColumn(RATING, F.lit(PLACEHOLDER_RATING))
+
+
+def _flag_missing_essays(spans: DataFrame, essay_ids: DataFrame) -> DataFrame:
+    """Add ``_missing``, which is true for the spans whose essay is absent.
+
+    Where the essays are too many to broadcast, the missing ones are worked out from distinct ids
+    and looked up instead. No text is then shuffled unless very many essays are missing.
+    """
+    if is_small(essay_ids):
+        found = lookup(spans, essay_ids.withColumn("_found", F.lit(True)), "essay_id", how="left")
+        return found.withColumn("_missing", F.isnull("_found"))
+    named = spans.where("essay_id IS NOT NULL").select("essay_id").distinct()
+    missing = named.join(essay_ids, "essay_id", "left_anti").withColumn("_missing", F.lit(True))
+    return lookup(spans, measured(missing), "essay_id", how="left")

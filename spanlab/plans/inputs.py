@@ -6,7 +6,7 @@ A Parquet table such as ``train_essays.parquet`` takes the place of the files it
 suits a corpus of very many essays.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,10 +17,9 @@ from spanlab.operators.corpus import concat_parts
 from spanlab.operators.folds import group_kfold
 from spanlab.operators.scores import match_template
 from spanlab.operators.screening import screen_spans
-from spanlab.sources import filesystem
 from spanlab.sources.csv_files import read_predictions, read_spans
-from spanlab.sources.tables import QUARANTINE, quarantine, read_table, write_table
-from spanlab.sources.text_folders import read_essays, scan_essays
+from spanlab.sources.tables import QUARANTINE, has_table, quarantine, read_table, write_table
+from spanlab.sources.text_folders import fetch_essays, read_essays
 
 PARTS = ("train", "test")
 TEMPLATE_FILE = "sample_submission.csv"
@@ -30,25 +29,28 @@ class Corpus(NamedTuple):
     spans: DataFrame
     essays: DataFrame
 
+    def without_copies(self) -> "Corpus":
+        """Drop copies of a span while it is a short text, before any work is spent on it."""
+        return Corpus(self.spans.distinct(), self.essays)
+
 
 def load_corpus(spark: SparkSession, input_folder: str, part: str) -> Corpus:
-    """The spans and essays of ``train`` or ``test``.
+    """The spans of ``train`` or ``test``, and their essays.
 
     Files are parsed once and kept as Parquet, since jobs go over the id columns several times.
     """
+    if has_table(spark, input_folder, f"{part}_spans"):
+        spans = read_table(spark, input_folder, f"{part}_spans")
+    else:
+        spans = materialize(read_spans(spark, f"{input_folder}/{part}.csv", part == "train"))
+    return Corpus(spans, load_essays(spans, input_folder, part))
 
-    def load(table: str, parse: Callable[[], DataFrame]) -> DataFrame:
-        is_stored = filesystem.exists(spark, f"{input_folder}/{table}.parquet")
-        return read_table(spark, input_folder, table) if is_stored else parse()
-
-    def parse_spans() -> DataFrame:
-        return materialize(read_spans(spark, f"{input_folder}/{part}.csv", part == "train"))
 
-    spans, essays = run_together(
-        lambda: load(f"{part}_spans", parse_spans),
-        lambda: load(f"{part}_essays", lambda: read_essays(spark, f"{input_folder}/{part}")),
-    )
-    return Corpus(spans, essays)
+def load_essays(spans: DataFrame, input_folder: str, part: str) -> DataFrame:
+    """The essay table of ``train`` or ``test`` if there is one, else the files ``spans`` name."""
+    if has_table(spans.sparkSession, input_folder, f"{part}_essays"):
+        return read_table(spans.sparkSession, input_folder, f"{part}_essays")
+    return fetch_essays(spans, f"{input_folder}/{part}")
 
 
 def screen_and_fold(
@@ -69,7 +71,7 @@ def build_essay_table(
     spark: SparkSession, input_folder: str, output_folder: str, parts: Sequence[str] = PARTS
 ) -> DataFrame:
     """Load the folders of one text file per essay into the table ``essays``."""
-    folders = {part: scan_essays(spark, f"{input_folder}/{part}") for part in parts}
+    folders = {part: read_essays(spark, f"{input_folder}/{part}") for part in parts}
     essays = concat_parts(folders, "folder").selectExpr("*", "length(essay_text) AS n_chars")
     return write_table(essays, output_folder, "essays")
 

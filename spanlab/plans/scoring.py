@@ -9,14 +9,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab import defaults
-from spanlab.execution import run_together
+from spanlab.execution import materialize, run_together
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary
+from spanlab.operators.corpus import concat_parts
 from spanlab.operators.features import encode_features
-from spanlab.operators.heads import linear_logits, with_probabilities
+from spanlab.operators.heads import linear_logits, require_class_logits, with_probabilities
+from spanlab.operators.inference import apply_model
+from spanlab.operators.samples import model_inputs
 from spanlab.operators.screening import screen_spans
 from spanlab.plans.inputs import TEMPLATE_FILE, Corpus, load_corpus
-from spanlab.schemas import SCORE_COLUMNS
 from spanlab.sources import csv_files, filesystem
+from spanlab.sources.onnx_models import onnx_loader
 from spanlab.sources.tables import QUARANTINE, quarantine, read_table
 from spanlab.sources.weights import Heads, load_embeddings, load_heads
 from spanlab.training.classifier import classifier_features, predict_proba
@@ -35,10 +38,11 @@ def score_with_models(
     """Score with the classifiers or encoders of a training folder, and read all files back."""
     models = ModelStore(spark, training_folder).require(folds)
     corpus = load_test_corpus(spark, input_folder)
+    spans, essays = corpus.without_copies()
     if isinstance(models[0].settings, EncoderSettings):
-        scores = encoder_probabilities(*corpus, models)
+        scores = encoder_probabilities(spans, essays, models)
     else:
-        scores = predict_proba(classifier_features(*corpus, models[0].settings), models)
+        scores = predict_proba(classifier_features(spans, essays, models[0].settings), models)
     return publish_folds(scores, corpus, [model.fold for model in models], output_folder)
 
 
@@ -56,10 +60,37 @@ def score_with_heads(
         lambda: load_stored_weights(spark, weights_folder, vocabulary, folds),
         lambda: load_test_corpus(spark, input_folder),
     )
-    scores = head_probabilities(*corpus, embeddings, heads, vocabulary, max_len)
+    scores = head_probabilities(*corpus.without_copies(), embeddings, heads, vocabulary, max_len)
     return publish_folds(scores, corpus, heads.folds, output_folder)
 
 
+def score_with_onnx(
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    output_folder: str,
+    folds: Sequence[int] | None = None,
+    vocabulary: Vocabulary = PIECE_BPE,
+    max_len: int = defaults.MAX_LEN,
+    batch_size: int = defaults.BATCH_SIZE,
+) -> DataFrame:
+    """Score with the exported transformers ``fold_<k>.onnx``, which return one logit per class."""
+    folds = filesystem.list_folds(spark, model_folder, ".onnx") if folds is None else folds
+    loaders = {fold: onnx_loader(spark, f"{model_folder}/fold_{fold}.onnx") for fold in folds}
+    if not loaders:
+        raise FileNotFoundError(f"no file fold_<k>.onnx in {model_folder}")
+    corpus = load_test_corpus(spark, input_folder)
+    framed = model_inputs(*corpus.without_copies(), vocabulary, max_len)
+    inputs = materialize(framed.select("discourse_id", "ids"), compress=False)
+    # Each fold is a branch of its own, so that a task holds only one model.
+    logits = {
+        fold: apply_model(inputs, loader, "logits", vocabulary, batch_size)
+        for fold, loader in loaders.items()
+    }
+    scores = with_probabilities(require_class_logits(concat_parts(logits, "fold")))
+    return publish_folds(scores, corpus, folds, output_folder)
+
+
 def load_stored_weights(
     spark: SparkSession,
     weights_folder: str,
@@ -101,15 +132,13 @@ def load_test_corpus(spark: SparkSession, input_folder: str) -> Corpus:
 def publish_folds(
     scores: DataFrame, corpus: Corpus, folds: Sequence[int], output_folder: str
 ) -> DataFrame:
-    """Write a corpus's scores, copies once, and its quarantine; read back all folds' files."""
+    """Write a corpus's scores and its quarantine, and read back all folds' files."""
     spark = scores.sparkSession
     screened = screen_spans(*corpus)
-    key = ["fold", "discourse_id"]
-    distinct = scores.select(*key, *SCORE_COLUMNS).dropDuplicates(key)
     nothing_scored, *_ = run_together(
         screened.accepted.isEmpty,
         lambda: quarantine(screened, output_folder, f"{QUARANTINE}/test"),
-        lambda: csv_files.write_fold_predictions(distinct, output_folder),
+        lambda: csv_files.write_fold_predictions(scores, output_folder),
     )
     if nothing_scored:
         csv_files.write_empty_fold_predictions(spark, output_folder, folds)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import scratch_folder
-from spanlab.functions.tokens import BYTE_BPE, PIECE_BPE, vocabulary_named
+from spanlab.functions.tokens import BYTE_BPE, vocabulary_named
 from spanlab.operators import batches, samples, sketches
 from spanlab.operators.screening import screen_spans
 from spanlab.sources.tables import quarantine, read_corpus
@@ -34,7 +34,8 @@ def tokenize_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Token ids, segment ids and label of every labelled span; unusable ones are quarantined."""
     _quarantine_unusable(spark, tables, "train")
     records = samples.sample_records(*read_corpus(spark, tables, "train"))
-    return records.select("discourse_id", "input_ids", "token_type_ids", "label")
+    segmented = samples.with_segment_ids(samples.unpack_ids(records, "input_ids"))
+    return segmented.select("discourse_id", "input_ids", "token_type_ids", "label")
 
 
 def tokenize_pairs_byte_level(
@@ -44,13 +45,15 @@ def tokenize_pairs_byte_level(
     chosen = vocabulary_named(vocabulary)
     _quarantine_unusable(spark, tables, "test")
     records = samples.sample_records(*read_corpus(spark, tables, "test"), chosen)
-    return records.select("discourse_id", "input_ids", "n_prompt", "label")
+    shown = records.select("discourse_id", "input_ids", "n_prompt", "label")
+    return samples.unpack_ids(shown, "input_ids", vocabulary=chosen)
 
 
 def frame_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Model inputs within the length limit, with start and end marks and an attention mask."""
     inputs = samples.model_inputs(*read_corpus(spark, tables, "train"))
-    return inputs.select("discourse_id", "ids", "mask", "targets", "truncated")
+    masked = samples.with_attention_mask(samples.unpack_ids(inputs, "ids"))
+    return masked.select("discourse_id", "ids", "mask", "targets", "truncated")
 
 
 def sort_by_length(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +81,7 @@ def pad_right(spark: SparkSession, tables: str) -> DataFrame:
 def collate_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The scoring batches: right-padded id and mask matrices of the unlabelled spans."""
     inputs = batches.batched_inputs(*read_corpus(spark, tables, "test"))
-    return batches.collate_batches(inputs, PIECE_BPE.pad_id)
+    return batches.as_matrices(batches.collate_batches(inputs))
 
 
 def truncation_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +106,7 @@ def _train_lengths(spark: SparkSession, tables: str) -> DataFrame:
 
 def _padded(spark: SparkSession, tables: str, side: str) -> DataFrame:
     inputs = batches.batched_inputs(*read_corpus(spark, tables, "train"))
-    padded = batches.pad_batches(inputs, PIECE_BPE.pad_id, side)
+    padded = batches.padded_rows(inputs, side=side)
     return padded.select("position", "batch_id", "discourse_id", "ids", "mask")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import scratch_folder
+from spanlab.operators.samples import unpack_ids
 from spanlab.plans.scoring import load_stored_weights
 from spanlab.queries.evaluation import ROW_LOSS_SQL, SPAN_LABELS_SQL, VALID_SCORES_SQL
 from spanlab.sources.tables import read_table, stream_table
@@ -60,7 +61,8 @@ def stream_prepare_samples(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled spans turned into stored model inputs as they arrive."""
     spans = stream_table(spark, tables, "train_spans")
     essays = read_table(spark, tables, "train_essays")
-    return prepare_arrivals(spans, essays, scratch_folder(spark, "samples")).result()
+    job = prepare_arrivals(spans, essays, scratch_folder(spark, "samples"))
+    return unpack_ids(job.result(), "ids")
 
 
 def stream_score_spans(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.functions.tokens import PIECE_BPE
 from spanlab.operators import features, heads, pooling
+from spanlab.plans.inputs import Corpus
 from spanlab.sources.tables import read_corpus, read_table
 from spanlab.sources.weights import load_embeddings, load_heads
 
@@ -79,7 +80,5 @@ FROM (SELECT *, [exp(x - list_max(mean_logits)) FOR x IN mean_logits] AS odds
 """
 
 
-def _distinct_corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """Copies are dropped while they are still short texts, not once they are long vectors."""
-    spans, essays = read_corpus(spark, tables, "train")
-    return spans.distinct(), essays
+def _distinct_corpus(spark: SparkSession, tables: str) -> Corpus:
+    return Corpus(*read_corpus(spark, tables, "train")).without_copies()

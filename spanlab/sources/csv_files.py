@@ -4,6 +4,7 @@ Every reader declares its schema and fails on a header or record that does not f
 field is read as null; the texts ``NA`` and ``null`` stay texts.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +20,8 @@ from spanlab.schemas import (
     UNLABELLED_COLUMNS,
 )
 
+log = logging.getLogger(__name__)
+
 FOLD_FILE = "train_folds"
 FOLD_PREDICTIONS = "predictions"
 PREDICTION_HEADER = ["discourse_id", *CLASS_NAMES]
@@ -60,6 +63,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write ``<folder>/<name>`` as headed CSV parts in place of earlier ones; return its path."""
     path = f"{folder}/{name}"
     _writer(rows).csv(path)
+    log.info("wrote %s", path)
     return path
 
 
@@ -88,6 +92,7 @@ def write_fold_predictions(scores: DataFrame, folder: str) -> None:
     """Write ``predictions/fold=<k>`` for each fold in ``scores``, leaving other folds untouched."""
     writer = _writer(_prediction_layout(scores, "fold")).partitionBy("fold")
     writer.option("partitionOverwriteMode", "dynamic").csv(f"{folder}/{FOLD_PREDICTIONS}")
+    log.info("wrote %s/%s", folder, FOLD_PREDICTIONS)
 
 
 def write_empty_fold_predictions(spark: SparkSession, folder: str, folds: Iterable[int]) -> None:

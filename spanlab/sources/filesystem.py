@@ -1,10 +1,13 @@
 """Small files and listings, through the same file systems and credentials that Spark uses."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +17,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """For use in tasks: the Arrow file system of a qualified URI, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -24,7 +32,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # The listing comes over as one string, "{path,path}"; entry by entry it would take many calls.
+    entries = filesystem.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{filesystem.makeQualified(location)}/")[1:])
+
+
+def list_folds(spark: SparkSession, folder: str, suffix: str) -> list[int]:
+    """The ascending numbers of the files ``fold_<k><suffix>`` in a folder."""
+    pattern = re.compile(rf"fold_(\d+){re.escape(suffix)}")
+    matches = filter(None, map(pattern.fullmatch, list_names(spark, folder)))
+    return sorted(int(match[1]) for match in matches)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -63,5 +82,9 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

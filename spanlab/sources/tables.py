@@ -1,5 +1,6 @@
 """Parquet tables: the inputs in ``TABLE_SCHEMAS`` and the tables that jobs write."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from spanlab.execution import MAX_TASK_BYTES
 from spanlab.operators.screening import Screened
 from spanlab.schemas import TABLE_SCHEMAS
+from spanlab.sources import filesystem
+
+log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-ROW_GROUP_VALUES = 2**21
+ROW_GROUP_IDS = 2**22
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,28 +46,24 @@ def file_stream_options(spark: SparkSession) -> dict[str, str]:
     return {"maxBytesPerTrigger": str(trigger_bytes), "maxFileAge": "36500d"}
 
 
-def row_group_options(row_values: int | None) -> dict[str, int]:
-    """Parquet options for rows that hold about ``row_values`` ids each.
-
-    Token ids compress so well that a row group of ordinary size, unpacked thousands of rows at a
-    time, would exhaust the memory of the tasks that read it.
-    """
-    if row_values is None:
-        return {}
-    return {"parquet.block.row.count.limit": max(1, ROW_GROUP_VALUES // row_values)}
-
-
 def write_table(
     rows: DataFrame,
     folder: str,
     name: str,
     partition_by: Sequence[str] = (),
-    row_values: int | None = None,
+    ids_per_row: int | None = None,
 ) -> DataFrame:
-    """Write ``<folder>/<name>`` in place of an earlier run's, and return it as read back."""
+    """Write ``<folder>/<name>`` in place of an earlier run's, and return it as read back.
+
+    Give ``ids_per_row`` for rows that hold whole batches. Spark reads thousands of rows of a row
+    group at a time, so groups of such rows are kept small enough to fit a task's memory.
+    """
     path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").options(**row_group_options(row_values))
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    if ids_per_row is not None:
+        writer.option("parquet.block.row.count.limit", max(1, ROW_GROUP_IDS // ids_per_row))
+    writer.parquet(path)
+    log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -73,4 +77,5 @@ def quarantine(
     if strict:
         return screened.strict()
     screened.rejected.write.mode("overwrite").parquet(f"{folder}/{name}")
+    log.info("wrote the rejected rows to %s/%s", folder, name)
     return screened.accepted

@@ -60,5 +60,5 @@ def load_embeddings(token_embeddings: DataFrame, vocabulary: Vocabulary) -> np.n
         raise ValueError("the embedding table must list some ids of the vocabulary, each once")
     vectors = table["embedding"].combine_chunks()
     matrix = np.zeros((vocabulary.n_ids, len(vectors[0])))
-    matrix[ids] = ragged.to_matrix(vectors, matrix.shape[1])
+    matrix[ids] = ragged.read_matrix(vectors, matrix.shape[1])
     return matrix

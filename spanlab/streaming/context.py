@@ -8,8 +8,7 @@ each batch is matched by the same skew-safe join that batch jobs use.
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import run_together
-from spanlab.operators.joins import filter_by_keys
-from spanlab.operators.samples import attach_context
+from spanlab.operators.samples import attach_context, essays_named_by
 from spanlab.operators.screening import screen_spans
 from spanlab.schemas import ESSAY_SCHEMA, UNLABELLED_COLUMNS, UNLABELLED_SCHEMA
 from spanlab.sources.stored_table import StoredTable
@@ -42,7 +41,7 @@ def pair_arrivals(
         new_essays = batch.where("NOT is_span").select("essay_id", "essay_text")
         candidates = new_spans.unionByName(waiting.read(before=version))
         all_essays = new_essays.unionByName(landed.read(before=version))
-        known = filter_by_keys(all_essays, candidates.select("essay_id"))
+        known = essays_named_by(candidates, all_essays)
         unpaired = screen_spans(candidates, known).rejected
         run_together(
             lambda: pairs.append(attach_context(candidates, known), version),

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spanlab.execution import session_defaults, temporary_tables
+from spanlab.execution import session_defaults, temporary_tables, write_intermediate
 from spanlab.sources.stored_table import StoredTable
 
 PROGRESS = "progress"
@@ -44,19 +44,18 @@ def start(
 
     Without an ``interval`` such as ``"1 minute"``, the job works off what has arrived and ends.
     """
+    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch feeds several outputs, and its state must advance even if all of them skip it.
-        batch.persist().write.format("noop").mode("append").save()
-        try:
-            with temporary_tables(batch.sparkSession):
-                apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # It is read back in the caller's session, as the query's own runs without adaptive plans.
+        with temporary_tables(spark):
+            stored = spark.read.schema(batch.schema).parquet(write_intermediate(batch))
+            apply_batch(stored, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with session_defaults(stream.sparkSession, STATE_SETTINGS):
+    with session_defaults(spark, STATE_SETTINGS):
         return StreamingJob(writer.start(checkpointLocation=f"{folder}/{PROGRESS}"), table)
 
 

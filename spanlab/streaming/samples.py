@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from spanlab import defaults
 from spanlab.execution import run_together
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary
-from spanlab.operators.joins import filter_by_keys
-from spanlab.operators.samples import model_inputs
+from spanlab.operators.samples import essays_named_by, model_inputs
 from spanlab.operators.scores import blend_folds
 from spanlab.operators.screening import screen_spans
 from spanlab.plans.scoring import head_probabilities
@@ -28,9 +27,9 @@ def prepare_arrivals(
     max_len: int = defaults.MAX_LEN,
     interval: str | None = None,
 ) -> StreamingJob:
-    """Append each usable span's framed ids, uncut token count and label to ``samples``."""
-    schema = "discourse_id string, ids array<int>, n_tokens int, targets int"
-    table = StoredTable(spans.sparkSession, f"{folder}/samples", schema, row_values=max_len)
+    """Append each usable span's framed, packed ids, uncut token count and label to ``samples``."""
+    schema = "discourse_id string, ids binary, n_tokens int, targets int"
+    table = StoredTable(spans.sparkSession, f"{folder}/samples", schema)
 
     def prepare(batch: DataFrame, contexts: DataFrame) -> DataFrame:
         return model_inputs(batch, contexts, vocabulary, max_len)
@@ -72,7 +71,7 @@ def _append_per_span(
     rejects = StoredTable(spans.sparkSession, f"{folder}/{QUARANTINE}", reject_schema)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        needed = filter_by_keys(essays, batch.select("essay_id"))
+        needed = essays_named_by(batch, essays)
         run_together(
             lambda: table.append(transform(batch, needed), version),
             lambda: rejects.append(screen_spans(batch, needed).rejected, version),

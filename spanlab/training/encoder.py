@@ -4,6 +4,9 @@ Token embeddings are summed over patches of neighbouring ids, so that attention
 sequence as a few dozen positions. Self-attention and a feed-forward layer follow, then mean
 pooling and the class layer. In training the class layer reads five differently dropped-out copies
 of the pooled vector, and the loss is the mean of their cross-entropies.
+
+The encoders of all folds see the same batches, so their weights are stacked along a first axis
+and go through each operation together.
 """
 
 from collections.abc import Sequence
@@ -21,85 +24,122 @@ HEAD_DROPOUTS = (0.1, 0.2, 0.3, 0.4, 0.5)
 
 
 class Patches:
-    """A batch of id sequences as counts of its distinct ``tokens`` per patch, with a ``mask``."""
+    """A right-padded batch as ``counts`` of its distinct ``tokens`` per patch, with a ``mask``."""
 
-    def __init__(self, sequences: Sequence[np.ndarray]):
-        lengths = np.array([len(ids) for ids in sequences])
-        self.mask = np.arange(0, lengths.max(), PATCH_SIZE) < lengths[:, None]
-        self.tokens, columns = np.unique(np.concatenate(sequences), return_inverse=True)
-        padded = np.arange(self.mask.shape[1] * PATCH_SIZE) < lengths[:, None]
-        cells = np.flatnonzero(padded) // PATCH_SIZE * len(self.tokens) + columns
-        counts = np.bincount(cells, minlength=self.mask.size * len(self.tokens))
-        self.counts = counts.reshape(self.mask.size, -1).astype(np.float32) / PATCH_SIZE**0.5
+    def __init__(self, ids: np.ndarray, id_mask: np.ndarray):
+        self.mask = id_mask[:, ::PATCH_SIZE] == 1
+        rows, places = np.nonzero(id_mask)
+        self.tokens, columns = _distinct(ids[id_mask == 1])
+        patches = rows * self.mask.shape[1] + places // PATCH_SIZE
+        counts = np.zeros(self.mask.size * len(self.tokens), np.float32)
+        np.add.at(counts, patches * len(self.tokens) + columns, np.float32(PATCH_SIZE**-0.5))
+        self.counts = counts.reshape(self.mask.size, -1)
 
 
 def initial_weights(embeddings: np.ndarray, max_len: int, seed: int) -> Weights:
-    """Pretrained embeddings under layers that start out close to doing nothing."""
+    """One encoder: pretrained embeddings under layers that start out close to doing nothing."""
     width, rng = embeddings.shape[1], np.random.default_rng(seed)
     weights = {
         "embedding": embeddings,
         "position": rng.normal(0, 1, (-(-max_len // PATCH_SIZE), width)),
         "query_key_value": rng.normal(0, width**-0.5, (width, 3 * width)),
         "expand": rng.normal(0, width**-0.5, (width, 2 * width)),
-        "expand_bias": np.zeros(2 * width),
+        "expand_bias": np.zeros((1, 2 * width)),
         "project": np.zeros((2 * width, width)),
         "output": rng.normal(0, width**-0.5, (width, N_CLASSES)),
-        "output_bias": np.zeros(N_CLASSES),
+        "output_bias": np.zeros((1, N_CLASSES)),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+def stack_weights(encoders: Sequence[Weights]) -> Weights:
+    return {name: np.stack([weights[name] for weights in encoders]) for name in encoders[0]}
+
+
+def weights_in_use(name: str, encoders: np.ndarray, patches: Patches) -> tuple[np.ndarray, ...]:
+    """Where a stacked weight holds what ``encoders`` need for a batch: of tokens, only its own."""
+    return (encoders[:, None], patches.tokens) if name == "embedding" else (encoders,)
+
+
 class ForwardPass:
-    """One batch run through the encoder; ``logits`` are those without dropout."""
+    """One batch run through some of the stacked encoders.
+
+    Arrays are indexed by encoder, row, patch and feature. ``logits`` are those without dropout.
+    """
 
-    def __init__(self, weights: Weights, patches: Patches):
-        self.weights, self.patches = weights, patches
+    def __init__(self, stacked: Weights, encoders: np.ndarray, patches: Patches):
+        self.patches = patches
+        self.weights = weights = {
+            name: stacked[name][weights_in_use(name, encoders, patches)] for name in stacked
+        }
         n_rows, n_patches = patches.mask.shape
-        embedded = patches.counts @ weights["embedding"][patches.tokens]
-        self.inputs = embedded.reshape(n_rows, n_patches, -1) + weights["position"][:n_patches]
-        self.query, self.key, self.value = np.split(self.inputs @ weights["query_key_value"], 3, -1)
+        embedded = patches.counts @ weights["embedding"]
+        positions = weights["position"][:, None, :n_patches]
+        self.inputs = embedded.reshape(len(encoders), n_rows, n_patches, -1) + positions
+
+        projections = _times(self.inputs, weights["query_key_value"])
+        self.query, self.key, self.value = np.split(projections, 3, axis=-1)
         scores = self.query @ self.key.mT / self.key.shape[-1] ** 0.5
         self.attention = np.exp(log_softmax(np.where(patches.mask[:, None], scores, -np.inf)))
         self.attended = self.inputs + self.attention @ self.value
-        self.hidden = np.maximum(self.attended @ weights["expand"] + weights["expand_bias"], 0)
-        states = self.attended + self.hidden @ weights["project"]
+
+        expanded = _times(self.attended, weights["expand"]) + weights["expand_bias"][:, None]
+        self.hidden = np.maximum(expanded, 0)
+        states = self.attended + _times(self.hidden, weights["project"])
+
         self.shares = (patches.mask / patches.mask.sum(axis=1, keepdims=True)).astype(states.dtype)
-        self.pooled = (self.shares[:, None] @ states)[:, 0]
+        self.pooled = (self.shares[:, None] @ states)[:, :, 0]
         self.logits = self.pooled @ weights["output"] + weights["output_bias"]
 
-    def gradients(self, labels: np.ndarray, rng: np.random.Generator) -> tuple[float, Weights]:
-        """The training loss and its gradients; of the embedding, only the batch's token rows."""
+    def gradients(self, labels: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, Weights]:
+        """Each encoder's training loss, and its gradients with respect to ``self.weights``."""
         weights, targets = self.weights, np.eye(N_CLASSES, dtype=np.float32)[labels]
         rates = np.array([POOLED_DROPOUT, *HEAD_DROPOUTS], np.float32)[:, None, None]
-        masks = (rng.random((len(rates), *self.pooled.shape)) >= rates) / (1 - rates)
+        masks = (rng.random((len(rates), *self.pooled.shape[1:])) >= rates) / (1 - rates)
         kept = masks[0] * masks[1:]
-        log_p = log_softmax((kept * self.pooled) @ weights["output"] + weights["output_bias"])
+        heads = kept * self.pooled[:, None]
+        log_p = log_softmax(_times(heads, weights["output"]) + weights["output_bias"][:, None])
         n_losses = len(HEAD_DROPOUTS) * len(labels)
 
         d_logits = (np.exp(log_p) - targets) / n_losses
-        d_pooled = (kept * (d_logits @ weights["output"].T)).sum(axis=0)
-        d_states = self.shares[:, :, None] * d_pooled[:, None]
-        d_hidden = (d_states @ weights["project"].T) * (self.hidden > 0)
-        d_attended = d_states + d_hidden @ weights["expand"].T
+        d_pooled = (kept * _times(d_logits, weights["output"].mT)).sum(axis=1)
+        d_states = self.shares[:, :, None] * d_pooled[:, :, None]
+        d_hidden = _times(d_states, weights["project"].mT) * (self.hidden > 0)
+        d_attended = d_states + _times(d_hidden, weights["expand"].mT)
         d_scores = self.attention * (d_attended @ self.value.mT) / self.key.shape[-1] ** 0.5
         d_scores -= self.attention * d_scores.sum(axis=-1, keepdims=True)
         d_projections = np.concatenate(
             [d_scores @ self.key, d_scores.mT @ self.query, self.attention.mT @ d_attended], axis=-1
         )
-        d_inputs = d_attended + d_projections @ weights["query_key_value"].T
+        d_inputs = d_attended + _times(d_projections, weights["query_key_value"].mT)
         d_position = np.zeros_like(weights["position"])
-        d_position[: d_inputs.shape[1]] = d_inputs.sum(axis=0)
-        return -(targets * log_p).sum() / n_losses, {
-            "embedding": self.patches.counts.T @ _rows(d_inputs),
+        d_position[:, : d_inputs.shape[2]] = d_inputs.sum(axis=1)
+        return -(targets * log_p).sum(axis=(1, 2, 3)) / n_losses, {
+            "embedding": self.patches.counts.T @ _vectors(d_inputs),
             "position": d_position,
-            "query_key_value": _rows(self.inputs).T @ _rows(d_projections),
-            "expand": _rows(self.attended).T @ _rows(d_hidden),
-            "expand_bias": _rows(d_hidden).sum(axis=0),
-            "project": _rows(self.hidden).T @ _rows(d_states),
-            "output": _rows(kept * self.pooled).T @ _rows(d_logits),
-            "output_bias": _rows(d_logits).sum(axis=0),
+            "query_key_value": _vectors(self.inputs).mT @ _vectors(d_projections),
+            "expand": _vectors(self.attended).mT @ _vectors(d_hidden),
+            "expand_bias": _vectors(d_hidden).sum(axis=1, keepdims=True),
+            "project": _vectors(self.hidden).mT @ _vectors(d_states),
+            "output": _vectors(heads).mT @ _vectors(d_logits),
+            "output_bias": _vectors(d_logits).sum(axis=1, keepdims=True),
         }
 
 
-def _rows(tensor: np.ndarray) -> np.ndarray:
-    return tensor.reshape(-1, tensor.shape[-1])
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and the place of each id among them, found without sorting."""
+    places = np.zeros(ids.max() + 1, np.int32)
+    places[ids] = 1
+    distinct = np.flatnonzero(places > 0)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[ids]
+
+
+def _vectors(tensor: np.ndarray) -> np.ndarray:
+    """All feature vectors of each encoder, as one matrix."""
+    return tensor.reshape(len(tensor), -1, tensor.shape[-1])
+
+
+def _times(tensor: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    """Each encoder's feature vectors times that encoder's matrix."""
+    return (_vectors(tensor) @ matrices).reshape(*tensor.shape[:-1], -1)

@@ -7,7 +7,6 @@ so tasks never wait for each other and a lost task is simply run again.
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.functions import ragged
 from spanlab.operators.batches import batched_inputs, gather_batches
 from spanlab.operators.heads import one_row_per_fold, with_probabilities
+from spanlab.operators.inference import apply_model, padded_matrix
 from spanlab.operators.samples import model_inputs
+from spanlab.schemas import N_CLASSES
 from spanlab.training.early_stopping import Checkpoint, fit_with_early_stopping
-from spanlab.training.encoder import ForwardPass, Patches, initial_weights
+from spanlab.training.encoder import (
+    ForwardPass,
+    Patches,
+    initial_weights,
+    stack_weights,
+    weights_in_use,
+)
 from spanlab.training.model_store import FoldModel, ModelStore, Weights
 from spanlab.training.passes import Samples, cached_samples, log_softmax
 from spanlab.training.settings import EncoderSettings
@@ -66,20 +72,19 @@ def encoder_probabilities(
     spans: DataFrame, essays: DataFrame, models: Sequence[FoldModel]
 ) -> DataFrame:
     """From raw text to one row of class probabilities per usable span and ``fold``."""
-    settings = models[0].settings
-    shared = spans.sparkSession.sparkContext.broadcast([model.weights for model in models])
+    settings, everyone = models[0].settings, np.arange(len(models))
+    shared = spans.sparkSession.sparkContext.broadcast(stack_weights([m.weights for m in models]))
 
-    @F.arrow_udf("array<array<double>>")
-    def fold_logits(ids: pa.Array) -> pa.Array:
-        logits = [
-            np.stack([ForwardPass(weights, patches).logits for weights in shared.value], axis=1)
-            for patches in map(Patches, batched(_sequences(ids), settings.batch_size))
-        ]
-        return ragged.from_tensor(np.concatenate(logits).astype(np.float64))
+    def all_logits(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        return np.hstack(ForwardPass(shared.value, everyone, Patches(ids, mask)).logits)
 
     inputs = model_inputs(spans, essays, settings.vocabulary, settings.max_len)
-    scored = inputs.select("discourse_id", fold_logits("ids").alias("logits"))
-    per_fold = one_row_per_fold(scored, "logits", [model.fold for model in models])
+    scored = apply_model(
+        inputs, lambda: all_logits, "logits", settings.vocabulary, settings.batch_size
+    )
+    by_model = [F.slice("logits", 1 + n * N_CLASSES, N_CLASSES) for n in range(len(models))]
+    listed = scored.select("discourse_id", F.array(*by_model).alias("logits"))
+    per_fold = one_row_per_fold(listed, "logits", [model.fold for model in models])
     return with_probabilities(per_fold).drop("logits")
 
 
@@ -129,62 +134,64 @@ class _EncoderTrainer:
         return checkpoints
 
 
-class _LocalFit:
-    """One task's copy of one fold's weights, and its tallies."""
+class _ShardFit:
+    """One task's copies of the folds' weights, stacked, and a row of tallies for each."""
 
-    def __init__(self, start: Weights, weight_decay: float):
-        self.start, self.weight_decay = start, weight_decay
-        self.weights = {name: values.copy() for name, values in start.items()}
-        self.moments = {name: np.zeros((2, *v.shape), v.dtype) for name, v in start.items()}
-        self.n_train = self.n_valid = self.valid_loss = self.n_steps = 0
+    def __init__(self, encoders: Sequence[Weights], weight_decay: float):
+        self.start, self.weights = stack_weights(encoders), stack_weights(encoders)
+        self.weight_decay = weight_decay
+        self.moments = {name: np.zeros((2, *v.shape), v.dtype) for name, v in self.start.items()}
+        self.n_train, self.n_valid, self.valid_loss, self.n_steps = np.zeros((4, len(encoders)))
 
-    def check(self, patches: Patches, labels: np.ndarray) -> None:
-        log_p = log_softmax(ForwardPass(self.start, patches).logits.astype(np.float64))
-        self.valid_loss -= log_p[np.arange(len(labels)), labels].sum()
-        self.n_valid += len(labels)
+    def check(self, encoders: np.ndarray, patches: Patches, labels: np.ndarray) -> None:
+        """Measure the weights that the scan started from on a held-out batch."""
+        log_p = log_softmax(ForwardPass(self.start, encoders, patches).logits.astype(np.float64))
+        self.valid_loss[encoders] -= log_p[:, np.arange(len(labels)), labels].sum(axis=1)
+        self.n_valid[encoders] += len(labels)
 
-    def step(self, patches: Patches, labels: np.ndarray, rate: float, seed: list[int]) -> None:
+    def step(
+        self, encoders: np.ndarray, patches: Patches, labels: np.ndarray, rate: float, seed: list
+    ) -> None:
         """One AdamW step; biases are not decayed."""
-        forward = ForwardPass(self.weights, patches)
+        forward = ForwardPass(self.weights, encoders, patches)
         _, gradients = forward.gradients(labels, np.random.default_rng(seed))
-        self.n_steps += 1
-        first, second = ADAM_BETAS
-        correction = (1 - second**self.n_steps) ** 0.5 / (1 - first**self.n_steps)
+        self.n_steps[encoders] += 1
+        (first, second), n_steps = ADAM_BETAS, self.n_steps[encoders, None, None]
+        corrected = np.float32(rate * np.sqrt(1 - second**n_steps) / (1 - first**n_steps))
         for name, gradient in gradients.items():
-            rows, pace = (patches.tokens, EMBEDDING_PACE) if name == "embedding" else (..., 1)
+            used = weights_in_use(name, encoders, patches)
             means, squares = self.moments[name]
-            means[rows] = mean = first * means[rows] + (1 - first) * gradient
-            squares[rows] = square = second * squares[rows] + (1 - second) * gradient**2
+            means[used] = mean = first * means[used] + (1 - first) * gradient
+            squares[used] = square = second * squares[used] + (1 - second) * gradient**2
+            pace = EMBEDDING_PACE if name == "embedding" else 1
             kept = 1 if name.endswith("bias") else 1 - rate * self.weight_decay
-            move = pace * rate * correction * mean / (np.sqrt(square) + 1e-8)
-            self.weights[name][rows] = kept * self.weights[name][rows] - move
+            move = pace * corrected * mean / (np.sqrt(square) + 1e-8)
+            self.weights[name][used] = kept * forward.weights[name] - move
 
     def sums(self) -> np.ndarray:
-        """The tallies, then how far the weights have moved, weighted by the number of steps."""
-        moves = (self.n_steps * (self.weights[name] - self.start[name]) for name in self.start)
-        tallies = [self.n_train, self.n_valid, self.valid_loss, self.n_steps]
-        return np.concatenate([tallies, *(move.ravel() for move in moves)])
+        """Per encoder: the tallies, then how far its weights moved, times the number of steps."""
+        steps = self.n_steps[:, None]
+        moves = ((self.weights[n] - self.start[n]).reshape(len(steps), -1) for n in self.start)
+        tallies = (self.n_train, self.n_valid, self.valid_loss, self.n_steps)
+        return np.column_stack([*tallies, *(steps * move for move in moves)])
 
 
 def _scan_shard(shard: Iterator[pa.RecordBatch], scan: _Scan) -> np.ndarray:
-    fits = {fold: _LocalFit(w, scan.settings.weight_decay) for fold, w in scan.weights.items()}
+    folds = np.array(list(scan.weights))
+    fit = _ShardFit(list(scan.weights.values()), scan.settings.weight_decay)
     step = 0
     for rows in shard:
         keys, own_folds = rows["key"].to_pylist(), rows["kfold"].to_pylist()
         for key, own_fold, ids, targets in zip(keys, own_folds, rows["ids"], rows["targets"]):
-            patches, labels = Patches(_sequences(ids.values)), targets.values.to_numpy()
+            patches = Patches(*padded_matrix(ids.values, scan.settings.vocabulary))
+            labels = targets.values.to_numpy()
+            checked, trained = np.flatnonzero(folds == own_fold), np.flatnonzero(folds != own_fold)
             is_due = not scan.is_last and key % scan.n_parts == scan.number % scan.n_parts
-            for fold, fit in fits.items():
-                if fold == own_fold:
-                    fit.check(patches, labels)
-                    continue
-                fit.n_train += len(labels)
-                if is_due:
-                    fit.step(patches, labels, scan.learning_rate(step), [abs(key), scan.number])
+            fit.n_train[trained] += len(labels)
+            if checked.size:
+                fit.check(checked, patches, labels)
+            if trained.size and is_due:
+                seed = [abs(key), scan.number]
+                fit.step(trained, patches, labels, scan.learning_rate(step), seed)
             step += is_due
-    return np.array([fit.sums() for fit in fits.values()])
-
-
-def _sequences(ids: pa.ListArray) -> list[np.ndarray]:
-    values, offsets = ragged.unpack(ids)
-    return np.split(values, offsets[1:-1])
+    return fit.sums()

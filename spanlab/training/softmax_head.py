@@ -111,7 +111,7 @@ class _NewtonFit:
 def _newton_sums(batch: pa.RecordBatch, trials: dict[int, np.ndarray]) -> np.ndarray:
     """Per fold: the count of training rows and their summed loss, gradient and Hessian."""
     width = len(next(iter(trials.values()))) // N_CLASSES - 1
-    inputs = np.column_stack([ragged.to_matrix(batch["pooled"], width), np.ones(len(batch))])
+    inputs = np.column_stack([ragged.read_matrix(batch["pooled"], width), np.ones(len(batch))])
     targets = np.eye(N_CLASSES)[batch["label"].to_numpy()]
     sums = []
     for fold, parameters in trials.items():

@@ -3,19 +3,24 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from spanlab.session import session_builder
 from tests import made_up
 from tests.support import Tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("spanlab-tests")
+        session_builder("spanlab-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        # Most plans here run once on a few rows, so optimizing their machine code never pays off.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         # Far from UTC, so that a result which depends on the time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")

@@ -5,13 +5,14 @@ import math
 import pytest
 
 from spanlab.execution import local_table
+from spanlab.operators import checkpoints
 from spanlab.operators.checkpoints import best_checkpoint, latest_checks
 from spanlab.queries.evaluation import BEST_CHECKPOINT_SQL
 from spanlab.sources.tables import read_table
 from spanlab.training.early_stopping import Checkpoint, fit_with_early_stopping
 from spanlab.training.model_store import ModelStore
 from spanlab.training.settings import ClassifierSettings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 # The third loss gains too little to count, yet the fourth is measured against the second.
 LOSSES = [1.0, 0.9, 0.8994, 0.8988, 0.95, math.nan, 0.97, 0.98, 0.99, 0.5]
@@ -34,6 +35,18 @@ def test_the_block_size_changes_nothing(spark, awkward, checks_per_block):
     assert_same_rows(decisions, awkward.database.sql(BEST_CHECKPOINT_SQL).fetchall())
 
 
+def test_blocks_may_be_merged_over_many_levels(spark, awkward, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BLOCKS_PER_MERGE", 4)
+    checks = latest_checks(read_table(spark, awkward.folder, "validation_log"))
+    decisions = best_checkpoint(checks, block_steps=3000)
+    assert physical_plan(decisions).count("Generate explode") > 5
+    assert_same_rows(decisions, awkward.database.sql(BEST_CHECKPOINT_SQL).fetchall())
+
+
+def test_an_empty_log_has_no_fits(spark):
+    assert best_checkpoint(latest_checks(local_table(spark, [], CHECK_SCHEMA))).isEmpty()
+
+
 class ScriptedTrainer:
     """Plays back given losses, and notes what the store held before each check."""
 

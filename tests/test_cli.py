@@ -7,6 +7,7 @@ import pytest
 
 from spanlab import cli
 from spanlab.execution import materialize, run_together, shared_folder, temporary_tables
+from spanlab.functions.tokens import BYTE_BPE, Vocabulary
 from spanlab.sources.csv_files import read_predictions
 from spanlab.sources.stored_table import StoredTable
 from spanlab.training.model_store import ModelStore
@@ -20,6 +21,12 @@ def test_every_job_explains_itself(job, capsys):
     assert stop.value.code == 0 and "_folder" in capsys.readouterr().out
 
 
+def test_a_vocabulary_is_named_or_described():
+    assert cli.parse_vocabulary("byte_bpe_50k.json") == BYTE_BPE
+    own = Vocabulary("/models/own.model", 128000, start_id=1, end_id=2, pad_id=0)
+    assert cli.parse_vocabulary("/models/own.model,128000,1,2,0") == own
+
+
 def test_from_files_to_a_submission(spark, small, tmp_path):
     inputs, models = small.write_input_folder(tmp_path / "input"), str(tmp_path / "training")
     scratch = set(Path(shared_folder(spark)).iterdir())

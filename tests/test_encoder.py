@@ -7,7 +7,14 @@ import pytest
 
 from spanlab.plans.scoring import score_with_models
 from spanlab.plans.training import fine_tune_folds
-from spanlab.training.encoder import PATCH_SIZE, ForwardPass, Patches, initial_weights
+from spanlab.training.encoder import (
+    PATCH_SIZE,
+    ForwardPass,
+    Patches,
+    initial_weights,
+    stack_weights,
+    weights_in_use,
+)
 from spanlab.training.model_store import ModelStore
 from spanlab.training.settings import EncoderSettings
 from tests import plain
@@ -15,38 +22,49 @@ from tests.support import assert_same_rows
 
 RNG = np.random.default_rng(0)
 SEQUENCES = [RNG.integers(0, 30, length) for length in (2, PATCH_SIZE, 3 * PATCH_SIZE + 5)]
+# Three stacked encoders, of which two are run.
 WEIGHTS = {
-    name: RNG.normal(0, 0.4, values.shape)
+    name: RNG.normal(0, 0.4, (3, *values.shape))
     for name, values in initial_weights(np.zeros((40, 4)), 5 * PATCH_SIZE, seed=0).items()
 }
+ENCODERS = np.array([0, 2])
+
+
+def patches_of(*sequences) -> Patches:
+    width = max(map(len, sequences))
+    ids = np.array([np.pad(row, (0, width - len(row)), constant_values=-1) for row in sequences])
+    return Patches(ids, ids >= 0)
 
 
 def probabilities(model, sample) -> np.ndarray:
-    patches = Patches([np.array(sample.framed(model.settings.max_len))])
-    return plain.softmax(ForwardPass(model.weights, patches).logits[0].astype(float))
+    patches = patches_of(sample.framed(model.settings.max_len))
+    forward = ForwardPass(stack_weights([model.weights]), np.array([0]), patches)
+    return plain.softmax(forward.logits[0, 0].astype(float))
 
 
 @pytest.mark.parametrize("name", WEIGHTS)
 def test_gradients_match_finite_differences(name):
-    patches = Patches(SEQUENCES)
+    patches = patches_of(*SEQUENCES)
 
     def loss_and_gradients(shift):
-        forward = ForwardPass(WEIGHTS | {name: WEIGHTS[name] + shift}, patches)
+        forward = ForwardPass(WEIGHTS | {name: WEIGHTS[name] + shift}, ENCODERS, patches)
         return forward.gradients(np.array([0, 2, 1]), np.random.default_rng(1))
 
     direction = np.random.default_rng(2).normal(size=WEIGHTS[name].shape)
-    rows = patches.tokens if name == "embedding" else ...
     (above, _), (below, _) = (loss_and_gradients(step * direction) for step in (1e-6, -1e-6))
-    gradient = loss_and_gradients(0)[1][name]
-    assert (gradient * direction[rows]).sum() == pytest.approx((above - below) / 2e-6, rel=1e-5)
+    slopes = loss_and_gradients(0)[1][name] * direction[weights_in_use(name, ENCODERS, patches)]
+    assert slopes.sum(axis=(1, 2)) == pytest.approx((above - below) / 2e-6, rel=1e-5)
+
 
+def test_logits_depend_on_the_last_token_but_not_on_the_batch_or_the_stack():
+    def alone(encoder, ids):
+        return ForwardPass(WEIGHTS, np.array([encoder]), patches_of(ids)).logits[0, 0]
 
-def test_logits_depend_on_the_last_token_but_not_on_the_batch():
-    together = ForwardPass(WEIGHTS, Patches(SEQUENCES)).logits
-    alone = [ForwardPass(WEIGHTS, Patches([ids])).logits[0] for ids in SEQUENCES]
-    np.testing.assert_allclose(together, alone, atol=1e-12)
-    changed = ForwardPass(WEIGHTS, Patches([np.append(SEQUENCES[2][:-1], 39)])).logits[0]
-    assert np.abs(changed - alone[2]).max() > 1e-4
+    together = ForwardPass(WEIGHTS, ENCODERS, patches_of(*SEQUENCES)).logits
+    one_by_one = [[alone(encoder, ids) for ids in SEQUENCES] for encoder in ENCODERS]
+    np.testing.assert_allclose(together, one_by_one, atol=1e-12)
+    changed = alone(0, np.append(SEQUENCES[2][:-1], 39))
+    assert np.abs(changed - alone(0, SEQUENCES[2])).max() > 1e-4
 
 
 def test_a_fine_tuned_encoder_beats_the_class_shares(spark, medium, tmp_path):

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from spanlab.plans.fold_file import make_fold_file
@@ -75,6 +76,20 @@ def test_prepare_fold(spark, awkward, inputs, tmp_path, held_out, size, max_len,
     assert rejected.count() == len(awkward["train_spans"]) - len(samples)
 
 
+def test_a_trainer_can_load_the_stored_batches_without_spark(spark, awkward, tmp_path):
+    prepare_fold(spark, awkward.folder, str(tmp_path), batch_size=2, valid_batch_size=16)
+    samples, folds = plain.samples(awkward), plain.essay_folds(awkward)
+
+    def matrix(rows: list[bytes]) -> np.ndarray:
+        return np.stack([np.frombuffer(row, "<u2") for row in rows])
+
+    for side, size in (("train", 2), ("valid", 16)):
+        stored = pq.read_table(tmp_path / "batches" / f"side={side}").to_pylist()
+        loaded = [row | {"ids": matrix(row["ids"]), "mask": matrix(row["mask"])} for row in stored]
+        members = [s for s in samples if (folds[s.essay_id] == 0) == (side == "valid")]
+        assert_same_rows(loaded, plain.collated(members, size))
+
+
 def test_score_with_heads_replaces_only_the_folds_asked_for(spark, awkward, inputs, tmp_path):
     scores = plain.head_scores(awkward, "test")
     expected = {(fold, sample.id, *values) for sample, fold, values in scores}

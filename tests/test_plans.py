@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from spanlab.operators.batches import batched_inputs, padded_rows
+from spanlab.operators.samples import model_inputs
 from spanlab.queries import audit, evaluation, intake, sequences, splits, vectors
+from spanlab.sources.tables import read_corpus
 from tests.support import assert_same_rows, physical_plan, spark_settings
 
 LARGE_TABLES = {
@@ -45,12 +48,19 @@ def test_the_plan_for_large_tables_scales_and_gives_the_same_rows(spark, awkward
 
 def test_essays_are_tokenized_before_they_are_joined(spark, awkward):
     with spark_settings(spark, LARGE_TABLES):
-        plan = physical_plan(sequences.frame_sequences(spark, awkward.folder))
+        plan = physical_plan(model_inputs(*read_corpus(spark, awkward.folder, "train")))
     above_join, below_join = plan.split("SortMergeJoin")
     assert "essay_text" not in above_join and "Python" not in above_join
     assert below_join.count("ArrowEvalPython") == 2
 
 
+def test_padded_rows_are_not_shuffled_once_they_hold_their_essay(spark, awkward):
+    with spark_settings(spark, LARGE_TABLES):
+        inputs = batched_inputs(*read_corpus(spark, awkward.folder, "train"))
+        above_join, _ = physical_plan(padded_rows(inputs)).split("SortMergeJoin")
+    assert "Exchange" not in above_join
+
+
 def test_token_states_are_pooled_before_the_only_shuffle(spark, awkward):
     above, below = physical_plan(vectors.attention_pool(spark, awkward.folder)).split("Exchange")
     assert "hidden_state" not in above and "MapInArrow" in below
