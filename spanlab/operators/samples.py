@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from spanlab import defaults
 from spanlab.execution import materialize, spread
@@ -28,7 +29,7 @@ from spanlab.functions.text import normalize_newlines, span_prompt
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary, tokenize
 from spanlab.operators.joins import filter_by_keys, lookup
 from spanlab.operators.screening import with_label, with_placeholder_rating
-from spanlab.schemas import RATING
+from spanlab.schemas import ID_ARRAY, ID_MATRIX, RATING
 
 HAS_PROMPT = "essay_id != '' AND discourse_type != '' AND discourse_text != ''"
 # Unpacked ids take up to four times the room, so they leave Python in pieces of about this size.
@@ -147,11 +148,10 @@ def unpack_ids(rows: DataFrame, *columns: str, vocabulary: Vocabulary = PIECE_BP
 
     Make this the last step: after all joins and shuffles, and after reading from storage.
     """
-    array_types = {"binary": "array<int>", "array<binary>": "array<array<bigint>>"}
-    schema = ", ".join(
-        f"`{name}` {array_types[kind] if name in columns else kind}" for name, kind in rows.dtypes
-    )
-    id_type = vocabulary.id_type
+    schema, id_type = StructType(), vocabulary.id_type
+    for field in rows.schema:
+        unpacked = ID_MATRIX if isinstance(field.dataType, ArrayType) else ID_ARRAY
+        schema.add(field.name, unpacked if field.name in columns else field.dataType)
 
     def unpack(column: pa.Array, value_type: type = np.int32) -> pa.Array:
         if pa.types.is_list(column.type):

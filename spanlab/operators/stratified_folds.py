@@ -1,110 +1,175 @@
 """Folds that keep essays whole and share each combination of span type and rating evenly.
 
-Essays are hashed into a fixed number of lots, and Spark counts each stratum per lot. Whole lots
-are then dealt to the folds so that the counts even out. The table of counts does not grow with
-the corpus, and since an essay's fold follows from its id, no join is needed to apply the result.
+Spark sorts the essays into a bounded number of lots and counts each stratum per lot. Whole lots
+are then dealt to the folds so that the counts even out; that table does not grow with the corpus.
+
+An essay's lot follows from a hash of its id and from the stratum that stands out most in it. By
+hash alone, all lots of a large corpus would have the same mix, and none could make up for a huge
+essay with another mix.
 """
 
 import itertools
-from dataclasses import dataclass
+import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import constant
+from spanlab.execution import constant, materialize
 from spanlab.functions.labels import stratum_key
 from spanlab.functions.text import is_filled
 from spanlab.operators.folds import NO_FOLD, require_enough_essays
 from spanlab.schemas import RATING
 
+# The strata share this many lots, unless that would leave each with too few.
 N_LOTS = 2048
-# The most counts that are collected. Strata are pooled by hash if there would be more.
-MAX_COUNTS = N_LOTS * 256
+MIN_LOTS_PER_STRATUM = 32
+MAX_FOLDS = 256
+# The largest strata are balanced one by one, and any further ones in this many pools.
+OWN_STRATA = 192
+STRATUM_POOLS = 64
 # Small strata are weighted as if they had this many more rows: a row or two cannot be evened out.
 SMALL_STRATUM = 75
-MAX_SWEEPS = 8
+# A stratum is lopsided if one essay has more than this part of a fold's due. It cannot be evened
+# out without unbalancing the others, so it counts only this much.
+LOPSIDED_ABOVE = 0.75
+LOPSIDED_WEIGHT = 0.02
+# Lots are exchanged until no weighted share is off by this much, for at most so many sweeps.
+GOOD_ENOUGH = 0.005
+MAX_SWEEPS = 20
 
 
-@dataclass(frozen=True)
-class StratifiedFolds:
-    """The fold of each lot, and the salt of the hash that puts essays into lots."""
+class LotCounts(NamedTuple):
+    """The rows of each occupied lot by stratum, and the most that one essay has of each stratum.
 
-    salt: str
-    lot_folds: list[int]
+    The last stratum is that of all rows.
+    """
 
-    def kfold(self) -> Column:
-        """The fold of a row with an ``essay_id``; ``NO_FOLD`` if that is null or empty."""
-        folds = constant(self.lot_folds, "array<int>")
-        return F.when(is_filled("essay_id"), F.get(folds, _lot(self.salt))).otherwise(NO_FOLD)
+    lots: np.ndarray
+    rows: np.ndarray
+    largest_essay: np.ndarray
 
 
-def plan_stratified_folds(
+def stratified_group_kfold(
     spans: DataFrame, n_folds: int = defaults.N_FOLDS, seed: int = defaults.SEED
-) -> StratifiedFolds:
-    """Choose balanced folds. The same rows and seed give the same folds in any row order."""
-    if n_folds > N_LOTS // 8:
-        raise ValueError(f"at most {N_LOTS // 8} stratified folds are supported, got {n_folds}")
-    stratum = F.when(is_filled("discourse_type") & is_filled(RATING), stratum_key())
-    rows = spans.where("essay_id != ''").select("essay_id", F.xxhash64(stratum).alias("stratum"))
+) -> DataFrame:
+    """A balanced fold table. The same rows and seed give the same folds in any row order."""
+    if not 2 <= n_folds <= MAX_FOLDS:
+        raise ValueError(f"expected at least 2 folds and at most {MAX_FOLDS}, got {n_folds}")
+    placed = spans.where("essay_id != ''")
+    stratum, sizes = _number_strata(placed)
+    prominence = F.col("n") / F.sqrt(F.get(constant(sizes, "array<bigint>"), "stratum"))
+    essays = materialize(
+        placed.groupBy("essay_id", stratum.cast("int").alias("stratum"))
+        .agg(F.expr("count(*) AS n"))
+        .groupBy("essay_id")
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.max_by("stratum", F.struct(prominence, "stratum")).alias("prominent"),
+            F.expr("collect_list(struct(stratum, n)) AS strata"),
+        )
+    )
+    n_strata = max(len(sizes), 1)
+    n_draws = n_folds * math.ceil(max(N_LOTS / n_strata, MIN_LOTS_PER_STRATUM) / n_folds)
     for attempt in itertools.count():
-        salt = f"{seed}/{attempt}"
-        lots, counts = _count_lots(rows.withColumn("lot", _lot(salt)))
-        if len(lots) >= n_folds >= 2:
-            lot_folds = np.arange(N_LOTS) % n_folds
-            lot_folds[lots] = balance(counts, n_folds)
-            return StratifiedFolds(salt, lot_folds.tolist())
+        draw = f"pmod(xxhash64('{seed}/{attempt}', essay_id), {n_draws})"
+        allotted = essays.withColumn("lot", F.expr(f"int(prominent * {n_draws} + {draw})"))
+        counts = _count_lots(allotted, n_strata)
+        if len(counts.lots) >= n_folds:
+            break
         # Either essays are lacking, or some of the few there are share a lot and are hashed anew.
-        require_enough_essays(rows.select("essay_id").distinct().count(), n_folds)
-
+        require_enough_essays(essays.count(), n_folds)
 
-def stratified_group_kfold(
-    spans: DataFrame, n_folds: int = defaults.N_FOLDS, seed: int = defaults.SEED
-) -> DataFrame:
-    """The fold table of :func:`plan_stratified_folds`."""
-    kfold = plan_stratified_folds(spans, n_folds, seed).kfold()
-    sizes = spans.where("essay_id != ''").groupBy("essay_id").agg(F.expr("count(*) AS n_rows"))
-    return sizes.withColumn("kfold", kfold)
+    lot_folds = np.full(n_strata * n_draws, NO_FOLD)
+    lot_folds[counts.lots] = balance(counts, n_folds)
+    kfold = F.get(constant(lot_folds.tolist(), "array<int>"), "lot")
+    return allotted.select("essay_id", "n_rows", kfold.alias("kfold"))
 
 
-def balance(counts: np.ndarray, n_folds: int) -> np.ndarray:
-    """Deal the rows of a lots-by-strata table to folds, minimizing the squared fold shares.
+def balance(counts: LotCounts, n_folds: int) -> np.ndarray:
+    """Deal the lots to folds, minimizing the sum of the folds' squared shares of the strata.
 
-    A lot adds least to that sum where it overlaps least with what the fold already holds. Lots
-    are placed largest first, then moved one at a time for as long as that helps. All lots overlap
-    in the row total, so an empty fold is always preferred and none stays empty.
+    A lot adds least to that sum where it overlaps least with what the fold already holds, and
+    there it is placed, largest first. All lots overlap in the row total, so an empty fold is always
+    preferred and none stays empty. The most uneven fold then trades lots with the others.
     """
-    sizes = np.column_stack([counts, counts.sum(axis=1)])
-    shares = sizes / (sizes.sum(axis=0) + SMALL_STRATUM)
-    shares[:, -1] *= np.sqrt(counts.shape[1])
-    held = np.zeros((n_folds, shares.shape[1]))
+    totals = counts.rows.sum(axis=0)
+    weights = 1 / (totals + SMALL_STRATUM)
+    weights[-1] *= np.sqrt(len(totals) - 1)
+    weights[counts.largest_essay * n_folds > LOPSIDED_ABOVE * totals] *= LOPSIDED_WEIGHT
+    shares = counts.rows * weights
+
+    held = np.zeros((n_folds, len(totals)))
     folds = np.full(len(shares), NO_FOLD)
-    order = np.argsort(-np.square(shares).sum(axis=1), kind="stable")
+    for lot in np.argsort(-np.square(shares).sum(axis=1), kind="stable"):
+        folds[lot] = (held @ shares[lot]).argmin()
+        held[folds[lot]] += shares[lot]
+
+    settled = np.zeros(n_folds, dtype=bool)
     for _ in range(MAX_SWEEPS):
-        before = folds.copy()
-        for lot in order:
-            if folds[lot] != NO_FOLD:
-                held[folds[lot]] -= shares[lot]
-            folds[lot] = (held @ shares[lot]).argmin()
-            held[folds[lot]] += shares[lot]
-        if np.array_equal(before, folds):
+        gaps = np.abs(held - held.mean(axis=0)).max(axis=1) * ~settled
+        if gaps.max() < GOOD_ENOUGH:
             break
+        settled[gaps.argmax()] = _trade_lots(gaps.argmax(), shares, folds, held) < GOOD_ENOUGH**2
     return folds
 
 
-def _lot(salt: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(salt), "essay_id"), F.lit(N_LOTS)).cast("int")
+def _trade_lots(fold: int, shares: np.ndarray, folds: np.ndarray, held: np.ndarray) -> float:
+    """Make the best trade, if any helps, for each lot of a fold; returns how much the sum fell.
 
-
-def _count_lots(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The lots that hold rows, and their row counts as a lots-by-strata table."""
-    cells = rows.groupBy("lot", "stratum").count().limit(MAX_COUNTS + 1).toArrow()
-    max_strata = MAX_COUNTS // N_LOTS
-    if len(cells["stratum"].unique()) > max_strata:
-        return _count_lots(rows.withColumn("stratum", F.pmod("stratum", F.lit(max_strata))))
-    lots, lot_of_cell = np.unique(cells["lot"].to_numpy(), return_inverse=True)
-    strata, stratum_of_cell = np.unique(cells["stratum"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(lots), len(strata)))
-    counts[lot_of_cell, stratum_of_cell] = cells["count"].to_numpy()
-    return lots, counts
+    A lot is swapped for one of another fold or given away. ``folds`` and ``held`` are updated.
+    """
+    sizes, before = np.square(shares).sum(axis=1), np.square(held).sum()
+    overlaps, every_lot = shares @ held.T, np.arange(len(shares))
+    for lot in np.flatnonzero(folds == fold):
+        # Half the change in the sum if the lot left for each fold, and if each other lot came.
+        leaving = overlaps[lot] - overlaps[lot, fold] + sizes[lot]
+        coming = overlaps[:, fold] - overlaps[every_lot, folds] + sizes
+        swapping = leaving[folds] + coming - 2 * (shares @ shares[lot])
+        partner = swapping.argmin()
+        if min(leaving.min(), swapping[partner]) > -1e-9:
+            continue
+        is_swap = swapping[partner] < leaving.min()
+        moves = {lot: folds[partner], partner: fold} if is_swap else {lot: leaving.argmin()}
+        for moved, target in moves.items():
+            held[folds[moved]] -= shares[moved]
+            held[target] += shares[moved]
+            folds[moved] = target
+        overlaps = shares @ held.T
+    return before - np.square(held).sum()
+
+
+def _number_strata(spans: DataFrame) -> tuple[Column, list[int]]:
+    """The number of each span's stratum, and the size of the stratum of each number.
+
+    Spans that lack a type or a rating form a stratum of their own.
+    """
+    key = F.xxhash64(F.when(is_filled("discourse_type") & is_filled(RATING), stratum_key()))
+    by_size = spans.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key")
+    largest = dict(by_size.limit(OWN_STRATA).collect())
+    sizes = list(largest.values())
+    own = F.array_position(constant(list(largest), "array<bigint>"), key) - 1
+    if len(largest) < OWN_STRATA:
+        return own, sizes
+    pooled = OWN_STRATA + F.pmod(key, STRATUM_POOLS)
+    return F.when(own >= 0, own).otherwise(pooled), sizes + sizes[-1:] * STRATUM_POOLS
+
+
+def _count_lots(essays: DataFrame, n_strata: int) -> LotCounts:
+    """Collects one cell per lot and stratum, and both are bounded in number."""
+    cells = (
+        essays.selectExpr("lot", "n_rows", "inline(strata)")
+        .groupBy("lot", "stratum")
+        .agg(F.sum("n"), F.max("n"), F.max("n_rows"))
+        .toArrow()
+    )
+    lot, stratum, n, most_in_stratum, most_in_all = (column.to_numpy() for column in cells.columns)
+    lots, place = np.unique(lot, return_inverse=True)
+    rows, largest_essay = np.zeros((len(lots), n_strata + 1)), np.zeros(n_strata + 1)
+    rows[place, stratum] = n
+    rows[:, -1] = rows.sum(axis=1)
+    np.maximum.at(largest_essay, stratum, most_in_stratum)
+    largest_essay[-1] = most_in_all.max(initial=0)
+    return LotCounts(lots, rows, largest_essay)

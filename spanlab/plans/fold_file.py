@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab import defaults
+from spanlab.execution import materialize
+from spanlab.operators.folds import attach_folds
 from spanlab.operators.ordering import with_shuffle_key
-from spanlab.operators.stratified_folds import plan_stratified_folds
+from spanlab.operators.stratified_folds import stratified_group_kfold
 from spanlab.sources.csv_files import read_folds, read_spans, write_folds
 
 
@@ -19,7 +21,7 @@ def make_fold_file(
 
     Its parts, taken in name order, hold every input row once in a random order fixed by ``seed``.
     """
-    spans = read_spans(spark, span_file)
-    folds = plan_stratified_folds(spans, n_folds, seed)
-    folded = with_shuffle_key(spans, seed).withColumn("kfold", folds.kfold())
-    return read_folds(spark, write_folds(folded.orderBy("shuffle_key"), output_folder))
+    spans = materialize(read_spans(spark, span_file))
+    folded = attach_folds(spans, stratified_group_kfold(spans, n_folds, seed))
+    shuffled = with_shuffle_key(folded, seed).orderBy("shuffle_key")
+    return read_folds(spark, write_folds(shuffled, output_folder))

@@ -4,6 +4,8 @@ A span is a passage of an essay; its columns carry the prefix ``discourse``. Sch
 inferred, because hexadecimal ids such as ``003000007e17`` would be taken for numbers.
 """
 
+from pyspark.sql.types import ArrayType, IntegerType, LongType
+
 # The ratings in class order: a rating's label is its place in this list.
 CLASS_NAMES = ("Ineffective", "Adequate", "Effective")
 # The rating that unlabelled spans carry through preparation.
@@ -22,6 +24,10 @@ FOLD_FILE_SCHEMA = f"{SPAN_SCHEMA}, kfold int"
 ESSAY_SCHEMA = "essay_id string, essay_text string"
 UPLOAD_SCHEMA = "file_name string, received_at timestamp, csv_text string"
 
+# Declared free of nulls, which spares Spark a check for every one of their many entries.
+ID_ARRAY = ArrayType(IntegerType(), containsNull=False)
+ID_MATRIX = ArrayType(ArrayType(LongType(), containsNull=False), containsNull=False)
+
 _SCORES = ", ".join(f"{name} double" for name in SCORE_COLUMNS)
 
 TABLE_SCHEMAS = {

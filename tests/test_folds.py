@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from spanlab.operators import stratified_folds
 from spanlab.operators.folds import group_kfold, plan_deals, step_budget
-from spanlab.operators.stratified_folds import balance, stratified_group_kfold
+from spanlab.operators.stratified_folds import LotCounts, balance, stratified_group_kfold
 from spanlab.queries import splits
 from spanlab.schemas import CLASS_NAMES, SPAN_COLUMNS
 from spanlab.sources.tables import read_table
@@ -97,6 +97,26 @@ def test_stratified_folds_offset_a_hot_essay_among_many_rare_strata(spark):
     plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)
 
 
+def ordinary_spans(n: int) -> list[tuple]:
+    rng = random.Random(4)
+    kinds = ["Claim", "Evidence", "Lead", "Closing"]
+    return [(str(k), str(k // 5), "", rng.choice(kinds), rng.choice(CLASS_NAMES)) for k in range(n)]
+
+
+def test_a_third_of_all_rows_in_one_stratum_leaves_the_others_balanced(spark):
+    rows = ordinary_spans(20_000) + [("copy", "hot", "", "Claim", "Adequate")] * 10_000
+    folds = folds_of(stratified_group_kfold(span_table(spark, rows)))
+    plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)
+
+
+def test_a_hot_essay_of_unusual_mix_is_offset_although_lots_hold_many_essays(spark, monkeypatch):
+    monkeypatch.setattr(stratified_folds, "N_LOTS", 240)
+    rows = ordinary_spans(100_000)
+    rows += [(f"h{key}", "hot", *rest) for key, _, *rest in rows[:16_000] if rest[1] != "Lead"]
+    folds = folds_of(stratified_group_kfold(span_table(spark, rows)))
+    plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)
+
+
 def test_no_fold_stays_empty_when_few_essays_share_a_lot(spark, monkeypatch):
     monkeypatch.setattr(stratified_folds, "N_LOTS", 64)
     spans = span_table(spark, essays_of({essay: 2 for essay in "abcdefgh"}))
@@ -111,5 +131,6 @@ def test_countless_strata_are_pooled(spark):
 
 
 def test_balance_separates_lots_of_the_same_stratum():
-    folds = balance(np.array([[9, 0], [9, 0], [0, 5], [0, 5]]), 2)
+    rows = np.array([[9, 0, 9], [9, 0, 9], [0, 5, 5], [0, 5, 5]])
+    folds = balance(LotCounts(np.arange(4), rows, rows.max(axis=0)), 2)
     assert folds[0] != folds[1] and folds[2] != folds[3]
