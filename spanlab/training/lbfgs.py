@@ -8,6 +8,8 @@ import numpy as np
 MEMORY = 8
 # The first step knows no curvature yet and is taken with care; so is one after an overshoot.
 CAUTION = 0.2
+# Sums from different scans can differ by this share, merely from the order of their terms.
+ROUNDING = 1e-9
 
 
 class Lbfgs:
@@ -19,17 +21,23 @@ class Lbfgs:
         self._point, self._gradient, self._objective = start, None, np.inf
         self._pairs = deque(maxlen=MEMORY)
 
-    def advance(self, objective: float, gradient: np.ndarray) -> None:
-        """Take the objective and its gradient at ``trial``, and choose the next trial."""
-        if not objective <= self._objective:
+    def advance(self, objective: float, gradient: np.ndarray) -> bool:
+        """Take the positive objective and its gradient at ``trial``, and choose the next trial.
+
+        Returns whether the trial was accepted. One that overshot is followed by a shorter step.
+        """
+        if not np.isfinite(objective):
+            raise ArithmeticError(f"the training loss is {objective}")
+        if objective > self._objective * (1 + ROUNDING):
             self.trial = self._point + CAUTION * (self.trial - self._point)
-            return
+            return False
         if self._gradient is not None:
             step, change = self.trial - self._point, gradient - self._gradient
             if (curvature := _dot(step, change)) > 0:
                 self._pairs.append((step, change, curvature))
         self._point, self._gradient, self._objective = self.trial, gradient, objective
         self.trial = self._point - self._direction()
+        return True
 
     def _direction(self) -> np.ndarray:
         if not self._pairs:

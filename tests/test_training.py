@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from spanlab.execution import local_table
 from spanlab.plans.scoring import score_with_models
@@ -111,6 +112,16 @@ def test_held_out_rows_do_not_move_the_weights(spark, run, tmp_path, monkeypatch
     np.testing.assert_allclose(with_fold, without_fold, atol=1e-8)
 
 
+def test_a_long_span_copied_into_a_third_of_all_rows_does_not_end_the_fit(spark, run, tmp_path):
+    features = spark.read.parquet(f"{run.output}/samples")
+    longest = features.where("kfold != 1").orderBy(F.length("prompt_ids").desc(), "discourse_id")
+    copies = longest.limit(1).selectExpr("*", f"explode(sequence(1, {features.count() // 2}))")
+    skewed, store = features.union(copies.drop("col")), ModelStore(spark, str(tmp_path))
+    fit_classifier(skewed, [1], store, ClassifierSettings())
+    (model,) = store.require([1])
+    assert model.valid_loss < 0.9 * model.history[0].valid_loss
+
+
 def labelled_vectors(tables) -> list[tuple]:
     """Span id, pooled vector, label and fold of each sound, labelled span."""
     spans = {span["discourse_id"]: span for span in tables["train_spans"]}
