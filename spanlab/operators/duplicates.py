@@ -107,7 +107,7 @@ def cross_fold_duplicates(
     Only repeated texts can leak, so only their rows are given a fold and counted in detail.
     """
     placed = spans.where("discourse_text IS NOT NULL AND essay_id != ''")
-    repeated = measured(duplicate_rows(placed.select("discourse_text", "essay_id", RATING)))
+    repeated = measured(duplicate_rows(placed.select("essay_id", "discourse_text", RATING)))
     own_folds = ", ".join(f"max(if(kfold = {fold}, kfold, NULL))" for fold in range(n_folds))
     return (
         attach_folds(repeated, folds)

@@ -47,8 +47,9 @@ def _sliced_lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str)
     Ordinary keys are not repeated, so the table is shuffled about once. Adaptive skew handling
     alone would not do: it goes by bytes read, while here the cost lies in what each row gains.
 
-    The slice is a hash of the row's plain columns and of the partition it comes from. The latter
-    separates copies of one row and, unlike a random number, is the same when a task is retried.
+    The slice is a hash of the row's first other column, usually its id, and of the partition it
+    comes from. The latter separates copies of one row and, unlike a random number, is the same
+    when a task is retried. Further columns stay out of the hash, so that they can still be pruned.
     """
     max_slices = SLICES_PER_TASK * task_count(rows.sparkSession)
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
@@ -61,10 +62,10 @@ def _sliced_lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str)
         .limit(HEAVY_KEYS)
         .selectExpr(*key, f"int(least(ceil(count / {SLICE_ROWS}), {max_slices})) AS _slices")
     )
-    plain = ", ".join(f"`{name}`" for name, data_type in rows.dtypes if "<" not in data_type)
+    other = next((f"`{name}`" for name in rows.columns if name not in key), "0")
     slices = f"coalesce(_slices, if({has_key}, 1, {max_slices}))"
     sliced_rows = rows.join(heavy, key, "left").selectExpr(
-        "* EXCEPT (_slices)", f"pmod(hash({plain}, spark_partition_id()), {slices}) AS _slice"
+        "* EXCEPT (_slices)", f"pmod(hash({other}, spark_partition_id()), {slices}) AS _slice"
     )
     sliced_table = table.join(heavy, key, "left").selectExpr(
         "* EXCEPT (_slices)", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"

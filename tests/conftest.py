@@ -14,7 +14,8 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSe
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         session_builder("spanlab-tests")
-        .master("local[*]")
+        # A task gets a second attempt, as it would on a cluster.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spanlab.execution import local_table
 from spanlab.schemas import CLASS_NAMES, SPAN_COLUMNS, SPAN_SCHEMA, TABLE_SCHEMAS
 
+# Under these settings, small tables get the plans that large ones would.
+LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Tables:
     """A folder of input tables, readable as plain rows and through DuckDB."""

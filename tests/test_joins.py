@@ -6,19 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanlab.operators.joins import filter_by_keys, lookup
-from tests.support import assert_same_rows, physical_plan, spark_settings
+from tests.support import LARGE_TABLES, assert_same_rows, physical_plan, spark_settings
 
 N_ROWS = 60_000
 
 
 @pytest.fixture(autouse=True)
 def shuffled_joins(spark):
-    """Plan the joins as they would be planned on large tables."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with spark_settings(spark, large):
+    with spark_settings(spark, LARGE_TABLES):
         yield
 
 

@@ -8,12 +8,8 @@ from spanlab.operators.batches import batched_inputs, padded_rows
 from spanlab.operators.samples import model_inputs
 from spanlab.queries import audit, evaluation, intake, sequences, splits, vectors
 from spanlab.sources.tables import read_corpus
-from tests.support import assert_same_rows, physical_plan, spark_settings
+from tests.support import LARGE_TABLES, assert_same_rows, physical_plan, spark_settings
 
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 # Cross joins, row-at-a-time Python, and windows or sorts over a single partition.
 UNSCALABLE = re.compile(
     r"CartesianProduct|NestedLoop|BatchEvalPython|(Window|Sort) .*\n.*Exchange SinglePartition"
@@ -61,6 +57,12 @@ def test_padded_rows_are_not_shuffled_once_they_hold_their_essay(spark, awkward)
     assert "Exchange" not in above_join
 
 
+def test_a_salted_join_does_not_read_columns_that_nobody_needs(spark, awkward):
+    with spark_settings(spark, LARGE_TABLES):
+        folded = splits.attach_folds(spark, awkward.folder).select("discourse_id", "kfold")
+        assert "discourse_text" not in physical_plan(folded)
+
+
 def test_token_states_are_pooled_before_the_only_shuffle(spark, awkward):
     above, below = physical_plan(vectors.attention_pool(spark, awkward.folder)).split("Exchange")
     assert "hidden_state" not in above and "MapInArrow" in below
