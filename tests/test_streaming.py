@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from spanlab.operators.samples import unpack_ids
 from spanlab.plans.scoring import load_stored_weights
 from spanlab.queries import evaluation, streams
 from spanlab.schemas import SPAN_COLUMNS
@@ -124,7 +125,7 @@ def scored(tables) -> list[tuple]:
 def test_samples_are_appended_once(spark, awkward, deliveries):
     essays = read_table(spark, awkward.folder, "train_essays")
     result = deliveries.run(["train_spans"], lambda rows, job: prepare_arrivals(rows, essays, job))
-    assert_same_rows(result, prepared(awkward))
+    assert_same_rows(unpack_ids(result, "ids"), prepared(awkward))
     n_spans = len({span["discourse_id"] for span in awkward["train_spans"]})
     assert result.count() + deliveries.quarantined().count() == n_spans
 
