@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # A task gets a second attempt, as it would on a cluster.
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        # Tests of how rows spread over tasks need the same number of tasks on every machine.
+        .config("spark.default.parallelism", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
