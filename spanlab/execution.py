@@ -53,15 +53,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, when the block ends, the tables that :func:`materialize` wrote within it.
 
-    Results may be read from those tables, so write or collect them inside the block.
+    Results may be read from those tables, so write or collect them inside the block, or pass them
+    to the function that the block is given: it materializes a table that outlives the block.
     """
+    outside = copy_context()
     with temporary_folder(spark, shared_folder(spark)) as folder:
         outer = _table_folder.set(folder)
         try:
-            yield
+            yield lambda rows: outside.copy().run(materialize, rows)
         finally:
             _table_folder.reset(outer)
 

@@ -33,14 +33,23 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") ->
     return rows.join(broadcast_if_small(measured(keys.distinct())), keys.columns, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table with at most one row per ``key``; ``how`` is inner or left."""
+def lookup(
+    rows: DataFrame, table: DataFrame, *key: str, how: str = "inner", count: str | None = None
+) -> DataFrame:
+    """Join rows to a table with at most one row per ``key``; ``how`` is inner or left.
+
+    If a column of the table tells how many rows each key has, name it as ``count``. The rows then
+    need not be read an extra time to find the heavy keys.
+    """
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), how)
-    return _sliced_lookup(rows, table, list(key), how)
+    counts = table.select(*key, F.col(count).alias("count")) if count else rows.groupBy(*key).count()
+    return _sliced_lookup(rows, table, counts, list(key), how)
 
 
-def _sliced_lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+def _sliced_lookup(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, key: list[str], how: str
+) -> DataFrame:
     """A shuffling join, salted where the data calls for it.
 
     Rows of a heavy key are dealt into slices, and the table's row is repeated once per slice.
@@ -54,10 +63,7 @@ def _sliced_lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str)
     max_slices = SLICES_PER_TASK * task_count(rows.sparkSession)
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
     heavy = F.broadcast(
-        rows.where(has_key)
-        .groupBy(*key)
-        .count()
-        .where(f"count > {SLICE_ROWS}")
+        counts.where(f"{has_key} AND count > {SLICE_ROWS}")
         .orderBy(F.desc("count"), *key)
         .limit(HEAVY_KEYS)
         .selectExpr(*key, f"int(least(ceil(count / {SLICE_ROWS}), {max_slices})) AS _slices")
