@@ -19,6 +19,8 @@ SLICE_BYTES = 2**20
 # 16 MB of ids.
 MAX_BROADCAST_IDS = 2**21
 
+TextFunction = Callable[[pa.Array], Sequence]
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut a column into runs of whole texts of about ``slice_bytes``."""
@@ -52,14 +54,10 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().int}"
 
 
-def with_text_columns(
-    rows: DataFrame,
-    text: str,
-    compute: Callable[[pa.Array], Sequence],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from a slice of texts.
+def from_text(
+    text: str, compute: TextFunction, schema: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """A struct of ``schema``, whose fields ``compute`` derives from a slice of texts.
 
     Only the text travels to Python, and no row moves between tasks.
     """
@@ -75,12 +73,25 @@ def with_text_columns(
         return pa.concat_arrays(parts)
 
     # Declared nondeterministic only so that a filter on its result does not run it a second time.
-    result, name = F.arrow_udf(columns, struct).asNondeterministic(), unused_name()
-    return (
-        rows.withColumn(name, result(F.col(text).cast("string")))
-        .withColumns({field: F.col(name)[field] for field in struct.names})
-        .drop(name)
-    )
+    return F.arrow_udf(columns, struct).asNondeterministic()(F.col(text).cast("string"))
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of a struct as a column, in place of an input column of the same name."""
+    rows = rows.withColumn(name := unused_name(), struct)
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def uniform(seed: int, *columns: Column | str) -> Column:
+    """A number strictly between 0 and 1 that depends only on the seed and the columns' values."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2.0**52
+
+
+def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest :func:`uniform` draws. Tasks offer only likely ones."""
+    likely = (2 * limit + 64) / max(rows.count(), 1)
+    return rows.where(draw < likely).orderBy(draw).limit(limit)
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spanlab.execution import constant, materialize, spread, temporary_tables
 from spanlab.llm.components import connected_components
-from spanlab.llm.frames import filter_by_ids, id_and_text, with_text_columns
+from spanlab.llm.frames import filter_by_ids, from_text, id_and_text, with_fields
 from spanlab.llm.partenum import BAND_MASK, PartEnum
 from spanlab.llm.shared_keys import count_private_keys, shared_keys
 from spanlab.llm.shingles import Shingler
@@ -54,9 +54,9 @@ def find_near_duplicates(
     """
     shingler, docs = Shingler(PartEnum(threshold), shingle_words), spread(id_and_text(docs))
     with temporary_tables(docs.sparkSession) as keep:
-        sets = with_text_columns(docs, "text", shingler.digests, "n_shingles long, digest binary")
+        digests = from_text("text", shingler.digests, "n_shingles long, digest binary")
         digest = "if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL) AS digest"
-        sets = materialize(sets.selectExpr("doc_id", "n_shingles", digest))
+        sets = materialize(with_fields(docs, digests).selectExpr("doc_id", "n_shingles", digest))
         classes = materialize(
             sets.where("digest IS NOT NULL")
             .groupBy("digest", "n_shingles")

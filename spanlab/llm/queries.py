@@ -1,10 +1,21 @@
-"""Each operator applied with its default settings to a whole table of a folder of Parquet tables."""
+"""Each operator applied, with its default settings, to a whole table in a folder of tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlab.execution import scratch_folder
+from spanlab.llm.decontamination import find_contamination, split_items
+from spanlab.llm.exact_dedup import find_exact_duplicates
+from spanlab.llm.html_text import extract_main_text
 from spanlab.llm.jaccard_join import find_near_duplicates
+from spanlab.llm.language_id import fit_language_identifier, with_language
 from spanlab.llm.language_model import score_documents
+from spanlab.llm.mixing import plan_mix
+from spanlab.llm.quality import fit_quality_model, with_quality
+from spanlab.llm.sharding import assign_shards
+from spanlab.llm.warc import read_archives, write_archives
+
+GOOD_QUALITY = 0.3
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -16,20 +27,121 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return F.expr(f"crc32(binary(string(doc_id))) % {n_folds} <=> {fold}")
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without the boilerplate around it."""
+    pages = extract_main_text(read(spark, sf_dir, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks")
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of four fifths of them."""
     scores = score_documents(read(spark, sf_dir, "documents"), training=~in_fold(1, 5))
-    return scores.selectExpr(
-        "doc_id",
-        "NOT training AS held_out",
-        "n_tokens",
-        "n_known",
-        "train_tokens",
-        "base_score",
-        "score",
-    )
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scores.selectExpr("doc_id", "NOT training AS held_out", *counts, "base_score", "score")
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of identical texts, and which of them stays."""
+    return find_exact_duplicates(read(spark, sf_dir, "documents")).drop("n_chunks")
+
+
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates, at a similarity of 0.8 on five-word shingles."""
-    return find_near_duplicates(read(spark, sf_dir, "documents")).members
+    members = find_near_duplicates(read(spark, sf_dir, "documents")).members
+    return members.select("doc_id", "n_shingles", "component_id")
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
+    FROM worded WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other_id
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
+       min(other_id) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has seen the labels of four fifths of them."""
+    docs, held_out = read(spark, sf_dir, "documents"), in_fold(0, 5)
+    model = fit_quality_model(docs, read(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    return with_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in sixteen shards of equal bytes that keep equal texts together."""
+    docs = read(spark, sf_dir, "documents").selectExpr(
+        "doc_id", "text", "crc32(binary(coalesce(text, ''))) AS text_crc32"
+    )
+    return assign_shards(docs).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, and describe each record as it is read back."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(read(spark, sf_dir, "pages"), folder)
+    digest = "coalesce(sha2(payload, 256), payload_digest) AS payload_digest"
+    records = read_archives(spark, folder)
+    return records.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           if(strlen(html) >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL)
+               AS refers_to
+    FROM pages
+)
+"""
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words go into a mix of one and a half times the corpus."""
+    planned = plan_mix(read(spark, sf_dir, "documents"))
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def identified_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model that has learned from two thirds of them."""
+    docs, held_out = read(spark, sf_dir, "documents"), in_fold(1, 3)
+    identified = with_language(docs, fit_language_identifier(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document quotes items of the benchmark, which ones, and how fully."""
+    items = split_items(read(spark, sf_dir, "benchmark"))
+    found = find_contamination(read(spark, sf_dir, "documents"), items)
+    return found.selectExpr("doc_id", "contaminated", "bigint(size(leaks)) AS n_leaks", "leaks")
