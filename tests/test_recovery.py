@@ -1,14 +1,12 @@
 """Results do not depend on any task succeeding at its first attempt, or on an executor's disk."""
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from spanlab.operators.batches import as_matrices, batched_inputs, collate_batches
 from spanlab.operators.folds import group_kfold
 from spanlab.sources.tables import read_corpus, read_table
 from tests import plain
-from tests.support import LARGE_TABLES, assert_same_rows, spark_settings
+from tests.support import LARGE_TABLES, assert_same_rows, failing_once, spark_settings
 
 
 @pytest.fixture(autouse=True)
@@ -17,19 +15,6 @@ def shuffled_joins(spark):
         yield
 
 
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks that each break off halfway through their first attempt."""
-
-    def deliver(batches):
-        for batch in batches:
-            yield batch[: len(batch) // 2 + 1]
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("made to fail")
-            yield batch[len(batch) // 2 + 1 :]
-
-    return rows.mapInArrow(deliver, rows.schema)
-
-
 def test_batches_come_out_the_same_when_tasks_are_retried(spark, awkward):
     spans, essays = map(failing_once, read_corpus(spark, awkward.folder, "train"))
     batches = as_matrices(collate_batches(batched_inputs(spans, essays)))
