@@ -148,6 +148,6 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
         store, path = open_store(uri)
-        with store.open_input_stream(path, compression=None) as file:
+        with store.open_input_stream(path, compression=None, buffer_size=SLICE_BYTES) as file:
             for records in gathered(read_records(file), size, SLICE_BYTES):
                 yield pa.RecordBatch.from_pylist(records, _RECORD)

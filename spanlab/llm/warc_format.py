@@ -5,7 +5,6 @@ of its own, so it can be read from its offset alone.
 """
 
 import hashlib
-import io
 import struct
 import uuid
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 BLANK_LINE = b"\r\n\r\n"
 # The dictionary trainer refuses fewer samples than about this.
 MIN_SAMPLES = 16
+READ_BYTES = 2**14
 
 _FRAME_HEADER = "<II"
 
@@ -77,17 +77,29 @@ def read_dictionary(file: BinaryIO) -> zstandard.ZstdDecompressor:
 
 def read_records(file: BinaryIO) -> Iterator[dict]:
     """The responses and revisits of an archive, one at a time. A damaged record raises an error."""
-    stream = io.BufferedReader(read_dictionary(file).stream_reader(file, read_across_frames=True))
-    while version := stream.readline():
-        lines = iter(lambda: stream.readline().decode().rstrip("\r\n"), "")
+    for record in _frames(file, read_dictionary(file)):
+        header, _, block = record.removesuffix(BLANK_LINE).partition(BLANK_LINE)
+        version, *lines = header.decode().split("\r\n")
         fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        block = stream.read(int(fields.get("Content-Length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(len(BLANK_LINE)) != BLANK_LINE:
+        if not version.startswith("WARC/") or fields.get("Content-Length") != str(len(block)):
             raise ValueError(f"the record {fields.get('WARC-Record-ID')} is damaged")
         if fields["WARC-Type"] in ("response", "revisit"):
             yield _as_row(fields, block)
 
 
+def _frames(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    unread = b""
+    while unread := unread or file.read(READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (unread := file.read(READ_BYTES)):
+                raise ValueError("the archive ends within a record")
+            parts.append(frame.decompress(unread))
+        unread = frame.unused_data
+        yield b"".join(parts)
+
+
 def _as_row(fields: dict[str, str], block: bytes) -> dict:
     head, _, payload = block.partition(BLANK_LINE)
     is_response = fields["WARC-Type"] == "response"
