@@ -1,8 +1,9 @@
 """Identify languages by averaged embeddings of hashed subwords (Joulin and others, 2017).
 
 The model is trained by stochastic gradient descent on word windows of all lengths, so that it also
-knows short texts. Its temperature is then fitted on documents held back from training. That makes
-the winning probability an estimate of being right, and a text is rejected where it is too low.
+knows short texts. One more class learns from random buckets, which is how the subwords of a foreign
+script hash. The temperature is then fitted on documents held back from training. That makes the
+winning probability an estimate of being right, and a text is rejected where it is too low.
 """
 
 from typing import NamedTuple
@@ -29,7 +30,7 @@ SUBWORD_BYTES = (2, 3, 4, 7)
 BUCKET_BITS = 17
 DIMENSIONS = 16
 
-BATCH_EXAMPLES = 32
+BATCH_EXAMPLES, FOREIGN_EXAMPLES = 32, 2
 STEPS_PER_LANGUAGE = 150
 MAX_WINDOW_WORDS = 32
 EMBEDDING_RATE, OUTPUT_RATE = 2.0, 0.1
@@ -75,24 +76,24 @@ class Subwords:
 
 
 class LanguageIdentifier(NamedTuple):
-    """``embeddings`` has a column per bucket; ``output`` has a column per language.
-
-    Embeddings start at zero and there is no bias, so an unknown script favours no language.
-    """
+    """``embeddings`` has a column per bucket; ``output`` has one per language and one for none."""
 
     languages: list[str]
     embeddings: np.ndarray
     output: np.ndarray
+    bias: np.ndarray
     temperature: float = 1.0
 
+    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
+        return log_softmax((hidden @ self.output + self.bias) / self.temperature)
+
     def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's likeliest language, that language's probability, and if it has a letter."""
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         has_letter = has_letter.to_numpy(zero_copy_only=False)
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), has_letter
-        logits = Subwords(texts).text_means(self.embeddings) @ self.output
-        log_p = log_softmax(logits / self.temperature)
+        log_p = self.log_probabilities(Subwords(texts).text_means(self.embeddings))[:, :-1]
         best = np.array(self.languages, object)[log_p.argmax(axis=1)]
         scores = np.exp(log_p.max(axis=1)) * has_letter
         return np.where(has_letter, best, UNDETERMINED), scores, has_letter
@@ -158,32 +159,36 @@ def _train(sample: pa.Table, random: np.random.Generator) -> LanguageIdentifier:
     names = np.array(sample["lang"].to_pylist(), object)
     languages, firsts, counts = np.unique(names, return_index=True, return_counts=True)
     embeddings = np.zeros((DIMENSIONS, 2**BUCKET_BITS), np.float32)
-    output = random.normal(size=(DIMENSIONS, len(languages)))
-    model = LanguageIdentifier(languages.tolist(), embeddings, output)
-    if len(languages) < 2:
+    foreign = len(languages)
+    output, bias = random.normal(size=(DIMENSIONS, foreign + 1)), np.zeros(foreign + 1)
+    model = LanguageIdentifier(languages.tolist(), embeddings, output, bias)
+    if not model.languages:
         return model
     subwords, n_held_back = Subwords(sample["text"]), (counts * CALIBRATION_SHARE).astype(int)
 
-    def examples(n: int, starts: np.ndarray, n_texts: np.ndarray) -> tuple:
+    def examples(n: int, starts: np.ndarray, n_texts: np.ndarray, n_foreign: int = 0) -> tuple:
         labels = random.integers(len(languages), size=n)
         buckets, sizes = subwords.windows(starts[labels] + random.integers(n_texts[labels]), random)
+        labels[:n_foreign], n_scrambled = foreign, sizes[:n_foreign].sum()
+        buckets[:n_scrambled] = random.integers(2**BUCKET_BITS, size=n_scrambled)
         sums = [run_sums(row[buckets], offsets_of(sizes)) for row in embeddings]
         return labels, np.stack(sums, axis=1) / np.maximum(sizes, 1)[:, None], buckets, sizes
 
+    training = firsts + n_held_back, counts - n_held_back
     for remaining in np.linspace(1, 0, STEPS_PER_LANGUAGE * len(languages), endpoint=False):
-        batch = examples(BATCH_EXAMPLES, firsts + n_held_back, counts - n_held_back)
-        labels, hidden, buckets, sizes = batch
-        errors = np.exp(log_softmax(hidden @ output))
+        labels, hidden, buckets, sizes = examples(BATCH_EXAMPLES, *training, FOREIGN_EXAMPLES)
+        errors = np.exp(model.log_probabilities(hidden))
         errors[np.arange(len(labels)), labels] -= 1
         steps = (-EMBEDDING_RATE * remaining / np.maximum(sizes, 1)) * (output @ errors.T)
         output -= OUTPUT_RATE * remaining * hidden.T @ errors
+        bias -= OUTPUT_RATE * remaining * errors.sum(axis=0)
         for row, step in zip(embeddings, steps.astype(np.float32)):
             np.add.at(row, buckets, np.repeat(step, sizes))
 
     # A language with too few texts to hold one back is calibrated on a training text.
     labels, hidden, _, _ = examples(CALIBRATION_EXAMPLES, firsts, np.maximum(n_held_back, 1))
 
-    def surprise(temperature: float) -> float:
-        return -log_softmax(hidden @ output / temperature)[np.arange(len(labels)), labels].mean()
+    def surprise(candidate: LanguageIdentifier) -> float:
+        return -candidate.log_probabilities(hidden)[np.arange(len(labels)), labels].mean()
 
-    return model._replace(temperature=min(TEMPERATURES, key=surprise))
+    return min((model._replace(temperature=value) for value in TEMPERATURES), key=surprise)
