@@ -26,6 +26,8 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # How much input is worth a task of its own, and how much Spark gives to one task by default.
 MIN_TASK_BYTES = 128 * 2**10
 MAX_TASK_BYTES = 128 * 2**20
+# Once a table is written, nothing can need the shuffle files that it was made from.
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
@@ -82,7 +84,8 @@ def write_intermediate(rows: DataFrame, compress: bool = True) -> str:
     """The writing half of :func:`materialize`; returns the path of the new Parquet table."""
     path = f"{_table_folder.get() or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
     options = {} if compress else {"compression": "none", "parquet.enable.dictionary": False}
-    rows.write.options(**options).parquet(path)
+    with session_defaults(rows.sparkSession, SHUFFLE_CLEANUP):
+        rows.write.options(**options).parquet(path)
     return path
 
 
