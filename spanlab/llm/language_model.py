@@ -14,7 +14,7 @@ rises with ``c(h)``, as the number of words that follow a history does.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -85,26 +85,26 @@ def score_documents(
         blocks = texts.mapInArrow(_tokenize, _BLOCK_SCHEMA)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
         n_ranges = max(RANGES_PER_BLOCK * blocks.count(), task_count(spark))
-
-        def corpus_counts(orders: range) -> DataFrame:
-            asked = blocks.drop("doc_ids").mapInArrow(partial(_ask, orders, n_ranges), _ASKED_SCHEMA)
-            return asked.groupBy("n", "range").applyInArrow(_answer, _ANSWER_SCHEMA)
-
-        word_counts = materialize(corpus_counts(range(1, 2)))
-        totals = word_counts.agg(F.sum("n_seen"), F.sum("n_distinct")).first()
+        levels = [_corpus_counts(blocks, n, n_ranges) for n in range(1, order + 1)]
+        totals = levels[0].agg(F.sum("n_seen"), F.sum("n_distinct")).first()
         n_seen, n_distinct = (total or 0 for total in totals)
         word_mass = n_seen + WORD_PSEUDO_COUNT * (n_distinct + 1)
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, order, word_mass, smoothing)
 
-        counts = word_counts.unionByName(corpus_counts(range(2, order + 1)))
-        counts = counts.selectExpr("block AS asker", "n", "range", "counts")
-        by_block = blocks.groupBy("block").cogroup(counts.groupBy("asker"))
+        counts = reduce(DataFrame.union, levels).select("block", "n", "range", "counts")
+        by_block = blocks.groupBy("block").cogroup(counts.groupBy("block"))
         scores = keep(by_block.applyInArrow(score, _SCORE_SCHEMA))
     return scores.withColumn("train_tokens", F.lit(n_seen).cast("long"))
 
 
+def _corpus_counts(blocks: DataFrame, n: int, n_ranges: int) -> DataFrame:
+    """Storing the answers of each order frees its requests, which are several times as large."""
+    asked = blocks.drop("doc_ids").mapInArrow(partial(_ask, n, n_ranges), _ASKED_SCHEMA)
+    return materialize(asked.groupBy("range").applyInArrow(_answer, _ANSWER_SCHEMA))
+
+
 class _Block:
     """Texts as one sequence of numbered words, led by an end token that belongs to no text."""
 
@@ -143,30 +143,29 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _ask(orders: range, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _ask(n: int, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = Packer()
-    for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
         block = _Block(row)
-        trained = np.repeat(block.training, block.lengths)
-        for n in orders:
-            keys, ends = block.ngrams(n)
-            learned, times = np.unique(keys[trained[ends - 1]], return_counts=True)
-            keys.sort()
-            keys = keys[run_starts(keys)]
-            counts = np.zeros(len(keys), np.int64)
-            counts[np.searchsorted(keys, learned)] = times
-            requests = [
-                {
-                    "block": row["block"][0].as_py(),
-                    "n": n,
-                    "range": number,
-                    "keys": packer.pack_sorted(keys[part]),
-                    "counts": packer.pack(counts[part]),
-                }
-                for number, part in key_ranges(keys, n_ranges)
-            ]
-            if requests:
-                yield pa.RecordBatch.from_pylist(requests)
+        keys, ends = block.ngrams(n)
+        trained = np.repeat(block.training, block.lengths)[ends - 1]
+        learned, times = np.unique(keys[trained], return_counts=True)
+        keys.sort()
+        keys = keys[run_starts(keys)]
+        counts = np.zeros(len(keys), np.int64)
+        counts[np.searchsorted(keys, learned)] = times
+        requests = [
+            {
+                "block": row["block"][0].as_py(),
+                "n": n,
+                "range": number,
+                "keys": packer.pack_sorted(keys[part]),
+                "counts": packer.pack(counts[part]),
+            }
+            for number, part in key_ranges(keys, n_ranges)
+        ]
+        if requests:
+            yield pa.RecordBatch.from_pylist(requests)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
