@@ -18,6 +18,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -188,13 +189,13 @@ def _answer(asked: pa.Table) -> pa.Table:
 class BackoffAutomaton(NamedTuple):
     """States are histories; an arc reads a word, a failure arc forgets the history's oldest word.
 
-    Arcs are sorted by their label, ``state * n_words + word``. The root has an arc for every word,
+    Arcs are found by their label, ``state * n_words + word``. The root has an arc for every word,
     so a chain of failures always ends. Weights are log10 probabilities.
     """
 
     order: int
     n_words: int
-    labels: np.ndarray
+    labels: pd.Index
     targets: np.ndarray
     weights: np.ndarray
     failure_targets: np.ndarray
@@ -204,9 +205,8 @@ class BackoffAutomaton(NamedTuple):
         """Move each state over its word, in place, and return the weights gathered on the way."""
         weights, pending = np.zeros(len(states)), np.arange(len(states))
         while len(pending):
-            wanted = states[pending] * self.n_words + words[pending]
-            arcs = np.minimum(np.searchsorted(self.labels, wanted), len(self.labels) - 1)
-            found = self.labels[arcs] == wanted
+            arcs = self.labels.get_indexer(states[pending] * self.n_words + words[pending])
+            found = arcs >= 0
             moved, arcs, pending = pending[found], arcs[found], pending[~found]
             weights[moved] += self.weights[arcs]
             states[moved] = self.targets[arcs]
@@ -274,13 +274,8 @@ def _build_automaton(
         labels.append((source * n_words + word)[has_arc])
         targets.append(target[has_arc].astype(np.int32))
         weights.append(np.log10(probability[has_arc]))
-    labels = np.concatenate(labels)
-    by_label = np.argsort(labels)
-    labels = labels[by_label]
-    targets = np.concatenate(targets)[by_label]
-    weights = np.concatenate(weights)[by_label]
-    failures = np.concatenate(failure_targets), np.concatenate(failure_weights)
-    return BackoffAutomaton(order, n_words, labels, targets, weights, *failures)
+    labels, *arcs = map(np.concatenate, (labels, targets, weights, failure_targets, failure_weights))
+    return BackoffAutomaton(order, n_words, pd.Index(labels), *arcs)
 
 
 def _score_block(
