@@ -44,12 +44,12 @@ def latest_checks(log: DataFrame) -> DataFrame:
 
 
 def best_checkpoint(
-    checks: DataFrame,
+    log: DataFrame,
     patience: int = defaults.PATIENCE,
     min_gain: float = defaults.MIN_GAIN,
     block_steps: int = BLOCK_STEPS,
 ) -> DataFrame:
-    """Per fit of :func:`latest_checks`: ``best_step, best_loss, stop_step`` and ``n_checks``."""
+    """Per fit, by its :func:`latest_checks`: ``best_step, best_loss, stop_step, n_checks``."""
     if patience < 1:
         raise ValueError(f"patience must be positive, got {patience}")
 
@@ -73,10 +73,10 @@ def best_checkpoint(
 
     in_order = F.expr("sort_array(collect_list(entry)) AS entries")
     block_entries = F.explode(F.transform(F.slice("entries", 1, patience), to_end_of_block))
-    entries = checks.selectExpr(
+    entries = latest_checks(log).selectExpr(
         *FIT, f"struct(bigint(step) AS step, valid_loss AS loss, {_AFTER_GAIN} AS outcome) AS entry"
     )
-    for width in _block_widths(checks, block_steps):
+    for width in _block_widths(log, block_steps):
         blocks = entries.groupBy(*FIT, F.expr(f"entry.step div {width}")).agg(in_order)
         entries = blocks.select(*FIT, block_entries.alias("entry"))
     fits = entries.groupBy(*FIT).agg(in_order)
@@ -101,9 +101,9 @@ def rank_runs(decisions: DataFrame) -> DataFrame:
     return row_index(runs, order, "position", unique=True).rows
 
 
-def _block_widths(checks: DataFrame, width: int) -> Iterator[int]:
+def _block_widths(log: DataFrame, width: int) -> Iterator[int]:
     """Ever wider blocks, for as long as the logged steps do not all fit into one."""
-    first, last = checks.selectExpr("coalesce(min(step), 0)", "coalesce(max(step), 0)").first()
+    first, last = log.selectExpr("coalesce(min(step), 0)", "coalesce(max(step), 0)").first()
     while width <= last - first:
         yield width
         width *= BLOCKS_PER_MERGE

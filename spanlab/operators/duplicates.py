@@ -24,7 +24,7 @@ def duplicate_rows(spans: DataFrame) -> DataFrame:
     """
     keyed = _with_digest(spans)
     repeated = keyed.groupBy("_text").agg(F.expr("count(*) AS n_same")).where("n_same > 1")
-    return lookup(keyed, measured(repeated), "_text").drop("_text")
+    return lookup(keyed, measured(repeated), "_text", count="n_same").drop("_text")
 
 
 def flag_matches(spans: DataFrame, text: str) -> DataFrame:
@@ -73,27 +73,16 @@ def conflict_rows(spans: DataFrame) -> DataFrame:
     uses of the text.
     """
     keyed = _with_digest(spans)
-    conflicting = (
-        keyed.where(RATED)
-        .groupBy("_text", "discourse_type")
-        .agg(F.count_distinct(RATING).alias("n_ratings"))
-        .where("n_ratings > 1")
-        .select("_text")
-        .distinct()
-    )
-    return lookup(keyed, measured(conflicting), "_text").drop("_text")
+    conflicting = measured(_text_counts(keyed).where("in_conflict").select("_text", "_n"))
+    return lookup(keyed, conflicting, "_text", count="_n").drop("_text", "_n")
 
 
 def with_text_kind(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Replace ``text_digest`` by ``kind``: conflict, duplicate or unique, judged over ``spans``."""
     kinds = (
-        _with_digest(spans)
-        .groupBy("_text", "discourse_type")
-        .agg(F.expr("count(*) n"), F.expr(f"count(DISTINCT if({RATED}, {RATING}, NULL)) n_ratings"))
-        .groupBy("_text")
-        .agg(F.expr("sum(n) AS n"), F.expr("max(n_ratings) AS n_ratings"))
-        .where("n > 1")
-        .selectExpr("_text AS text_digest", "if(n_ratings > 1, 'conflict', 'duplicate') AS kind")
+        _text_counts(_with_digest(spans))
+        .where("_n > 1")
+        .selectExpr("_text AS text_digest", "if(in_conflict, 'conflict', 'duplicate') AS kind")
     )
     judged = lookup(rows, measured(kinds), "text_digest", how="left")
     return judged.drop("text_digest").fillna({"kind": "unique"})
@@ -123,5 +112,16 @@ def cross_fold_duplicates(
     )
 
 
+def _text_counts(keyed: DataFrame) -> DataFrame:
+    """Per text digest: its rows ``_n``, and whether it has several ratings under some type."""
+    rating = f"if({RATED}, {RATING}, NULL)"
+    return (
+        keyed.groupBy("_text", "discourse_type")
+        .agg(F.expr("count(*) AS _n"), F.expr(f"count(DISTINCT {rating}) > 1 AS in_conflict"))
+        .groupBy("_text")
+        .agg(F.expr("sum(_n) AS _n"), F.expr("bool_or(in_conflict) AS in_conflict"))
+    )
+
+
 def _with_digest(spans: DataFrame) -> DataFrame:
     return spans.withColumn("_text", text_digest("discourse_text"))

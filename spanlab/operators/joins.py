@@ -43,7 +43,7 @@ def lookup(
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), how)
-    counts = table.select(*key, F.col(count).alias("count")) if count else rows.groupBy(*key).count()
+    counts = table.selectExpr(*key, f"{count} AS count") if count else rows.groupBy(*key).count()
     return _sliced_lookup(rows, table, counts, list(key), how)
 
 

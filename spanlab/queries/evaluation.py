@@ -167,8 +167,7 @@ def evaluate_stored_heads(spark: SparkSession, tables: str) -> DataFrame:
 
 def best_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
     """For every logged fit, which checkpoint to keep and where to stop."""
-    log = read_table(spark, tables, "validation_log")
-    return checkpoints.best_checkpoint(checkpoints.latest_checks(log))
+    return checkpoints.best_checkpoint(read_table(spark, tables, "validation_log"))
 
 
 BEST_CHECKPOINT_SQL = """

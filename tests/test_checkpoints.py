@@ -6,7 +6,7 @@ import pytest
 
 from spanlab.execution import local_table
 from spanlab.operators import checkpoints
-from spanlab.operators.checkpoints import best_checkpoint, latest_checks
+from spanlab.operators.checkpoints import best_checkpoint
 from spanlab.queries.evaluation import BEST_CHECKPOINT_SQL
 from spanlab.sources.tables import read_table
 from spanlab.training.early_stopping import Checkpoint, fit_with_early_stopping
@@ -24,27 +24,27 @@ CHECK_SCHEMA = "run_id bigint, fold bigint, step bigint, valid_loss double, logg
 )
 def test_a_logged_fit_by_hand(spark, patience, expected):
     rows = [(0, 0, step, loss, 0) for step, loss in enumerate(LOSSES, 1)]
-    checks = latest_checks(local_table(spark, rows, CHECK_SCHEMA))
+    checks = local_table(spark, rows, CHECK_SCHEMA)
     assert best_checkpoint(checks, patience, block_steps=3).collect() == [(0, 0, *expected)]
 
 
 @pytest.mark.parametrize("checks_per_block", [1, 3, 5, 6, 17])
 def test_the_block_size_changes_nothing(spark, awkward, checks_per_block):
-    checks = latest_checks(read_table(spark, awkward.folder, "validation_log"))
+    checks = read_table(spark, awkward.folder, "validation_log")
     decisions = best_checkpoint(checks, block_steps=1500 * checks_per_block)
     assert_same_rows(decisions, awkward.database.sql(BEST_CHECKPOINT_SQL).fetchall())
 
 
 def test_blocks_may_be_merged_over_many_levels(spark, awkward, monkeypatch):
     monkeypatch.setattr(checkpoints, "BLOCKS_PER_MERGE", 4)
-    checks = latest_checks(read_table(spark, awkward.folder, "validation_log"))
+    checks = read_table(spark, awkward.folder, "validation_log")
     decisions = best_checkpoint(checks, block_steps=3000)
     assert physical_plan(decisions).count("Generate explode") > 5
     assert_same_rows(decisions, awkward.database.sql(BEST_CHECKPOINT_SQL).fetchall())
 
 
 def test_an_empty_log_has_no_fits(spark):
-    assert best_checkpoint(latest_checks(local_table(spark, [], CHECK_SCHEMA))).isEmpty()
+    assert best_checkpoint(local_table(spark, [], CHECK_SCHEMA)).isEmpty()
 
 
 class ScriptedTrainer:
