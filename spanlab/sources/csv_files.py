@@ -1,11 +1,14 @@
 """Span, fold and prediction files: CSV with a header, in which text survives unchanged.
 
 Every reader declares its schema and fails on a header or record that does not fit it. An empty
-field is read as null; the texts ``NA`` and ``null`` stay texts.
+field is read as null; the texts ``NA`` and ``null`` stay texts. The files of one folder must end
+their lines alike, in LF or in CRLF; otherwise their headers do not match.
 """
 
 import logging
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from spanlab.schemas import (
     SPAN_COLUMNS,
     UNLABELLED_COLUMNS,
 )
+from spanlab.sources import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +30,7 @@ FOLD_FILE = "train_folds"
 FOLD_PREDICTIONS = "predictions"
 PREDICTION_HEADER = ["discourse_id", *CLASS_NAMES]
 PREDICTION_SCHEMA = ", ".join(["discourse_id string", *(f"{name} double" for name in CLASS_NAMES)])
+MAX_HEADER_BYTES = 2**14
 
 READ_OPTIONS = {
     "header": True,
@@ -33,8 +38,8 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
     "multiLine": True,
     "escape": '"',
-    # Left unset, this defaults to NUL, which is then dropped from texts. U+FFFE is no character.
-    "charToEscapeQuoteEscaping": "\ufffe",
+    # Left unset, this defaults to NUL, which is then dropped from texts.
+    "charToEscapeQuoteEscaping": '"',
 }
 # The writer trims by default, which would turn distinct texts into duplicates.
 WRITE_OPTIONS = {
@@ -105,8 +110,9 @@ def write_empty_fold_predictions(spark: SparkSession, folder: str, folds: Iterab
 def read_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """All that :func:`write_fold_predictions` has written to ``folder``, with ``fold``."""
     scores = _read(spark, f"{folder}/{FOLD_PREDICTIONS}", f"{PREDICTION_SCHEMA}, fold bigint")
-    columns = ("discourse_id", *SCORE_COLUMNS)
-    return scores.toDF(*columns, "fold").select("fold", *columns)
+    return scores.toDF("id", *SCORE_COLUMNS, "fold").selectExpr(
+        "fold", "coalesce(id, '') AS discourse_id", *SCORE_COLUMNS
+    )
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -115,7 +121,11 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.csv(path, schema, **READ_OPTIONS)
+    """Unless Spark is told the line end, it turns a CRLF within a quoted text into LF."""
+    files = spark.read.csv(path, schema, **READ_OPTIONS).inputFiles()
+    heads = (filesystem.read_bytes(spark, unquote(file), MAX_HEADER_BYTES) for file in files)
+    first_end = next(filter(None, (re.search(rb"\r\n|\n|\r", head) for head in heads)), [b"\n"])
+    return spark.read.csv(path, schema, lineSep=first_end[0].decode(), **READ_OPTIONS)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -46,12 +46,12 @@ def list_folds(spark: SparkSession, folder: str, suffix: str) -> list[int]:
     return sorted(int(match[1]) for match in matches)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """A file's content. Raises ``EOFError`` if the file system's own checksum shows it is torn."""
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**31 - 1) -> bytes:
+    """A file's first bytes. Raises ``EOFError`` if the file system's checksum shows it is torn."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readNBytes(limit))
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() == "ChecksumException":
             raise EOFError(f"{path} is damaged") from error
@@ -69,6 +69,23 @@ def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) ->
         stream.close()
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all."""
+    folder, draft = path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, folder, draft, content)
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(f"another writer has made {path}")
+    if not filesystem.rename(_locate(spark, f"{folder}/{draft}")[1], location):
+        raise OSError(f"cannot publish {path}")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in and below ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder of a new name inside ``parent``, and remove just that folder afterwards."""
