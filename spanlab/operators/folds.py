@@ -3,21 +3,23 @@
 A fold table has one row per essay: ``essay_id``, ``n_rows`` and ``kfold``.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import local_table
+from spanlab.execution import collect_at_most, local_table
 from spanlab.functions.labels import stratum_key
 from spanlab.operators.joins import broadcast_if_small, lookup
-from spanlab.operators.ordering import row_index
+from spanlab.operators.ordering import Numbered, row_index
 from spanlab.schemas import RATING
 
 # The fold of a span that names no essay.
 NO_FOLD = -1
+# A fold is a trained model, so a table with more than this many is taken to be corrupt.
+MAX_FOLDS = 100_000
 
 
 class Deal(NamedTuple):
@@ -45,23 +47,48 @@ def group_kfold(spans: DataFrame, n_folds: int = defaults.N_FOLDS) -> DataFrame:
     allow at most sqrt(2N) sizes. So it is worked out on that histogram, and each essay finds its
     fold from its rank among the essays of its size.
     """
-    sizes = spans.where("essay_id != ''").groupBy("essay_id").agg(F.expr("count(*) AS n_rows"))
-    ranked, counts = row_index(sizes, [F.desc("essay_id")], "rank", within="n_rows", unique=True)
+    ranked, counts = _rank_within_sizes(essay_sizes(spans))
     require_enough_essays(counts.total(), n_folds)
+    return _apply_deals(ranked, plan_deals(counts, [0] * n_folds))
+
+
+def deal_new_essays(sizes: DataFrame, known: DataFrame) -> DataFrame:
+    """The fold table of those :func:`essay_sizes` that the fold table ``known`` lacks.
+
+    They are dealt as by :func:`group_kfold`, onto the rows that the known essays have now.
+    """
+    rows_now = known.select("essay_id", "kfold").join(sizes, "essay_id", "left").groupBy("kfold")
+    loads = dict(collect_at_most(rows_now.agg(F.sum("n_rows")), MAX_FOLDS, "folds"))
+    if not loads or set(loads) != set(range(len(loads))):
+        raise ValueError(f"the known folds must be numbered from 0 on, got {sorted(loads)}")
+    ranked, counts = _rank_within_sizes(sizes.join(known, "essay_id", "left_anti"))
+    return _apply_deals(ranked, plan_deals(counts, [loads[fold] or 0 for fold in sorted(loads)]))
+
+
+def essay_sizes(spans: DataFrame) -> DataFrame:
+    """``n_rows`` of every non-empty ``essay_id``."""
+    return spans.where("essay_id != ''").groupBy("essay_id").agg(F.expr("count(*) AS n_rows"))
+
+
+def _rank_within_sizes(sizes: DataFrame) -> Numbered:
+    return row_index(sizes, [F.desc("essay_id")], "rank", within="n_rows", unique=True)
+
+
+def _apply_deals(ranked: DataFrame, deals: Iterator[Deal]) -> DataFrame:
     schema = "size bigint, start bigint, stop bigint, folds array<int>"
-    deals = local_table(spans.sparkSession, list(plan_deals(counts, n_folds)), schema)
+    deals = local_table(ranked.sparkSession, list(deals), schema)
     return ranked.join(
         F.broadcast(deals), F.expr("n_rows = size AND rank >= start AND rank < stop")
     ).selectExpr("essay_id", "n_rows", "folds[int(pmod(rank - start, size(folds)))] AS kfold")
 
 
-def plan_deals(essays_by_size: Mapping[int, int], n_folds: int) -> Iterator[Deal]:
-    """Play out the lightest-fold rule on a histogram, many equal essays at a step.
+def plan_deals(essays_by_size: Mapping[int, int], loads: Sequence[int]) -> Iterator[Deal]:
+    """Play out the lightest-fold rule on a histogram, from folds that hold ``loads`` rows.
 
     The folds that lie within one essay of the lightest take turns in a fixed order until they
     have caught up with the next fold, so a size needs a few steps per fold at most.
     """
-    loads = [0] * n_folds
+    loads, n_folds = list(loads), len(loads)
     for size, count in sorted(essays_by_size.items(), reverse=True):
         dealt = 0
         while dealt < count:
@@ -113,7 +140,7 @@ def fold_stratum_shares(
     return (
         _count_by_fold(strata, folds, "stratum")
         .groupBy("stratum")
-        .agg(_sum_per_fold("n", n_folds), F.expr("sum(n) AS total"))
+        .agg(sum_per_fold("n", n_folds), F.expr("sum(n) AS total"))
         .selectExpr("stratum", "total", "posexplode(per_fold) AS (kfold, n)")
         .selectExpr("stratum", "kfold", "n", "n / total AS share")
     )
@@ -134,7 +161,7 @@ def step_budget(
     return (
         folds.select("kfold", "n_rows")
         .unionByName(unassigned)
-        .agg(_sum_per_fold("n_rows", n_folds), F.expr("sum(n_rows) AS total"))
+        .agg(sum_per_fold("n_rows", n_folds), F.expr("sum(n_rows) AS total"))
         .selectExpr("total", "posexplode(per_fold) AS (kfold, n_valid)")
         .selectExpr("kfold", "total - n_valid AS n_train", "n_valid")
         .selectExpr(
@@ -157,6 +184,7 @@ def _count_by_fold(rows: DataFrame, folds: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _sum_per_fold(column: str, n_folds: int) -> Column:
+def sum_per_fold(column: str, n_folds: int) -> Column:
+    """The aggregate ``per_fold``: an array with the column's sum in each ``kfold``."""
     sums = ", ".join(f"sum(if(kfold = {fold}, {column}, 0))" for fold in range(n_folds))
     return F.expr(f"array({sums}) AS per_fold")

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from spanlab.execution import collect_at_most
 from spanlab.functions.probabilities import probability_columns, rescale
+from spanlab.operators.folds import MAX_FOLDS
 from spanlab.operators.screening import Screened
 from spanlab.schemas import SCORE_COLUMNS
 
 SCORE_KEY = ("discourse_id", "fold")
-# A fold is a trained model, so a table with more than this many is taken to be corrupt.
-MAX_FOLDS = 100_000
 
 
 def screen_scores(scores: DataFrame) -> Screened:

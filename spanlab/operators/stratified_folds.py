@@ -1,175 +1,130 @@
 """Folds that keep essays whole and share each combination of span type and rating evenly.
 
-Spark sorts the essays into a bounded number of lots and counts each stratum per lot. Whole lots
-are then dealt to the folds so that the counts even out; that table does not grow with the corpus.
-
-An essay's lot follows from a hash of its id and from the stratum that stands out most in it. By
-hash alone, all lots of a large corpus would have the same mix, and none could make up for a huge
-essay with another mix.
+Essays are hashed into buckets of bounded size, and each bucket is dealt greedily by a task of its
+own. Spark then counts every stratum in every fold, however many strata there are. While some miss
+their tolerance, the essays of each such stratum meet in a task that moves a few of them, knowing
+the counts of their other strata too. The rows as a whole count as one more stratum.
 """
 
 import itertools
+import logging
 import math
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import constant, materialize
+from spanlab.execution import materialize
 from spanlab.functions.labels import stratum_key
 from spanlab.functions.text import is_filled
-from spanlab.operators.folds import NO_FOLD, require_enough_essays
+from spanlab.operators.fold_balancing import (
+    ALL_ROWS,
+    ESSAY_SLACK,
+    LOPSIDED_ABOVE,
+    LOPSIDED_SLACK,
+    STRATUM_SLACK,
+    TOTAL_SLACK,
+    deal_bucket,
+    mend_bucket,
+)
+from spanlab.operators.folds import require_enough_essays, sum_per_fold
+from spanlab.operators.joins import lookup
 from spanlab.schemas import RATING
 
-# The strata share this many lots, unless that would leave each with too few.
-N_LOTS = 2048
-MIN_LOTS_PER_STRATUM = 32
-MAX_FOLDS = 256
-# The largest strata are balanced one by one, and any further ones in this many pools.
-OWN_STRATA = 192
-STRATUM_POOLS = 64
-# Small strata are weighted as if they had this many more rows: a row or two cannot be evened out.
-SMALL_STRATUM = 75
-# A stratum is lopsided if one essay has more than this part of a fold's due. It cannot be evened
-# out without unbalancing the others, so it counts only this much.
-LOPSIDED_ABOVE = 0.75
-LOPSIDED_WEIGHT = 0.02
-# Lots are exchanged until no weighted share is off by this much, for at most so many sweeps.
-GOOD_ENOUGH = 0.005
-MAX_SWEEPS = 20
-
-
-class LotCounts(NamedTuple):
-    """The rows of each occupied lot by stratum, and the most that one essay has of each stratum.
-
-    The last stratum is that of all rows.
-    """
+log = logging.getLogger(__name__)
 
-    lots: np.ndarray
-    rows: np.ndarray
-    largest_essay: np.ndarray
+BUCKET_ESSAYS = 2**14
+# Essays with more than this share of all rows are dealt together, so that they avoid each other.
+HUGE_SHARE = 2**-10
+# Mending ends when so many rounds in a row have brought no improvement.
+PATIENCE = 3
+
+_ESSAY_SCHEMA = "essay_id string, n_rows long, cells array<struct<stratum: long, n: long>>, kfold int"
 
 
 def stratified_group_kfold(
     spans: DataFrame, n_folds: int = defaults.N_FOLDS, seed: int = defaults.SEED
 ) -> DataFrame:
-    """A balanced fold table. The same rows and seed give the same folds in any row order."""
-    if not 2 <= n_folds <= MAX_FOLDS:
-        raise ValueError(f"expected at least 2 folds and at most {MAX_FOLDS}, got {n_folds}")
-    placed = spans.where("essay_id != ''")
-    stratum, sizes = _number_strata(placed)
-    prominence = F.col("n") / F.sqrt(F.get(constant(sizes, "array<bigint>"), "stratum"))
+    """A balanced fold table. The same rows and seed give the same folds in any row order.
+
+    Spans that lack a type or a rating form a stratum of their own.
+    """
+    stratum = F.xxhash64(F.when(is_filled("discourse_type") & is_filled(RATING), stratum_key()))
+    all_rows = f"array(struct({ALL_ROWS}L AS stratum, sum(n) AS n))"
     essays = materialize(
-        placed.groupBy("essay_id", stratum.cast("int").alias("stratum"))
+        spans.where("essay_id != ''")
+        .groupBy("essay_id", stratum.alias("stratum"))
         .agg(F.expr("count(*) AS n"))
         .groupBy("essay_id")
         .agg(
             F.expr("sum(n) AS n_rows"),
-            F.max_by("stratum", F.struct(prominence, "stratum")).alias("prominent"),
-            F.expr("collect_list(struct(stratum, n)) AS strata"),
+            F.expr(f"sort_array(collect_list(struct(stratum, n)) || {all_rows}) AS cells"),
         )
     )
-    n_strata = max(len(sizes), 1)
-    n_draws = n_folds * math.ceil(max(N_LOTS / n_strata, MIN_LOTS_PER_STRATUM) / n_folds)
-    for attempt in itertools.count():
-        draw = f"pmod(xxhash64('{seed}/{attempt}', essay_id), {n_draws})"
-        allotted = essays.withColumn("lot", F.expr(f"int(prominent * {n_draws} + {draw})"))
-        counts = _count_lots(allotted, n_strata)
-        if len(counts.lots) >= n_folds:
-            break
-        # Either essays are lacking, or some of the few there are share a lot and are hashed anew.
-        require_enough_essays(essays.count(), n_folds)
-
-    lot_folds = np.full(n_strata * n_draws, NO_FOLD)
-    lot_folds[counts.lots] = balance(counts, n_folds)
-    kfold = F.get(constant(lot_folds.tolist(), "array<int>"), "lot")
-    return allotted.select("essay_id", "n_rows", kfold.alias("kfold"))
-
-
-def balance(counts: LotCounts, n_folds: int) -> np.ndarray:
-    """Deal the lots to folds, minimizing the sum of the folds' squared shares of the strata.
-
-    A lot adds least to that sum where it overlaps least with what the fold already holds, and
-    there it is placed, largest first. All lots overlap in the row total, so an empty fold is always
-    preferred and none stays empty. The most uneven fold then trades lots with the others.
-    """
-    totals = counts.rows.sum(axis=0)
-    weights = 1 / (totals + SMALL_STRATUM)
-    weights[-1] *= np.sqrt(len(totals) - 1)
-    weights[counts.largest_essay * n_folds > LOPSIDED_ABOVE * totals] *= LOPSIDED_WEIGHT
-    shares = counts.rows * weights
-
-    held = np.zeros((n_folds, len(totals)))
-    folds = np.full(len(shares), NO_FOLD)
-    for lot in np.argsort(-np.square(shares).sum(axis=1), kind="stable"):
-        folds[lot] = (held @ shares[lot]).argmin()
-        held[folds[lot]] += shares[lot]
-
-    settled = np.zeros(n_folds, dtype=bool)
-    for _ in range(MAX_SWEEPS):
-        gaps = np.abs(held - held.mean(axis=0)).max(axis=1) * ~settled
-        if gaps.max() < GOOD_ENOUGH:
-            break
-        settled[gaps.argmax()] = _trade_lots(gaps.argmax(), shares, folds, held) < GOOD_ENOUGH**2
-    return folds
-
-
-def _trade_lots(fold: int, shares: np.ndarray, folds: np.ndarray, held: np.ndarray) -> float:
-    """Make the best trade, if any helps, for each lot of a fold; returns how much the sum fell.
-
-    A lot is swapped for one of another fold or given away. ``folds`` and ``held`` are updated.
-    """
-    sizes, before = np.square(shares).sum(axis=1), np.square(held).sum()
-    overlaps, every_lot = shares @ held.T, np.arange(len(shares))
-    for lot in np.flatnonzero(folds == fold):
-        # Half the change in the sum if the lot left for each fold, and if each other lot came.
-        leaving = overlaps[lot] - overlaps[lot, fold] + sizes[lot]
-        coming = overlaps[:, fold] - overlaps[every_lot, folds] + sizes
-        swapping = leaving[folds] + coming - 2 * (shares @ shares[lot])
-        partner = swapping.argmin()
-        if min(leaving.min(), swapping[partner]) > -1e-9:
-            continue
-        is_swap = swapping[partner] < leaving.min()
-        moves = {lot: folds[partner], partner: fold} if is_swap else {lot: leaving.argmin()}
-        for moved, target in moves.items():
-            held[folds[moved]] -= shares[moved]
-            held[target] += shares[moved]
-            folds[moved] = target
-        overlaps = shares @ held.T
-    return before - np.square(held).sum()
-
-
-def _number_strata(spans: DataFrame) -> tuple[Column, list[int]]:
-    """The number of each span's stratum, and the size of the stratum of each number.
+    n_essays, n_rows = essays.agg(F.count("*"), F.sum("n_rows")).first()
+    require_enough_essays(n_essays, n_folds)
+    n_buckets = math.ceil(n_essays / BUCKET_ESSAYS)
+    bucket = f"if(n_rows > {HUGE_SHARE * n_rows}, 0, pmod(draw, {n_buckets})) AS bucket"
+    buckets = essays.selectExpr("*", f"xxhash64({seed}, essay_id) AS draw", bucket).groupBy("bucket")
+    dealt = buckets.applyInArrow(lambda bucket: deal_bucket(bucket, n_folds), _ESSAY_SCHEMA)
+    return _mended(materialize(dealt), n_folds).drop("cells")
+
+
+def _mended(essays: DataFrame, n_folds: int) -> DataFrame:
+    best, least_excess, best_turn = essays, math.inf, 0
+    for turn in itertools.count():
+        strata = _count_strata(essays, n_folds)
+        excess = strata.where("excess > 0").agg(F.sum("excess")).first()[0]
+        if excess is None:
+            return essays
+        if excess < least_excess:
+            best, least_excess, best_turn = essays, excess, turn
+        elif turn - best_turn >= PATIENCE:
+            log.warning("the folds miss the tolerances of their strata by %d rows", least_excess)
+            return best
+        essays = _mend(essays, materialize(strata), n_folds, turn)
+
+
+def _count_strata(essays: DataFrame, n_folds: int) -> DataFrame:
+    """Per stratum: its rows ``per_fold``, its ``slack``, and by how many rows a fold exceeds that."""
+    per_fold = ", ".join(f"sum(per_fold[{fold}])" for fold in range(n_folds))
+    sizes = "sort_array(flatten(collect_list(array_repeat(n, int(least(n_essays, 2))))), false)"
+    slack = f"""if(sizes[0] * {n_folds} > {LOPSIDED_ABOVE} * total, {LOPSIDED_SLACK} * total,
+        if(stratum = {ALL_ROWS}, {TOTAL_SLACK}, {STRATUM_SLACK}) * due + {ESSAY_SLACK} * get(sizes, 1))"""
+    gap = "greatest(array_max(per_fold) - due, due - array_min(per_fold))"
+    return (
+        essays.selectExpr("kfold", "inline(cells)")
+        .groupBy("stratum", "n")
+        .agg(sum_per_fold("n", n_folds), F.expr("count(*) AS n_essays"))
+        .groupBy("stratum")
+        .agg(
+            F.expr(f"array({per_fold}) AS per_fold"),
+            F.expr(f"{sizes} AS sizes"),
+            F.expr("sum(n * n_essays) AS total"),
+        )
+        .selectExpr("*", f"total / {n_folds} AS due", f"{slack} AS slack")
+        .selectExpr("stratum", "per_fold", "total", "slack", f"ceil({gap} - slack) AS excess")
+    )
 
-    Spans that lack a type or a rating form a stratum of their own.
-    """
-    key = F.xxhash64(F.when(is_filled("discourse_type") & is_filled(RATING), stratum_key()))
-    by_size = spans.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key")
-    largest = dict(by_size.limit(OWN_STRATA).collect())
-    sizes = list(largest.values())
-    own = F.array_position(constant(list(largest), "array<bigint>"), key) - 1
-    if len(largest) < OWN_STRATA:
-        return own, sizes
-    pooled = OWN_STRATA + F.pmod(key, STRATUM_POOLS)
-    return F.when(own >= 0, own).otherwise(pooled), sizes + sizes[-1:] * STRATUM_POOLS
-
-
-def _count_lots(essays: DataFrame, n_strata: int) -> LotCounts:
-    """Collects one cell per lot and stratum, and both are bounded in number."""
-    cells = (
-        essays.selectExpr("lot", "n_rows", "inline(strata)")
-        .groupBy("lot", "stratum")
-        .agg(F.sum("n"), F.max("n"), F.max("n_rows"))
-        .toArrow()
+
+def _mend(essays: DataFrame, strata: DataFrame, n_folds: int, turn: int) -> DataFrame:
+    """An essay goes with the smallest of its uneven strata; a large stratum is mended in pieces."""
+    cells = essays.selectExpr("* EXCEPT (cells)", "inline(cells)")
+    cells = lookup(cells, strata, "stratum", count="total")
+    informed = materialize(
+        cells.groupBy("essay_id", "n_rows", "kfold").agg(
+            F.expr("sort_array(collect_list(struct(stratum, n))) AS cells"),
+            F.expr("sort_array(collect_list(struct(stratum, per_fold, slack, excess))) AS strata"),
+            F.expr("min(if(excess > 0, struct(total, stratum), NULL)) AS owner"),
+        )
+    )
+    movable = informed.where("owner IS NOT NULL")
+    n_buckets = math.ceil(movable.count() / BUCKET_ESSAYS)
+    piece = f"pmod(draw, owner.total div {BUCKET_ESSAYS} + 1)"
+    moved = (
+        movable.selectExpr("*", f"xxhash64({turn}, essay_id) AS draw")
+        .selectExpr("*", f"pmod(xxhash64({turn}, owner.stratum, {piece}), {n_buckets}) AS bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: mend_bucket(bucket, n_folds), _ESSAY_SCHEMA)
     )
-    lot, stratum, n, most_in_stratum, most_in_all = (column.to_numpy() for column in cells.columns)
-    lots, place = np.unique(lot, return_inverse=True)
-    rows, largest_essay = np.zeros((len(lots), n_strata + 1)), np.zeros(n_strata + 1)
-    rows[place, stratum] = n
-    rows[:, -1] = rows.sum(axis=1)
-    np.maximum.at(largest_essay, stratum, most_in_stratum)
-    largest_essay[-1] = most_in_all.max(initial=0)
-    return LotCounts(lots, rows, largest_essay)
+    return materialize(moved.unionByName(informed.where("owner IS NULL").select(moved.columns)))

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spanlab.execution import materialize, run_together
+from spanlab.execution import collect_at_most, materialize, run_together
+from spanlab.operators.folds import MAX_FOLDS
 from spanlab.operators.scores import blend_folds, blend_for_spans, latest_scores, screen_scores
 from spanlab.operators.screening import Screened
 from spanlab.sources import csv_files
@@ -18,16 +20,21 @@ def publish_fold_scores(
 ) -> DataFrame:
     """Write the current scores of ``folds``, by default all, and read back every fold's file.
 
-    The files of other folds stay as they are. All invalid rows go to ``quarantine/scores``.
+    A fold without a valid row is emptied, and the files of other folds stay as they are. All
+    invalid rows go to ``quarantine/scores``.
     """
     screened = screen_scores(scores)
     current = latest_scores(screened.accepted)
     if folds is not None:
         current = current.where(current.fold.isin(*folds))
-    run_together(
+    validity = screened.rows.groupBy("fold").agg(F.bool_or(F.isnull("reason")))
+    has_scores, *_ = run_together(
+        lambda: dict(collect_at_most(validity, MAX_FOLDS, "folds")),
         lambda: quarantine(screened, output_folder, f"{QUARANTINE}/scores"),
         lambda: csv_files.write_fold_predictions(current, output_folder),
     )
+    emptied = [fold for fold in (has_scores if folds is None else folds) if not has_scores.get(fold)]
+    csv_files.write_empty_fold_predictions(scores.sparkSession, output_folder, emptied)
     return csv_files.read_fold_predictions(scores.sparkSession, output_folder)
 
 

@@ -3,14 +3,13 @@
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spanlab.operators import stratified_folds
 from spanlab.operators.folds import group_kfold, plan_deals, step_budget
-from spanlab.operators.stratified_folds import LotCounts, balance, stratified_group_kfold
+from spanlab.operators.stratified_folds import stratified_group_kfold
 from spanlab.queries import splits
 from spanlab.schemas import CLASS_NAMES, SPAN_COLUMNS
 from spanlab.sources.tables import read_table
@@ -32,20 +31,21 @@ def folds_of(fold_table) -> dict[str, int]:
 
 @settings(max_examples=500, deadline=None)
 @given(
-    st.dictionaries(st.integers(1, 12) | st.integers(1, 400), st.integers(1, 60)), st.integers(2, 7)
+    st.dictionaries(st.integers(1, 12) | st.integers(1, 400), st.integers(1, 60)),
+    st.lists(st.just(0) | st.integers(0, 900), min_size=2, max_size=7),
 )
-def test_dealing_by_histogram_equals_dealing_one_by_one(histogram, n_folds):
+def test_dealing_by_histogram_equals_dealing_one_by_one(histogram, loads):
     sizes = {(size, -rank): size for size, count in histogram.items() for rank in range(count)}
     dealt = {
         (deal.size, -rank): deal.folds[(rank - deal.start) % len(deal.folds)]
-        for deal in plan_deals(histogram, n_folds)
+        for deal in plan_deals(histogram, loads)
         for rank in range(deal.start, deal.stop)
     }
-    assert dealt == plain.greedy_folds(sizes, n_folds)
+    assert dealt == plain.greedy_folds(sizes, loads=loads)
 
 
 def test_dealing_takes_few_steps_for_very_many_essays():
-    assert len(list(plan_deals({10**9: 1, 10**7: 2, 9: 10**10, 1: 10**10}, 5))) < 20
+    assert len(list(plan_deals({10**9: 1, 10**7: 2, 9: 10**10, 1: 10**10}, [0] * 5))) < 20
 
 
 def test_two_folds_by_hand(spark):
@@ -109,28 +109,31 @@ def test_a_third_of_all_rows_in_one_stratum_leaves_the_others_balanced(spark):
     plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)
 
 
-def test_a_hot_essay_of_unusual_mix_is_offset_although_lots_hold_many_essays(spark, monkeypatch):
-    monkeypatch.setattr(stratified_folds, "N_LOTS", 240)
+def test_a_hot_essay_of_unusual_mix_is_offset_across_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(stratified_folds, "BUCKET_ESSAYS", 1000)
     rows = ordinary_spans(100_000)
     rows += [(f"h{key}", "hot", *rest) for key, _, *rest in rows[:16_000] if rest[1] != "Lead"]
     folds = folds_of(stratified_group_kfold(span_table(spark, rows)))
     plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)
 
 
-def test_no_fold_stays_empty_when_few_essays_share_a_lot(spark, monkeypatch):
-    monkeypatch.setattr(stratified_folds, "N_LOTS", 64)
+def test_no_fold_stays_empty_with_as_many_essays_as_folds(spark, monkeypatch):
+    monkeypatch.setattr(stratified_folds, "BUCKET_ESSAYS", 2)
     spans = span_table(spark, essays_of({essay: 2 for essay in "abcdefgh"}))
     for seed in range(4):
         assert sorted(folds_of(stratified_group_kfold(spans, 8, seed)).values()) == list(range(8))
 
 
-def test_countless_strata_are_pooled(spark):
+def test_a_stratum_for_every_row(spark):
     rows = [(str(n), str(n // 4), "", f"type {n}", "Adequate") for n in range(4000)]
     folds = folds_of(stratified_group_kfold(span_table(spark, rows)))
     plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)
 
 
-def test_balance_separates_lots_of_the_same_stratum():
-    rows = np.array([[9, 0, 9], [9, 0, 9], [0, 5, 5], [0, 5, 5]])
-    folds = balance(LotCounts(np.arange(4), rows, rows.max(axis=0)), 2)
-    assert folds[0] != folds[1] and folds[2] != folds[3]
+@pytest.mark.parametrize("essay_rows, bucket_essays", [(1, 2**14), (1, 500), (9, 2**14), (9, 200)])
+def test_every_one_of_many_strata_is_balanced(spark, monkeypatch, essay_rows, bucket_essays):
+    monkeypatch.setattr(stratified_folds, "BUCKET_ESSAYS", bucket_essays)
+    kinds = random.Random(5).sample(range(400), 24_000, counts=[60] * 400)
+    rows = [(str(n), str(n // essay_rows), "", str(kind), "Adequate") for n, kind in enumerate(kinds)]
+    folds = folds_of(stratified_group_kfold(span_table(spark, rows)))
+    plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)
