@@ -3,22 +3,24 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import temporary_tables
 from spanlab.functions.sequences import PADDING_SIDES
-from spanlab.functions.tokens import VOCABULARIES, Vocabulary, vocabulary_named
+from spanlab.functions.tokens import PIECE_BPE, Vocabulary, read_vocabulary
 from spanlab.plans.audit import audit_span_file
-from spanlab.plans.fold_file import make_fold_file
+from spanlab.plans.fold_file import extend_fold_file, make_fold_file
 from spanlab.plans.inputs import PARTS, build_essay_table, validate_input_folder
-from spanlab.plans.preparation import prepare_fold
+from spanlab.plans.preparation import compare_vocabularies, prepare_fold, prepare_training_run
 from spanlab.plans.publishing import blend_prediction_files
 from spanlab.plans.scoring import score_with_heads, score_with_models, score_with_onnx
-from spanlab.plans.training import cross_validate, fine_tune_folds
-from spanlab.plans.uploads import apply_upload_folder
+from spanlab.plans.training import cross_validate, train_from_fold_file
+from spanlab.plans.uploads import apply_upload_folder, batch_sample_store
 from spanlab.queries import audit, evaluation, fitting, intake, sequences, splits, streams, vectors
 from spanlab.session import session_builder
 from spanlab.sources.tables import write_table
@@ -38,9 +40,12 @@ def run_query(spark: SparkSession, query: str, table_folder: str, output_folder:
 
 
 def parse_vocabulary(text: str) -> Vocabulary:
-    """The name of a built-in vocabulary, or ``path,size,start_id,end_id,pad_id`` for another."""
-    file, *numbers = text.rsplit(",", 4)
-    return Vocabulary(file, *map(int, numbers)) if numbers else vocabulary_named(file)
+    """A vocabulary file, optionally with fields to confirm or supply, as in ``file,pad_id=0``."""
+    file, *stated = re.split(r",(size|start_id|end_id|pad_id)=", text)
+    try:
+        return read_vocabulary(file, **{name: int(value) for name, value in batched(stated, 2)})
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
 
 
 # The parameters of a job become its arguments: positional ones if they have no default.
@@ -49,14 +54,18 @@ JOBS = {
     "validate": validate_input_folder,
     "load-essays": build_essay_table,
     "make-folds": make_fold_file,
+    "extend-folds": extend_fold_file,
     "prepare": prepare_fold,
+    "prepare-run": prepare_training_run,
+    "compare-vocabularies": compare_vocabularies,
     "train": cross_validate,
-    "fine-tune": fine_tune_folds,
+    "train-on-folds": train_from_fold_file,
     "score": score_with_models,
     "score-heads": score_with_heads,
     "score-onnx": score_with_onnx,
     "blend": blend_prediction_files,
     "apply-uploads": apply_upload_folder,
+    "batch-store": batch_sample_store,
     "watch-uploads": watch_upload_folder,
     "query": run_query,
 }
@@ -64,12 +73,15 @@ JOBS = {
 # How each parameter is read and explained, whichever job has it.
 ARGUMENTS = {
     "span_file": {"help": "a headed CSV file of labelled spans, or a folder of such files"},
+    "fold_file": {"help": "spans with their kfold, as 'make-folds' writes them"},
+    "essay_folder": {"help": "the folder of essay files, or a .parquet table of essays"},
+    "sample_store": {"help": "the folder 'samples' that 'apply-uploads' keeps"},
     "input_folder": {"help": "the folder with the span files and essay folders"},
     "table_folder": {"help": "the folder with the Parquet tables"},
     "upload_folder": {"help": "the folder in which delivered CSV files land"},
     "weights_folder": {"help": "the folder with the Parquet tables of stored weights"},
     "model_folder": {"help": "the folder with one file fold_<k>.onnx per fold"},
-    "training_folder": {"help": "the output folder of 'train' or 'fine-tune'"},
+    "training_folder": {"help": "the output folder of 'train' or 'train-on-folds'"},
     "scoring_folder": {"help": "the output folder of a scoring job"},
     "output_folder": {"help": "where to write; only the outputs of this job are replaced"},
     "report_folder": {"help": "where to write the tables of the report"},
@@ -85,8 +97,9 @@ ARGUMENTS = {
     "seed": {"type": int, "help": "fixes every random choice"},
     "vocabulary": {
         "type": parse_vocabulary,
-        "help": f"{' (default), '.join(VOCABULARIES)}, or /path,size,start_id,end_id,pad_id",
+        "help": f"a file, by path or by its name in TOKENIZER_DIR (default: {PIECE_BPE.file})",
     },
+    "vocabularies": {"type": parse_vocabulary, "nargs": "+", "help": "the files to compare"},
     "max_len": {"type": int, "help": "the most ids in a model input, both marks included"},
     "padding_side": {"choices": PADDING_SIDES, "help": "where short rows are padded"},
     "batch_size": {"type": int, "help": "the rows in a batch"},
@@ -94,12 +107,8 @@ ARGUMENTS = {
     "resume": {"action": "store_true", "help": "keep the folds that an earlier run finished"},
     "patience": {"type": int, "help": "stop after this many checks in a row without a gain"},
     "min_gain": {"type": float, "help": "how far the held-out loss must fall to count as a gain"},
-    "max_checks": {"type": int, "help": "stop after this many checks at the latest"},
-    "epochs": {"type": int, "help": "how often to go through the training batches"},
-    "steps_per_check": {"type": int, "help": "the most batches of a shard between two checks"},
-    "n_shards": {"type": int, "help": "how many tasks train side by side; 0 for one per core"},
-    "learning_rate": {"type": float, "help": "the rate at the start; it falls to zero"},
-    "weight_decay": {"type": float, "help": "the decay of all weights but the biases"},
+    "epochs": {"type": int, "help": "how often training will go through the batches"},
+    "accumulation_steps": {"type": int, "help": "the batches that make one training step"},
 }
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # How much input is worth a task of its own, and how much Spark gives to one task by default.
 MIN_TASK_BYTES = 128 * 2**10
 MAX_TASK_BYTES = 128 * 2**20
+# What Spark reports for an input whose size it does not know.
+UNKNOWN_SIZE = 2**63 - 1
 # Once a table is written, nothing can need the shuffle files that it was made from.
 SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -70,6 +73,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             _table_folder.reset(outer)
 
 
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job whose result rests only on its own outputs within :func:`temporary_tables`."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with temporary_tables(spark):
+            return job(spark, *arguments, **options)
+
+    return tidy_job
+
+
 def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive executors.
 

@@ -75,6 +75,14 @@ def segment_ids(n_first: Column | str, n_second: Column | str) -> Column:
     return F.concat(F.array_repeat(F.lit(0), n_first), F.array_repeat(F.lit(1), n_second))
 
 
+def packed_segments(
+    n_first: Column, n_ids: Column, width: Column, side: str, vocabulary: Vocabulary
+) -> Column:
+    """Packed segment ids of a padded row: 1 for its ids after the first ``n_first``, else 0."""
+    zeros = pad(packed(vocabulary), n_first, 0, "right", vocabulary)
+    return pad(pad(zeros, n_ids, 1, "right", vocabulary), width, 0, side, vocabulary)
+
+
 def _is_left(side: str) -> bool:
     if side not in PADDING_SIDES:
         raise ValueError(f"padding side must be one of {PADDING_SIDES}, got {side!r}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spanlab import defaults
 from spanlab.execution import constant, materialize, task_count
+from spanlab.functions.text import text_digest
 
 # Copies of one row are written out again in runs of this many.
 COPY_RUN = 10_000
@@ -88,31 +89,42 @@ def equal_shards(rows: DataFrame, order: Sequence[Column | str], n_shards: int)
     return numbered.withColumn("shard", F.expr(f"int({shard})"))
 
 
-def with_shuffle_key(rows: DataFrame, seed: int = defaults.SEED) -> DataFrame:
-    """Add a pseudo-random ``shuffle_key`` that depends on the rows but not on their order.
+def with_row_digest(rows: DataFrame) -> DataFrame:
+    """Add ``_digest``, which only copies of a row share."""
+    return rows.withColumn("_digest", text_digest(F.to_json(F.struct("*"))))
 
-    Copies are counted, then written out again with their copy number in the hash, so they scatter
-    like any other rows. All but the first run of a large group are dealt to other tasks.
-    """
-    columns = rows.columns
-    runs = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_start", F.expr(f"explode(sequence(0, _copies - 1, {COPY_RUN}))"))
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with ``_digest`` and ``_copies``; a join on the digest need not move it."""
+    return (
+        with_row_digest(rows)
+        .groupBy("_digest")
+        .agg(F.first(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("_copies"))
+        .select("_row.*", "_digest", "_copies")
     )
+
+
+def scatter_copies(counted: DataFrame, seed: int = defaults.SEED) -> DataFrame:
+    """Undo :func:`count_copies`, adding a pseudo-random ``shuffle_key``.
+
+    The key depends on the row and its copy number, so copies scatter like any other rows and the
+    order of the input plays no part. All but the first run of a large group go to other tasks.
+    """
+    runs = counted.withColumn("_start", F.expr(f"explode(sequence(0, _copies - 1, {COPY_RUN}))"))
     further_runs = runs.where("_start > 0").repartition(
-        task_count(rows.sparkSession), "_start", *columns
+        task_count(counted.sparkSession), "_start", "_digest"
     )
     copy = f"explode(sequence(_start, least(_start + {COPY_RUN}, _copies) - 1))"
     return (
         runs.where("_start = 0")
         .unionByName(further_runs)
         .withColumn("_copy", F.expr(copy))
-        .select(*columns, F.xxhash64(F.lit(seed), "_copy", *columns).alias("shuffle_key"))
+        .withColumn("shuffle_key", F.xxhash64(F.lit(seed), "_copy", "_digest"))
+        .drop("_digest", "_copies", "_start", "_copy")
     )
 
 
 def shuffle_rows(rows: DataFrame, seed: int = defaults.SEED) -> DataFrame:
     """Add ``position``, a repeatable random permutation of 0 to N - 1."""
-    keyed, order = with_shuffle_key(rows, seed), ["shuffle_key", *rows.columns]
+    keyed, order = scatter_copies(count_copies(rows), seed), ["shuffle_key", *rows.columns]
     return row_index(keyed, order, "position", unique=True).rows.drop("shuffle_key")

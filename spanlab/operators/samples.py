@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -69,7 +70,12 @@ def tokenize_prompts(spans: DataFrame, vocabulary: Vocabulary, keep: int | None)
 
 
 def tokenize_essays(essays: DataFrame, vocabulary: Vocabulary, keep: int | None) -> DataFrame:
-    """Replace ``essay_text`` by ``essay_ids`` (at most ``keep``) and the full count ``n_essay``."""
+    """Replace ``essay_text`` by ``essay_ids`` (at most ``keep``) and the full count ``n_essay``.
+
+    Essays that have been through this before are returned as they are.
+    """
+    if "essay_ids" in essays.columns:
+        return essays
     tokens = tokenize(normalize_newlines("essay_text"), vocabulary, keep)
     return spread(essays).withColumn("_tokens", tokens).selectExpr(
         "* EXCEPT (essay_text, _tokens)", "_tokens.ids AS essay_ids", "_tokens.n AS n_essay"
@@ -170,6 +176,19 @@ def unpack_ids(rows: DataFrame, *columns: str, vocabulary: Vocabulary = PIECE_BP
     return rows.mapInArrow(unpack_batches, schema)
 
 
+def distinct_token_ids(inputs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every ``token_id`` that stands between the marks of some framed, packed ``ids``."""
+
+    def seen_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, mark_bytes = np.zeros(vocabulary.n_ids, bool), vocabulary.id_type.itemsize
+        for batch in batches:
+            tokens = pc.binary_slice(batch["ids"], mark_bytes, -mark_bytes)
+            seen[ragged.read_packed(tokens, vocabulary.id_type)[0]] = True
+        yield pa.record_batch({"token_id": np.flatnonzero(seen)})
+
+    return inputs.select("ids").mapInArrow(seen_ids, "token_id bigint").distinct()
+
+
 def truncation_report(lengths: DataFrame, max_len: int = defaults.MAX_LEN) -> DataFrame:
     """Per span type, how many rows and tokens of :func:`token_lengths` the length limit cuts."""
     keep = token_budget(max_len)

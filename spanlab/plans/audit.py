@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlab.execution import materialize, run_together, spread
+from spanlab.execution import cleans_up, materialize, run_together, spread
 from spanlab.operators.duplicates import (
     conflict_rows,
     conflict_texts,
@@ -18,6 +18,7 @@ from spanlab.sources.csv_files import read_spans
 from spanlab.sources.tables import write_table
 
 
+@cleans_up
 def audit_span_file(spark: SparkSession, span_file: str, report_folder: str) -> DataFrame:
     """Write the report's tables and return its ``summary``: ``section, item, n``.
 

@@ -1,15 +1,21 @@
-"""Turn a labelled span file into a shuffled fold file with stratified folds."""
+"""Make a shuffled fold file with stratified folds, and extend one as spans are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab import defaults
-from spanlab.execution import materialize
-from spanlab.operators.folds import attach_folds
-from spanlab.operators.ordering import with_shuffle_key
+from spanlab.execution import cleans_up, materialize, run_together
+from spanlab.operators.folds import attach_folds, deal_new_essays, essay_sizes
+from spanlab.operators.ordering import count_copies, scatter_copies, with_row_digest
 from spanlab.operators.stratified_folds import stratified_group_kfold
+from spanlab.plans.inputs import fold_table
+from spanlab.plans.uploads import create_span_table, merge_uploads, span_table_at
 from spanlab.sources.csv_files import read_folds, read_spans, write_folds
+from spanlab.sources.stored_table import StoredTable
+from spanlab.sources.tables import write_table
+from spanlab.sources.uploads import read_upload_folder
 
 
+@cleans_up
 def make_fold_file(
     spark: SparkSession,
     span_file: str,
@@ -22,6 +28,51 @@ def make_fold_file(
     Its parts, taken in name order, hold every input row once in a random order fixed by ``seed``.
     """
     spans = materialize(read_spans(spark, span_file))
-    folded = attach_folds(spans, stratified_group_kfold(spans, n_folds, seed))
-    shuffled = with_shuffle_key(folded, seed).orderBy("shuffle_key")
+    folds = stratified_group_kfold(spans, n_folds, seed)
+    # Folds are looked up for the rows' digests, and meet the texts where their copies are counted.
+    digests = with_row_digest(spans).select("_digest", "essay_id").distinct()
+    row_folds = materialize(attach_folds(digests, folds).drop("essay_id"))
+    folded = count_copies(spans).join(row_folds, "_digest")
+    shuffled = scatter_copies(folded, seed).orderBy("shuffle_key")
     return read_folds(spark, write_folds(shuffled, output_folder))
+
+
+@cleans_up
+def extend_fold_file(
+    spark: SparkSession, fold_file: str, upload_folder: str, store_folder: str
+) -> DataFrame:
+    """Give newly delivered essays a fold, without moving any essay that has one.
+
+    Saved fold models thus keep their held-out essays. The merged spans are written as the fold file
+    ``train_folds``, and the result is ``essay_folds``.
+    """
+    return extend_folds(fold_file, read_upload_folder(spark, upload_folder), store_folder)
+
+
+def extend_folds(fold_file: str, uploads: DataFrame, folder: str) -> DataFrame:
+    """:func:`extend_fold_file` for an upload table: ``essay_id, kfold, n_rows, is_new``.
+
+    The first run starts the stored tables ``spans`` and ``folds`` from the fold file, and later
+    runs go on from those. An essay keeps its fold even while it has no rows.
+    """
+    spark = uploads.sparkSession
+    folds = StoredTable(spark, f"{folder}/folds", "essay_id string, kfold int, is_new boolean")
+    if folds.next_version() == 0:
+        folded = materialize(read_folds(spark, fold_file))
+        original = fold_table(folded).selectExpr("*", "false AS is_new")
+        create_span_table(folded.drop("kfold"), f"{folder}/spans")
+        folds.replace(original, 0)
+
+    spans = merge_uploads(span_table_at(spark, f"{folder}/spans"), uploads)
+    sizes = materialize(essay_sizes(spans))
+    new = deal_new_essays(sizes, folds.read()).selectExpr("*", "true AS is_new")
+    folds.add(new, folds.next_version())
+    essays = folds.read()
+    report = essays.join(sizes, "essay_id", "left").selectExpr(
+        "essay_id", "kfold", "coalesce(n_rows, 0) AS n_rows", "is_new"
+    )
+    _, written = run_together(
+        lambda: write_folds(attach_folds(spans, essays), folder),
+        lambda: write_table(report, folder, "essay_folds"),
+    )
+    return written

@@ -11,15 +11,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spanlab.execution import materialize, run_together
+from spanlab.execution import cleans_up, materialize, run_together
 from spanlab.operators.corpus import concat_parts
-from spanlab.operators.folds import group_kfold
+from spanlab.operators.folds import NO_FOLD, group_kfold
 from spanlab.operators.scores import match_template
-from spanlab.operators.screening import screen_spans
-from spanlab.sources.csv_files import read_predictions, read_spans
+from spanlab.operators.screening import Screened, screen_spans
+from spanlab.schemas import ESSAY_SCHEMA
+from spanlab.sources.csv_files import read_folds, read_predictions, read_spans
 from spanlab.sources.tables import QUARANTINE, has_table, quarantine, read_table, write_table
-from spanlab.sources.text_folders import fetch_essays, read_essays
+from spanlab.sources.text_folders import INVALID_TEXT, fetch_essays, read_essays
 
 PARTS = ("train", "test")
 TEMPLATE_FILE = "sample_submission.csv"
@@ -34,6 +36,12 @@ class Corpus(NamedTuple):
         return Corpus(self.spans.distinct(), self.essays)
 
 
+class FoldedCorpus(NamedTuple):
+    spans: DataFrame
+    essays: DataFrame
+    folds: DataFrame
+
+
 def load_corpus(spark: SparkSession, input_folder: str, part: str) -> Corpus:
     """The spans of ``train`` or ``test``, and their essays.
 
@@ -43,36 +51,74 @@ def load_corpus(spark: SparkSession, input_folder: str, part: str) -> Corpus:
         spans = read_table(spark, input_folder, f"{part}_spans")
     else:
         spans = materialize(read_spans(spark, f"{input_folder}/{part}.csv", part == "train"))
-    return Corpus(spans, load_essays(spans, input_folder, part))
+    return Corpus(spans, load_essays(spans, essay_source(spark, input_folder, part)))
 
 
-def load_essays(spans: DataFrame, input_folder: str, part: str) -> DataFrame:
-    """The essay table of ``train`` or ``test`` if there is one, else the files ``spans`` name."""
-    if has_table(spans.sparkSession, input_folder, f"{part}_essays"):
-        return read_table(spans.sparkSession, input_folder, f"{part}_essays")
-    return fetch_essays(spans, f"{input_folder}/{part}")
+def essay_source(spark: SparkSession, input_folder: str, part: str) -> str:
+    """The path of the essay table of ``train`` or ``test`` if there is one, else of its folder."""
+    name = f"{part}_essays.parquet" if has_table(spark, input_folder, f"{part}_essays") else part
+    return f"{input_folder}/{name}"
 
 
-def screen_and_fold(
-    corpus: Corpus, output_folder: str, n_folds: int, strict: bool = False
-) -> DataFrame:
-    """Quarantine the unusable training spans and return the fold table.
+def load_essays(spans: DataFrame, source: str) -> DataFrame:
+    """A whole ``.parquet`` table of essays, or those files of a folder that ``spans`` name."""
+    if source.rstrip("/").endswith(".parquet"):
+        return spans.sparkSession.read.schema(ESSAY_SCHEMA).parquet(source)
+    return fetch_essays(spans, source)
+
+
+def deal_corpus(
+    spark: SparkSession, input_folder: str, output_folder: str, n_folds: int, strict: bool = False
+) -> FoldedCorpus:
+    """The training corpus with size-balanced folds; its unusable spans are quarantined.
 
     Folds are dealt from all rows, so repairing a bad row later moves no essay to another fold.
     """
+    corpus = load_corpus(spark, input_folder, "train")
     _, folds = run_together(
         lambda: quarantine(screen_spans(*corpus), output_folder, f"{QUARANTINE}/train", strict),
         lambda: group_kfold(corpus.spans, n_folds),
     )
-    return folds
+    return FoldedCorpus(*corpus, folds)
+
+
+def load_fold_file(
+    spark: SparkSession, fold_file: str, essay_folder: str, output_folder: str, strict: bool = False
+) -> FoldedCorpus:
+    """The spans and folds of a fold file; spans that are unusable or lack a fold are quarantined."""
+    folded = materialize(read_folds(spark, fold_file))
+    folds, essays = run_together(lambda: fold_table(folded), lambda: load_essays(folded, essay_folder))
+    reason = F.expr("coalesce(reason, if(kfold >= 0, NULL, 'no_fold'))")
+    screened = Screened(screen_spans(folded, essays).rows.withColumn("reason", reason))
+    quarantine(screened, output_folder, f"{QUARANTINE}/train", strict)
+    return FoldedCorpus(folded.drop("kfold"), essays, folds)
+
+
+def fold_table(folded: DataFrame) -> DataFrame:
+    """The fold table of spans that have a ``kfold``. An essay in several folds is an error."""
+    kfold = f"coalesce(kfold, {NO_FOLD})"
+    essays = materialize(
+        folded.where("essay_id != ''")
+        .groupBy("essay_id")
+        .agg(*map(F.expr, ("count(*) AS n_rows", f"min({kfold}) kfold", f"max({kfold}) highest")))
+    )
+    if split := essays.where("kfold < highest").first():
+        raise ValueError(f"essay {split.essay_id} is in folds {split.kfold} and {split.highest}")
+    return essays.where("kfold >= 0").drop("highest")
 
 
+@cleans_up
 def build_essay_table(
     spark: SparkSession, input_folder: str, output_folder: str, parts: Sequence[str] = PARTS
 ) -> DataFrame:
-    """Load the folders of one text file per essay into the table ``essays``."""
+    """Load the folders of one text file per essay into the table ``essays``.
+
+    Files that are not valid UTF-8 are listed in ``quarantine/essays`` instead.
+    """
     folders = {part: read_essays(spark, f"{input_folder}/{part}") for part in parts}
-    essays = concat_parts(folders, "folder").selectExpr("*", "length(essay_text) AS n_chars")
+    reason = f"if(essay_text IS NULL, '{INVALID_TEXT}', NULL) AS reason"
+    files = concat_parts(folders, "folder").selectExpr("*", "length(essay_text) AS n_chars", reason)
+    essays = quarantine(Screened(materialize(files)), output_folder, f"{QUARANTINE}/essays")
     return write_table(essays, output_folder, "essays")
 
 
@@ -81,6 +127,7 @@ def check_template(template_file: str, spans: DataFrame) -> DataFrame:
     return match_template(read_predictions(spans.sparkSession, template_file), spans)
 
 
+@cleans_up
 def validate_input_folder(
     spark: SparkSession,
     input_folder: str,

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab import defaults
-from spanlab.execution import materialize, run_together
+from spanlab.execution import cleans_up, materialize, run_together
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary
 from spanlab.operators.corpus import concat_parts
 from spanlab.operators.features import encode_features
@@ -23,29 +23,27 @@ from spanlab.sources.onnx_models import onnx_loader
 from spanlab.sources.tables import QUARANTINE, quarantine, read_table
 from spanlab.sources.weights import Heads, load_embeddings, load_heads
 from spanlab.training.classifier import classifier_features, predict_proba
-from spanlab.training.fine_tuning import encoder_probabilities
 from spanlab.training.model_store import ModelStore
-from spanlab.training.settings import EncoderSettings
 
 
+@cleans_up
 def score_with_models(
     spark: SparkSession,
     input_folder: str,
     training_folder: str,
     output_folder: str,
     folds: Sequence[int] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Score with the classifiers or encoders of a training folder, and read all files back."""
+    """Score with the classifiers of a training folder, and read all files back."""
     models = ModelStore(spark, training_folder).require(folds)
-    corpus = load_test_corpus(spark, input_folder)
-    spans, essays = corpus.without_copies()
-    if isinstance(models[0].settings, EncoderSettings):
-        scores = encoder_probabilities(spans, essays, models)
-    else:
-        scores = predict_proba(classifier_features(spans, essays, models[0].settings), models)
+    corpus = load_test_corpus(spark, input_folder, strict)
+    features = classifier_features(*corpus.without_copies(), models[0].settings)
+    scores = predict_proba(features, models)
     return publish_folds(scores, corpus, [model.fold for model in models], output_folder)
 
 
+@cleans_up
 def score_with_heads(
     spark: SparkSession,
     input_folder: str,
@@ -54,16 +52,18 @@ def score_with_heads(
     folds: Sequence[int] | None = None,
     vocabulary: Vocabulary = PIECE_BPE,
     max_len: int = defaults.MAX_LEN,
+    strict: bool = False,
 ) -> DataFrame:
     """Score with the tables ``token_embeddings`` and ``head_weights`` of ``weights_folder``."""
     (embeddings, heads), corpus = run_together(
         lambda: load_stored_weights(spark, weights_folder, vocabulary, folds),
-        lambda: load_test_corpus(spark, input_folder),
+        lambda: load_test_corpus(spark, input_folder, strict),
     )
     scores = head_probabilities(*corpus.without_copies(), embeddings, heads, vocabulary, max_len)
     return publish_folds(scores, corpus, heads.folds, output_folder)
 
 
+@cleans_up
 def score_with_onnx(
     spark: SparkSession,
     input_folder: str,
@@ -73,13 +73,14 @@ def score_with_onnx(
     vocabulary: Vocabulary = PIECE_BPE,
     max_len: int = defaults.MAX_LEN,
     batch_size: int = defaults.BATCH_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
     """Score with the exported transformers ``fold_<k>.onnx``, which return one logit per class."""
     folds = filesystem.list_folds(spark, model_folder, ".onnx") if folds is None else folds
     loaders = {fold: onnx_loader(spark, f"{model_folder}/fold_{fold}.onnx") for fold in folds}
     if not loaders:
         raise FileNotFoundError(f"no file fold_<k>.onnx in {model_folder}")
-    corpus = load_test_corpus(spark, input_folder)
+    corpus = load_test_corpus(spark, input_folder, strict)
     framed = model_inputs(*corpus.without_copies(), vocabulary, max_len)
     inputs = materialize(framed.select("discourse_id", "ids"), compress=False)
     # Each fold is a branch of its own, so that a task holds only one model.
@@ -121,12 +122,18 @@ def head_probabilities(
     return with_probabilities(linear_logits(features, "features", heads))
 
 
-def load_test_corpus(spark: SparkSession, input_folder: str) -> Corpus:
-    """The test spans and essays. A template, if present, must have the layout that is written."""
+def load_test_corpus(spark: SparkSession, input_folder: str, strict: bool = False) -> Corpus:
+    """The test spans and essays. A template, if present, must have the layout that is written.
+
+    In ``strict`` mode an unusable span raises an error, before anything is written.
+    """
     template = f"{input_folder}/{TEMPLATE_FILE}"
     if filesystem.exists(spark, template):
         csv_files.read_predictions(spark, template)
-    return load_corpus(spark, input_folder, "test")
+    corpus = load_corpus(spark, input_folder, "test")
+    if strict:
+        screen_spans(*corpus).strict()
+    return corpus
 
 
 def publish_folds(

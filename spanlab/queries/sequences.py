@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import scratch_folder
-from spanlab.functions.tokens import BYTE_BPE, vocabulary_named
+from spanlab.functions.tokens import BYTE_BPE, VOCABULARIES, read_vocabulary
 from spanlab.operators import batches, samples, sketches
 from spanlab.operators.screening import screen_spans
+from spanlab.plans.preparation import compare_vocabularies
 from spanlab.sources.tables import quarantine, read_corpus
 
 LENGTH_PERCENTS = (25, 50, 75, 90, 99)
@@ -42,7 +43,7 @@ def tokenize_pairs_byte_level(
     spark: SparkSession, tables: str, vocabulary: str = BYTE_BPE.file
 ) -> DataFrame:
     """Samples of the unlabelled spans under a named vocabulary; unusable ones are quarantined."""
-    chosen = vocabulary_named(vocabulary)
+    chosen = read_vocabulary(vocabulary)
     _quarantine_unusable(spark, tables, "test")
     records = samples.sample_records(*read_corpus(spark, tables, "test"), chosen)
     shown = records.select("discourse_id", "input_ids", "n_prompt", "label")
@@ -100,6 +101,12 @@ def approx_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_quantiles(lengths, "discourse_type", "n_tokens", LENGTH_PERCENTS)
 
 
+def vocabulary_costs(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepare the labelled spans under three vocabularies, and compare what each costs."""
+    vocabularies = list(map(read_vocabulary, VOCABULARIES))
+    return compare_vocabularies(spark, tables, scratch_folder(spark, "inputs"), vocabularies)
+
+
 def _train_lengths(spark: SparkSession, tables: str) -> DataFrame:
     return samples.token_lengths(*read_corpus(spark, tables, "train"))
 

@@ -6,9 +6,9 @@ from spanlab.execution import scratch_folder
 from spanlab.operators.samples import unpack_ids
 from spanlab.plans.scoring import load_stored_weights
 from spanlab.queries.evaluation import ROW_LOSS_SQL, SPAN_LABELS_SQL, VALID_SCORES_SQL
-from spanlab.sources.tables import read_table, stream_table
+from spanlab.sources.tables import read_table, stream_table, write_table
 from spanlab.streaming.checkpoints import track_checkpoints
-from spanlab.streaming.context import pair_arrivals
+from spanlab.streaming.context import pair_arrivals, waiting_spans
 from spanlab.streaming.ratings import track_label_conflicts, track_label_counts
 from spanlab.streaming.samples import prepare_arrivals, score_arrivals
 from spanlab.streaming.scores import track_log_loss, track_scores
@@ -46,7 +46,10 @@ GROUP BY ALL HAVING count(DISTINCT discourse_effectiveness) > 1
 def stream_attach_context(spark: SparkSession, tables: str) -> DataFrame:
     """Arriving spans paired with arriving essays; a span waits until its essay has landed."""
     spans, essays = (stream_table(spark, tables, name) for name in ("test_spans", "test_essays"))
-    return pair_arrivals(spans, essays, scratch_folder(spark, "pairs")).result()
+    folder = scratch_folder(spark, "pairs")
+    pairs = pair_arrivals(spans, essays, folder).result()
+    write_table(waiting_spans(spark, folder), folder, "waiting")
+    return pairs
 
 
 PAIRED_TEST_SPANS_SQL = r"""

@@ -25,15 +25,16 @@ def track_checkpoints(
     """Keep ``decisions``: each fit's best checkpoint and the step at which it should stop.
 
     A late or corrected step can undo a stop, so all checks are kept, in the table ``checks``
-    rather than in one state row per fit. A batch decides anew only on the fits that it touches.
+    rather than in one state row per fit. A batch reads and decides only the runs that it touches.
     """
     spark = log.sparkSession
-    checks = StoredTable(spark, f"{folder}/checks", TABLE_SCHEMAS["validation_log"], CHECK)
+    schema, rank = TABLE_SCHEMAS["validation_log"], ["logged_at", "-valid_loss"]
+    checks = StoredTable(spark, f"{folder}/checks", schema, CHECK, rank, bucket_by="run_id")
     decisions = StoredTable(spark, f"{folder}/decisions", DECISION_SCHEMA, FIT)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        checks.merge(batch, latest_checks, version)
-        touched = lookup(checks.read(), measured(batch.select(*FIT).distinct()), *FIT)
-        decisions.upsert(best_checkpoint(touched, patience, min_gain), version)
+        checks.add(latest_checks(batch), version)
+        touched = lookup(checks.read(near=batch), measured(batch.select(*FIT).distinct()), *FIT)
+        decisions.add(best_checkpoint(touched, patience, min_gain), version)
 
     return start(log, folder, decisions, apply_batch, interval)

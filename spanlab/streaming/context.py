@@ -1,13 +1,15 @@
 """Pair arriving spans with arriving essays, whichever comes first.
 
 A stream-stream join without a watermark would keep every span in its state for ever, and all
-spans of a hot essay in one partition of it. Here a span is held only until its essay lands, and
-each batch is matched by the same skew-safe join that batch jobs use.
+spans of a hot essay in one partition of it. Here the essays that have landed, and the spans that
+came before theirs, are appended to tables bucketed by essay. New spans look up only their own
+essays, and new essays only their own early spans, so a batch never goes over the stream's past.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import run_together
+from spanlab.operators.joins import filter_by_keys
 from spanlab.operators.samples import attach_context, essays_named_by
 from spanlab.operators.screening import screen_spans
 from spanlab.schemas import ESSAY_SCHEMA, UNLABELLED_COLUMNS, UNLABELLED_SCHEMA
@@ -18,9 +20,11 @@ from spanlab.streaming.runner import StreamingJob, first_arrivals, start
 PAIR_SCHEMA = "discourse_id string, essay_id string, prompt string, essay_text string"
 
 
-def waiting_spans(spark: SparkSession, folder: str) -> StoredTable:
+def waiting_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The spans of a :func:`pair_arrivals` job that are still without an essay."""
-    return StoredTable(spark, f"{folder}/waiting", UNLABELLED_SCHEMA)
+    early, landed = _unpaired_tables(spark, folder)
+    waiting = filter_by_keys(early.read(), landed.read().select("essay_id"), "left_anti")
+    return waiting.select(*UNLABELLED_COLUMNS)
 
 
 def pair_arrivals(
@@ -32,22 +36,21 @@ def pair_arrivals(
     """
     spark = spans.sparkSession
     pairs = StoredTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
-    landed = StoredTable(spark, f"{folder}/essays", ESSAY_SCHEMA)
     rejects = StoredTable(spark, f"{folder}/{QUARANTINE}", f"{UNLABELLED_SCHEMA}, reason string")
-    waiting = waiting_spans(spark, folder)
+    early, landed = _unpaired_tables(spark, folder)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         new_spans = batch.where("is_span").select(*UNLABELLED_COLUMNS)
         new_essays = batch.where("NOT is_span").select("essay_id", "essay_text")
-        candidates = new_spans.unionByName(waiting.read(before=version))
-        all_essays = new_essays.unionByName(landed.read(before=version))
-        known = essays_named_by(candidates, all_essays)
-        unpaired = screen_spans(candidates, known).rejected
+        released = filter_by_keys(early.read(version, near=new_essays), new_essays.select("essay_id"))
+        ready = new_spans.unionByName(released)
+        known = essays_named_by(ready, new_essays.union(landed.read(version, near=new_spans)))
+        unpaired = screen_spans(ready, known).rejected
         run_together(
-            lambda: pairs.append(attach_context(candidates, known), version),
-            lambda: landed.append(new_essays, version),
-            lambda: waiting.replace(unpaired.where("reason = 'missing_essay'"), version),
-            lambda: rejects.append(unpaired.where("reason != 'missing_essay'"), version),
+            lambda: pairs.add(attach_context(ready, known), version),
+            lambda: landed.add(new_essays, version),
+            lambda: early.add(unpaired.where("reason = 'missing_essay'"), version),
+            lambda: rejects.add(unpaired.where("reason != 'missing_essay'"), version),
         )
 
     new_spans = first_arrivals(spans.select(*UNLABELLED_COLUMNS), ["discourse_id"])
@@ -55,3 +58,8 @@ def pair_arrivals(
         essays.selectExpr("essay_id", "essay_text", "false AS is_span"), allowMissingColumns=True
     )
     return start(arrivals, folder, pairs, apply_batch, interval)
+
+
+def _unpaired_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
+    early = StoredTable(spark, f"{folder}/early_spans", UNLABELLED_SCHEMA, bucket_by="essay_id")
+    return early, StoredTable(spark, f"{folder}/essays", ESSAY_SCHEMA, bucket_by="essay_id")

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlab.execution import materialize
+from spanlab.functions.text import text_digest
 from spanlab.operators.duplicates import RATED
+from spanlab.operators.joins import filter_by_keys
 from spanlab.schemas import RATING
 from spanlab.sources.stored_table import StoredTable
 from spanlab.streaming.runner import StreamingJob, first_arrivals, start
@@ -16,20 +19,33 @@ def track_label_counts(spans: DataFrame, folder: str, interval: str | None = Non
     table = StoredTable(spans.sparkSession, f"{folder}/label_counts", schema, keys)
     rated = spans.select("discourse_id", *keys).dropna(subset=keys)
     counts = first_arrivals(rated, ["discourse_id"]).groupBy(*keys).agg(F.expr("count(*) n_spans"))
-    return start(counts, folder, table, table.upsert, interval)
+    return start(counts, folder, table, table.add, interval)
 
 
 def track_label_conflicts(
     spans: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingJob:
-    """Keep ``conflicts``: each type and text with several ratings, their list and its row count."""
-    keys = ["discourse_type", "discourse_text"]
+    """Keep ``conflicts``: each type and text with several ratings, their list and its row count.
+
+    Of all other texts, only a digest is remembered, with its count under each type and rating.
+    """
+    spark, pair = spans.sparkSession, ["digest", "discourse_type"]
     schema = "discourse_type string, discourse_text string, labels array<string>, n_rows bigint"
-    table = StoredTable(spans.sparkSession, f"{folder}/conflicts", schema, keys)
-    conflicts = (
-        spans.where(RATED)
-        .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_set({RATING})) AS labels"), F.expr("count(*) AS n_rows"))
-        .where("size(labels) > 1")
+    table = StoredTable(spark, f"{folder}/conflicts", schema, ["discourse_type", "discourse_text"])
+    schema = f"digest binary, discourse_type string, {RATING} string, n bigint"
+    ratings = StoredTable(
+        spark, f"{folder}/ratings", schema, [*pair, RATING], sums=["n"], bucket_by="digest"
     )
-    return start(conflicts, folder, table, table.upsert, interval)
+
+    def apply_batch(batch: DataFrame, version: int) -> None:
+        rated = batch.withColumns({"digest": text_digest("discourse_text"), "n": F.lit(1)})
+        ratings.add(rated, version)
+        conflicts = materialize(
+            filter_by_keys(ratings.read(near=rated), rated.select(*pair))
+            .groupBy(*pair)
+            .agg(F.expr(f"sort_array(collect_set({RATING})) AS labels"), F.expr("sum(n) AS n_rows"))
+            .where("size(labels) > 1")
+        )
+        table.add(rated.select(*pair, "discourse_text").distinct().join(conflicts, pair), version)
+
+    return start(spans.where(RATED), folder, table, apply_batch, interval)

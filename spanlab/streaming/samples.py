@@ -1,4 +1,8 @@
-"""Prepare or score spans as they arrive, against a complete table of essays."""
+"""Prepare or score spans as they arrive, against a complete table of essays.
+
+When a job first starts, it tokenizes the essays into a table in its folder that is bucketed by id.
+A batch then reads only the buckets of its own essays, and so does every later start.
+"""
 
 from collections.abc import Callable
 
@@ -7,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from spanlab import defaults
 from spanlab.execution import run_together
+from spanlab.functions.sequences import token_budget
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary
-from spanlab.operators.samples import essays_named_by, model_inputs
+from spanlab.operators.samples import essays_named_by, model_inputs, tokenize_essays
 from spanlab.operators.scores import blend_folds
 from spanlab.operators.screening import screen_spans
 from spanlab.plans.scoring import head_probabilities
 from spanlab.schemas import TABLE_SCHEMAS
-from spanlab.sources.stored_table import StoredTable
+from spanlab.sources.stored_table import StoredTable, indexed_copy
 from spanlab.sources.tables import QUARANTINE
 from spanlab.sources.weights import Heads
 from spanlab.streaming.runner import StreamingJob, first_arrivals, start
@@ -34,7 +39,8 @@ def prepare_arrivals(
     def prepare(batch: DataFrame, contexts: DataFrame) -> DataFrame:
         return model_inputs(batch, contexts, vocabulary, max_len)
 
-    return _append_per_span(spans, essays, prepare, folder, table, interval)
+    tokenized = tokenize_essays(essays, vocabulary, token_budget(max_len))
+    return _append_per_span(spans, tokenized, prepare, folder, table, interval)
 
 
 def score_arrivals(
@@ -55,7 +61,8 @@ def score_arrivals(
         scores = head_probabilities(batch, contexts, embeddings, heads, vocabulary, max_len)
         return blend_folds(scores)
 
-    return _append_per_span(spans, essays, score, folder, table, interval)
+    tokenized = tokenize_essays(essays, vocabulary, token_budget(max_len))
+    return _append_per_span(spans, tokenized, score, folder, table, interval)
 
 
 def _append_per_span(
@@ -69,12 +76,13 @@ def _append_per_span(
     """Transform each span once, with only the essays its batch needs; quarantine unusable ones."""
     reject_schema = f"{spans.schema.toDDL()}, reason string"
     rejects = StoredTable(spans.sparkSession, f"{folder}/{QUARANTINE}", reject_schema)
+    contexts = indexed_copy(essays, f"{folder}/essays", "essay_id")
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        needed = essays_named_by(batch, essays)
+        needed = essays_named_by(batch, contexts.read(near=batch))
         run_together(
-            lambda: table.append(transform(batch, needed), version),
-            lambda: rejects.append(screen_spans(batch, needed).rejected, version),
+            lambda: table.add(transform(batch, needed), version),
+            lambda: rejects.add(screen_spans(batch, needed).rejected, version),
         )
 
     return start(first_arrivals(spans, ["discourse_id"]), folder, table, apply_batch, interval)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import materialize, run_together
+from spanlab.execution import run_together
 from spanlab.functions.probabilities import log_loss
 from spanlab.operators.losses import span_labels
-from spanlab.operators.scores import SCORE_KEY, latest_scores, screen_scores
+from spanlab.operators.scores import SCORE_KEY, screen_scores
 from spanlab.schemas import N_CLASSES, SCORE_COLUMNS, TABLE_SCHEMAS
-from spanlab.sources.stored_table import StoredTable
+from spanlab.sources.stored_table import StoredTable, indexed_copy
 from spanlab.sources.tables import QUARANTINE
 from spanlab.streaming.runner import StreamingJob, first_arrivals, start
 
@@ -19,14 +19,14 @@ UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400)))"
 def track_scores(scores: DataFrame, folder: str, interval: str | None = None) -> StreamingJob:
     """Keep ``scores``: the latest valid row per span and fold. Invalid rows are quarantined."""
     spark, schema = scores.sparkSession, TABLE_SCHEMAS["span_scores"]
-    table = StoredTable(spark, f"{folder}/scores", schema, SCORE_KEY)
+    table = StoredTable(spark, f"{folder}/scores", schema, SCORE_KEY, ["scored_at", *SCORE_COLUMNS])
     rejects = StoredTable(spark, f"{folder}/{QUARANTINE}", f"{schema}, reason string")
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         screened = screen_scores(batch)
         run_together(
-            lambda: table.merge(screened.accepted, latest_scores, version),
-            lambda: rejects.append(screened.rejected, version),
+            lambda: table.add(screened.accepted, version),
+            lambda: rejects.add(screened.rejected, version),
         )
 
     return start(scores, folder, table, apply_batch, interval)
@@ -38,29 +38,26 @@ def track_log_loss(
     """Keep ``daily_log_loss``: ``n`` and the mean ``log_loss`` per fold and UTC day.
 
     Every valid scoring of a labelled span counts, except for exact copies. A late row corrects the
-    day it belongs to.
+    day it belongs to. The labels are those of ``spans`` when the job first starts.
     """
     keys = ["fold", "day"]
     schema = "fold bigint, day date, n bigint, log_loss double"
     table = StoredTable(scores.sparkSession, f"{folder}/daily_log_loss", schema, keys)
-    labels = materialize(span_labels(spans))
+    labels = indexed_copy(span_labels(spans), f"{folder}/labels", "discourse_id")
     loss_by_label = F.array(*(F.avg(log_loss(SCORE_COLUMNS, label)) for label in range(N_CLASSES)))
 
-    def combine(means: DataFrame) -> DataFrame:
-        return means.groupBy(*keys).agg(
-            F.expr("sum(n) AS n"), F.expr("sum(n * log_loss) / sum(n) AS log_loss")
-        )
-
     def apply_batch(batch: DataFrame, version: int) -> None:
         # Losses are averaged for every possible label first, so that a span that is scored over
         # and over meets its label as a single row.
         means = (
             batch.groupBy("discourse_id", "fold", F.expr(f"{UTC_DAY} AS day"))
             .agg(F.expr("count(*) AS n"), loss_by_label.alias("loss_by_label"))
-            .join(labels, "discourse_id")
-            .withColumn("log_loss", F.get("loss_by_label", "label"))
+            .join(labels.read(near=batch), "discourse_id")
+            .select(*keys, "n", F.get("loss_by_label", "label").alias("log_loss"))
         )
-        table.merge(means, combine, version)
+        days = means.unionByName(table.read(before=version)).groupBy(*keys)
+        totals = F.expr("sum(n) AS n"), F.expr("sum(n * log_loss) / sum(n) AS log_loss")
+        table.replace(days.agg(*totals), version)
 
     valid = screen_scores(scores).accepted
     return start(first_arrivals(valid, valid.columns), folder, table, apply_batch, interval)

@@ -1,10 +1,9 @@
 """Keep a table of current spans while CSV files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanlab.execution import run_together, session_defaults, task_count
-from spanlab.operators.revisions import PROVENANCE_SCHEMA, latest_revision
+from spanlab.operators.revisions import PROVENANCE, PROVENANCE_SCHEMA
 from spanlab.operators.screening import Screened
 from spanlab.schemas import SPAN_SCHEMA
 from spanlab.sources.stored_table import StoredTable
@@ -36,23 +35,20 @@ def track_uploads(uploads: DataFrame, folder: str, interval: str | None = None)
 
     ``uploads`` is a stream with one row per file. Bad records go to ``quarantine``.
     """
-    spark = uploads.sparkSession
+    spark, schema = uploads.sparkSession, f"{RECORD_SCHEMA}, n_records bigint"
     table = StoredTable(
-        spark, f"{folder}/spans", f"{RECORD_SCHEMA}, n_records bigint", ["discourse_id"]
+        spark, f"{folder}/spans", schema, ["discourse_id"], rank=PROVENANCE, sums=["n_records"]
     )
     rejects = StoredTable(
         spark, f"{folder}/{QUARANTINE}", f"{RECORD_SCHEMA}, raw_fields array<string>, reason string"
     )
 
-    def combine(revisions: DataFrame) -> DataFrame:
-        return latest_revision(revisions, n_records=F.sum("n_records"))
-
     def apply_batch(batch: DataFrame, version: int) -> None:
         records = Screened(batch)
         counted = records.accepted.selectExpr("*", "1L AS n_records")
         run_together(
-            lambda: table.merge(counted, combine, version),
-            lambda: rejects.append(records.rejected, version),
+            lambda: table.add(counted, version),
+            lambda: rejects.add(records.rejected, version),
         )
 
     return start(upload_records(uploads).rows, folder, table, apply_batch, interval)

@@ -16,7 +16,6 @@ from spanlab.execution import task_count
 MAX_COLLECTED = 2**23
 
 Summand = Callable[[pa.RecordBatch, Any], np.ndarray]
-TaskSummand = Callable[[Iterator[pa.RecordBatch], Any], np.ndarray]
 
 
 class Samples:
@@ -29,21 +28,12 @@ class Samples:
 
     def sum(self, summand: Summand, parameters: Any, shape: tuple[int, ...]) -> np.ndarray:
         """Add up ``summand(batch, parameters)``, an array of ``shape``, over all Arrow batches."""
-
-        def task_sum(batches: Iterator[pa.RecordBatch], parameters: Any) -> np.ndarray:
-            return sum((summand(batch, parameters) for batch in batches), np.zeros(shape))
-
-        return self.sum_tasks(task_sum, parameters, shape)
-
-    def sum_tasks(
-        self, summand: TaskSummand, parameters: Any, shape: tuple[int, ...]
-    ) -> np.ndarray:
-        """Like :meth:`sum`, for a summand that is given all batches of a task in turn."""
         size = int(np.prod(shape))
         shared = self._context.broadcast(cloudpickle.dumps(parameters))
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = summand(batches, cloudpickle.loads(shared.value)).ravel()
+            parameters = cloudpickle.loads(shared.value)
+            total = sum((summand(batch, parameters) for batch in batches), np.zeros(shape)).ravel()
             slots = np.flatnonzero(total)
             yield pa.record_batch({"slot": slots, "value": total[slots]})
 
@@ -58,11 +48,11 @@ class Samples:
 
 
 @contextmanager
-def cached_samples(rows: DataFrame, n_tasks: int | None = None) -> Iterator[Samples]:
+def cached_samples(rows: DataFrame) -> Iterator[Samples]:
     """Keep ``rows`` on the executors while a fit runs. Lost blocks are computed again."""
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield Samples(rows, n_tasks or task_count(rows.sparkSession))
+        yield Samples(rows, task_count(rows.sparkSession))
     finally:
         rows.unpersist()
 

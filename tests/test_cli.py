@@ -7,7 +7,7 @@ import pytest
 
 from spanlab import cli
 from spanlab.execution import materialize, run_together, shared_folder, temporary_tables
-from spanlab.functions.tokens import BYTE_BPE, Vocabulary
+from spanlab.functions.tokens import BYTE_BPE
 from spanlab.sources.csv_files import read_predictions
 from spanlab.sources.stored_table import StoredTable
 from spanlab.training.model_store import ModelStore
@@ -21,16 +21,18 @@ def test_every_job_explains_itself(job, capsys):
     assert stop.value.code == 0 and "_folder" in capsys.readouterr().out
 
 
-def test_a_vocabulary_is_named_or_described():
+def test_a_vocabulary_is_read_from_its_file_and_checked(capsys):
     assert cli.parse_vocabulary("byte_bpe_50k.json") == BYTE_BPE
-    own = Vocabulary("/models/own.model", 128000, start_id=1, end_id=2, pad_id=0)
-    assert cli.parse_vocabulary("/models/own.model,128000,1,2,0") == own
+    assert cli.parse_vocabulary("piece_bpe_32k.model,size=32000,pad_id=0").pad_id == 0
+    with pytest.raises(SystemExit):
+        cli.main(["prepare", "in", "out", "--vocabulary", "piece_bpe_32k.model,end_id=7"])
+    assert "end_id of piece_bpe_32k.model is 2, not 7" in capsys.readouterr().err
 
 
 def test_from_files_to_a_submission(spark, small, tmp_path):
     inputs, models = small.write_input_folder(tmp_path / "input"), str(tmp_path / "training")
     scratch = set(Path(shared_folder(spark)).iterdir())
-    options = "--n-folds 2 --max-checks 2 --max-len 48 --vocabulary byte_bpe_50k.json".split()
+    options = "--n-folds 2 --patience 1 --max-len 48 --vocabulary byte_bpe_50k.json".split()
     cli.main(["train", inputs, models, *options])
     cli.main(["score", inputs, models, str(tmp_path)])
     cli.main(["blend", str(tmp_path)])

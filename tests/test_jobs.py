@@ -7,15 +7,23 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from spanlab.plans.fold_file import make_fold_file
-from spanlab.plans.preparation import prepare_fold
+from spanlab.functions.tokens import VOCABULARIES, read_vocabulary
+from spanlab.operators.batches import as_matrices
+from spanlab.operators.samples import unpack_ids
+from spanlab.plans.fold_file import extend_fold_file, extend_folds, make_fold_file
+from spanlab.plans.preparation import (
+    BatchSettings,
+    compare_vocabularies,
+    prepare_fold,
+    prepare_training_run,
+)
 from spanlab.plans.publishing import publish_blend, publish_fold_scores
 from spanlab.plans.scoring import score_with_heads
 from spanlab.queries.evaluation import FOLD_PREDICTIONS_SQL, VALID_SCORES_SQL
 from spanlab.schemas import SPAN_COLUMNS
-from spanlab.sources.csv_files import read_predictions
+from spanlab.sources.csv_files import read_folds, read_predictions
 from spanlab.sources.tables import read_table
-from tests import plain
+from tests import made_up, plain
 from tests.support import assert_same_rows, file_states, write_csv_file
 
 PREDICTION_HEADER = ["discourse_id", "Ineffective", "Adequate", "Effective"]
@@ -60,7 +68,8 @@ def test_fold_file(spark, awkward, inputs, tmp_path):
     "held_out, size, max_len, side", [(0, 8, 1024, "right"), (3, 5, 40, "left")]
 )
 def test_prepare_fold(spark, awkward, inputs, tmp_path, held_out, size, max_len, side):
-    batches = prepare_fold(spark, inputs, str(tmp_path), held_out, size, max_len, padding_side=side)
+    settings = BatchSettings(size, max_len, padding_side=side)
+    batches = prepare_fold(spark, inputs, str(tmp_path), held_out, settings)
     samples, folds = plain.samples(awkward), plain.essay_folds(awkward)
     sides = {
         "train": [sample for sample in samples if folds[sample.essay_id] != held_out],
@@ -72,24 +81,87 @@ def test_prepare_fold(spark, awkward, inputs, tmp_path, held_out, size, max_len,
         for batch in plain.collated(members, size, max_len, side)
     ]
     assert_same_rows(batches, expected)
+    manifest = [row for row in plain.manifest(samples, folds, size, max_len) if row[0] == held_out]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "manifest")), manifest)
     rejected = spark.read.parquet(str(tmp_path / "quarantine" / "train"))
     assert rejected.count() == len(awkward["train_spans"]) - len(samples)
 
 
 def test_a_trainer_can_load_the_stored_batches_without_spark(spark, awkward, tmp_path):
-    prepare_fold(spark, awkward.folder, str(tmp_path), batch_size=2, valid_batch_size=16)
+    prepare_fold(spark, awkward.folder, str(tmp_path), 0, BatchSettings(2, valid_batch_size=16))
     samples, folds = plain.samples(awkward), plain.essay_folds(awkward)
 
     def matrix(rows: list[bytes]) -> np.ndarray:
         return np.stack([np.frombuffer(row, "<u2") for row in rows])
 
     for side, size in (("train", 2), ("valid", 16)):
-        stored = pq.read_table(tmp_path / "batches" / f"side={side}").to_pylist()
+        stored = pq.read_table(tmp_path / "batches" / f"side={side}")
+        stored = stored.drop_columns(["kfold", "n_ids"]).to_pylist()
         loaded = [row | {"ids": matrix(row["ids"]), "mask": matrix(row["mask"])} for row in stored]
         members = [s for s in samples if (folds[s.essay_id] == 0) == (side == "valid")]
         assert_same_rows(loaded, plain.collated(members, size))
 
 
+def fold_file_of(tables, folds: dict, folder: Path) -> str:
+    rows = [(*span.values(), folds.get(span["essay_id"], -1)) for span in tables["train_spans"]]
+    return write_csv_file(folder / "folds.csv", [*SPAN_COLUMNS, "kfold"], rows)
+
+
+def test_a_whole_run_is_prepared_on_the_folds_of_a_file(spark, awkward, inputs, tmp_path):
+    samples, folds = plain.samples(awkward), plain.essay_folds(awkward, n_folds=3)
+    settings = BatchSettings(batch_size=5, max_len=60, accumulation_steps=2, epochs=3)
+    fold_file = fold_file_of(awkward, folds, tmp_path)
+    manifest = prepare_training_run(spark, inputs, str(tmp_path), settings, fold_file)
+    assert_same_rows(manifest, plain.manifest(samples, folds, 5, 60, accumulation=2, epochs=3))
+    expected = [
+        (*batch, fold, side)
+        for fold, side, members in plain.sides(samples, folds)
+        for batch in plain.collated(members, 5, 60)
+    ]
+    batches = spark.read.parquet(str(tmp_path / "batches"))
+    assert_same_rows(as_matrices(batches.drop("n_ids")), expected)
+
+
+def test_vocabularies_are_compared(spark, awkward, tmp_path):
+    vocabularies, expected = list(map(read_vocabulary, VOCABULARIES)), []
+    assert vocabularies == list(VOCABULARIES.values())
+    report = compare_vocabularies(spark, awkward.folder, str(tmp_path), vocabularies)
+    for vocabulary, encode in zip(vocabularies, (plain.piece_ids, plain.byte_ids, plain.word_ids)):
+        name, size, start, end, pad, _ = vars(vocabulary).values()
+        tokens = [sample.tokens for sample in plain.samples(awkward, encode=encode)]
+        sizes, used = list(map(len, tokens)), {token for row in tokens for token in row[:1022]}
+        totals = len(sizes), sum(sizes), sum(size > 1022 for size in sizes), len(used)
+        expected.append((name, size, start, end, pad, *totals))
+        stored = spark.read.parquet(str(tmp_path / "inputs" / name)).select("ids")
+        framed = [([start, *row[:1022], end],) for row in tokens]
+        assert_same_rows(unpack_ids(stored, "ids", vocabulary=vocabulary), framed)
+    assert_same_rows(report, expected)
+
+
+def test_new_essays_get_folds_and_no_essay_ever_moves(spark, awkward, tmp_path):
+    fold_file = fold_file_of(awkward, plain.essay_folds(awkward), tmp_path)
+    uploads, store = read_table(spark, awkward.folder, "span_uploads"), str(tmp_path / "store")
+    expected = plain.extended_folds(awkward)
+    assert_same_rows(extend_folds(fold_file, uploads, store), expected)
+    folds = {essay: fold for essay, fold, *_ in expected}
+    merged = [
+        (*(value or None for value in span[:-1]), folds.get(span[1], -1))
+        for span in plain.merged_spans(awkward).values()
+    ]
+    assert_same_rows(read_folds(spark, f"{store}/train_folds"), merged)
+
+    (tmp_path / "later").mkdir()
+    late = [(f"late {n}", f"essay {n % 2}", "text", "Claim", "Adequate") for n in range(51)]
+    (tmp_path / "later" / "late.csv").write_text(made_up.csv_text(late))
+    loads = np.bincount([row[1] for row in expected], [row[2] for row in expected]).tolist()
+    sizes = {"essay 0": 26, "essay 1": 25}
+    dealt = plain.greedy_folds(sizes, loads=loads)
+    expected += [(essay, fold, sizes[essay], True) for essay, fold in dealt.items()]
+    for _ in range(2):
+        extended = extend_fold_file(spark, fold_file, str(tmp_path / "later"), store)
+        assert_same_rows(extended, expected)
+
+
 def test_score_with_heads_replaces_only_the_folds_asked_for(spark, awkward, inputs, tmp_path):
     scores = plain.head_scores(awkward, "test")
     expected = {(fold, sample.id, *values) for sample, fold, values in scores}
@@ -125,6 +197,18 @@ def test_publishing_a_fold_leaves_the_others(spark, awkward, tmp_path):
     assert spark.read.parquet(rejected).count() == scores.count() - n_valid
 
 
+def test_a_fold_without_valid_scores_is_emptied_and_an_empty_id_survives(spark, awkward, tmp_path):
+    scores = read_table(spark, awkward.folder, "span_scores")
+    published = awkward.database.sql(FOLD_PREDICTIONS_SQL).fetchall()
+    renamed = next(row[1] for row in published if row[0] == 0)
+    publish_fold_scores(scores.replace(renamed, "", "discourse_id"), str(tmp_path))
+    invalid = scores.where("fold = 1").withColumn("adequate", -1 - scores.adequate**2)
+    expected = [(row[0], row[1] * (row[1] != renamed), *row[2:]) for row in published if row[0] != 1]
+    assert_same_rows(publish_fold_scores(invalid, str(tmp_path)), expected)
+    emptied = publish_fold_scores(invalid, str(tmp_path), folds=[0])
+    assert_same_rows(emptied, [row for row in expected if row[0] != 0])
+
+
 def test_the_blend_is_written_and_unscored_spans_are_reported(spark, awkward, tmp_path):
     spans = read_table(spark, awkward.folder, "test_spans")
     blend = publish_blend(spans, read_table(spark, awkward.folder, "span_scores"), str(tmp_path))

@@ -6,6 +6,7 @@ import pytest
 
 from spanlab.operators.batches import batched_inputs, padded_rows
 from spanlab.operators.samples import model_inputs
+from spanlab.plans import fold_file
 from spanlab.queries import audit, evaluation, intake, sequences, splits, vectors
 from spanlab.sources.tables import read_corpus
 from tests.support import LARGE_TABLES, assert_same_rows, physical_plan, spark_settings
@@ -53,10 +54,32 @@ def test_essays_are_tokenized_before_they_are_joined(spark, awkward):
 def test_padded_rows_are_not_shuffled_once_they_hold_their_essay(spark, awkward):
     with spark_settings(spark, LARGE_TABLES):
         inputs = batched_inputs(*read_corpus(spark, awkward.folder, "train"))
-        above_join, _ = physical_plan(padded_rows(inputs)).split("SortMergeJoin")
+        above_join, _ = physical_plan(padded_rows(inputs)).split("SortMergeJoin", 1)
     assert "Exchange" not in above_join
 
 
+@pytest.mark.parametrize("query", [audit.duplicate_rows, audit.conflict_rows])
+def test_repeated_texts_are_joined_back_in_one_scan(spark, awkward, query):
+    with spark_settings(spark, LARGE_TABLES):
+        plan = physical_plan(query(spark, awkward.folder))
+    assert len(re.findall(r"FileScan parquet \[[^]]*discourse_text", plan)) == 1
+
+
+def test_the_fold_file_shuffles_texts_only_to_count_and_to_sort(spark, small, tmp_path, monkeypatch):
+    plans, write_folds = [], fold_file.write_folds
+
+    def recording_write(rows, folder: str) -> str:
+        plans.append(physical_plan(rows))
+        return write_folds(rows, folder)
+
+    monkeypatch.setattr(fold_file, "write_folds", recording_write)
+    with spark_settings(spark, LARGE_TABLES):
+        span_file = f"{small.write_input_folder(tmp_path)}/train.csv"
+        fold_file.make_fold_file(spark, span_file, str(tmp_path))
+    assert set(re.findall(r"Exchange \w+\((\w+)", plans[0])) == {"shuffle_key", "_digest", "_start"}
+    assert not re.search(r"Exchange .*\n.*Aggregate.*functions=\[first", plans[0])
+
+
 def test_a_salted_join_does_not_read_columns_that_nobody_needs(spark, awkward):
     with spark_settings(spark, LARGE_TABLES):
         folded = splits.attach_folds(spark, awkward.folder).select("discourse_id", "kfold")

@@ -14,8 +14,9 @@ from spanlab.operators.samples import unpack_ids
 from spanlab.plans.scoring import load_stored_weights
 from spanlab.queries import evaluation, streams
 from spanlab.schemas import SPAN_COLUMNS
+from spanlab.sources import stored_table
 from spanlab.sources.stored_table import StoredTable
-from spanlab.sources.tables import read_table, stream_table
+from spanlab.sources.tables import read_corpus, read_table, stream_table
 from spanlab.sources.uploads import stream_upload_folder
 from spanlab.streaming.checkpoints import track_checkpoints
 from spanlab.streaming.context import pair_arrivals, waiting_spans
@@ -61,15 +62,18 @@ class Deliveries:
 
 
 def _failing(commit):
-    def commit_and_fail(*arguments):
-        commit(*arguments)
-        raise OSError("made to fail")
+    def commit_and_fail(table, rows, version, *arguments):
+        commit(table, rows, version, *arguments)
+        if version > 0:
+            raise OSError("made to fail")
 
     return commit_and_fail
 
 
 @pytest.fixture
-def deliveries(spark, awkward, tmp_path) -> Deliveries:
+def deliveries(spark, awkward, tmp_path, monkeypatch) -> Deliveries:
+    monkeypatch.setattr(stored_table, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(stored_table, "MAX_BUCKETS", 8)
     return Deliveries(spark, awkward, tmp_path)
 
 
@@ -106,7 +110,7 @@ def test_spans_wait_for_their_essays(spark, awkward, deliveries):
         """SELECT DISTINCT * FROM test_spans ANTI JOIN test_essays USING (essay_id)
            WHERE essay_id != ''"""
     ).fetchall()
-    assert_same_rows(waiting_spans(spark, deliveries.folder).read(), unmatched)
+    assert_same_rows(waiting_spans(spark, deliveries.folder), unmatched)
     n_spans = len({span["discourse_id"] for span in awkward["test_spans"]})
     assert result.count() + len(unmatched) + deliveries.quarantined().count() == n_spans
 
@@ -137,6 +141,33 @@ def test_predictions_are_appended_once(spark, awkward, deliveries):
     assert_same_rows(result, scored(awkward))
 
 
+@pytest.mark.parametrize("job", ["samples", "pairs", "log loss", "checkpoints"])
+def test_a_small_batch_reads_only_its_own_bucket(spark, awkward, deliveries, monkeypatch, job):
+    spans, essays = read_corpus(spark, awkward.folder, "train")
+    names, start = {
+        "samples": (["train_spans"], lambda rows, folder: prepare_arrivals(rows, essays, folder)),
+        "pairs": (["test_spans", "test_essays"], pair_arrivals),
+        "log loss": (["span_scores"], lambda rows, folder: track_log_loss(rows, spans, folder)),
+        "checkpoints": (["validation_log"], track_checkpoints),
+    }[job]
+    scanned, scan = set(), StoredTable._scan
+
+    def recording_scan(*arguments) -> DataFrame:
+        scanned.update(Path(file).parent.name for file in scan(*arguments).inputFiles())
+        return scan(*arguments)
+
+    monkeypatch.setattr(StoredTable, "_scan", recording_scan)
+    for delivery, part in enumerate([slice(2, None), slice(0, 1), slice(1, 2)]):
+        for name in names:
+            rows = [tuple(row.values()) for row in awkward[name]]
+            made_up.write_part(deliveries.landing, name, f"part-{delivery}", rows[part])
+        scanned.clear()
+        sources = (stream_table(spark, str(deliveries.landing), name) for name in names)
+        start(*sources, deliveries.folder).query.awaitTermination()
+        assert delivery == 0 or sum(name.startswith("_bucket=") for name in scanned) <= len(names)
+    assert len({path.name for path in Path(deliveries.folder).rglob("_bucket=*")}) > 4
+
+
 def test_whole_tables_as_streams(spark, small):
     assert_same_rows(streams.stream_prepare_samples(spark, small.folder), prepared(small))
     assert_same_rows(streams.stream_score_spans(spark, small.folder), scored(small))

@@ -13,18 +13,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from spanlab.execution import local_table
+from spanlab.operators.screening import RejectedRowError
 from spanlab.plans.scoring import score_with_models
-from spanlab.plans.training import cross_validate, train_folds
+from spanlab.plans.training import cross_validate, train_fold, train_folds, train_from_fold_file
 from spanlab.queries import fitting
-from spanlab.training import passes
+from spanlab.schemas import SPAN_COLUMNS
+from spanlab.sources import filesystem
+from spanlab.training import early_stopping, passes
 from spanlab.training.classifier import fit_classifier
+from spanlab.training.early_stopping import record_check
 from spanlab.training.model_store import ModelStore
 from spanlab.training.settings import ClassifierSettings
 from spanlab.training.softmax_head import cross_validate_heads
 from tests import plain
-from tests.support import assert_same_rows, file_states
+from tests.support import assert_same_rows, file_states, write_csv_file
 
-SHORT = ClassifierSettings(n_folds=3, max_len=64, max_checks=4)
+SHORT = ClassifierSettings(n_folds=3, max_len=64, patience=2, min_gain=0.02)
 
 
 class Run(NamedTuple):
@@ -65,6 +69,86 @@ def test_the_history_shows_which_check_was_kept(spark, run):
     assert spark.read.parquet(f"{run.output}/label_counts").select("kfold").distinct().count() == 5
 
 
+def test_every_fit_ends_in_five_misses(spark, run):
+    for model in ModelStore(spark, run.output).require(range(5)):
+        assert [check.improved for check in model.history[-6:]] == [True] + [False] * 5
+
+
+def test_early_stopped_fit(spark, medium):
+    rows = sorted(fitting.early_stopped_fit(spark, medium.folder).collect())
+    (*_, train), (*_, valid), *_ = plain.sides(plain.samples(medium), plain.essay_folds(medium))
+    assert [row[:2] for row in rows] == [(n + 1, len(valid)) for n in range(len(rows))]
+    best, misses = None, 0
+    for row in rows:
+        assert misses < 5 and row.improved == (not best or row.valid_loss <= best.valid_loss - 0.001)
+        best, misses = (row, 0) if row.improved else (best, misses + 1)
+    assert misses == 5 and [row for row in rows if row.kept] == [best]
+    assert best.valid_loss < 0.95 * plain.share_loss(train, valid)
+
+
+def test_folds_trained_one_by_one_keep_all_reports(spark, awkward, tmp_path):
+    folds = plain.essay_folds(awkward)
+    for fold in (0, 1):
+        scores = train_fold(spark, awkward.folder, str(tmp_path), held_out=fold)
+        own = {(s.id, s.label) for s in plain.samples(awkward) if folds[s.essay_id] == fold}
+        assert_same_rows(scores.select("discourse_id", "label"), own)
+    for report in ("fold_losses", "validation_history", "held_out_scores"):
+        reported = spark.read.parquet(str(tmp_path / report)).select("kfold").distinct()
+        assert_same_rows(reported, [(0,), (1,)])
+
+
+def test_models_of_other_samples_count_as_missing(spark, small, awkward, tmp_path):
+    train_folds(spark, small.folder, str(tmp_path), SHORT)
+    train_folds(spark, awkward.folder, str(tmp_path), SHORT, folds=[0])
+    assert [model.fold for model in ModelStore(spark, str(tmp_path)).require()] == [0]
+    resumed = train_folds(spark, awkward.folder, str(tmp_path), SHORT, resume=True)
+    n_rows = len(plain.samples(awkward))
+    expected = [(0, n_rows, 1), (1, n_rows, 2), (2, n_rows, 2)]
+    assert_same_rows(resumed.selectExpr("kfold", "n_train + n_valid", "fitted_in"), expected)
+
+
+def test_a_failed_save_keeps_the_previous_checkpoint(spark, run, tmp_path, monkeypatch):
+    (model,), store = ModelStore(spark, run.output).require([0]), ModelStore(spark, str(tmp_path))
+    write_bytes = filesystem.write_bytes
+
+    def write_half(spark, folder, name, content):
+        write_bytes(spark, folder, name, content[: len(content) // 2])
+        raise OSError("made to fail")
+
+    for number in (1, 2, 3):
+        store.save(replace(model, run=number))
+    monkeypatch.setattr(filesystem, "write_bytes", write_half)
+    for writer in (store, store, ModelStore(spark, str(tmp_path))):
+        with pytest.raises(OSError, match="made to fail"):
+            writer.save(replace(model, run=4))
+        assert ModelStore(spark, str(tmp_path)).load(0).run == 3
+
+
+def test_training_takes_its_folds_from_a_fold_file(spark, awkward, tmp_path):
+    folds = {essay: 3 * (fold % 2) if fold else -1 for essay, fold in plain.essay_folds(awkward).items()}
+    rows = [(*span.values(), folds.get(span["essay_id"], -1)) for span in awkward["train_spans"]]
+    header, essays = [*SPAN_COLUMNS, "kfold"], f"{awkward.folder}/train_essays.parquet"
+    fold_file = write_csv_file(tmp_path / "folds.csv", header, rows)
+    scores = train_from_fold_file(spark, fold_file, essays, str(tmp_path), SHORT)
+    samples = [(s.id, s.essay_id, folds[s.essay_id], s.label) for s in plain.samples(awkward)]
+    assert_same_rows([row[:4] for row in scores.collect()], {s for s in samples if s[2] >= 0})
+    rejected = spark.read.parquet(str(tmp_path / "quarantine" / "train"))
+    assert rejected.where("reason = 'no_fold'").count() == sum(s[2] < 0 for s in samples)
+
+    essay = next(essay for essay, fold in folds.items() if fold == 3)
+    write_csv_file(tmp_path / "folds.csv", header, [*rows, ("x", essay, "t", "Claim", "", 0)])
+    with pytest.raises(ValueError, match="is in folds 0 and 3"):
+        train_from_fold_file(spark, fold_file, essays, str(tmp_path), SHORT)
+
+
+def test_strict_training_and_scoring_fail_before_they_write(spark, awkward, run, tmp_path):
+    with pytest.raises(RejectedRowError):
+        train_fold(spark, awkward.folder, str(tmp_path), strict=True)
+    with pytest.raises(RejectedRowError):
+        score_with_models(spark, awkward.folder, run.output, str(tmp_path), strict=True)
+    assert not list(tmp_path.iterdir())
+
+
 def test_fold_models_agree_on_the_test_spans(spark, medium, run, tmp_path):
     rows = sorted(score_with_models(spark, run.inputs, run.output, str(tmp_path)).collect())
     ids = sorted({sample.id for sample in plain.samples(medium, "test")})
@@ -83,10 +167,9 @@ def test_a_stopped_run_is_resumed(spark, awkward, tmp_path):
     inputs, output = awkward.write_input_folder(tmp_path / "input"), tmp_path / "output"
     unbroken = sorted(train_folds(spark, inputs, str(tmp_path / "unbroken"), SHORT).collect())
     train_folds(spark, inputs, str(output), SHORT, folds=[0, 1])
-    half_written = output / "models" / "fold_1.npz"
+    half_written = max((output / "models").glob("fold_1.*"), key=lambda file: file.stat().st_mtime)
     half_written.write_bytes(half_written.read_bytes()[:900])
-    finished = str(output / "models" / "fold_0.npz")
-    before = file_states(output)[finished]
+    finished = {file: state for file, state in file_states(output).items() if "fold_0" in file}
     with pytest.raises(FileNotFoundError, match=r"folds \[1, 2\]"):
         ModelStore(spark, str(output)).require(range(3))
     with pytest.raises(ValueError, match="other settings"):
@@ -94,14 +177,20 @@ def test_a_stopped_run_is_resumed(spark, awkward, tmp_path):
 
     resumed = train_folds(spark, inputs, str(output), SHORT, resume=True)
     assert_same_rows(resumed, [(*row[:3], run, row[4]) for row, run in zip(unbroken, (1, 2, 2))])
-    assert file_states(output)[finished] == before
+    assert finished.items() <= file_states(output).items()
 
 
 def test_held_out_rows_do_not_move_the_weights(spark, run, tmp_path, monkeypatch):
     def weights(features, folder: Path):
-        store = ModelStore(spark, str(folder))
-        fit_classifier(features, [2], store, ClassifierSettings(max_checks=4, min_gain=-9.0))
-        return store.require([2])[0].weights["layer"]
+        checked = []
+
+        def recording_check(model, checkpoint) -> None:
+            checked.append(checkpoint.weights["layer"])
+            record_check(model, checkpoint)
+
+        monkeypatch.setattr(early_stopping, "record_check", recording_check)
+        fit_classifier(features, [2], ModelStore(spark, str(folder)), ClassifierSettings(min_gain=9))
+        return checked[3]
 
     features = spark.read.parquet(f"{run.output}/samples")
     with_fold = weights(features, tmp_path / "with")
