@@ -3,10 +3,9 @@
 No n-gram is pruned, so the model is as large as the corpus and is never held in one place:
 
 1. Texts are tokenized once into stored blocks of bounded size.
-2. Each block sends its distinct n-grams, with their counts in its training texts, to the tasks
-   that own their hash ranges. However common an n-gram is, a block sends it once.
-3. Each owner sums the counts and answers every block with the totals of its n-grams.
-4. From these a block builds the part of the automaton that its texts can reach, and walks it.
+2. Each block counts the n-grams of its training texts, and trades these counts for the corpus-wide
+   counts of all its n-grams.
+3. From those it builds the part of the automaton that its texts can reach, and walks it.
 
 Smoothing is by a hierarchical Dirichlet prior (MacKay and Peto, 1995): for a history ``h`` that
 shortens to ``g``, ``P(w | h) = (c(hw) + m * P(w | g)) / (c(h) + m)``. The prior's mass ``m``
@@ -25,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab.execution import materialize, spread, task_count, temporary_tables
-from spanlab.llm.arrays import Packer, key_ranges, offsets_of, ranges, run_starts, run_sums
+from spanlab.llm.arrays import Packer, offsets_of, ranges, run_starts, run_sums
 from spanlab.llm.frames import gathered, id_and_text, sliced
+from spanlab.llm.key_counts import FAN_OUT, REQUEST_SCHEMA, answer_requests, read_answers, requests
 from spanlab.llm.words import ngram_hashes, split_words
 
 BLOCK_TOKENS = 2**20
@@ -43,8 +43,6 @@ END, ROOT = 0, 0
 _BLOCK_SCHEMA = (
     "doc_ids array<long>, training array<boolean>, lengths array<long>, words binary, tokens binary"
 )
-_ASKED_SCHEMA = "block long, n long, range long, keys binary, counts binary"
-_ANSWER_SCHEMA = "block long, n long, range long, counts binary, n_seen long, n_distinct long"
 _SCORE_SCHEMA = (
     "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -85,9 +83,9 @@ def score_documents(
     with temporary_tables(spark) as keep:
         blocks = texts.mapInArrow(_tokenize, _BLOCK_SCHEMA)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        n_ranges = max(RANGES_PER_BLOCK * blocks.count(), task_count(spark))
-        levels = [_corpus_counts(blocks, n, n_ranges) for n in range(1, order + 1)]
-        totals = levels[0].agg(F.sum("n_seen"), F.sum("n_distinct")).first()
+        n_blocks = blocks.count()
+        levels = [_corpus_counts(blocks, n_blocks, n) for n in range(1, order + 1)]
+        totals = levels[0].agg(F.sum("total"), F.sum("n_counted")).first()
         n_seen, n_distinct = (total or 0 for total in totals)
         word_mass = n_seen + WORD_PSEUDO_COUNT * (n_distinct + 1)
 
@@ -100,10 +98,10 @@ def score_documents(
     return scores.withColumn("train_tokens", F.lit(n_seen).cast("long"))
 
 
-def _corpus_counts(blocks: DataFrame, n: int, n_ranges: int) -> DataFrame:
-    """Storing the answers of each order frees its requests, which are several times as large."""
-    asked = blocks.drop("doc_ids").mapInArrow(partial(_ask, n, n_ranges), _ASKED_SCHEMA)
-    return materialize(asked.groupBy("range").applyInArrow(_answer, _ANSWER_SCHEMA))
+def _corpus_counts(blocks: DataFrame, n_blocks: int, n: int) -> DataFrame:
+    n_ranges = min(max(RANGES_PER_BLOCK * n_blocks, task_count(blocks.sparkSession)), FAN_OUT)
+    asked = blocks.drop("doc_ids").mapInArrow(partial(_ask, n, n_ranges), REQUEST_SCHEMA)
+    return answer_requests(asked, n_blocks, n_ranges).withColumn("n", F.lit(n))
 
 
 class _Block:
@@ -116,7 +114,7 @@ class _Block:
         self.tokens = Packer().unpack(row["tokens"][0].as_py()).astype(np.int32)
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The key and last position of each n-gram that goes no further back than its text's start."""
+        """The key and last position of each n-gram that does not reach into an earlier text."""
         skipped = max(n - 2, 0)
         starts = offsets_of(self.lengths)[:-1] + 1 + skipped
         ends = ranges(starts, np.maximum(self.lengths - skipped, 0)).astype(np.int32)
@@ -145,7 +143,6 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ask(n: int, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packer = Packer()
     for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
         block = _Block(row)
         keys, ends = block.ngrams(n)
@@ -155,35 +152,8 @@ def _ask(n: int, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         keys = keys[run_starts(keys)]
         counts = np.zeros(len(keys), np.int64)
         counts[np.searchsorted(keys, learned)] = times
-        requests = [
-            {
-                "block": row["block"][0].as_py(),
-                "n": n,
-                "range": number,
-                "keys": packer.pack_sorted(keys[part]),
-                "counts": packer.pack(counts[part]),
-            }
-            for number, part in key_ranges(keys, n_ranges)
-        ]
-        if requests:
-            yield pa.RecordBatch.from_pylist(requests)
-
-
-def _answer(asked: pa.Table) -> pa.Table:
-    """Total the counts of one hash range. The first answer also carries the sums of the range."""
-    packer = Packer()
-    keys = [packer.unpack_sorted(packed) for packed in asked["keys"].to_pylist()]
-    counts = np.concatenate([packer.unpack(packed) for packed in asked["counts"].to_pylist()])
-    _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    answers = np.split(totals[numbers], np.cumsum([len(part) for part in keys])[:-1])
-    is_first = np.arange(len(asked)) == 0
-    return (
-        asked.select(["block", "n", "range"])
-        .append_column("counts", pa.array([packer.pack(answer) for answer in answers]))
-        .append_column("n_seen", pa.array(is_first * totals.sum()))
-        .append_column("n_distinct", pa.array(is_first * np.count_nonzero(totals)))
-    )
+        if asked := requests(row["block"][0].as_py(), keys, counts, n_ranges):
+            yield pa.RecordBatch.from_pylist(asked)
 
 
 class BackoffAutomaton(NamedTuple):
@@ -274,19 +244,15 @@ def _build_automaton(
         labels.append((source * n_words + word)[has_arc])
         targets.append(target[has_arc].astype(np.int32))
         weights.append(np.log10(probability[has_arc]))
-    labels, *arcs = map(np.concatenate, (labels, targets, weights, failure_targets, failure_weights))
-    return BackoffAutomaton(order, n_words, pd.Index(labels), *arcs)
+    arcs = map(np.concatenate, (targets, weights, failure_targets, failure_weights))
+    return BackoffAutomaton(order, n_words, pd.Index(np.concatenate(labels)), *arcs)
 
 
 def _score_block(
     row: pa.Table, answers: pa.Table, order: int, word_mass: float, smoothing: Smoothing
 ) -> pa.Table:
-    block, packer = _Block(row), Packer()
-    counts = [[np.zeros(0, np.int64)] for _ in range(order)]
-    for answer in answers.sort_by("range").to_pylist():
-        counts[answer["n"] - 1].append(packer.unpack(answer["counts"]))
-    counts = [np.concatenate(parts) for parts in counts]
-
+    block = _Block(row)
+    counts = [read_answers(answers.filter(pc.equal(answers["n"], n + 1))) for n in range(order)]
     weights = _build_automaton(block, counts, word_mass, smoothing).walk(block.tokens)[1:]
     word_counts = np.empty(len(block.words), np.int64)
     word_counts[np.argsort(ngram_hashes(block.words, 1))] = counts[0]

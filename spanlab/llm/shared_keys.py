@@ -1,8 +1,11 @@
 """Find out which of very many hashes occur more than once, without a row for each of them.
 
 Tasks send their hashes, sorted and packed, to the owners of equal hash ranges. A hash that repeats
-within a parcel is sent to its owner once; its entries, already known to be shared, go together to
-a range chosen by the parcel. So a hash that most documents hold burdens no single task.
+within a load is sent to its owner once; its entries, already known to be shared, go together to a
+task chosen by the load. So a hash that most documents hold burdens no single task.
+
+A load is split at most ``FAN_OUT`` ways. Where that leaves ranges too large, parcels are gathered
+into new loads and split again, so the number of hops grows logarithmically with the corpus.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,17 +14,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanlab.execution import task_count
 from spanlab.llm.arrays import Packer, key_ranges, mix, run_starts
 from spanlab.llm.frames import gathered, sliced
 
-PARCEL_KEYS = 2**21
+LOAD_KEYS = 2**21
 RANGE_KEYS = 2**19
+FAN_OUT = 512
 
 # From a slice of texts to their hashes and, for each hash, the number of its text.
 KeysOfTexts = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_PARCEL = pa.schema(
+    {"range": pa.int64(), "draw": pa.int64(), "keys": pa.binary(), "doc_ids": pa.binary()}
+)
+
 
 def shared_keys(docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int) -> DataFrame:
     """``key`` and ``doc_id`` for each key that occurs more than once; a row may be repeated."""
@@ -46,31 +55,47 @@ def count_private_keys(docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int
 
 def _by_range(docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int) -> GroupedData:
     to_occupy_tasks = min(task_count(docs.sparkSession), 16 * expected_keys // RANGE_KEYS)
-    n_ranges = max(expected_keys // RANGE_KEYS, to_occupy_tasks, 1)
+    n_ranges = min(max(expected_keys // RANGE_KEYS, to_occupy_tasks, 1), FAN_OUT)
 
     def entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys, texts = keys_of(batch["text"])
         return keys, batch["doc_id"].to_numpy()[texts]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer()
-        for parts in gathered(map(entries, sliced(batches)), lambda part: len(part[0]), PARCEL_KEYS):
-            keys, doc_ids, is_shared = _sort(*zip(*parts))
-            parcels = []
-            if is_shared.any():
-                salt = int(mix(doc_ids[:1].view(np.uint64))[0]) % n_ranges
-                parcels.append((salt, keys[is_shared], doc_ids[is_shared]))
-            firsts = run_starts(keys)
-            keys, doc_ids = keys[firsts], doc_ids[firsts]
-            parcels += [(n, keys[part], doc_ids[part]) for n, part in key_ranges(keys, n_ranges)]
-            rows = [
-                {"range": number, "keys": packer.pack_sorted(keys), "doc_ids": packer.pack(ids)}
-                for number, keys, ids in parcels
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    return docs.mapInArrow(send, "range long, keys binary, doc_ids binary").groupBy("range")
+        for load in gathered(map(entries, sliced(batches)), lambda part: len(part[0]), LOAD_KEYS):
+            yield from _split(*_sort(*zip(*load)), n_ranges).to_batches()
+
+    parcels = docs.mapInArrow(send, from_arrow_schema(_PARCEL))
+    return _refine(parcels, n_ranges, expected_keys).groupBy("range")
+
+
+def _refine(parcels: DataFrame, n_ranges: int, expected_keys: int) -> DataFrame:
+    """Hop on until a range is expected to hold fewer than twice ``RANGE_KEYS``."""
+    n_finer = n_ranges * min(expected_keys // n_ranges // RANGE_KEYS, FAN_OUT)
+    if n_finer <= n_ranges:
+        return parcels
+
+    def send_on(load: pa.Table) -> pa.Table:
+        is_settled = load["range"][0].as_py() < 0
+        return load.select(_PARCEL.names) if is_settled else _split(*_open(load), n_finer)
+
+    loads = parcels.withColumn("load", F.col("draw") % (expected_keys // n_ranges // LOAD_KEYS + 1))
+    finer = loads.groupBy("range", "load").applyInArrow(send_on, from_arrow_schema(_PARCEL))
+    return _refine(finer, n_finer, expected_keys)
+
+
+def _split(keys: np.ndarray, doc_ids: np.ndarray, is_shared: np.ndarray, n_ranges: int) -> pa.Table:
+    """A sorted load as parcels. That of the entries known to be shared has a negative range."""
+    packer, draw = Packer(), int(mix(keys + doc_ids.view(np.uint64)).sum()) >> 1
+    parcels = [(-1 - draw, keys[is_shared], doc_ids[is_shared])] if is_shared.any() else []
+    firsts = run_starts(keys)
+    keys, doc_ids = keys[firsts], doc_ids[firsts]
+    parcels += [(number, keys[part], doc_ids[part]) for number, part in key_ranges(keys, n_ranges)]
+    rows = [
+        dict(range=number, draw=draw, keys=packer.pack_sorted(keys), doc_ids=packer.pack(doc_ids))
+        for number, keys, doc_ids in parcels
+    ]
+    return pa.Table.from_pylist(rows, _PARCEL)
 
 
 def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,17 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spanlab.execution import local_table
-from spanlab.llm import jaccard_join, queries
+from spanlab.llm import jaccard_join, queries, shared_keys
 from spanlab.llm.components import connected_components
 from spanlab.llm.jaccard_join import find_near_duplicates
 from spanlab.llm.partenum import BAND_MASK, PartEnum
+from spanlab.llm.shingles import Shingler
 from tests.llm.corpora import assert_matches_sql, documents, edited, odd_documents, prose, words_of
 from tests.support import LARGE_TABLES, assert_same_rows, spark_settings
 
 
 def shingles_of(text: str | None, n: int = 5) -> set:
     words = words_of(text)
-    return {tuple(words[start : start + n]) for start in range(max(len(words) - n, 0) + bool(words))}
+    return {tuple(words[k : k + n]) for k in range(max(len(words) - n, 0) + bool(words))}
 
 
 def smallest_reachable(nodes, links) -> dict:
@@ -68,6 +70,21 @@ def test_sets_at_the_threshold_share_the_promised_signatures(overlap, percent, p
     assert sum(key & BAND_MASK == band for key in one & other) >= scheme.min_shared[band] >= 1
 
 
+def test_shared_and_private_keys_are_told_apart_over_several_hops(spark, monkeypatch):
+    for name, value in {"FAN_OUT": 3, "RANGE_KEYS": 100, "LOAD_KEYS": 200}.items():
+        monkeypatch.setattr(shared_keys, name, value)
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 20)) for n in range(200)]
+    held = [(doc_id, word) for doc_id, text in rows for word in set(words_of(text))]
+    holders = Counter(word for _, word in held)
+    docs = documents(spark, rows).select("doc_id", "text").repartition(9)
+    arguments = docs, Shingler(PartEnum(0.8), 1).shingles, len(held)
+    shared = shared_keys.shared_keys(*arguments).distinct().groupBy("doc_id").count()
+    assert_same_rows(shared, Counter(n for n, word in held if holders[word] > 1).items())
+    private = shared_keys.count_private_keys(*arguments)
+    assert_same_rows(private, Counter(n for n, word in held if holders[word] == 1).items())
+
+
 def test_components_of_a_path_a_hub_and_loose_ends(spark):
     path = random.Random(5).sample(range(1000), 40)
     links = [*zip(path, path[1:]), *((5000, n) for n in range(4900, 5100)), (-1, -1), (-2, -3)]
