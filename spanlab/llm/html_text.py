@@ -57,7 +57,8 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
         blocks = [block for block in article if not block.marks & _EXCLUDED]
         labels = [classify(block, rules, in_article=True) for block in blocks]
     else:
-        blocks, labels = _around_title(page, [classify(block, rules) for block in page.blocks], rules)
+        labels = [classify(block, rules) for block in page.blocks]
+        blocks, labels = _around_title(page, labels, rules)
     edge = Label.GOOD if article else Label.BAD
     for undecided in (Label.NEAR_GOOD, Label.OPEN):
         labels = _inherit(blocks, labels, undecided, edge)
@@ -65,7 +66,7 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
-    """The first pass. A paragraph without stop words may be code or another language: it is open."""
+    """The first pass. A paragraph without stop words stays open: it may be code or foreign."""
     most_links = rules.max_article_link_density if in_article else rules.max_link_density
     if block.marks & _EXCLUDED or (block.link_density > most_links and block.element.tag != "h1"):
         return Label.BAD
@@ -80,7 +81,9 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label
     return Label.OPEN if in_article or block.element.tag in ("p", "pre", "h1") else Label.BAD
 
 
-def _inherit(blocks: list[Block], labels: list[Label], undecided: Label, edge: Label) -> list[Label]:
+def _inherit(
+    blocks: list[Block], labels: list[Label], undecided: Label, edge: Label
+) -> list[Label]:
     """The second pass, for the blocks of one undecided label."""
     if undecided not in labels:
         return labels
@@ -104,7 +107,7 @@ def _inherit(blocks: list[Block], labels: list[Label], undecided: Label, edge: L
         elif blocks[n].element.tag in HEADINGS:
             is_good = after[0] is Label.GOOD or good[0] is None
         else:
-            is_good = good[0] is None or _are_alike(blocks[n], good[0])
+            is_good = edge is Label.GOOD or _are_alike(blocks[n], good[0])
         decided[n] = Label.GOOD if is_good else Label.BAD
     return decided
 
@@ -116,15 +119,15 @@ def _are_alike(one: Block, other: Block) -> bool:
 
 
 def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
-    """The blocks of the ``article`` with the title, else of all articles, else likewise of ``main``.
+    """The blocks of the ``article`` with the title, or else of all articles; then of ``main``.
 
     Without the title, they must hold a quarter of the page's plain text, which teasers do not.
     """
-    is_plain = (
-        not block.marks & _EXCLUDED and block.link_density <= rules.max_article_link_density
-        for block in page.blocks
-    )
-    totals = [0, *accumulate(len(block.text) * plain for block, plain in zip(page.blocks, is_plain))]
+
+    def is_plain(block: Block) -> bool:
+        return not block.marks & _EXCLUDED and block.link_density <= rules.max_article_link_density
+
+    totals = [0, *accumulate(len(block.text) * is_plain(block) for block in page.blocks)]
     around_title = set(page.title_path)
     for elements in (page.articles, page.mains):
         if titled := next((element for element in elements if element in around_title), None):

@@ -21,6 +21,8 @@ ARTICLE = ["A title", LONG, "Short.", "A heading", OTHER, "The end."]
 BODY = "<h1>{}</h1><p>{}</p><p>{}<h2>{}</h2><p>{}<p>{}".format(*ARTICLE)
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
 KEYWORDS = "cheap flights hotels cars " * 9
+SCRAPS = [LONG, "x", "<", "&#", "&#" + "9" * 5000, "<![x", "<!--", "<a href>", "<p hidden>", "<p/>"]
+TAGS = [f"<{end}{tag}>" for end in ("", "/") for tag in "p a h1 li article main body svg".split()]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article>{BODY}
@@ -28,7 +30,8 @@ LAYOUTS = {
         </main><form><p>{NOISE}</p></form><footer>{NOISE}</footer>""",
     "named": f"""<div id='siteHeader'>{NOISE}</div><div class='cookie-notice'>{NOISE}</div>
         <div class='page has-sidebar'>{BODY}<div class='ad'>{NOISE}</div>
-        <div id='comments'><article><p>{NOISE}</article></div></div><div role='contentinfo'>Bye</div>""",
+        <div id='comments'><article><p>{NOISE}</article></div></div>
+        <div role='contentinfo'>Bye</div>""",
     "unnamed": f"""<div>{MENU}</div><div>Sign in</div><div>{BODY}</div><div>{KEYWORDS}</div>
         <div><h3>Readers say</h3><p>{NOISE}</p></div><div>&copy; Someone</div>""",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{KEYWORDS}<tr><td>Imprint</table>",
@@ -60,28 +63,28 @@ def test_short_blocks_inherit_from_their_nearest_decided_neighbours():
 def test_text_is_decoded_and_spaced_but_not_otherwise_changed():
     page = """<article><header><h1><a href='/'>Caf&eacute;</a></h1><p>Monday</p></header>
         <p> un<b>broken</b>&nbsp;&amp;lt; &#x1F600;<br>next\n\tline <!-- no --><style>p {}</style>
-        <span class='ad'>Buy!</span>and <a href='/'>a link</a><i hidden>unseen</i></p>1 < 2</article>"""
-    assert main_blocks(page) == ["Café", "unbroken &lt; \N{GRINNING FACE} next line and a link", "1 < 2"]
+        <span class='ad'>Buy!</span>and <a href='/'>a link</a><i hidden>unseen</i></p>
+        1 < 2</article>"""
+    paragraph = "unbroken &lt; \N{GRINNING FACE} next line and a link"
+    assert main_blocks(page) == ["Café", paragraph, "1 < 2"]
+
+
+def test_a_list_of_links_within_an_article_takes_only_its_heading_along():
+    page = f"<article><p>{LONG}<ul><li>An item</ul><h3>See also</h3>{MENU}<p>Last.</article>"
+    assert main_blocks(page) == [LONG, "An item", "Last."]
 
 
 @settings(max_examples=300, deadline=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            [LONG, "x", "<", "&#", "&#" + "9" * 5000, "<![x", "<!--", "<a href>", "<p hidden>", "<br/>"]
-            + [f"<{end}{tag}>" for end in ("", "/") for tag in "p a h1 li article main body svg".split()]
-        )
-    )
-)
+@given(st.lists(st.sampled_from(SCRAPS + TAGS)))
 def test_no_markup_is_too_broken(pieces):
     assert all(block == " ".join(block.split()) != "" for block in main_blocks("".join(pieces)))
 
 
 def test_odd_pages(spark):
-    many = f"<p>{LONG}" * 4000
-    texts = {None: "", "": "", MENU: "", many: " ".join([LONG] * 4000), "<div>" * 50_000 + LONG: LONG}
+    many, deep = f"<p>{LONG}" * 4000, "<div>" * 50_000 + LONG
+    texts = {None: "", "": "", MENU: "", many: " ".join([LONG] * 4000), deep: LONG}
     rows = [(n or None, None, page) for n, page in enumerate(texts)] * 2
-    pages = with_clashing_columns(local_table(spark, rows, PAGE_SCHEMA)).selectExpr("*", "1 AS text")
+    pages = with_clashing_columns(local_table(spark, rows, PAGE_SCHEMA)).selectExpr("*", "1 text")
     extracted = extract_main_text(pages)
     assert extracted.columns == [*pages.columns, "n_blocks"]
     assert_same_rows(extracted.select("page_id", "text"), [(n, texts[page]) for n, _, page in rows])
