@@ -23,7 +23,7 @@ class Bm25Index:
     threshold means the same for short and long entries.
     """
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, block_postings: int = BLOCK_POSTINGS):
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, block_size: int = BLOCK_POSTINGS):
         by_term = np.argsort(terms, kind="stable")
         terms, entries = terms[by_term], owners(lengths)[by_term]
         postings = np.flatnonzero(run_starts(terms) | run_starts(entries))
@@ -36,8 +36,8 @@ class Bm25Index:
         weights = np.repeat(rarity, n_postings) * frequencies * (K1 + 1) / (frequencies + damping)
         self.weights = weights / np.bincount(self.entries, weights)[self.entries]
 
-        n_blocks = -(-n_postings // block_postings)
-        starts = np.repeat(self.term_offsets[:-1], n_blocks) + block_postings * ranges(0, n_blocks)
+        n_blocks = -(-n_postings // block_size)
+        starts = np.repeat(self.term_offsets[:-1], n_blocks) + block_size * ranges(0, n_blocks)
         self.block_offsets = offsets_of(n_blocks)
         self.block_maxima = np.maximum.reduceat(self.weights, starts)
         self.block_last_entries = np.maximum.reduceat(self.entries, starts)
@@ -61,7 +61,7 @@ class Bm25Index:
         while True:
             cursors.sort(key=attrgetter("entry"))
             bounds = accumulate(cursor.maximum for cursor in cursors)
-            reaching = (cursor.entry for cursor, bound in zip(cursors, bounds) if bound >= threshold)
+            reaching = (c.entry for c, bound in zip(cursors, bounds) if bound >= threshold)
             if (pivot := next(reaching, math.inf)) == math.inf:
                 return
             leading = [cursor for cursor in cursors if cursor.entry <= pivot]

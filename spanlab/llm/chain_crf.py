@@ -36,13 +36,13 @@ class ChainCrf(NamedTuple):
         is_last[offsets[1:][np.diff(offsets) > 0] - 1] = True
         pairs = np.flatnonzero(~is_last)
         left, right = forward[pairs], backward[pairs + 1]
-        agreement = _sigmoid(self.coupling + np.logaddexp(0, left + right) - np.logaddexp(left, right))
+        agreeing_odds = self.coupling + np.logaddexp(0, left + right) - np.logaddexp(left, right)
         n_agreeing = np.count_nonzero(labels[pairs] == labels[pairs + 1])
         log_partition = np.logaddexp(forward, np.where(is_last, 0, self.coupling)).sum()
         errors = _sigmoid(forward + backward - potentials) - labels
         return (
             log_partition - potentials @ labels - self.coupling * n_agreeing,
-            np.append(errors @ features, agreement.sum() - n_agreeing),
+            np.append(errors @ features, _sigmoid(agreeing_odds).sum() - n_agreeing),
         )
 
 

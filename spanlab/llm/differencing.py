@@ -21,7 +21,10 @@ def partition(sizes: Sequence[int], loads: Sequence[float]) -> list[int]:
     while len(heap) > 1:
         _, serial, one = heapq.heappop(heap)
         opposed = zip(one, reversed(heap[0][2]))
-        bins = [(a + b, left if right is None else (left, right)) for (a, left), (b, right) in opposed]
+        bins = [
+            (size + other_size, content if other is None else (content, other))
+            for (size, content), (other_size, other) in opposed
+        ]
         bins.sort(key=itemgetter(0))
         heapq.heapreplace(heap, (bins[0][0] - bins[-1][0], serial, bins))
 

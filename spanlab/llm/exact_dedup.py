@@ -29,7 +29,7 @@ MAX_AMBIGUOUS_IDS = 2**20
 
 @dataclass(frozen=True)
 class Chunker:
-    """After ``min_bytes``, a chunk goes on for ``gap_bytes`` on average, but not past ``max_bytes``."""
+    """After ``min_bytes``, a chunk goes on for ``gap_bytes`` on average, up to ``max_bytes``."""
 
     min_bytes: int = 256
     gap_bytes: int = 1024

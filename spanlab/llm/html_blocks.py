@@ -13,7 +13,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hr legend li main menu nav ol p pre section summary table
     td th tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSEEN_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
@@ -27,10 +29,10 @@ BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer foot footer login menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe tags toolbar widget""".split()
+    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright disclaimer foot footer login menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sharing sidebar
+    signup social sponsor sponsored subscribe tags toolbar widget""".split()
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())

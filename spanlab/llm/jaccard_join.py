@@ -203,7 +203,8 @@ def _paired_cells(crowds: DataFrame) -> DataFrame:
     """
     components = crowds.groupBy("host", "component_id").count()
     largest = components.groupBy("host").agg(
-        F.sum("count").alias("n"), F.expr("max(struct(count, component_id)).component_id AS largest")
+        F.sum("count").alias("n"),
+        F.expr("max(struct(count, component_id)).component_id AS largest"),
     )
     members = materialize(lookup(crowds, largest, "host", count="n"))
     cells = members.groupBy("host").agg(

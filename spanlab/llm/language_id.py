@@ -51,7 +51,8 @@ class Subwords:
         example[self.tokens] = np.arange(len(self.tokens))
         n_starts = words.ends[example] - words.starts[example] + 1
         starts = ranges(words.starts[example] - 1, n_starts)
-        following = bytes_at(words.data, starts, np.repeat(words.ends[example], n_starts) + 1 - starts)
+        ends = np.repeat(words.ends[example] + 1, n_starts)
+        following = bytes_at(words.data, starts, ends - starts)
         masks = np.array([2 ** (8 * length) - 1 for length in SUBWORD_BYTES], np.uint64)
         hashes = (following[:, None] & masks) * GOLDEN >> (64 - BUCKET_BITS)
         self.buckets, self.sizes = hashes.view(np.intp).reshape(-1), n_starts * len(masks)
@@ -72,7 +73,8 @@ class Subwords:
         starts = self.text_offsets[texts] + random.integers(available - lengths + 1)
         words = self.tokens[ranges(starts, lengths)]
         sizes = self.sizes[words]
-        return self.buckets[ranges(self.word_offsets[words], sizes)], run_sums(sizes, offsets_of(lengths))
+        buckets = self.buckets[ranges(self.word_offsets[words], sizes)]
+        return buckets, run_sums(sizes, offsets_of(lengths))
 
 
 class LanguageIdentifier(NamedTuple):

@@ -40,7 +40,7 @@ _PLAN_SCHEMA = "source string, number int, source_size long, target double, epoc
 
 
 class Recipe(NamedTuple):
-    """The mix has ``budget`` times the corpus's words, and no source more than ``max_epochs`` times.
+    """The mix has ``budget`` times the corpus's words, and ``max_epochs`` at most of a source.
 
     ``weights`` maps sources to weights, where an unnamed source weighs nothing. Or it is a list,
     dealt over and over to the sources in code point order, with the null source last.
@@ -52,7 +52,9 @@ class Recipe(NamedTuple):
     seed: int = defaults.SEED
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None
+) -> DataFrame:
     """Add ``size`` in words, ``source_size``, the source's ``target``, ``copies`` and ``taken``.
 
     A source's taken words miss its target by at most half a document. ``quality`` is a positive
@@ -73,7 +75,9 @@ def mix_sources(
     return planned.withColumn(name := unused_name(), repeats).drop(name, *working)
 
 
-def source_targets(sizes: Sequence[int], weights: Sequence[float], recipe: Recipe) -> list[Fraction]:
+def source_targets(
+    sizes: Sequence[int], weights: Sequence[float], recipe: Recipe
+) -> list[Fraction]:
     """Share the budget by weight; what a source cannot supply is shared among the others."""
     if not all(0 <= value < math.inf for value in (*weights, recipe.budget, recipe.max_epochs)):
         raise ValueError("weights, budget and max_epochs must be finite and not negative")
@@ -103,11 +107,11 @@ def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _with_plan(
     docs: DataFrame, recipe: Recipe, quality: Column | None
 ) -> tuple[DataFrame, Column, list[str]]:
-    """The rows with working columns, each row's plan as a struct, and the working columns' names."""
+    """The rows with working columns, a row's plan as a struct, and those columns' names."""
     spark, own, shared = docs.sparkSession, unused_name(), unused_name()
     docs = spread(docs).withColumn(own, from_text("text", measure, "size long, quality double"))
-    weight = F.nanvl((F.col(own)["quality"] if quality is None else quality).cast("double"), F.lit(0))
-    weight = F.least(F.greatest(weight, F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY))
+    weight = F.col(own)["quality"] if quality is None else quality.cast("double")
+    weight = F.least(F.greatest(F.nanvl(weight, F.lit(0)), F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY))
     log_key = F.log(-F.log(uniform(recipe.seed, "doc_id", "text")) / weight)
     size, source = F.col(own)["size"], F.col("source").cast("string")
 
@@ -116,9 +120,9 @@ def _with_plan(
         sources = _plan_sources(keyed, recipe)
         cut_offs = _cut_offs(keyed, local_table(spark, sources, _PLAN_SCHEMA))
     rows = [(*planned, cut_offs.get(number, -math.inf)) for number, planned in enumerate(sources)]
-    plans = local_table(spark, rows, f"{_PLAN_SCHEMA}, cut_off double").select(F.struct("*").alias(shared))
+    plans = local_table(spark, rows, f"{_PLAN_SCHEMA}, cut_off double")
+    plans, of_source = F.broadcast(plans.select(F.struct("*").alias(shared))), F.col(shared)
 
-    of_source = F.col(shared)
     copies = of_source["epochs"] + (log_key <= of_source["cut_off"]).cast("int")
     plan = F.struct(
         size.alias("size"),
@@ -127,11 +131,12 @@ def _with_plan(
         copies.alias("copies"),
         (copies * size).alias("taken"),
     )
-    return docs.join(F.broadcast(plans), source.eqNullSafe(of_source["source"])), plan, [own, shared]
+    return docs.join(plans, source.eqNullSafe(of_source["source"])), plan, [own, shared]
 
 
 def _plan_sources(keyed: DataFrame, recipe: Recipe) -> list[tuple]:
-    totals = dict(collect_at_most(keyed.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources"))
+    by_source = keyed.groupBy("source").agg(F.sum("size"))
+    totals = dict(collect_at_most(by_source, MAX_SOURCES, "sources"))
     sources = sorted(totals, key=lambda source: (source is None, source))
     sizes = [totals[source] for source in sources]
     if isinstance(recipe.weights, Mapping):
@@ -156,5 +161,6 @@ def _cut_offs(keyed: DataFrame, plans: DataFrame) -> dict[int, float]:
         .agg(F.sum("size").alias("size"))
         .withColumn("band", F.floor(F.col("log_key") * n_bands))
     )
-    taken = with_total_before(draws, "number", ["log_key"], "size").where("before + size / 2 <= rest")
+    summed = with_total_before(draws, "number", ["log_key"], "size")
+    taken = summed.where("before + size / 2 <= rest")
     return dict(taken.groupBy("number").agg(F.max("log_key")).collect())

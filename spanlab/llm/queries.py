@@ -92,7 +92,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read(spark, sf_dir, "documents"), in_fold(0, 5)
     model = fit_quality_model(docs, read(spark, sf_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
-    return with_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = with_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,9 +101,8 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents").selectExpr(
         "doc_id", "text", "crc32(binary(coalesce(text, ''))) AS text_crc32"
     )
-    return assign_shards(docs).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return assign_shards(docs).selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, group: Column | None = No
         groups = pieces.groupBy("group").agg(F.sum("size").alias("size"), F.expr("count(*) n"))
         placed = balance_groups(materialize(groups), n_shards).drop("size")
         pieces = materialize(lookup(pieces, placed, "group", count="n").drop("group", "size"))
-        band_bits = task_count(spark).bit_length()
-        ordered = pieces.selectExpr("*", "xxhash64(piece) AS draw", f"draw >> {64 - band_bits} AS band")
+        band = f"draw >> {64 - task_count(spark).bit_length()} AS band"
+        ordered = pieces.selectExpr("*", "xxhash64(piece) AS draw", band)
         slots = with_total_before(ordered, "shard", ["draw", "piece"], "n_rows")
         slots = keep(slots.select("piece", "shard", "before")).toDF(key, shard, first_slot)
 

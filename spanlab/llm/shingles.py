@@ -66,5 +66,6 @@ class Shingler:
             for other, overlap in zip(others[similar], overlaps[similar]):
                 if components[other] != components[one]:
                     components[components == components[other]] = components[one]
-                    links.append((doc_ids[one], doc_ids[other], overlap / (totals[other] - overlap)))
-        return pa.Table.from_pylist([dict(zip(_LINK_SCHEMA.names, link)) for link in links], _LINK_SCHEMA)
+                    link = doc_ids[one], doc_ids[other], overlap / (totals[other] - overlap)
+                    links.append(dict(zip(_LINK_SCHEMA.names, link)))
+        return pa.Table.from_pylist(links, _LINK_SCHEMA)

@@ -69,7 +69,7 @@ def write_archives(
     """Write a record per row into a new or empty folder, and return the ``index`` beside the files.
 
     The index has each record's ``page_id``, ``file``, ``offset`` and ``length``. Of equal payloads
-    of ``min_revisit_bytes`` or more, that with the smallest ``page_id`` is a response and the others
+    of ``min_revisit_bytes`` or more, that with the smallest id is a response and the others
     revisit it. Repeats of that id, and rows without an id, are responses too. A null html is an
     empty payload, a null url is ``about:blank``, and an empty table gives just an empty index.
 
@@ -86,16 +86,17 @@ def write_archives(
     dictionary = _sample_dictionary(pages, date, settings)
 
     may_repeat = f"page_id IS NOT NULL AND length(payload) >= {settings.min_revisit_bytes}"
-    keyed = spread(pages).selectExpr("*", f"if({may_repeat}, unhex(sha2(payload, 256)), NULL) digest")
+    digest = f"if({may_repeat}, unhex(sha2(payload, 256)), NULL) AS digest"
+    keyed = spread(pages).selectExpr("*", digest)
     with temporary_tables(spark):
         repeated = materialize(
             keyed.groupBy("digest")
             .agg(F.expr("min(struct(page_id, url)) AS original"), F.expr("count(digest) AS n"))
             .where("n > 1")
         )
-        records = lookup(keyed, repeated, "digest", how="left", count="n").selectExpr(
-            "page_id", "url", "payload", "if(original.page_id < page_id, original, NULL) AS original"
-        )
+        original = "if(original.page_id < page_id, original, NULL) AS original"
+        records = lookup(keyed, repeated, "digest", how="left", count="n")
+        records = records.selectExpr(*pages.columns, original)
         write = partial(_write_file, qualified_uri(spark, folder), dictionary, date, settings.level)
         return write_table(records.mapInArrow(write, from_arrow_schema(_INDEX)), folder, "index")
 
@@ -106,8 +107,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has no ``payload``. Its ``payload_bytes`` and ``payload_digest`` are those of the full
     payload, which the record ``refers_to_record`` of the page ``refers_to`` holds.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    return files.select("_metadata.file_path").mapInArrow(_read_files, from_arrow_schema(_RECORD))
+    reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    paths = reader.format("binaryFile").load(folder).select("_metadata.file_path")
+    return paths.mapInArrow(_read_files, from_arrow_schema(_RECORD))
 
 
 def _sample_dictionary(pages: DataFrame, date: str, settings: ArchiveSettings) -> bytes:

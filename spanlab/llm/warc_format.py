@@ -18,7 +18,7 @@ SUFFIX = ".warc.zst"
 DICTIONARY_FRAME_MAGIC = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 BLANK_LINE = b"\r\n\r\n"
 # The dictionary trainer refuses fewer samples than about this.
 MIN_SAMPLES = 16
@@ -32,7 +32,7 @@ def format_record(
 ) -> bytes:
     """A response, or a revisit of the ``page_id`` and ``url`` in ``original``, without payload."""
     digest = hashlib.sha256(payload).hexdigest()
-    block = HTTP_HEAD % len(payload) + (b"" if original else payload)
+    block = HTTP_HEAD % len(payload) + BLANK_LINE + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest),

@@ -116,4 +116,5 @@ def text_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     padded_counts = np.where(counts > 0, np.maximum(counts, n), 0)
     padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padded_counts - counts), 0)
     n_runs = np.maximum(padded_counts - n + 1, 0)
-    return ngram_hashes(padded, n)[ranges(offsets_of(padded_counts)[:-1], n_runs)], offsets_of(n_runs)
+    starts = ranges(offsets_of(padded_counts)[:-1], n_runs)
+    return ngram_hashes(padded, n)[starts], offsets_of(n_runs)

@@ -57,7 +57,8 @@ def test_wand_returns_exactly_the_entries_above_the_threshold(entries, query, th
 def test_a_quotation_is_found_whole_at_every_offset(n_words):
     rng = random.Random(14)
     item = {"item_id": 7, "question": prose(rng, n_words - 2), "answer": prose(rng, 2)}
-    texts = [f"{prose(rng, n)} {item['question']} {item['answer']} {prose(rng, n % 3)}" for n in range(140)]
+    quotation = f"{item['question']} {item['answer']}"
+    texts = [f"{prose(rng, n)} {quotation} {prose(rng, n % 3)}" for n in range(140)]
     (leaks,) = ItemIndex(pa.Table.from_pylist([item]), LeakRule()).leaks(pa.array(texts))
     assert leaks == [[pytest.approx((7, 1, 1, 1))]] * len(texts)
 
@@ -80,7 +81,7 @@ def test_planted_quotations_are_found_and_nothing_else(spark, monkeypatch, index
         7: ([], " ".join(rng.sample(whole[7].split(), 42))),
         8: ([], " ".join(whole[8].split()[:7])),
     } | {n: ([], "") for n in range(9, 200)}
-    rows = [(n, f"{prose(rng, 90, 'de')} {text} {prose(rng, 9)}") for n, (_, text) in planted.items()]
+    rows = [(n, f"{prose(rng, 90, 'de')} {planted[n][1]} {prose(rng, 9)}") for n in planted]
     docs = documents(spark, rows + odd_documents())
     items = with_clashing_columns(local_table(spark, items, ITEM_SCHEMA))
 

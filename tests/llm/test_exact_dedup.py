@@ -13,7 +13,7 @@ from tests.llm.corpora import assert_matches_sql, documents, odd_documents, pros
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize("chunker", [Chunker(), Chunker(8, 16, 64, id_bytes=1)], ids=["", "colliding"])
+@pytest.mark.parametrize("chunker", [Chunker(), Chunker(8, 16, 64, id_bytes=1)])
 def test_groups_are_those_of_identical_texts(spark, chunker):
     rng = random.Random(2)
     one, other = prose(rng, 900), prose(rng, 900)
@@ -22,7 +22,7 @@ def test_groups_are_those_of_identical_texts(spark, chunker):
     rows = [(n, rng.choice(texts)) for n in range(600)] + list(enumerate(alike * 2, 600))
     rows += [(n, other) for n in range(700, 1000)] + [(None, other)] + odd_documents()
     groups = defaultdict(list)
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is not None, row[0]), reverse=True):
+    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is not None, row[0]))[::-1]:
         groups[text or ""].append(doc_id)
     expected = [
         (doc_id, ids[0], len(ids), n == 0, hashlib.sha256(text.encode()).hexdigest())

@@ -23,7 +23,8 @@ def reshared(sizes: list[int], weights: list[int]) -> list[float]:
     while True:
         budget = 1.5 * sum(sizes) - sum(2 * sizes[n] for n in full)
         weight = sum(weight for n, weight in enumerate(weights) if n not in full)
-        targets = [2 * size if n in full else budget * weights[n] / weight for n, size in enumerate(sizes)]
+        shares = [budget * own / weight for own in weights]
+        targets = [2 * size if n in full else shares[n] for n, size in enumerate(sizes)]
         if not (above := {n for n, size in enumerate(sizes) if targets[n] > 2 * size}):
             return targets
         full |= above
@@ -54,12 +55,13 @@ def test_targets_equal_those_of_repeated_resharing(sources):
 
 def test_a_hot_source_and_odd_rows(spark):
     rng = random.Random(18)
-    sources = ["hot"] * 5 + ["Z", "a", "é", "\N{GRINNING FACE}", "￮", None]
+    sources = ["hot"] * 5 + ["Z", "a", "é", "\N{GRINNING FACE}", "\uffee", None]
     rows = [(n, prose(rng, rng.randint(1, 900)), "en", rng.choice(sources)) for n in range(900)]
     rows += [*odd_documents(), (8000, None, None, "silent")]
     docs = documents(spark, rows)
     planned = plan_mix(docs).collect()
-    assert_same_rows([(*row[:4], row.size) for row in planned], [(*r, len(words_of(r[1]))) for r in rows])
+    sized = [(*row, len(words_of(row[1]))) for row in rows]
+    assert_same_rows([(*row[:4], row.size) for row in planned], sized)
     assert_mixed(planned)
 
     mixed = mix_sources(documents(spark, rows[::-1]))
@@ -70,9 +72,10 @@ def test_a_hot_source_and_odd_rows(spark):
 
 def test_the_fraction_is_the_start_of_the_order_by_exponential_key(spark):
     rows = [(n, "word " * (1 + n % 7), "en", "web" if n < 3000 else "unnamed") for n in range(3100)]
-    docs, quality = documents(spark, rows), F.expr("array(1, 4, NULL, double('nan'))[int(doc_id % 4)]")
+    docs = documents(spark, rows).withColumn("u", uniform(5, "doc_id", "text"))
+    quality = F.expr("array(1, 4, NULL, double('nan'))[int(doc_id % 4)]")
     recipe = Recipe({"web": 1, "absent": 9}, budget=1.1, seed=5)
-    planned = plan_mix(docs, recipe, quality).withColumn("u", uniform(5, "doc_id", "text")).collect()
+    planned = plan_mix(docs, recipe, quality).collect()
     assert {row.copies for row in planned if row.source == "unnamed"} == {0}
 
     web = [row for row in planned if row.source == "web"]
@@ -86,7 +89,8 @@ def test_the_fraction_is_the_start_of_the_order_by_exponential_key(spark):
 
 def test_prose_outweighs_junk():
     # The junk is made up for the test.
-    sizes, qualities = measure(pa.array(["Plain words here", "here here here here", "a$$$ b###", None]))
+    texts = ["Plain words here", "here here here here", "a$$$ b###", None]
+    sizes, qualities = measure(pa.array(texts))
     assert sizes.tolist() == [3, 4, 2, 0] and qualities.tolist() == [1, 0.25, 0.25, 0]
 
 

@@ -66,9 +66,11 @@ def test_odd_rows_keep_their_columns_and_groups_stay_whole(spark):
     rows = [(n, "t" * (n % 40), "en", f"source {n % 7}") for n in range(200)] + odd_documents()
     docs = documents(spark, rows)
     placed = assign_shards(docs, 5).collect()
-    assert_same_rows([(*row[:4], row.size) for row in placed], [(*row, len((row[1] or "").encode()) + 1) for row in rows])
+    sized = [(*row, len((row[1] or "").encode()) + 1) for row in rows]
+    assert_same_rows([(*row[:4], row.size) for row in placed], sized)
     assert all(placed[0][name] == name for name in set(CLASHING) - {"size", "shard", "slot"})
-    assert len({(row.text or "", row.shard) for row in placed}) == len({row[1] or "" for row in rows})
+    texts = {row[1] or "" for row in rows}
+    assert len({(row.text or "", row.shard) for row in placed}) == len(texts)
     assert len(loads_of(placed)) == 5
     assert_same_rows(assign_shards(documents(spark, rows[::-1]), 5), placed)
 

@@ -23,7 +23,8 @@ def pages_of(spark, rows: list[tuple]):
 
 def test_pages_come_back_exactly_although_every_task_fails_once(spark, tmp_path):
     hot, tricky = prose(random.Random(20), 50), "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0é"
-    htmls = [None, "", tricky, "x" * 99, "x" * 99, "é" * 50, "é" * 50, "long " * 10**6, *[hot] * 900]
+    htmls = [None, "", tricky, "x" * 99, "x" * 99, "é" * 50, "é" * 50, "long " * 10**6]
+    htmls += [hot] * 900
     rows = [(n, f"https://example.org/{n}?q=%20", page) for n, page in enumerate(htmls)]
     rows += [rows[8], rows[9], (None, None, hot), (-1, "https://example.org/a b\r\né", "small")]
     folder = str(tmp_path / "arch ives%")
@@ -46,8 +47,8 @@ def test_pages_come_back_exactly_although_every_task_fails_once(spark, tmp_path)
 
 def test_the_dictionary_leads_and_each_record_is_a_frame_of_its_own(spark, tmp_path):
     rng = random.Random(21)
-    menu = prose(rng, 200)
-    rows = [(n, f"https://example.org/{n}", f"<nav>{menu}</nav>{prose(rng, 30)}") for n in range(300)]
+    menu = f"<nav>{prose(rng, 200)}</nav>"
+    rows = [(n, f"https://example.org/{n}", menu + prose(rng, 30)) for n in range(300)]
     index = write_archives(pages_of(spark, rows), str(tmp_path), datetime(2024, 3, 1, tzinfo=UTC))
     entries = index.collect()
     assert len(entries) == len(rows)
