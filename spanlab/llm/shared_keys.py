@@ -1,7 +1,7 @@
 """Find out which of very many hashes occur more than once, without a row for each of them.
 
 Tasks send their hashes, sorted and packed, to the owners of equal hash ranges. A hash that repeats
-within a load is sent to its owner once; its entries, already known to be shared, go together to a
+within a load is sent to its owner only twice; all its entries, known to be shared, go together to a
 task chosen by the load. So a hash that most documents hold burdens no single task.
 
 A load is split at most ``FAN_OUT`` ways. Where that leaves ranges too large, parcels are gathered
@@ -88,8 +88,9 @@ def _split(keys: np.ndarray, doc_ids: np.ndarray, is_shared: np.ndarray, n_range
     """A sorted load as parcels. That of the entries known to be shared has a negative range."""
     packer, draw = Packer(), int(mix(keys + doc_ids.view(np.uint64)).sum()) >> 1
     parcels = [(-1 - draw, keys[is_shared], doc_ids[is_shared])] if is_shared.any() else []
-    firsts = run_starts(keys)
-    keys, doc_ids = keys[firsts], doc_ids[firsts]
+    first_two = run_starts(keys)
+    first_two[1:] |= first_two[:-1]
+    keys, doc_ids = keys[first_two], doc_ids[first_two]
     parcels += [(number, keys[part], doc_ids[part]) for number, part in key_ranges(keys, n_ranges)]
     rows = [
         dict(range=number, draw=draw, keys=packer.pack_sorted(keys), doc_ids=packer.pack(doc_ids))
