@@ -24,6 +24,9 @@ from spanlab.sources.filesystem import temporary_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Compressed text grows several times over in memory, so a higher session threshold is not followed.
 MAX_BROADCAST_BYTES = 16 * 2**20
+# Repetitive essays can grow without limit, so these columns are measured before a broadcast.
+LONG_COLUMNS = frozenset({"essay_text", "essay_ids"})
+MAX_LONG_COLUMN_BYTES = 128 * 2**20
 # How much input is worth a task of its own, and how much Spark gives to one task by default.
 MIN_TASK_BYTES = 128 * 2**10
 MAX_TASK_BYTES = 128 * 2**20
@@ -105,8 +108,7 @@ def write_intermediate(rows: DataFrame, compress: bool = True) -> str:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` are computed from; enormous if Spark does not know it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _inputs(rows))
 
 
 def is_small(table: DataFrame) -> bool:
@@ -115,7 +117,25 @@ def is_small(table: DataFrame) -> bool:
     Spark applies the threshold to an estimate that multiplies the sizes of joined inputs.
     """
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(table) <= min(settings.autoBroadcastJoinThreshold(), MAX_BROADCAST_BYTES)
+    if input_bytes(table) > min(settings.autoBroadcastJoinThreshold(), MAX_BROADCAST_BYTES):
+        return False
+    return LONG_COLUMNS.isdisjoint(table.columns) or _long_bytes(table) <= MAX_LONG_COLUMN_BYTES
+
+
+def _long_bytes(table: DataFrame) -> int:
+    """The uncompressed size of the ``LONG_COLUMNS`` in all that a table is computed from."""
+    spark, total = table.sparkSession, 0
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    for leaf in _inputs(table):
+        rows = DataFrame(datasets.ofRows(spark._jsparkSession, leaf), spark)
+        for name in LONG_COLUMNS.intersection(rows.columns):
+            total += rows.coalesce(1).agg(F.sum(F.octet_length(name))).first()[0] or 0
+    return total
+
+
+def _inputs(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(n) for n in range(leaves.size())]
 
 
 def task_count(spark: SparkSession) -> int:

@@ -39,7 +39,9 @@ HUGE_SHARE = 2**-10
 # Mending ends when so many rounds in a row have brought no improvement.
 PATIENCE = 3
 
-_ESSAY_SCHEMA = "essay_id string, n_rows long, cells array<struct<stratum: long, n: long>>, kfold int"
+_ESSAY_SCHEMA = (
+    "essay_id string, n_rows long, cells array<struct<stratum: long, n: long>>, kfold int"
+)
 
 
 def stratified_group_kfold(
@@ -65,7 +67,8 @@ def stratified_group_kfold(
     require_enough_essays(n_essays, n_folds)
     n_buckets = math.ceil(n_essays / BUCKET_ESSAYS)
     bucket = f"if(n_rows > {HUGE_SHARE * n_rows}, 0, pmod(draw, {n_buckets})) AS bucket"
-    buckets = essays.selectExpr("*", f"xxhash64({seed}, essay_id) AS draw", bucket).groupBy("bucket")
+    draw = f"xxhash64({seed}, essay_id) AS draw"
+    buckets = essays.selectExpr("*", draw, bucket).groupBy("bucket")
     dealt = buckets.applyInArrow(lambda bucket: deal_bucket(bucket, n_folds), _ESSAY_SCHEMA)
     return _mended(materialize(dealt), n_folds).drop("cells")
 
@@ -86,11 +89,12 @@ def _mended(essays: DataFrame, n_folds: int) -> DataFrame:
 
 
 def _count_strata(essays: DataFrame, n_folds: int) -> DataFrame:
-    """Per stratum: its rows ``per_fold``, its ``slack``, and by how many rows a fold exceeds that."""
+    """Per stratum: its rows ``per_fold``, its ``slack``, and the ``excess`` of rows beyond that."""
     per_fold = ", ".join(f"sum(per_fold[{fold}])" for fold in range(n_folds))
     sizes = "sort_array(flatten(collect_list(array_repeat(n, int(least(n_essays, 2))))), false)"
+    share = f"if(stratum = {ALL_ROWS}, {TOTAL_SLACK}, {STRATUM_SLACK})"
     slack = f"""if(sizes[0] * {n_folds} > {LOPSIDED_ABOVE} * total, {LOPSIDED_SLACK} * total,
-        if(stratum = {ALL_ROWS}, {TOTAL_SLACK}, {STRATUM_SLACK}) * due + {ESSAY_SLACK} * get(sizes, 1))"""
+        {share} * due + {ESSAY_SLACK} * get(sizes, 1))"""
     gap = "greatest(array_max(per_fold) - due, due - array_min(per_fold))"
     return (
         essays.selectExpr("kfold", "inline(cells)")

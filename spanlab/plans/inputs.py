@@ -85,9 +85,11 @@ def deal_corpus(
 def load_fold_file(
     spark: SparkSession, fold_file: str, essay_folder: str, output_folder: str, strict: bool = False
 ) -> FoldedCorpus:
-    """The spans and folds of a fold file; spans that are unusable or lack a fold are quarantined."""
+    """The corpus of a fold file; spans that are unusable or lack a fold are quarantined."""
     folded = materialize(read_folds(spark, fold_file))
-    folds, essays = run_together(lambda: fold_table(folded), lambda: load_essays(folded, essay_folder))
+    folds, essays = run_together(
+        lambda: fold_table(folded), lambda: load_essays(folded, essay_folder)
+    )
     reason = F.expr("coalesce(reason, if(kfold >= 0, NULL, 'no_fold'))")
     screened = Screened(screen_spans(folded, essays).rows.withColumn("reason", reason))
     quarantine(screened, output_folder, f"{QUARANTINE}/train", strict)

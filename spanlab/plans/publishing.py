@@ -33,7 +33,8 @@ def publish_fold_scores(
         lambda: quarantine(screened, output_folder, f"{QUARANTINE}/scores"),
         lambda: csv_files.write_fold_predictions(current, output_folder),
     )
-    emptied = [fold for fold in (has_scores if folds is None else folds) if not has_scores.get(fold)]
+    published = has_scores if folds is None else folds
+    emptied = [fold for fold in published if not has_scores.get(fold)]
     csv_files.write_empty_fold_predictions(scores.sparkSession, output_folder, emptied)
     return csv_files.read_fold_predictions(scores.sparkSession, output_folder)
 

@@ -42,8 +42,8 @@ def pair_arrivals(
     def apply_batch(batch: DataFrame, version: int) -> None:
         new_spans = batch.where("is_span").select(*UNLABELLED_COLUMNS)
         new_essays = batch.where("NOT is_span").select("essay_id", "essay_text")
-        released = filter_by_keys(early.read(version, near=new_essays), new_essays.select("essay_id"))
-        ready = new_spans.unionByName(released)
+        new_ids = new_essays.select("essay_id")
+        ready = new_spans.unionByName(filter_by_keys(early.read(version, near=new_ids), new_ids))
         known = essays_named_by(ready, new_essays.union(landed.read(version, near=new_spans)))
         unpaired = screen_spans(ready, known).rejected
         run_together(

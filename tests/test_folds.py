@@ -134,6 +134,6 @@ def test_a_stratum_for_every_row(spark):
 def test_every_one_of_many_strata_is_balanced(spark, monkeypatch, essay_rows, bucket_essays):
     monkeypatch.setattr(stratified_folds, "BUCKET_ESSAYS", bucket_essays)
     kinds = random.Random(5).sample(range(400), 24_000, counts=[60] * 400)
-    rows = [(str(n), str(n // essay_rows), "", str(kind), "Adequate") for n, kind in enumerate(kinds)]
+    rows = [(str(n), str(n // essay_rows), "", str(k), "Adequate") for n, k in enumerate(kinds)]
     folds = folds_of(stratified_group_kfold(span_table(spark, rows)))
     plain.assert_stratified([dict(zip(SPAN_COLUMNS, row)) for row in rows], folds)

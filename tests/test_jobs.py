@@ -203,7 +203,7 @@ def test_a_fold_without_valid_scores_is_emptied_and_an_empty_id_survives(spark,
     renamed = next(row[1] for row in published if row[0] == 0)
     publish_fold_scores(scores.replace(renamed, "", "discourse_id"), str(tmp_path))
     invalid = scores.where("fold = 1").withColumn("adequate", -1 - scores.adequate**2)
-    expected = [(row[0], row[1] * (row[1] != renamed), *row[2:]) for row in published if row[0] != 1]
+    expected = [(k, "" if key == renamed else key, *rest) for k, key, *rest in published if k != 1]
     assert_same_rows(publish_fold_scores(invalid, str(tmp_path)), expected)
     emptied = publish_fold_scores(invalid, str(tmp_path), folds=[0])
     assert_same_rows(emptied, [row for row in expected if row[0] != 0])

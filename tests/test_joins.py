@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spanlab import execution
+from spanlab.execution import is_small, materialize
 from spanlab.operators.joins import filter_by_keys, lookup
 from tests.support import LARGE_TABLES, assert_same_rows, physical_plan, spark_settings
 
@@ -57,3 +59,12 @@ def test_few_keys_from_a_large_input_filter_without_a_shuffle(spark, essays):
         kept = filter_by_keys(essays, keys)
         assert "hashpartitioning" not in physical_plan(kept)
         assert_same_rows(kept, [(0, 0), (1, 2), (2, 4)])
+
+
+def test_essays_that_swell_in_memory_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_LONG_COLUMN_BYTES", 10**6)
+    essays = spark.range(200).selectExpr("id AS essay_id", "repeat('word ', 2000) AS essay_text")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        stored = materialize(essays)
+        assert is_small(stored.select("essay_id")) and not is_small(stored)
+        assert is_small(materialize(essays.limit(50)))

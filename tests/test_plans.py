@@ -65,7 +65,7 @@ def test_repeated_texts_are_joined_back_in_one_scan(spark, awkward, query):
     assert len(re.findall(r"FileScan parquet \[[^]]*discourse_text", plan)) == 1
 
 
-def test_the_fold_file_shuffles_texts_only_to_count_and_to_sort(spark, small, tmp_path, monkeypatch):
+def test_fold_file_texts_move_only_to_be_counted_and_sorted(spark, small, tmp_path, monkeypatch):
     plans, write_folds = [], fold_file.write_folds
 
     def recording_write(rows, folder: str) -> str:

@@ -80,7 +80,8 @@ def test_early_stopped_fit(spark, medium):
     assert [row[:2] for row in rows] == [(n + 1, len(valid)) for n in range(len(rows))]
     best, misses = None, 0
     for row in rows:
-        assert misses < 5 and row.improved == (not best or row.valid_loss <= best.valid_loss - 0.001)
+        assert misses < 5
+        assert row.improved == (not best or row.valid_loss <= best.valid_loss - 0.001)
         best, misses = (row, 0) if row.improved else (best, misses + 1)
     assert misses == 5 and [row for row in rows if row.kept] == [best]
     assert best.valid_loss < 0.95 * plain.share_loss(train, valid)
@@ -125,7 +126,7 @@ def test_a_failed_save_keeps_the_previous_checkpoint(spark, run, tmp_path, monke
 
 
 def test_training_takes_its_folds_from_a_fold_file(spark, awkward, tmp_path):
-    folds = {essay: 3 * (fold % 2) if fold else -1 for essay, fold in plain.essay_folds(awkward).items()}
+    folds = {essay: [-1, 3, 0, 3, 0][fold] for essay, fold in plain.essay_folds(awkward).items()}
     rows = [(*span.values(), folds.get(span["essay_id"], -1)) for span in awkward["train_spans"]]
     header, essays = [*SPAN_COLUMNS, "kfold"], f"{awkward.folder}/train_essays.parquet"
     fold_file = write_csv_file(tmp_path / "folds.csv", header, rows)
@@ -189,7 +190,8 @@ def test_held_out_rows_do_not_move_the_weights(spark, run, tmp_path, monkeypatch
             record_check(model, checkpoint)
 
         monkeypatch.setattr(early_stopping, "record_check", recording_check)
-        fit_classifier(features, [2], ModelStore(spark, str(folder)), ClassifierSettings(min_gain=9))
+        store = ModelStore(spark, str(folder))
+        fit_classifier(features, [2], store, ClassifierSettings(min_gain=9))
         return checked[3]
 
     features = spark.read.parquet(f"{run.output}/samples")
