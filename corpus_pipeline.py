@@ -5,6 +5,9 @@ works on all that the stage before it kept. All but the last return their input'
 unchanged, extra ones included. An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import materialize, temporary_tables
@@ -14,6 +17,7 @@ from spanlab.llm.language_id import drop_unidentified, fit_language_identifier
 from spanlab.llm.mixing import mix_sources
 from spanlab.llm.queries import read
 from spanlab.llm.sharding import assign_shards
+from spanlab.session import session_builder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write each shard, in the order of its slots, to a folder of its own."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("table_folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_folder", help="a new folder for shard=0 to shard=15")
+    options = parser.parse_args(argv)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    with temporary_tables(spark):
+        shards = run(spark, options.table_folder).orderBy("shard", "slot")
+        shards.write.partitionBy("shard").parquet(options.output_folder)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -47,8 +48,11 @@ def test_an_empty_table_passes_through(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
-def test_the_sample_corpus(spark, small):
-    rows = corpus_pipeline.run(spark, small.folder).collect()
+def test_the_sample_corpus_from_the_command_line(spark, small, tmp_path):
+    corpus_pipeline.main([small.folder, str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
+    slots = pq.read_table(tmp_path / "shards" / "shard=3")["slot"].to_pylist()
+    assert slots == list(range(len(slots)))
     originals = {tuple(doc.values()) for doc in small["documents"]}
     assert {row[:5] for row in rows} <= originals and len(rows) > len(originals)
     assert len({row.text for row in rows}) == len({row.doc_id for row in rows})
