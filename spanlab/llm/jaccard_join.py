@@ -166,9 +166,10 @@ def _without_loners(docs: DataFrame, crowds: DataFrame, shingler: Shingler) -> D
     # Where an id has several texts, its count does not belong to any one of them.
     private = private.join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id")
     hosts = crowds.groupBy("host").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
-    could_link = shingler.scheme.is_similar(
-        F.expr("n_shingles - coalesce(n_private, 0)"), F.expr("n_shingles + least")
-    )
+    # At best, a partner holds all of a member's shared shingles and as few others as it can.
+    overlap = F.expr("n_shingles - coalesce(n_private, 0)")
+    total_size = F.col("n_shingles") + F.greatest("least", overlap)
+    could_link = shingler.scheme.is_similar(overlap, total_size)
     members = lookup(crowds, hosts, "host", count="n").join(private, "doc_id", "left")
     return members.where(could_link).select(crowds.columns)
 
