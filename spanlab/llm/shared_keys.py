@@ -20,7 +20,7 @@ from spanlab.execution import task_count
 from spanlab.llm.arrays import Packer, key_ranges, mix, run_starts
 from spanlab.llm.frames import gathered, sliced
 
-LOAD_KEYS = 2**21
+LOAD_KEYS = 2**20
 RANGE_KEYS = 2**19
 FAN_OUT = 512
 
