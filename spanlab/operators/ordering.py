@@ -90,8 +90,8 @@ def equal_shards(rows: DataFrame, order: Sequence[Column | str], n_shards: int)
 
 
 def with_row_digest(rows: DataFrame) -> DataFrame:
-    """Add ``_digest``, which only copies of a row share."""
-    return rows.withColumn("_digest", text_digest(F.to_json(F.struct("*"))))
+    """Add ``_digest``, 16 bytes which only copies of a row share."""
+    return rows.withColumn("_digest", F.substring(text_digest(F.to_json(F.struct("*"))), 1, 16))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def make_fold_file(
     spans = materialize(read_spans(spark, span_file))
     folds = stratified_group_kfold(spans, n_folds, seed)
     # Folds are looked up for the rows' digests, and meet the texts where their copies are counted.
-    digests = with_row_digest(spans).select("_digest", "essay_id").distinct()
-    row_folds = materialize(attach_folds(digests, folds).drop("essay_id"))
+    digests = attach_folds(with_row_digest(spans).select("_digest", "essay_id"), folds)
+    row_folds = materialize(digests.drop("essay_id")).dropDuplicates(["_digest"])
     folded = count_copies(spans).join(row_folds, "_digest")
     shuffled = scatter_copies(folded, seed).orderBy("shuffle_key")
     return read_folds(spark, write_folds(shuffled, output_folder))
