@@ -51,9 +51,9 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, group: Column | None = No
 
     slot = F.col(first_slot) + F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     return (
-        docs.withColumn(key, piece)
+        docs.withColumns({key: piece, "size": size})
         .join(slots, key)
-        .withColumns({"size": size, "shard": F.col(shard), "slot": slot})
+        .withColumns({"shard": F.col(shard), "slot": slot})
         .drop(key, shard, first_slot)
     )
 
