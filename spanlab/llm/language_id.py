@@ -89,6 +89,13 @@ class LanguageIdentifier(NamedTuple):
     def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
         return log_softmax((hidden @ self.output + self.bias) / self.temperature)
 
+    def narrowed(self) -> "LanguageIdentifier":
+        """The same model with the output layer folded into the embeddings, if that shrinks them."""
+        if len(self.bias) >= len(self.embeddings):
+            return self
+        embeddings = (self.output.T @ self.embeddings).astype(np.float32)
+        return self._replace(embeddings=embeddings, output=np.eye(len(self.bias)))
+
     def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's likeliest language, that language's probability, and if it has a letter."""
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
@@ -125,7 +132,7 @@ def fit_language_identifier(
         .toArrow()
         .sort_by([("lang", "ascending"), ("before", "ascending")])
     )
-    return _train(sample, np.random.default_rng(seed))
+    return _train(sample, np.random.default_rng(seed)).narrowed()
 
 
 def with_language(
