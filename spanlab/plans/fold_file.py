@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlab import defaults
-from spanlab.execution import cleans_up, materialize, run_together
+from spanlab.execution import cleans_up, is_small, materialize, run_together
 from spanlab.operators.folds import attach_folds, deal_new_essays, essay_sizes
 from spanlab.operators.ordering import count_copies, scatter_copies, with_row_digest
 from spanlab.operators.stratified_folds import stratified_group_kfold
@@ -29,10 +29,7 @@ def make_fold_file(
     """
     spans = materialize(read_spans(spark, span_file))
     folds = stratified_group_kfold(spans, n_folds, seed)
-    # Folds are looked up for the rows' digests, and meet the texts where their copies are counted.
-    digests = attach_folds(with_row_digest(spans).select("_digest", "essay_id"), folds)
-    row_folds = materialize(digests.drop("essay_id")).dropDuplicates(["_digest"])
-    folded = count_copies(spans).join(row_folds, "_digest")
+    folded = _count_with_folds(spans, folds)
     shuffled = scatter_copies(folded, seed).orderBy("shuffle_key")
     return read_folds(spark, write_folds(shuffled, output_folder))
 
@@ -76,3 +73,12 @@ def extend_folds(fold_file: str, uploads: DataFrame, folder: str) -> DataFrame:
         lambda: write_table(report, folder, "essay_folds"),
     )
     return written
+
+
+def _count_with_folds(spans: DataFrame, folds: DataFrame) -> DataFrame:
+    """Folds too large to broadcast are looked up for row digests, which then meet the texts."""
+    if is_small(folds):
+        return attach_folds(count_copies(spans), folds)
+    digests = attach_folds(with_row_digest(spans).select("_digest", "essay_id"), folds)
+    row_folds = materialize(digests.drop("essay_id")).dropDuplicates(["_digest"])
+    return count_copies(spans).join(row_folds, "_digest")
