@@ -57,25 +57,25 @@ class ScriptedTrainer:
         n = len(self.seen)
         self.seen.append([self.store.load(fold) for fold in self.losses])
         return {
-            fold: Checkpoint({"check": n}, 2 * self.losses[fold][n], 8, 2, is_last=n == 11)
+            fold: Checkpoint({"check": n}, 2 * self.losses[fold][n], 8, 2, converged=n >= 11)
             for fold in folds
         }
 
 
 def test_training_saves_each_improvement_and_finishes_folds_one_by_one(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
-    trainer = ScriptedTrainer({0: LOSSES, 1: [1 - n / 100 for n in range(12)]}, store)
+    trainer = ScriptedTrainer({0: LOSSES, 1: [1 - min(n, 19) / 100 for n in range(25)]}, store)
     fit_with_early_stopping(trainer, [0, 1], store, ClassifierSettings(), run=1)
 
     saved = [int(first.weights["check"]) for first, _ in trainer.seen[1:]]
-    assert saved == [0, 1, 1, *[3] * 8]
+    assert saved == [0, 1, 1, *[3] * 21]
     assert [(first.finished, second.finished) for first, second in trainer.seen[8:10]] == [
         (False, False),
         (True, False),
     ]
-    stopped, exhausted = store.require()
+    stopped, patient = store.require()
     assert (len(stopped.history), stopped.kept_check, stopped.valid_loss) == (9, 3, 0.8988)
-    assert (len(exhausted.history), exhausted.kept_check) == (12, 11)
+    assert (len(patient.history), patient.kept_check) == (25, 19)
 
 
 def test_a_fit_without_any_finite_loss_is_an_error(spark, tmp_path):
