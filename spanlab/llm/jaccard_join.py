@@ -27,7 +27,7 @@ from spanlab.operators.joins import lookup
 
 # A cell is expected to hold no more than so many shingles and so many documents.
 CELL_SHINGLES = 2**18
-CELL_DOCUMENTS = 2**10
+CELL_DOCUMENTS = 2**8
 
 
 class NearDuplicates(NamedTuple):
