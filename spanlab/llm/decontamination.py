@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import materialize, spread
+from spanlab.execution import materialize
 from spanlab.llm.arrays import offsets_of, ranges
 from spanlab.llm.bm25 import ROUNDING, Bm25Index
-from spanlab.llm.frames import from_text, id_and_text
+from spanlab.llm.frames import for_python, from_text, id_and_text
 from spanlab.llm.words import BY_PUNCTUATION, Words, fold_unicode, split_words, text_ngrams
 
 TERM_WORDS = 3
@@ -64,7 +64,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
     docs = id_and_text(docs)
     found = None
     for leaks in _leak_columns(items, rule):
-        part = materialize(spread(docs).select("doc_id", F.explode(leaks).alias("leak")))
+        part = materialize(for_python(docs).select("doc_id", F.explode(leaks).alias("leak")))
         found = part if found is None else found.union(part)
     clean = docs.select("doc_id", F.lit(None).cast(_LEAK).alias("leak"))
     leaks = F.array_sort(F.collect_set("leak"))
@@ -78,7 +78,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows whose own text leaks no item, with their columns unchanged; ids play no part."""
     for n, leaks in enumerate(_leak_columns(items, rule)):
-        docs = (materialize(docs) if n else spread(docs)).where(F.size(leaks) == 0)
+        docs = (materialize(docs) if n else for_python(docs)).where(F.size(leaks) == 0)
     return docs
 
 

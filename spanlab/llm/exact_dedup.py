@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import collect_at_most, materialize, spread
+from spanlab.execution import collect_at_most, materialize
 from spanlab.llm.arrays import GOLDEN
-from spanlab.llm.frames import from_text, id_and_text, sliced, with_fields
+from spanlab.llm.frames import for_python, from_text, id_and_text, sliced, with_fields
 from spanlab.llm.words import utf8_bytes, windows_of_eight
 from spanlab.operators.joins import lookup
 
@@ -64,7 +64,7 @@ def find_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker()) -> Data
     Nothing is normalized, and a null text counts as empty. A null id is smaller than any other.
     Repeated rows all count, and exactly one row of each group is kept.
     """
-    docs = spread(id_and_text(docs))
+    docs = for_python(id_and_text(docs))
     contents = distinct_chunks(docs, chunker).groupBy("chunk_id").count().where("count > 1")
     found = collect_at_most(contents, MAX_AMBIGUOUS_IDS, "ambiguous identifiers; raise id_bytes")
     ambiguous = {bytes(row.chunk_id) for row in found}

@@ -11,21 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spanlab.execution import materialize
+from spanlab.execution import materialize, spread
 from spanlab.llm.arrays import run_starts
 
 # Text is worked on in slices of about this size, which keeps a task's arrays small and in cache.
 SLICE_BYTES = 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # 16 MB of ids.
 MAX_BROADCAST_IDS = 2**21
 
 TextFunction = Callable[[pa.Array], Sequence]
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Rows of long texts, spread over the cores and set to reach Python in small batches.
+
+    Spark's batches of up to 64 MB would add several times that to each worker's memory. Results
+    are computed lazily, so a session that has no ``BATCH_SETTING`` of its own keeps this one.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
+    return spread(rows)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Cut a column into runs of whole texts of about ``slice_bytes``."""
+    """Cut a column into equal runs of whole texts, of about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    cuts = [*np.flatnonzero(run_starts(np.cumsum(sizes) // slice_bytes)).tolist(), len(texts)]
+    step = sizes.sum() // max(round(sizes.sum() / slice_bytes), 1) + 1
+    cuts = [*np.flatnonzero(run_starts(np.cumsum(sizes) // step)).tolist(), len(texts)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 

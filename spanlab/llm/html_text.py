@@ -14,8 +14,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spanlab.execution import spread
-from spanlab.llm.frames import from_text, with_fields
+from spanlab.llm.frames import for_python, from_text, with_fields
 from spanlab.llm.html_blocks import BOILERPLATE, HEADER, HEADINGS, SUSPECT, Block, Page
 from spanlab.llm.words import STOP_WORDS
 
@@ -47,7 +46,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         kept = [main_blocks(html or "", rules) for html in htmls.to_pylist()]
         return list(map(" ".join, kept)), list(map(len, kept))
 
-    return with_fields(spread(pages), from_text("html", extract, "text string, n_blocks long"))
+    return with_fields(for_python(pages), from_text("html", extract, "text string, n_blocks long"))
 
 
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanlab.execution import constant, materialize, spread, temporary_tables
+from spanlab.execution import constant, materialize, temporary_tables
 from spanlab.llm.components import connected_components
-from spanlab.llm.frames import filter_by_ids, from_text, id_and_text, with_fields
+from spanlab.llm.frames import filter_by_ids, for_python, from_text, id_and_text, with_fields
 from spanlab.llm.partenum import BAND_MASK, PartEnum
 from spanlab.llm.shared_keys import count_private_keys, shared_keys
 from spanlab.llm.shingles import Shingler
@@ -52,7 +52,7 @@ def find_near_duplicates(
     none and is linked with nothing; so is a row without an id, whose component is null. Rows with
     the same id are each returned, and a link to one of them is a link to all.
     """
-    shingler, docs = Shingler(PartEnum(threshold), shingle_words), spread(id_and_text(docs))
+    shingler, docs = Shingler(PartEnum(threshold), shingle_words), for_python(id_and_text(docs))
     with temporary_tables(docs.sparkSession) as keep:
         digests = from_text("text", shingler.digests, "n_shingles long, digest binary")
         digest = "if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL) AS digest"

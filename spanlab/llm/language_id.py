@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import collect_at_most, constant, spread
+from spanlab.execution import collect_at_most, constant
 from spanlab.llm.arrays import GOLDEN, offsets_of, ranges, run_sums
-from spanlab.llm.frames import from_text, uniform, with_fields
+from spanlab.llm.frames import for_python, from_text, uniform, with_fields
 from spanlab.llm.words import BY_NON_LETTERS, bytes_at, fold_unicode, split_words
 from spanlab.training.passes import log_softmax
 
@@ -145,14 +145,14 @@ def with_language(
     ``und`` and rejects only those. Ties go to the language that sorts first. Each row is judged by
     its whole text alone, so repeated rows and null ids need no care.
     """
-    return with_fields(spread(docs), _verdict(model, min_confidence))
+    return with_fields(for_python(docs), _verdict(model, min_confidence))
 
 
 def drop_unidentified(
     docs: DataFrame, model: LanguageIdentifier, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """The rows that :func:`with_language` does not reject, with their columns unchanged."""
-    return spread(docs).where(~_verdict(model, min_confidence)["rejected"])
+    return for_python(docs).where(~_verdict(model, min_confidence)["rejected"])
 
 
 def _verdict(model: LanguageIdentifier, min_confidence: float) -> Column:

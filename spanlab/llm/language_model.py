@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import materialize, spread, task_count, temporary_tables
+from spanlab.execution import materialize, task_count, temporary_tables
 from spanlab.llm.arrays import Packer, offsets_of, ranges, run_starts, run_sums
-from spanlab.llm.frames import gathered, id_and_text, sliced
+from spanlab.llm.frames import for_python, gathered, id_and_text, sliced
 from spanlab.llm.key_counts import FAN_OUT, REQUEST_SCHEMA, answer_requests, read_answers, requests
 from spanlab.llm.words import ngram_hashes, split_words
 
@@ -79,7 +79,7 @@ def score_documents(
         raise ValueError(f"order must be positive, got {order}")
     spark = docs.sparkSession
     flag = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-    texts = spread(id_and_text(docs, flag.alias("training")))
+    texts = for_python(id_and_text(docs, flag.alias("training")))
     with temporary_tables(spark) as keep:
         blocks = texts.mapInArrow(_tokenize, _BLOCK_SCHEMA)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))

@@ -24,12 +24,18 @@ from spanlab.execution import (
     collect_at_most,
     local_table,
     materialize,
-    spread,
     task_count,
     temporary_tables,
 )
 from spanlab.llm.arrays import run_starts, run_sums
-from spanlab.llm.frames import from_text, uniform, unused_name, with_fields, with_total_before
+from spanlab.llm.frames import (
+    for_python,
+    from_text,
+    uniform,
+    unused_name,
+    with_fields,
+    with_total_before,
+)
 from spanlab.llm.words import BY_NON_LETTERS, SPACE, split_words, utf8_bytes
 
 MAX_SOURCES = 2**18
@@ -109,7 +115,8 @@ def _with_plan(
 ) -> tuple[DataFrame, Column, list[str]]:
     """The rows with working columns, a row's plan as a struct, and those columns' names."""
     spark, own, shared = docs.sparkSession, unused_name(), unused_name()
-    docs = spread(docs).withColumn(own, from_text("text", measure, "size long, quality double"))
+    measured = from_text("text", measure, "size long, quality double")
+    docs = for_python(docs).withColumn(own, measured)
     weight = F.col(own)["quality"] if quality is None else quality.cast("double")
     weight = F.least(F.greatest(F.nanvl(weight, F.lit(0)), F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY))
     log_key = F.log(-F.log(uniform(recipe.seed, "doc_id", "text")) / weight)

@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
-from spanlab.execution import spread
 from spanlab.llm.arrays import GOLDEN, offsets_of, owners, ranges, run_starts, run_sums
 from spanlab.llm.chain_crf import ChainCrf, fit_chain_crf
-from spanlab.llm.frames import bounded_sample, from_text, id_and_text, uniform, with_fields
+from spanlab.llm.frames import (
+    bounded_sample,
+    for_python,
+    from_text,
+    id_and_text,
+    uniform,
+    with_fields,
+)
 from spanlab.llm.words import STOP_WORDS, split_words, utf8_bytes
 
 CHAIN_LINES = 32
@@ -117,7 +123,7 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     judged by its text alone, so repeated rows and null ids need no care.
     """
     judged = from_text("text", model.judge, "score double, bad_lines array<long>")
-    return with_fields(spread(docs), judged)
+    return with_fields(for_python(docs), judged)
 
 
 def describe_lines(texts: pa.Array) -> Lines:

@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanlab import defaults
-from spanlab.execution import materialize, spread, temporary_tables
-from spanlab.llm.frames import SLICE_BYTES, bounded_sample, gathered, text_slices, uniform
+from spanlab.execution import materialize, temporary_tables
+from spanlab.llm.frames import (
+    SLICE_BYTES,
+    bounded_sample,
+    for_python,
+    gathered,
+    text_slices,
+    uniform,
+)
 from spanlab.llm.warc_format import (
     SUFFIX,
     dictionary_frame,
@@ -87,7 +94,7 @@ def write_archives(
 
     may_repeat = f"page_id IS NOT NULL AND length(payload) >= {settings.min_revisit_bytes}"
     digest = f"if({may_repeat}, unhex(sha2(payload, 256)), NULL) AS digest"
-    keyed = spread(pages).selectExpr("*", digest)
+    keyed = for_python(pages).selectExpr("*", digest)
     with temporary_tables(spark):
         repeated = materialize(
             keyed.groupBy("digest")
