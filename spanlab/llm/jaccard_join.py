@@ -35,7 +35,7 @@ class NearDuplicates(NamedTuple):
     smallest id that links lead to) and ``representative_id`` (the smallest id with the same set).
 
     ``links`` has verified pairs of representatives, ``doc_id``, ``other_id`` and ``jaccard``:
-    enough of them to connect every component, without listing all pairs of a large one.
+    by default enough of them to connect every component, and all of them with ``every_link``.
     """
 
     members: DataFrame
@@ -43,7 +43,7 @@ class NearDuplicates(NamedTuple):
 
 
 def find_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, every_link: bool = False
 ) -> NearDuplicates:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -51,6 +51,9 @@ def find_near_duplicates(
     hashes. A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has
     none and is linked with nothing; so is a row without an id, whose component is null. Rows with
     the same id are each returned, and a link to one of them is a link to all.
+
+    The components are the same with ``every_link``, but the work then grows with the square of a
+    group of near copies.
     """
     shingler, docs = Shingler(PartEnum(threshold), shingle_words), for_python(id_and_text(docs))
     with temporary_tables(docs.sparkSession) as keep:
@@ -65,7 +68,7 @@ def find_near_duplicates(
         copies = sets.join(classes, "doc_id", "left_anti")
         representatives = filter_by_ids(docs.where("doc_id IS NOT NULL"), copies, "left_anti")
         neighbours = materialize(_neighbourhoods(representatives, classes, shingler))
-        links, components = _connect(docs, neighbours, shingler)
+        links, components = _connect(docs, neighbours, shingler, every_link)
 
         labelled = classes.join(components, "doc_id", "left").selectExpr(
             "digest", "n_rows", "doc_id AS representative_id", "component_id"
@@ -123,7 +126,7 @@ def _neighbourhoods(docs: DataFrame, classes: DataFrame, shingler: Shingler) ->
 
 
 def _connect(
-    docs: DataFrame, neighbours: DataFrame, shingler: Shingler
+    docs: DataFrame, neighbours: DataFrame, shingler: Shingler, every_link: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The links between representatives, and the components that they form."""
     # The first member sits in every cell, which mostly connects the cells at once.
@@ -132,25 +135,26 @@ def _connect(
     seats = neighbours.select(
         "host", F.explode(cells).alias("cell"), "doc_id", F.col("doc_id").alias("component_id")
     )
-    links = _verify(docs, seats, shingler)
+    links = _verify(docs, seats, shingler, every_link)
     components = connected_components(links.drop("jaccard"))
 
-    crowds = neighbours.where("n_cells > 1").join(components, "doc_id", "left")
+    settled = components.limit(0) if every_link else components
+    crowds = neighbours.where("n_cells > 1").join(settled, "doc_id", "left")
     crowds = crowds.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     crowds = _unsettled(crowds.select("host", "doc_id", "n_shingles", "component_id"))
     if not crowds.isEmpty():
         crowds = _unsettled(_without_loners(docs, crowds, shingler))
     if crowds.isEmpty():
         return links, components
-    further = _verify(docs, materialize(_paired_cells(crowds)), shingler)
+    further = _verify(docs, materialize(_paired_cells(crowds)), shingler, every_link)
     if further.isEmpty():
         return links, components
     return links.union(further), connected_components(components.union(further.drop("jaccard")))
 
 
-def _verify(docs: DataFrame, seats: DataFrame, shingler: Shingler) -> DataFrame:
+def _verify(docs: DataFrame, seats: DataFrame, shingler: Shingler, every_link: bool) -> DataFrame:
     def link(cell: pa.Table) -> pa.Table:
-        return shingler.link(cell.sort_by("doc_id"))
+        return shingler.link(cell.sort_by("doc_id"), every_link)
 
     cells = filter_by_ids(docs, seats).join(seats.hint("shuffle_hash"), "doc_id")
     schema = "doc_id long, other_id long, jaccard double"

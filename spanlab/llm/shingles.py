@@ -44,8 +44,8 @@ class Shingler:
         """The signatures of all sets, and the number of each one's text."""
         return self.scheme.sign(*self.sets(texts))
 
-    def link(self, cell: pa.Table) -> pa.Table:
-        """Similar pairs of rows that merge all values of ``component_id`` that can be merged."""
+    def link(self, cell: pa.Table, every_link: bool) -> pa.Table:
+        """Similar pairs of rows that differ in ``component_id``: all, or enough to merge those."""
         doc_ids, components = cell["doc_id"].to_pylist(), cell["component_id"].to_numpy().copy()
         shingles, offsets = self.sets(cell["text"])
         shingles, sizes = pc.dictionary_encode(shingles).indices.to_numpy(), np.diff(offsets)
@@ -65,7 +65,8 @@ class Shingler:
             similar = self.scheme.is_similar(overlaps, totals[others])
             for other, overlap in zip(others[similar], overlaps[similar]):
                 if components[other] != components[one]:
-                    components[components == components[other]] = components[one]
+                    if not every_link:
+                        components[components == components[other]] = components[one]
                     link = doc_ids[one], doc_ids[other], overlap / (totals[other] - overlap)
                     links.append(dict(zip(_LINK_SCHEMA.names, link)))
         return pa.Table.from_pylist(links, _LINK_SCHEMA)

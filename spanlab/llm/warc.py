@@ -145,7 +145,7 @@ def _write_file(
             entries = []
             for page in pages:
                 length = file.write(compressor.compress(format_record(**page, date=date)))
-                entries.append(dict(page_id=page["page_id"], file=name, offset=offset, length=length))
+                entries.append(dict(zip(_INDEX.names, (page["page_id"], name, offset, length))))
                 offset += length
             yield pa.RecordBatch.from_pylist(entries, _INDEX)
     store.move(unfinished, f"{folder}/{name}")

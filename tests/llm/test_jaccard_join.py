@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,7 +34,7 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in members.items()}
 
 
-def assert_same_as_all_pairs(spark, rows: list[tuple], percent: int = 80, n: int = 5) -> list:
+def assert_same_as_all_pairs(spark, rows: list[tuple], percent=80, n=5, every_link=False) -> list:
     sets = [(row[0], shingles_of(row[1], n)) for row in rows]
     by_id = {doc_id: shingles for doc_id, shingles in sets if doc_id is not None and shingles}
     similar = {}
@@ -43,11 +44,14 @@ def assert_same_as_all_pairs(spark, rows: list[tuple], percent: int = 80, n: int
             similar[one, other] = overlap / union
     components = smallest_reachable([doc_id for doc_id, _ in sets], similar)
 
-    found = find_near_duplicates(documents(spark, rows), percent / 100, n)
+    found = find_near_duplicates(documents(spark, rows), percent / 100, n, every_link)
     expected = [(doc_id, len(shingles), components[doc_id]) for doc_id, shingles in sets]
     assert_same_rows(found.members.drop("representative_id"), expected)
     links = found.links.collect()
     assert all(similar[one, other] == jaccard for one, other, jaccard in links)
+    if every_link:
+        standing = {row.representative_id for row in found.members.collect()}
+        assert len(links) == sum(set(pair) <= standing for pair in similar)
     return links
 
 
@@ -109,14 +113,15 @@ def test_near_copies_borderline_pairs_and_odd_rows(spark):
     assert_same_as_all_pairs(spark, [*rows, (8000, edited(rng, rows[-1][1], 50))])
 
 
-def test_neighbourhoods_that_take_many_cells_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("every_link", [False, True])
+def test_neighbourhoods_that_take_many_cells_lose_no_link(spark, monkeypatch, every_link):
     monkeypatch.setattr(jaccard_join, "CELL_DOCUMENTS", 8)
     rng = random.Random(7)
     vocabulary = [f"w{n}" for n in range(18)]
     rows = [(n, " ".join(rng.sample(vocabulary, rng.randint(6, 10)))) for n in range(110)]
     rows += [(1000 + n, f"{rows[n][1]} own{n} more{n} again{n}") for n in range(20)]
     with spark_settings(spark, LARGE_TABLES):
-        assert len(assert_same_as_all_pairs(spark, rows, percent=75, n=1)) > 10
+        assert len(assert_same_as_all_pairs(spark, rows, 75, 1, every_link)) > 10
 
 
 def test_a_group_of_a_third_of_all_rows_is_not_expanded_into_pairs(spark, monkeypatch):
