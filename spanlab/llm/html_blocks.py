@@ -35,10 +35,10 @@ BOILERPLATE_WORDS = frozenset(
     signup social sponsor sponsored subscribe tags toolbar widget""".split()
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
-ARTICLE_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 
-# What the markup around a text says about it, as bits.
-UNSEEN, LINK, BOILERPLATE, SUSPECT, HEADER = 1, 2, 4, 8, 16
+# What the markup around a text says about it, as bits. Inner elements inherit all but the last.
+UNSEEN, LINK, BOILERPLATE, SUSPECT, HEADER, NAMED_ARTICLE = 1, 2, 4, 8, 16, 32
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
@@ -100,7 +100,7 @@ class Page(HTMLParser):
         if tag in VOID_TAGS:
             return
         attributes, outer = {name: value or "" for name, value in attrs}, self._open[-1]
-        marks = outer.marks | _marks_of(tag, attributes)
+        marks = outer.marks & ~NAMED_ARTICLE | _marks_of(tag, attributes)
         self._open.append(element := Element(tag, marks, outer.block, len(self.blocks)))
         self._n_open[tag] += 1
         if tag == "article":
@@ -172,4 +172,5 @@ def _marks_of(tag: str, attributes: dict[str, str]) -> int:
         | BOILERPLATE * (attributes.get("role") in BOILERPLATE_ROLES)
         | SUSPECT * bool(words & BOILERPLATE_WORDS)
         | HEADER * bool(words & HEADER_WORDS and not words & ARTICLE_WORDS)
+        | NAMED_ARTICLE * bool(words & ARTICLE_WORDS)
     )

@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spanlab.llm.frames import for_python, from_text, with_fields
-from spanlab.llm.html_blocks import BOILERPLATE, HEADER, HEADINGS, SUSPECT, Block, Page
+from spanlab.llm.html_blocks import (
+    BOILERPLATE,
+    HEADER,
+    HEADINGS,
+    NAMED_ARTICLE,
+    SUSPECT,
+    Block,
+    Page,
+)
 from spanlab.llm.words import STOP_WORDS
 
 Label = Enum("Label", "BAD OPEN NEAR_GOOD GOOD")
@@ -57,7 +65,7 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
         labels = [classify(block, rules, in_article=True) for block in blocks]
     else:
         labels = [classify(block, rules) for block in page.blocks]
-        blocks, labels = _around_title(page, labels, rules)
+        blocks, labels = _around_title(page, labels)
     edge = Label.GOOD if article else Label.BAD
     for undecided in (Label.NEAR_GOOD, Label.OPEN):
         labels = _inherit(blocks, labels, undecided, edge)
@@ -120,7 +128,8 @@ def _are_alike(one: Block, other: Block) -> bool:
 def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
     """The blocks of the ``article`` with the title, or else of all articles; then of ``main``.
 
-    Without the title, they must hold a quarter of the page's plain text, which teasers do not.
+    Without the title, they must hold a quarter of the page's plain text, which teasers do not. An
+    element that is merely named like an article needs both the title and most of that text.
     """
 
     def is_plain(block: Block) -> bool:
@@ -138,22 +147,28 @@ def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
                 size, reached = size + totals[element.end] - totals[element.start], element.end
         if 4 * size >= totals[-1] > 0:
             return blocks
+    for element in page.title_path[1:]:
+        size = totals[element.end] - totals[element.start]
+        if element.marks & NAMED_ARTICLE and 2 * size > totals[-1]:
+            return page.blocks[element.start : element.end]
     return []
 
 
-def _around_title(
-    page: Page, labels: list[Label], rules: BlockRules
-) -> tuple[list[Block], list[Label]]:
+def _around_title(page: Page, labels: list[Label]) -> tuple[list[Block], list[Label]]:
     """Narrow an unmarked page to the smallest element that has the title and most good text.
 
-    If no block is good by itself, the first long one after the title anchors the article.
+    If no block is good by itself, the first paragraph after the title, or else the longest one,
+    anchors the article.
     """
-    if Label.GOOD not in labels:
-        hopeful = (Label.NEAR_GOOD, Label.OPEN) if page.title_path else (Label.NEAR_GOOD,)
-        for n in range(page.title_path[0].end if page.title_path else 0, len(labels)):
-            if labels[n] in hopeful and len(page.blocks[n].text) >= rules.short_length:
-                labels[n] = Label.GOOD
-                break
+    hopeful = [
+        n
+        for n in range(page.title_path[0].end if page.title_path else 0, len(labels))
+        if labels[n] is Label.NEAR_GOOD
+        or (labels[n] is Label.OPEN and page.blocks[n].element.tag == "p")
+    ]
+    if hopeful and Label.GOOD not in labels:
+        longest = max(hopeful, key=lambda n: len(page.blocks[n].text))
+        labels[hopeful[0] if page.title_path else longest] = Label.GOOD
     sizes = (len(block.text) * (label is Label.GOOD) for block, label in zip(page.blocks, labels))
     totals = [0, *accumulate(sizes)]
     for element in page.title_path:

@@ -46,6 +46,18 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_blocks(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<p>Hello.</p>", ["Hello."]),
+        (f"{MENU}<div><h1>Hi</h1><p>One.<p>Two.</div><p>Imprint", ["Hi", "One.", "Two."]),
+        ("<div id='post'><h1>Hi</h1><div>One.</div><li>Two.</div>Top", ["Hi", "One.", "Two."]),
+    ],
+)
+def test_articles_of_only_short_blocks(page, expected):
+    assert main_blocks(page) == expected
+
+
 def test_the_first_pass():
     medium = "It is the case that this line of the page is long and has a lot of the small words."
     texts = [LONG, medium, "Short.", KEYWORDS, f"<a href='/'>{LONG}</a>"]
