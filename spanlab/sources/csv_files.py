@@ -1,15 +1,17 @@
 """Span, fold and prediction files: CSV with a header, in which text survives unchanged.
 
 Every reader declares its schema and fails on a header or record that does not fit it. An empty
-field is read as null; the texts ``NA`` and ``null`` stay texts. The files of one folder must end
-their lines alike, in LF or in CRLF; otherwise their headers do not match.
+field is read as null; the texts ``NA`` and ``null`` stay texts.
 """
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Iterable
-from urllib.parse import unquote
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,6 +33,8 @@ FOLD_PREDICTIONS = "predictions"
 PREDICTION_HEADER = ["discourse_id", *CLASS_NAMES]
 PREDICTION_SCHEMA = ", ".join(["discourse_id string", *(f"{name} double" for name in CLASS_NAMES)])
 MAX_HEADER_BYTES = 2**14
+# The line ends of more files than this are looked up by tasks.
+FEW_FILES = 64
 
 READ_OPTIONS = {
     "header": True,
@@ -122,10 +126,36 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 
 def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Unless Spark is told the line end, it turns a CRLF within a quoted text into LF."""
-    files = spark.read.csv(path, schema, **READ_OPTIONS).inputFiles()
-    heads = (filesystem.read_bytes(spark, unquote(file), MAX_HEADER_BYTES) for file in files)
-    first_end = next(filter(None, (re.search(rb"\r\n|\n|\r", head) for head in heads)), [b"\n"])
-    return spark.read.csv(path, schema, lineSep=first_end[0].decode(), **READ_OPTIONS)
+
+    def read(line_end: str) -> DataFrame:
+        return spark.read.csv(path, schema, lineSep=line_end, **READ_OPTIONS)
+
+    files = defaultdict(list)
+    for file, line_end in _line_ends(spark, read("\n").inputFiles()):
+        files[line_end].append(unquote(urlsplit(file).path))
+    if len(files) <= 1:
+        return read(next(iter(files), "\n"))
+    own_path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
+    return reduce(DataFrame.union, (read(end).where(own_path.isin(files[end])) for end in files))
+
+
+def _line_ends(spark: SparkSession, files: list[str]) -> list[tuple[str, str]]:
+    """Each file's URI with the line end of its header."""
+    if len(files) <= FEW_FILES:
+        return [(file, _line_end(file)) for file in files]
+
+    @F.arrow_udf("string")
+    def line_end(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_line_end, uris.to_pylist()), pa.string())
+
+    listed = local_table(spark, [(file,) for file in files], "uri string")
+    return listed.select("uri", line_end("uri")).collect()
+
+
+def _line_end(uri: str) -> str:
+    store, location = filesystem.open_store(uri)
+    with store.open_input_stream(location, compression="detect") as file:
+        return re.search(rb"\r\n|\n|\r", file.read(MAX_HEADER_BYTES) + b"\n")[0].decode()
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -4,6 +4,8 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from string import punctuation
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
@@ -19,7 +21,7 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """For use in tasks: the Arrow file system of a qualified URI, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=punctuation)))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,12 +48,12 @@ def list_folds(spark: SparkSession, folder: str, suffix: str) -> list[int]:
     return sorted(int(match[1]) for match in matches)
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int = 2**31 - 1) -> bytes:
-    """A file's first bytes. Raises ``EOFError`` if the file system's checksum shows it is torn."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A file's content. Raises ``EOFError`` if the file system's checksum shows it is torn."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readNBytes(limit))
+        return bytes(stream.readAllBytes())
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() == "ChecksumException":
             raise EOFError(f"{path} is damaged") from error
