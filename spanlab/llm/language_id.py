@@ -114,15 +114,15 @@ def fit_language_identifier(
     """Fit on a random sample of ``text`` and ``lang``; rows with a null in either are ignored.
 
     The languages share ``sample_bytes`` equally. Each takes whole texts until its share is full,
-    and only a text that alone exceeds the share is cut to it.
+    and only a text that alone exceeds the share is cut to it. Copies of a text count once.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("lang", "text")
-    totals = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")), F.count("*"))
-    totals = collect_at_most(totals, MAX_LANGUAGES, "languages")
-    share = max(sample_bytes // max(len(totals), 1), 1)
     # Draws go by the text, so that a text with many copies does not crowd out all others.
-    likely = {lang: max(2 * share / size, 16 / count) for lang, size, count in totals}
     draw, size = uniform(seed, "text"), F.octet_length("text")
+    totals = labelled.groupBy("lang").agg(F.sum(size), F.approx_count_distinct(draw, 0.1))
+    totals = collect_at_most(totals, MAX_LANGUAGES, "languages")
+    share = max(sample_bytes // max(len(totals), 1), 1)
+    likely = {lang: max(2 * share / n_bytes, 16 / n_texts) for lang, n_bytes, n_texts in totals}
     sample = (
         labelled.where(draw < constant(likely, "map<string, double>")[F.col("lang")])
         .withColumn("text", F.substring("text", 1, share))
