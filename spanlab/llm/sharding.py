@@ -18,6 +18,8 @@ from spanlab.operators.joins import lookup
 # A lot has this many groups per shard, and each is at most HEAVY times their mean size.
 LOT_GROUPS_PER_SHARD = 1024
 HEAVY = 64
+# One task numbers at most so many repeats of a document.
+PIECE_ROWS = 2**13
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 16, group: Column | None = None) -> DataFrame:
@@ -33,28 +35,24 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, group: Column | None = No
     spark, size = docs.sparkSession, F.expr("coalesce(octet_length(text), 0) + 1L")
     grouped_by = F.col("text") if group is None else group
     digest = F.substring(F.unhex(F.sha2(F.concat_ws("", grouped_by.cast("string")), 256)), 1, 16)
-    # A piece is one document of a group, so pieces stay small however large their group is.
-    piece = F.concat(digest, F.expr("binary(concat_ws('', doc_id))"))
-    key, shard, first_slot = (unused_name() for _ in range(3))
+    document = F.concat(digest, F.expr("binary(concat_ws('', doc_id))"))
+    key, run, shard, first_slot = (unused_name() for _ in range(4))
+    docs = docs.withColumns({key: document, run: F.lit(0), "size": size})
 
     with temporary_tables(spark) as keep:
-        rows = docs.select(piece.alias("piece"), size.alias("size"))
-        pieces = rows.groupBy("piece").agg(F.sum("size").alias("size"), F.expr("count(*) n_rows"))
-        pieces = materialize(pieces).withColumn("group", F.substring("piece", 1, 16))
-        groups = pieces.groupBy("group").agg(F.sum("size").alias("size"), F.expr("count(*) n"))
-        placed = balance_groups(materialize(groups), n_shards).drop("size")
-        pieces = materialize(lookup(pieces, placed, "group", count="n").drop("group", "size"))
-        band = f"draw >> {64 - task_count(spark).bit_length()} AS band"
-        ordered = pieces.selectExpr("*", "xxhash64(piece) AS draw", band)
-        slots = with_total_before(ordered, "shard", ["draw", "piece"], "n_rows")
-        slots = keep(slots.select("piece", "shard", "before")).toDF(key, shard, first_slot)
-
-    slot = F.col(first_slot) + F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+        pieces = _pieces(docs.select(key, run, "size"))
+        if pieces.where(F.col("n_rows") > PIECE_ROWS).count():
+            # Only their position tells repeats apart, and it stays the same only in a stored table.
+            position = F.expr(f"monotonically_increasing_id() div {PIECE_ROWS}")
+            docs = keep(docs.withColumn(run, position))
+            pieces = _pieces(docs.select(key, run, "size"))
+        slots = keep(_first_slots(pieces, n_shards)).toDF(key, run, shard, first_slot)
+
+    slot = F.col(first_slot) + F.row_number().over(Window.partitionBy(key, run).orderBy(key)) - 1
     return (
-        docs.withColumns({key: piece, "size": size})
-        .join(slots, key)
+        docs.join(slots, [key, run])
         .withColumns({"shard": F.col(shard), "slot": slot})
-        .drop(key, shard, first_slot)
+        .drop(key, run, shard, first_slot)
     )
 
 
@@ -77,6 +75,24 @@ def balance_groups(groups: DataFrame, n_shards: int) -> DataFrame:
     return placed
 
 
+def _pieces(rows: DataFrame) -> DataFrame:
+    """A piece is one run of a document's repeats, so it stays small however large its group is."""
+    by_piece = rows.toDF("document", "run", "size").groupBy("document", "run")
+    return materialize(by_piece.agg(F.sum("size").alias("size"), F.expr("count(*) n_rows")))
+
+
+def _first_slots(pieces: DataFrame, n_shards: int) -> DataFrame:
+    """Each piece's ``document``, ``run``, ``shard`` and the number of rows ``before`` it there."""
+    pieces = pieces.withColumn("group", F.substring("document", 1, 16))
+    groups = pieces.groupBy("group").agg(F.sum("size").alias("size"), F.expr("count(*) n"))
+    placed = balance_groups(materialize(groups), n_shards).drop("size")
+    pieces = materialize(lookup(pieces, placed, "group", count="n").drop("group", "size"))
+    band = f"draw >> {64 - task_count(pieces.sparkSession).bit_length()} AS band"
+    ordered = pieces.selectExpr("*", "xxhash64(document) AS draw", band)
+    slots = with_total_before(ordered, "shard", ["draw", "document", "run"], "n_rows")
+    return slots.select("document", "run", "shard", "before")
+
+
 def _place(lots: DataFrame, loads: list[int], unplaced_size: int) -> DataFrame:
     def place_lot(lot: pa.Table) -> pa.Table:
         lot = lot.drop_columns("lot").sort_by("group")

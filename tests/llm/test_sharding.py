@@ -78,6 +78,19 @@ def test_odd_rows_keep_their_columns_and_groups_stay_whole(spark):
     assert set(Counter(row.source for row in by_source.collect()).values()) == {1}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_repeated_very_often_is_numbered_by_many_tasks(spark, monkeypatch, doc_id):
+    rows = [(n, f"text {n}") if n % 3 else (doc_id, "again") for n in range(1000, 2500)]
+    docs = documents(spark, rows)
+    in_one_piece = assign_shards(docs, 4).collect()
+    monkeypatch.setattr(sharding, "PIECE_ROWS", 20)
+    with spark_settings(spark, LARGE_TABLES):
+        placed = assign_shards(docs, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in placed], in_one_piece)
+    assert len(loads_of(placed)) == 4
+    assert max(Counter(row.task for row in placed if row.text == "again").values()) < 150
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, [])).collect() == []
 
