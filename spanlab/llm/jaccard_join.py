@@ -7,8 +7,10 @@
    hundreds of signatures but only a few neighbourhoods, so a text travels only a few times.
 4. Neighbourhoods are verified on the texts, in cells of bounded size. Documents that are already
    connected are not compared again, so a group of near copies costs work in line with its size.
-5. Where a neighbourhood took several cells and still holds several components, the cells are
-   paired up, leaving out documents that provably have no partner there.
+5. A neighbourhood that took several cells and still holds several components is a *crowd*. A member
+   with too few common shingles for any link there meets only the holders of its rare ones.
+6. For the other members the cells are paired up, in turns of growing reach, so only a document
+   that finds no way into the largest component meets all of it.
 """
 
 from typing import NamedTuple
@@ -21,13 +23,17 @@ from spanlab.execution import constant, materialize, temporary_tables
 from spanlab.llm.components import connected_components
 from spanlab.llm.frames import filter_by_ids, for_python, from_text, id_and_text, with_fields
 from spanlab.llm.partenum import BAND_MASK, PartEnum
-from spanlab.llm.shared_keys import count_private_keys, shared_keys
+from spanlab.llm.shared_keys import rare_keys, shared_keys
 from spanlab.llm.shingles import Shingler
 from spanlab.operators.joins import lookup
 
 # A cell is expected to hold no more than so many shingles and so many documents.
 CELL_SHINGLES = 2**18
 CELL_DOCUMENTS = 2**8
+# A shingle is rare if at most so many members of all crowds hold it.
+RARE_HOLDERS = 64
+# A cell meets this many others in the first turn, and this many times more in each further one.
+REACH = 4
 
 
 class NearDuplicates(NamedTuple):
@@ -139,17 +145,30 @@ def _connect(
     components = connected_components(links.drop("jaccard"))
 
     settled = components.limit(0) if every_link else components
-    crowds = neighbours.where("n_cells > 1").join(settled, "doc_id", "left")
-    crowds = crowds.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    crowds = _unsettled(crowds.select("host", "doc_id", "n_shingles", "component_id"))
-    if not crowds.isEmpty():
-        crowds = _unsettled(_without_loners(docs, crowds, shingler))
+    crowds = _unsettled(_with_components(neighbours.where("n_cells > 1"), settled))
     if crowds.isEmpty():
         return links, components
-    further = _verify(docs, materialize(_paired_cells(crowds)), shingler, every_link)
-    if further.isEmpty():
-        return links, components
-    return links.union(further), connected_components(components.union(further.drop("jaccard")))
+    texts = materialize(filter_by_ids(docs, crowds))
+
+    def add_links(seats: DataFrame) -> None:
+        nonlocal links, components
+        if (seats := materialize(seats)).isEmpty():
+            return
+        if not (further := _verify(texts, seats, shingler, every_link)).isEmpty():
+            links = links.union(further)
+            components = connected_components(components.union(further.drop("jaccard")))
+
+    crowds, seats = _set_outsiders_apart(texts, crowds, shingler)
+    add_links(seats)
+    crowds, reach = _unsettled(crowds), REACH
+    while not crowds.isEmpty():
+        meets_all = F.lit(every_link) | F.expr(f"n_mixed = 1 OR n_cells <= {REACH * reach}")
+        first_met = F.when(meets_all, 0).otherwise(F.col("n_cells") - reach)
+        members = _in_cells(crowds).withColumn("first_met", first_met)
+        add_links(_paired_cells(members))
+        crowds = _unsettled(_with_components(members.where("first_met > 0"), components))
+        reach *= REACH
+    return links, components
 
 
 def _verify(docs: DataFrame, seats: DataFrame, shingler: Shingler, every_link: bool) -> DataFrame:
@@ -161,21 +180,48 @@ def _verify(docs: DataFrame, seats: DataFrame, shingler: Shingler, every_link: b
     return materialize(cells.groupBy("host", "cell").applyInArrow(link, schema))
 
 
-def _without_loners(docs: DataFrame, crowds: DataFrame, shingler: Shingler) -> DataFrame:
-    """Leave out members whose shared shingles are too few even for the smallest neighbour."""
-    sizes = crowds.select("doc_id", "n_shingles").distinct()
-    n_shingles = sizes.agg(F.sum("n_shingles")).first()[0]
-    texts = materialize(filter_by_ids(docs, sizes))
-    private = count_private_keys(texts, shingler.shingles, n_shingles)
+def _set_outsiders_apart(
+    texts: DataFrame, crowds: DataFrame, shingler: Shingler
+) -> tuple[DataFrame, DataFrame]:
+    """The members that could link by common shingles alone, and seats for the links of the rest."""
+    each = crowds.drop("host").distinct()
+    n_shingles = each.agg(F.sum("n_shingles")).first()[0]
+    rare = materialize(rare_keys(texts, shingler.shingles, n_shingles, RARE_HOLDERS))
+    rare = rare.withColumn("doc_id", F.explode("holders"))
+    counts = rare.groupBy("doc_id").agg(F.sum("n_keys").alias("n_rare"))
     # Where an id has several texts, its count does not belong to any one of them.
-    private = private.join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id")
+    counts = counts.join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id")
     hosts = crowds.groupBy("host").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
-    # At best, a partner holds all of a member's shared shingles and as few others as it can.
-    overlap = F.expr("n_shingles - coalesce(n_private, 0)")
-    total_size = F.col("n_shingles") + F.greatest("least", overlap)
-    could_link = shingler.scheme.is_similar(overlap, total_size)
-    members = lookup(crowds, hosts, "host", count="n").join(private, "doc_id", "left")
-    return members.where(could_link).select(crowds.columns)
+    members = lookup(crowds, hosts, "host", count="n").join(counts, "doc_id", "left")
+    members = materialize(members.selectExpr("*", "n_shingles - coalesce(n_rare, 0) AS n_common"))
+
+    def could_link(overlap: Column) -> Column:
+        """At best, a partner of ``least`` shingles or more has that overlap and little else."""
+        total_size = F.col("n_shingles") + F.greatest("least", overlap)
+        return shingler.scheme.is_similar(overlap, total_size)
+
+    is_insider = could_link(F.col("n_common"))
+    outsiders = members.where(~is_insider).select(*each.columns, "n_common").distinct()
+    others = each.selectExpr("doc_id AS other_id", "n_shingles AS least", "struct(*) AS other")
+    pairs = (
+        rare.where("size(holders) > 1")
+        .join(outsiders, "doc_id")
+        .withColumn("other_id", F.explode("holders"))
+        .groupBy(*outsiders.columns, "other_id")
+        .agg(F.sum("n_keys").alias("n_keys"))
+        .join(others, "other_id")
+        .where("component_id != other.component_id")
+        .where(could_link(F.expr("n_common + n_keys")))
+        .select(F.sort_array(F.array(F.struct(*each.columns), "other")).alias("pair"))
+    )
+    return members.where(is_insider).select(crowds.columns), _seat_together(pairs)
+
+
+def _seat_together(pairs: DataFrame) -> DataFrame:
+    """Seats that fill cells with both members of each ``pair``."""
+    ends = materialize(pairs.selectExpr("xxhash64(pair) AS draw", "inline(pair)"))
+    cell = F.pmod("draw", F.lit(ends.agg(_n_cells()).first()[0] or 1)).alias("cell")
+    return ends.select(F.lit(0).alias("host"), cell, "doc_id", "component_id").distinct()
 
 
 def _n_cells(among: str = "true") -> Column:
@@ -188,6 +234,11 @@ def _cell(n_cells: str) -> Column:
     return F.expr(f"pmod(xxhash64(host, doc_id), {n_cells})")
 
 
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    members = members.select("host", "doc_id", "n_shingles").join(components, "doc_id", "left")
+    return members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def _unsettled(crowds: DataFrame) -> DataFrame:
     """The members of neighbourhoods that hold more than one component."""
     crowds = materialize(crowds)
@@ -200,11 +251,10 @@ def _unsettled(crowds: DataFrame) -> DataFrame:
     return materialize(split.select(crowds.columns))
 
 
-def _paired_cells(crowds: DataFrame) -> DataFrame:
-    """Seats at which all members of different components meet.
+def _in_cells(crowds: DataFrame) -> DataFrame:
+    """Add each member's ``own`` cell, and its neighbourhood's ``n_mixed`` and ``n_cells``.
 
     A neighbourhood's largest component fills cells of its own, numbered after the mixed ones.
-    Each mixed cell meets every cell, but two cells of the largest component never meet.
     """
     components = crowds.groupBy("host", "component_id").count()
     largest = components.groupBy("host").agg(
@@ -219,9 +269,16 @@ def _paired_cells(crowds: DataFrame) -> DataFrame:
     )
     is_mixed = F.expr("component_id != largest")
     own = F.when(is_mixed, _cell("n_mixed")).otherwise(F.col("n_mixed") + _cell("n_pure"))
-    n_met = F.when(is_mixed, F.expr("n_mixed + n_pure")).otherwise(F.col("n_mixed"))
+    members = lookup(members, cells, "host", count="n_members")
+    return materialize(members.withColumns({"own": own, "n_cells": F.expr("n_mixed + n_pure")}))
+
+
+def _paired_cells(members: DataFrame) -> DataFrame:
+    """Seats at which each mixed cell meets every cell from ``first_met`` on."""
+    start = F.expr("if(own >= first_met, 0, first_met)")
+    stop = F.expr("if(own < n_mixed, n_cells, n_mixed)")
     return (
-        lookup(members, cells, "host", count="n_members")
-        .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        .select("host", F.array_sort(F.array(own, "met")).alias("cell"), "doc_id", "component_id")
+        members.where(start < stop)
+        .withColumn("met", F.explode(F.sequence(start, stop - 1)))
+        .selectExpr("host", "sort_array(array(own, met)) AS cell", "doc_id", "component_id")
     )

@@ -1,8 +1,8 @@
 """Find out which of very many hashes occur more than once, without a row for each of them.
 
 Tasks send their hashes, sorted and packed, to the owners of equal hash ranges. A hash that repeats
-within a load is sent to its owner only twice; all its entries, known to be shared, go together to a
-task chosen by the load. So a hash that most documents hold burdens no single task.
+within a load is sent to its owner only a few times; all its entries, known to be shared, go
+together to a task chosen by the load. So a hash that most documents hold burdens no single task.
 
 A load is split at most ``FAN_OUT`` ways. Where that leaves ranges too large, parcels are gathered
 into new loads and split again, so the number of hops grows logarithmically with the corpus.
@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanlab.execution import task_count
-from spanlab.llm.arrays import Packer, key_ranges, mix, run_starts
+from spanlab.llm.arrays import (
+    GOLDEN,
+    Packer,
+    key_ranges,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    run_sums,
+)
 from spanlab.llm.frames import gathered, sliced
 
 LOAD_KEYS = 2**20
@@ -27,6 +36,7 @@ FAN_OUT = 512
 # From a slice of texts to their hashes and, for each hash, the number of its text.
 KeysOfTexts = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_HOLDERS = pa.schema({"holders": pa.list_(pa.int64()), "n_keys": pa.int64()})
 _PARCEL = pa.schema(
     {"range": pa.int64(), "draw": pa.int64(), "keys": pa.binary(), "doc_ids": pa.binary()}
 )
@@ -39,21 +49,36 @@ def shared_keys(docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int) -> Da
         keys, doc_ids, is_shared = _open(parcels)
         return pa.table({"key": keys[is_shared].view(np.int64), "doc_id": doc_ids[is_shared]})
 
-    return _by_range(docs, keys_of, expected_keys).applyInArrow(shared, "key long, doc_id long")
+    return _by_range(docs, keys_of, expected_keys, 2).applyInArrow(shared, "key long, doc_id long")
 
 
-def count_private_keys(docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int) -> DataFrame:
-    """``doc_id`` and ``n_private``, how many of its keys occur nowhere else, if any do."""
+def rare_keys(
+    docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int, max_holders: int
+) -> DataFrame:
+    """Lists of up to ``max_holders`` ids as ``holders``, and the ``n_keys`` that just they hold."""
 
-    def private(parcels: pa.Table) -> pa.Table:
-        _, doc_ids, is_shared = _open(parcels)
-        return pa.table(list(np.unique(doc_ids[~is_shared], return_counts=True)), ["doc_id", "n"])
+    def rare(parcels: pa.Table) -> pa.Table:
+        if parcels["range"][0].as_py() < 0:
+            return _HOLDERS.empty_table()
+        keys, doc_ids, _ = _open(parcels)
+        bounds = np.append(np.flatnonzero(run_starts(keys)), len(keys))
+        rare = np.flatnonzero(np.diff(bounds) <= max_holders)
+        digests = run_sums(mix(doc_ids.view(np.uint64) + GOLDEN), bounds)[rare]
+        _, examples, n_keys = np.unique(digests, return_index=True, return_counts=True)
+        starts, sizes = bounds[rare[examples]], np.diff(bounds)[rare[examples]]
+        holders = pa.ListArray.from_arrays(offsets_of(sizes), doc_ids[ranges(starts, sizes)])
+        return pa.table([holders, n_keys], schema=_HOLDERS)
 
-    counts = _by_range(docs, keys_of, expected_keys).applyInArrow(private, "doc_id long, n long")
-    return counts.groupBy("doc_id").agg(F.sum("n").alias("n_private"))
+    by_range = _by_range(docs, keys_of, expected_keys, max_holders + 1)
+    counts = by_range.applyInArrow(rare, from_arrow_schema(_HOLDERS))
+    holders = F.sort_array("holders").alias("holders")
+    return counts.groupBy(holders).agg(F.sum("n_keys").alias("n_keys"))
 
 
-def _by_range(docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int) -> GroupedData:
+def _by_range(
+    docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int, n_sent: int
+) -> GroupedData:
+    """The owner of a key gets all its entries, or else at least ``n_sent`` of them."""
     to_occupy_tasks = min(task_count(docs.sparkSession), 16 * expected_keys // RANGE_KEYS)
     n_ranges = min(max(expected_keys // RANGE_KEYS, to_occupy_tasks, 1), FAN_OUT)
 
@@ -63,13 +88,13 @@ def _by_range(docs: DataFrame, keys_of: KeysOfTexts, expected_keys: int) -> Grou
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in gathered(map(entries, sliced(batches)), lambda part: len(part[0]), LOAD_KEYS):
-            yield from _split(*_sort(*zip(*load)), n_ranges).to_batches()
+            yield from _split(*_sort(*zip(*load)), n_ranges, n_sent).to_batches()
 
     parcels = docs.mapInArrow(send, from_arrow_schema(_PARCEL))
-    return _refine(parcels, n_ranges, expected_keys).groupBy("range")
+    return _refine(parcels, n_ranges, expected_keys, n_sent).groupBy("range")
 
 
-def _refine(parcels: DataFrame, n_ranges: int, expected_keys: int) -> DataFrame:
+def _refine(parcels: DataFrame, n_ranges: int, expected_keys: int, n_sent: int) -> DataFrame:
     """Hop on until a range is expected to hold fewer than twice ``RANGE_KEYS``."""
     n_finer = n_ranges * min(expected_keys // n_ranges // RANGE_KEYS, FAN_OUT)
     if n_finer <= n_ranges:
@@ -77,20 +102,22 @@ def _refine(parcels: DataFrame, n_ranges: int, expected_keys: int) -> DataFrame:
 
     def send_on(load: pa.Table) -> pa.Table:
         is_settled = load["range"][0].as_py() < 0
-        return load.select(_PARCEL.names) if is_settled else _split(*_open(load), n_finer)
+        return load.select(_PARCEL.names) if is_settled else _split(*_open(load), n_finer, n_sent)
 
     loads = parcels.withColumn("load", F.col("draw") % (expected_keys // n_ranges // LOAD_KEYS + 1))
     finer = loads.groupBy("range", "load").applyInArrow(send_on, from_arrow_schema(_PARCEL))
-    return _refine(finer, n_finer, expected_keys)
+    return _refine(finer, n_finer, expected_keys, n_sent)
 
 
-def _split(keys: np.ndarray, doc_ids: np.ndarray, is_shared: np.ndarray, n_ranges: int) -> pa.Table:
+def _split(
+    keys: np.ndarray, doc_ids: np.ndarray, is_shared: np.ndarray, n_ranges: int, n_sent: int
+) -> pa.Table:
     """A sorted load as parcels. That of the entries known to be shared has a negative range."""
     packer, draw = Packer(), int(mix(keys + doc_ids.view(np.uint64)).sum()) >> 1
     parcels = [(-1 - draw, keys[is_shared], doc_ids[is_shared])] if is_shared.any() else []
-    first_two = run_starts(keys)
-    first_two[1:] |= first_two[:-1]
-    keys, doc_ids = keys[first_two], doc_ids[first_two]
+    is_sent = np.ones(len(keys), bool)
+    is_sent[n_sent:] = keys[n_sent:] != keys[:-n_sent]
+    keys, doc_ids = keys[is_sent], doc_ids[is_sent]
     parcels += [(number, keys[part], doc_ids[part]) for number, part in key_ranges(keys, n_ranges)]
     rows = [
         dict(range=number, draw=draw, keys=packer.pack_sorted(keys), doc_ids=packer.pack(doc_ids))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spanlab.execution import local_table
 from spanlab.llm import jaccard_join, queries, shared_keys
@@ -74,7 +75,7 @@ def test_sets_at_the_threshold_share_the_promised_signatures(overlap, percent, p
     assert sum(key & BAND_MASK == band for key in one & other) >= scheme.min_shared[band] >= 1
 
 
-def test_shared_and_private_keys_are_told_apart_over_several_hops(spark, monkeypatch):
+def test_shared_and_rare_keys_are_told_apart_over_several_hops(spark, monkeypatch):
     for name, value in {"FAN_OUT": 3, "RANGE_KEYS": 100, "LOAD_KEYS": 200}.items():
         monkeypatch.setattr(shared_keys, name, value)
     rng = random.Random(4)
@@ -85,8 +86,10 @@ def test_shared_and_private_keys_are_told_apart_over_several_hops(spark, monkeyp
     arguments = docs, Shingler(PartEnum(0.8), 1).shingles, len(held)
     shared = shared_keys.shared_keys(*arguments).distinct().groupBy("doc_id").count()
     assert_same_rows(shared, Counter(n for n, word in held if holders[word] > 1).items())
-    private = shared_keys.count_private_keys(*arguments)
-    assert_same_rows(private, Counter(n for n, word in held if holders[word] == 1).items())
+    for most in (1, 3):
+        rare = (word for word, count in holders.items() if count <= most)
+        expected = Counter(tuple(n for n, own in held if own == word) for word in rare)
+        assert_same_rows(shared_keys.rare_keys(*arguments, most), expected.items())
 
 
 def test_components_of_a_path_a_hub_and_loose_ends(spark):
@@ -133,6 +136,38 @@ def test_a_group_of_a_third_of_all_rows_is_not_expanded_into_pairs(spark, monkey
     assert len(assert_same_as_all_pairs(spark, list(enumerate(texts)))) < 5 * len(texts)
 
 
+@pytest.mark.parametrize("rare_holders", [1, 64], ids=["by turns", "by rare shingles"])
+def test_a_crowd_is_spared_meetings_and_keeps_single_partners(spark, monkeypatch, rare_holders):
+    """All texts are neighbours. A straggler fits a twelfth of the core, a loner just one member."""
+    rng, common = random.Random(9), [f"w{n}" for n in range(36)]
+
+    def extended(words: list[str], n_own: int) -> str:
+        return " ".join(words + [f"own{rng.randrange(10**12)}" for _ in range(n_own)])
+
+    core = [extended(rng.sample(common, 35), 1) for _ in range(400)]
+    stragglers = [extended(rng.sample(common, 33), 5) for _ in range(200)]
+    loners = [extended(text.split(), 9) for text in core[::40]]
+    seats, paired_cells = [], jaccard_join._paired_cells
+
+    def one_neighbourhood(docs, classes, shingler):
+        return classes.selectExpr("0L host", "doc_id", "n_shingles", "0L first_id", "77L n_cells")
+
+    def counting(members):
+        all_at_once = paired_cells(members.withColumn("first_met", F.lit(0)))
+        n_loners = members.where("doc_id >= 600").count()
+        seats.append((paired_cells(members).count(), all_at_once.count(), n_loners))
+        return paired_cells(members)
+
+    monkeypatch.setattr(jaccard_join, "CELL_DOCUMENTS", 8)
+    monkeypatch.setattr(jaccard_join, "RARE_HOLDERS", rare_holders)
+    monkeypatch.setattr(jaccard_join, "_neighbourhoods", one_neighbourhood)
+    monkeypatch.setattr(jaccard_join, "_paired_cells", counting)
+    assert_same_as_all_pairs(spark, list(enumerate(core + stragglers + loners)), n=1)
+    in_turns, all_at_once, n_loners = zip(*seats)
+    assert sum(in_turns) < 0.75 * all_at_once[0]
+    assert set(n_loners) == {len(loners) if rare_holders == 1 else 0}
+
+
 def test_an_empty_table(spark):
     assert [part.count() for part in find_near_duplicates(documents(spark, []))] == [0, 0]
 
