@@ -89,6 +89,28 @@ def find_near_duplicates(
         return NearDuplicates(keep(members), keep(links.dropDuplicates(["doc_id", "other_id"])))
 
 
+def count_links(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """The ``members`` of :func:`find_near_duplicates` with ``n_links``, their similar other rows.
+
+    Copies and repeated rows all count, without being expanded into pairs. A row without an id or
+    without words has no link. Different sets that one id represents count as copies.
+    """
+    with temporary_tables(docs.sparkSession) as keep:
+        members, links = find_near_duplicates(docs, threshold, shingle_words, every_link=True)
+        sizes = materialize(members.where("n_shingles > 0").groupBy("representative_id").count())
+        ends = links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id)")
+        partners = lookup(ends.toDF("own_id", "representative_id"), sizes, "representative_id")
+        totals = materialize(
+            sizes.withColumn("count", F.col("count") - 1)
+            .union(partners.select("own_id", "count"))
+            .groupBy("representative_id")
+            .agg(F.sum("count").alias("n_links"))
+        )
+        counted = lookup(members, totals, "representative_id", how="left")
+        n_links = F.expr("if(n_shingles > 0, coalesce(n_links, 0), 0)")
+        return keep(counted.select(*members.columns, n_links.alias("n_links")))
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spanlab.execution import local_table
 from spanlab.llm import jaccard_join, queries, shared_keys
 from spanlab.llm.components import connected_components
-from spanlab.llm.jaccard_join import find_near_duplicates
+from spanlab.llm.jaccard_join import count_links, find_near_duplicates
 from spanlab.llm.partenum import BAND_MASK, PartEnum
 from spanlab.llm.shingles import Shingler
 from tests.llm.corpora import assert_matches_sql, documents, edited, odd_documents, prose, words_of
@@ -168,6 +168,20 @@ def test_a_crowd_is_spared_meetings_and_keeps_single_partners(spark, monkeypatch
     assert set(n_loners) == {len(loners) if rare_holders == 1 else 0}
 
 
+def test_links_are_counted_per_row_with_copies_and_odd_rows(spark):
+    counted = [f"w{n}" for n in range(200)]
+    texts = [" ".join(counted[start : start + 100]) for start in (0, 0, 0, 5, 10, 10, 15, 25, 90)]
+    rows = [*enumerate(texts), (None, texts[0]), *odd_documents()]
+    sets = [shingles_of(row[1]) if row[0] is not None else set() for row in rows]
+
+    def n_links(own: set) -> int:
+        others = (other for other in sets if own and other is not own)
+        return sum(5 * len(own & other) >= 4 * len(own | other) for other in others)
+
+    found = count_links(documents(spark, rows)).select("doc_id", "n_links")
+    assert_same_rows(found, [(row[0], n_links(own)) for row, own in zip(rows, sets)])
+
+
 def test_an_empty_table(spark):
     assert [part.count() for part in find_near_duplicates(documents(spark, []))] == [0, 0]
 
