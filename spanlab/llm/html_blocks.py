@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from spanlab.llm.html_tags import read_attributes, read_tags
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that end a block of text, that have no content, and whose content is not page text.
 BLOCK_TAGS = HEADINGS | frozenset(
@@ -43,7 +44,6 @@ UNSEEN, LINK, BOILERPLATE, SUSPECT, HEADER, NAMED_ARTICLE = 1, 2, 4, 8, 16, 32
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -69,27 +69,31 @@ class Block(NamedTuple):
     marks: int
 
 
-class Page(HTMLParser):
+class Page:
     """``blocks`` in page order, the ``articles`` and ``mains``, and the elements around the title.
 
     The title is the first ``h1`` that is neither boilerplate nor in the header of the whole page.
     """
 
     def __init__(self, html: str):
-        super().__init__()
         self.blocks: list[Block] = []
         self.articles: list[Element] = []
         self.mains: list[Element] = []
         self.title_path: list[Element] = []
         self._open, self._n_open = [Element("body", 0, None, 0)], Counter()
         self._pieces, self._linked_chars = [], 0
-        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-        self.close()
+        for text, name, attributes in read_tags(html):
+            if text:
+                self._add_text(text)
+            if name.startswith("/"):
+                self._end_tag(name[1:])
+            elif name:
+                self._start_tag(name, read_attributes(attributes))
         self._end_block()
         for element in self._open:
             element.end = len(self.blocks)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS and not self._open[-1].marks & UNSEEN:
             self._end_block()
             self._close("p")
@@ -99,7 +103,7 @@ class Page(HTMLParser):
             self._close(tag)
         if tag in VOID_TAGS:
             return
-        attributes, outer = {name: value or "" for name, value in attrs}, self._open[-1]
+        outer = self._open[-1]
         marks = outer.marks & ~NAMED_ARTICLE | _marks_of(tag, attributes)
         self._open.append(element := Element(tag, marks, outer.block, len(self.blocks)))
         self._n_open[tag] += 1
@@ -115,14 +119,14 @@ class Page(HTMLParser):
                 self.title_path = self._open[::-1]
                 self._clear_wrappers()
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
         elif tag in BLOCK_TAGS and not self._open[-1].marks & UNSEEN:
             self._end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         element = self._open[-1]
         # Boilerplate within a block, such as a span with an advert, is cut out of it.
         if element.marks & UNSEEN or element.marks & ~element.block.marks & (BOILERPLATE | SUSPECT):
@@ -131,9 +135,6 @@ class Page(HTMLParser):
         if element.marks & LINK:
             self._linked_chars += len(" ".join(data.split()))
 
-    def parse_marked_section(self, position: int, report: bool = True) -> int:
-        return self.parse_bogus_comment(position)
-
     def _close(self, tag: str) -> None:
         remaining = self._n_open[tag] - 1
         while self._n_open[tag] > remaining >= 0:

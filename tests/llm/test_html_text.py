@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -92,6 +93,29 @@ def test_no_markup_is_too_broken(pieces):
     assert all(block == " ".join(block.split()) != "" for block in main_blocks("".join(pieces)))
 
 
+@pytest.mark.parametrize(
+    "scrap", ["<a ", "<a b='", '<a b= "c', "<!--", "<!", "</", "<script>", "&a", "<ul>x", "<h1>x"]
+)
+def test_a_page_full_of_unfinished_markup_takes_no_longer_than_others(scrap):
+    started = time.process_time()
+    assert main_blocks(f"<article>{BODY}</article>" + scrap * 50_000) == ARTICLE
+    assert time.process_time() - started < 10
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<img alt='a > b' title=\"it's > 1\">",
+        "<!-- <p>a > b</p> --!><!--><?xml x?><![CDATA[x]]></>",
+        "<SCRIPT>if (a <b) c = '</scripts><!--'</ScRiPt\n>",
+        "<script src='x'/><svg/><i CLASS = ad>Buy</i>",
+        "<textarea><!--</textarea><a hidden href=/x/>unseen</a>",
+    ],
+)
+def test_awkward_markup_leaves_no_trace(markup):
+    assert main_blocks(f"<p>before {markup} after") == ["before after"]
+
+
 def test_odd_pages(spark):
     many, deep = f"<p>{LONG}" * 4000, "<div>" * 50_000 + LONG
     texts = {None: "", "": "", MENU: "", many: " ".join([LONG] * 4000), deep: LONG}
