@@ -3,7 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate
+from operator import attrgetter
 
 from spanlab.llm.html_tags import read_attributes, read_tags
 
@@ -23,6 +24,8 @@ UNSEEN_TAGS = frozenset(
 )
 # A start tag of these ends an open element of the same name.
 SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
+# Elements that lay out a page, unlike those that shape a text, such as lists and quotations.
+CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 
 # Elements and roles that hold boilerplate, and words of a class or id that suggest it.
 BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -30,30 +33,48 @@ BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disclaimer foot footer login menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    signup social sponsor sponsored subscribe tags toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
+    comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer
+    login menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe tags
+    toolbar widget""".split()
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Headings of reader comments in English, German, French and Spanish.
+COMMENT_HEADING = re.compile(
+    r"((\d+|no|readers?|user) )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|\d+ (repl(y|ies)|responses?)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 # What the markup around a text says about it, as bits. Inner elements inherit all but the last.
-UNSEEN, LINK, BOILERPLATE, SUSPECT, HEADER, NAMED_ARTICLE = 1, 2, 4, 8, 16, 32
+UNSEEN, LINK, CODE, BOILERPLATE, SUSPECT, HEADER, CONTENT, NAMED_ARTICLE = (2**n for n in range(8))
 
+_MARKS_OF_TAG = (
+    dict.fromkeys(UNSEEN_TAGS, UNSEEN)
+    | dict.fromkeys(BOILERPLATE_TAGS, BOILERPLATE)
+    | dict(pre=CODE, code=CODE, form=SUSPECT, header=HEADER, article=CONTENT, main=CONTENT)
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+_STATE_OR_TOPIC = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element holds the page's blocks from ``start`` up to ``end``."""
+    """An element holds the page's blocks from ``start`` up to ``end``.
+
+    ``n_suspects`` counts the elements that suggest boilerplate, among it and all around it.
+    """
 
     tag: str
-    marks: int
-    outer_block: "Element | None"
-    start: int
+    marks: int = 0
+    n_suspects: int = 0
+    outer: "Element | None" = None
+    outer_block: "Element | None" = None
+    container: "Element | None" = None
+    start: int = 0
     end: int = 0
 
     @property
@@ -61,8 +82,23 @@ class Element:
         """The nearest block element, which may be this one."""
         return self if self.tag in BLOCK_TAGS else self.outer_block
 
+    def inner(self, tag: str, own_marks: int, start: int) -> "Element":
+        """A new element within this one."""
+        marks = self.marks & ~NAMED_ARTICLE | own_marks
+        n_suspects = self.n_suspects + bool(own_marks & SUSPECT)
+        container = self if self.tag in CONTAINER_TAGS else self.container
+        return Element(tag, marks, n_suspects, self, self.block, container, start)
+
+    def path(self) -> list["Element"]:
+        """This element and all around it, outwards."""
+        path = [self]
+        while path[-1].outer:
+            path.append(path[-1].outer)
+        return path
 
-class Block(NamedTuple):
+
+@dataclass(slots=True)
+class Block:
     text: str
     element: Element
     link_density: float
@@ -72,15 +108,16 @@ class Block(NamedTuple):
 class Page:
     """``blocks`` in page order, the ``articles`` and ``mains``, and the elements around the title.
 
-    The title is the first ``h1`` that is neither boilerplate nor in the header of the whole page.
+    The title is the first of the least suspect ``h1`` elements that are neither boilerplate nor in
+    the header of the whole page.
     """
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.articles: list[Element] = []
         self.mains: list[Element] = []
-        self.title_path: list[Element] = []
-        self._open, self._n_open = [Element("body", 0, None, 0)], Counter()
+        self._titles: list[Element] = []
+        self._open, self._n_open, self._article_start = [Element("body")], Counter(), 0
         self._pieces, self._linked_chars = [], 0
         for text, name, attributes in read_tags(html):
             if text:
@@ -93,6 +130,12 @@ class Page:
         for element in self._open:
             element.end = len(self.blocks)
 
+        title = min(self._titles, key=attrgetter("n_suspects"), default=None)
+        self.title_path = title.path() if title else []
+        self._mark_comments()
+        for content in [*self.title_path[:1], *self.mains[:1]] or self._headed_majority():
+            self._clear_wrappers(content)
+
     def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS and not self._open[-1].marks & UNSEEN:
             self._end_block()
@@ -103,21 +146,24 @@ class Page:
             self._close(tag)
         if tag in VOID_TAGS:
             return
-        outer = self._open[-1]
-        marks = outer.marks & ~NAMED_ARTICLE | _marks_of(tag, attributes)
-        self._open.append(element := Element(tag, marks, outer.block, len(self.blocks)))
+        outer, start = self._open[-1], len(self.blocks)
+        # The class names within program code name its syntax, such as its comments.
+        marks = _marks_of(tag, {} if tag == "span" and outer.marks & CODE else attributes)
+        # An article within another one, and after its text, is a comment or a teaser.
+        if tag == "article" and self._n_open[tag] and start > self._article_start + 1:
+            marks |= SUSPECT
+        self._open.append(element := outer.inner(tag, marks, start))
         self._n_open[tag] += 1
+        if tag in HEADINGS and element.marks & CONTENT:
+            element.marks &= ~HEADER
         if tag == "article":
             self.articles.append(element)
+            if self._n_open[tag] == 1:
+                self._article_start = start
         elif tag == "main" or attributes.get("role") == "main":
             self.mains.append(element)
-            if len(self.mains) == 1:
-                self._clear_wrappers()
-        elif tag == "h1" and not self.title_path and not marks & (UNSEEN | BOILERPLATE):
-            if self._n_open["article"] or self._n_open["main"] or not marks & HEADER:
-                element.marks &= ~HEADER
-                self.title_path = self._open[::-1]
-                self._clear_wrappers()
+        elif tag == "h1" and not element.marks & (UNSEEN | BOILERPLATE | HEADER):
+            self._titles.append(element)
 
     def _end_tag(self, tag: str) -> None:
         if tag == "br":
@@ -126,14 +172,15 @@ class Page:
             self._end_block()
         self._close(tag)
 
-    def _add_text(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         element = self._open[-1]
         # Boilerplate within a block, such as a span with an advert, is cut out of it.
-        if element.marks & UNSEEN or element.marks & ~element.block.marks & (BOILERPLATE | SUSPECT):
+        is_inset = element.marks & ~element.block.marks & BOILERPLATE
+        if element.marks & UNSEEN or is_inset or element.n_suspects > element.block.n_suspects:
             return
-        self._pieces.append(data)
+        self._pieces.append(text)
         if element.marks & LINK:
-            self._linked_chars += len(" ".join(data.split()))
+            self._linked_chars += len(" ".join(text.split()))
 
     def _close(self, tag: str) -> None:
         remaining = self._n_open[tag] - 1
@@ -152,26 +199,59 @@ class Page:
             self.blocks.append(Block(text, element, self._linked_chars / len(text), element.marks))
         self._pieces, self._linked_chars = [], 0
 
-    def _clear_wrappers(self) -> None:
+    def _mark_comments(self) -> None:
+        """Comments reach from their heading to the end of its section, or to a heading as high."""
+        heading, end = None, 0
+        for n, block in enumerate(self.blocks):
+            element = block.element
+            if element.tag in HEADINGS:
+                if n < end and element.outer is heading.outer and element.tag <= heading.tag:
+                    end = n
+                if n >= end and element.tag != "h1" and COMMENT_HEADING.fullmatch(block.text):
+                    heading = section = element
+                    while section.outer and section.end - section.start <= 1:
+                        section = section.outer
+                    end = section.end
+            if n < end:
+                block.marks |= BOILERPLATE
+
+    def _headed_majority(self) -> list[Element]:
+        """The first element, if any, that starts with a heading and has most of the page's text."""
+        totals = [0, *accumulate(len(block.text) for block in self.blocks)]
+        for n, block in enumerate(self.blocks):
+            if block.element.tag in HEADINGS and not block.marks & BOILERPLATE:
+                section = block.element.container
+                is_suspect = section.outer and section.n_suspects > section.outer.n_suspects
+                size = totals[section.end] - totals[n]
+                if section.start == n and not is_suspect and 2 * size > totals[-1]:
+                    return [section]
+        return []
+
+    def _clear_wrappers(self, content: Element) -> None:
         """A form or a suggestive class around the main content only lays out the whole page."""
-        for element in self._open:
-            element.marks &= ~SUSPECT
+        start = end = content.start
+        for wrapper in content.path():
+            for block in self.blocks[wrapper.start : start] + self.blocks[end : wrapper.end]:
+                if block.element.n_suspects <= wrapper.n_suspects:
+                    block.marks &= ~SUSPECT
+            start, end = wrapper.start, wrapper.end
 
 
 def _marks_of(tag: str, attributes: dict[str, str]) -> int:
-    marks = UNSEEN * (tag in UNSEEN_TAGS) | BOILERPLATE * (tag in BOILERPLATE_TAGS)
-    marks |= HEADER * (tag == "header") | SUSPECT * (tag == "form")
+    marks = _MARKS_OF_TAG.get(tag, 0)
     if not attributes or tag in ("html", "body"):
         return marks
-    names = _LAYOUT_STATE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    # The id of a heading repeats its text, for links to point at.
+    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
+    words = set(map(str.lower, _NAME_WORD.findall(_STATE_OR_TOPIC.sub("", names))))
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return (
         marks
         | UNSEEN * is_hidden
         | LINK * (tag == "a" and "href" in attributes)
         | BOILERPLATE * (attributes.get("role") in BOILERPLATE_ROLES)
-        | SUSPECT * bool(words & BOILERPLATE_WORDS)
+        | SUSPECT * bool(words & BOILERPLATE_WORDS or attributes.get("aria-hidden") == "true")
         | HEADER * bool(words & HEADER_WORDS and not words & ARTICLE_WORDS)
+        | CONTENT * bool(words & ARTICLE_WORDS - {"content"})
         | NAMED_ARTICLE * bool(words & ARTICLE_WORDS)
     )

@@ -28,6 +28,9 @@ from spanlab.llm.words import STOP_WORDS
 
 Label = Enum("Label", "BAD OPEN NEAR_GOOD GOOD")
 _EXCLUDED = BOILERPLATE | SUSPECT | HEADER
+# Elements that a running text is made of, and the marks that end a sentence in several scripts.
+_TEXT_TAGS = frozenset("blockquote dd dt figcaption li p pre".split())
+_SENTENCE_ENDS = tuple(".!?。！？؟।")
 
 
 class BlockRules(NamedTuple):
@@ -65,7 +68,7 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
         labels = [classify(block, rules, in_article=True) for block in blocks]
     else:
         labels = [classify(block, rules) for block in page.blocks]
-        blocks, labels = _around_title(page, labels)
+        blocks, labels = _without_insets(*_around_title(page, labels))
     edge = Label.GOOD if article else Label.BAD
     for undecided in (Label.NEAR_GOOD, Label.OPEN):
         labels = _inherit(blocks, labels, undecided, edge)
@@ -73,7 +76,10 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
-    """The first pass. A paragraph without stop words stays open: it may be code or foreign."""
+    """The first pass. A paragraph without stop words stays open: it may be code or foreign.
+
+    Sentences that are mostly in a script other than Latin are judged by their length alone.
+    """
     most_links = rules.max_article_link_density if in_article else rules.max_link_density
     if block.marks & _EXCLUDED or (block.link_density > most_links and block.element.tag != "h1"):
         return Label.BAD
@@ -81,6 +87,8 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label
         return Label.OPEN
     words = block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    if len(block.text.encode()) > 1.5 * len(block.text) and block.text.endswith(_SENTENCE_ENDS):
+        stop_density = 1
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.good_length:
         return Label.GOOD
     if stop_density >= rules.low_stop_density:
@@ -120,8 +128,10 @@ def _inherit(
 
 
 def _are_alike(one: Block, other: Block) -> bool:
-    """Whether two blocks are elements of one kind side by side, such as an article's paragraphs."""
+    """Whether two blocks are parts of one running text, or elements of one kind side by side."""
     one, other = one.element, other.element
+    if {one.tag, other.tag} <= _TEXT_TAGS and one.container.tag != "body":
+        return one.container is other.container
     return one.tag == other.tag != "div" and one.outer_block is other.outer_block
 
 
@@ -129,7 +139,8 @@ def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
     """The blocks of the ``article`` with the title, or else of all articles; then of ``main``.
 
     Without the title, they must hold a quarter of the page's plain text, which teasers do not. An
-    element that is merely named like an article needs both the title and most of that text.
+    element that is merely named like an article needs both the title and most of that text. What
+    stands before the title in ``main`` is not part of the article.
     """
 
     def is_plain(block: Block) -> bool:
@@ -139,7 +150,8 @@ def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
     around_title = set(page.title_path)
     for elements in (page.articles, page.mains):
         if titled := next((element for element in elements if element in around_title), None):
-            return page.blocks[titled.start : titled.end]
+            first = titled if titled.tag == "article" else page.title_path[0]
+            return page.blocks[first.start : titled.end]
         blocks, size, reached = [], 0, 0
         for element in elements:
             if element.start >= reached:
@@ -175,3 +187,11 @@ def _around_title(page: Page, labels: list[Label]) -> tuple[list[Block], list[La
         if 2 * (totals[element.end] - totals[element.start]) > totals[-1]:
             return page.blocks[element.start : element.end], labels[element.start : element.end]
     return page.blocks, labels
+
+
+def _without_insets(blocks: list[Block], labels: list[Label]) -> tuple[list[Block], list[Label]]:
+    """Leave out marked boilerplate amid good text, such as adverts, so that it is no neighbour."""
+    good = [n for n, label in enumerate(labels) if label is Label.GOOD]
+    amid = range(good[0], good[-1]) if good else ()
+    kept = [n for n, block in enumerate(blocks) if not (block.marks & _EXCLUDED and n in amid)]
+    return [blocks[n] for n in kept], [labels[n] for n in kept]

@@ -20,6 +20,7 @@ RNG = random.Random(19)
 LONG, OTHER, NOISE = (prose(RNG, 80) for _ in range(3))
 ARTICLE = ["A title", LONG, "Short.", "A heading", OTHER, "The end."]
 BODY = "<h1>{}</h1><p>{}</p><p>{}<h2>{}</h2><p>{}<p>{}".format(*ARTICLE)
+UNTITLED = BODY.replace("h1>", "h2>")
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
 KEYWORDS = "cheap flights hotels cars " * 9
 SCRAPS = [LONG, "x", "<", "&#", "&#" + "9" * 5000, "<![x", "<!--", "<a href>", "<p hidden>", "<p/>"]
@@ -39,6 +40,19 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class='sidebar-layout'>{MENU}<div>{BODY}</div></div></form>",
     "teasers": f"<div>{BODY}</div>" + "<article><a href='/x'>More</a><p>Read on</article>" * 3,
     "cut off": f"<head><title>T</title><script>a = '</p><p>{NOISE}'</script>{MENU}<article>{BODY}",
+    "comments in the article": f"<article>{BODY}<section><h2>Comments (2)</h2><p>{NOISE}</section>",
+    "comments as inner articles": f"<article>{BODY}<div>{f'<article><p>{NOISE}</article>' * 2}",
+    "comments beside the text": f"<div>{BODY}<h3>3 Kommentare</h3><div><b>Someone</b><p>{NOISE}",
+    "mostly comments": f"<div>{BODY}</div><div><div><h3>Comments</h3></div>{f'<p>{NOISE}' * 9}",
+    "a title in the sidebar": f"<div class='sidebar'><h1>About</h1><p>{NOISE}</div><div>{BODY}",
+    "a notice in main": f"<main><div>We use cookies.</div>{BODY}<p aria-hidden='true'>{NOISE}",
+    "adverts between paragraphs": "<div>{}</div>".format(
+        BODY.replace("<p>Short.", "<div class='ad'>Buy</div><p>Short.<div class='ad'>Buy</div>")
+    ),
+    "a header in a post": "<div class='post'><header>" + BODY.replace("</h1>", "</h1></header>"),
+    "no h1, in a form": f"<form>{MENU}<div>{UNTITLED}</div><div class='sidebar'>{NOISE}</form>",
+    "no h1, topics as classes": f"{MENU}<article class='category-social tag-ads'>{UNTITLED}",
+    "a heading with an anchor": BODY.replace("<h2>", "<h2 id='related-work'>"),
 }
 
 
@@ -59,6 +73,35 @@ def test_articles_of_only_short_blocks(page, expected):
     assert main_blocks(page) == expected
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<div class='sidebar'><h2>About</h2><p>{NOISE}</div>",
+        f"<form><h2>Sign up</h2><p>{NOISE}</form>",
+        f"<div><h2>Comments</h2><p>{NOISE}</div>",
+    ],
+    ids=["sidebar", "form", "comments"],
+)
+def test_a_page_of_boilerplate_alone_has_no_text(part):
+    assert main_blocks(MENU + part) == []
+
+
+def test_an_article_goes_on_after_comments_in_its_middle():
+    page = f"<article><p>{LONG}<h2>Comments</h2><h3>Someone</h3><p>{NOISE}<h2>More</h2><p>{OTHER}"
+    assert main_blocks(page) == [LONG, "More", OTHER]
+
+
+def test_lists_quotations_and_code_at_the_end_of_an_unmarked_article():
+    code = "<pre>x = 1 <span class='comment'># one</span></pre>"
+    page = f"<div><p>{LONG}<ul><li>An item</ul><blockquote>Said.</blockquote>{code}</div><p>Imprint"
+    assert main_blocks(page) == [LONG, "An item", "Said.", "x = 1 # one"]
+
+
+def test_a_script_without_stop_words_is_judged_by_its_sentences():
+    text, keywords = "Это длинное предложение для проверки. " * 9, "дешёвые билеты отели " * 15
+    assert main_blocks(f"{MENU}<div>{text}</div><div>{keywords}</div>") == [text.strip()]
+
+
 def test_the_first_pass():
     medium = "It is the case that this line of the page is long and has a lot of the small words."
     texts = [LONG, medium, "Short.", KEYWORDS, f"<a href='/'>{LONG}</a>"]
