@@ -10,6 +10,7 @@ Documents never move. The index goes to them, in as many parts as it takes to bo
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +24,14 @@ from spanlab.llm.arrays import offsets_of, ranges
 from spanlab.llm.bm25 import ROUNDING, Bm25Index
 from spanlab.llm.frames import for_python, from_text, id_and_text
 from spanlab.llm.words import BY_PUNCTUATION, Words, fold_unicode, split_words, text_ngrams
+from spanlab.operators.joins import lookup
 
 TERM_WORDS = 3
 ENTRY_TERMS = 64
 # The text of the items in one part of the index; the part takes about 25 times that in memory.
 INDEX_BYTES = 2**22
 
+_PARTS = ("question", "answer")
 _LEAK = "struct<item_id: long, bm25: double, question_overlap: double, answer_overlap: double>"
 
 
@@ -37,13 +40,17 @@ class LeakRule(NamedTuple):
     of its question, of its answer or of both together is covered, in ``min_words`` words or more.
 
     Shorter items must be covered whole; those below ``min_item_words`` occur by chance and are
-    ignored.
+    ignored. A question or answer of up to ``max_stock_words`` that ``min_stock_items`` different
+    items share word for word, such as "none of the above", is a stock phrase: it counts only if
+    ``min_overlap`` of the item's other part is covered too.
     """
 
     min_score: float = 0.25
     min_overlap: float = 0.4
     min_words: int = 10
     min_item_words: int = 5
+    min_stock_items: int = 8
+    max_stock_words: int = 24
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -86,27 +93,43 @@ def _leak_columns(items: DataFrame, rule: LeakRule) -> Iterator[Column]:
     """For each part of the index, the leaks of ``text``."""
     if rule.min_score <= 0 or rule.min_item_words < TERM_WORDS:
         raise ValueError(f"min_score must be positive and min_item_words at least {TERM_WORDS}")
-    texts = (f"coalesce(string({part}), '') AS {part}" for part in ("question", "answer"))
+    texts = (f"coalesce(string({part}), '') AS {part}" for part in _PARTS)
     items = items.selectExpr("bigint(item_id) AS item_id", *texts).distinct()
     size = items.agg(F.expr("sum(octet_length(question) + octet_length(answer) + 8)")).first()[0]
-    n_parts = (size or 0) // INDEX_BYTES + 1
+    items, n_parts = _with_sharers(items), (size or 0) // INDEX_BYTES + 1
     for part in range(n_parts):
         index = ItemIndex(items.where(f"pmod(xxhash64(*), {n_parts}) = {part}").toArrow(), rule)
         yield from_text("text", index.leaks, f"leaks array<{_LEAK}>")["leaks"]
 
 
+def _with_sharers(items: DataFrame) -> DataFrame:
+    """Add how many different items, in all parts of the index, have each question and answer."""
+    different = items.select(*_PARTS).distinct()
+    for part in _PARTS:
+        counts = different.groupBy(part).agg(F.count("*").alias(f"{part}_sharers"))
+        items = lookup(items, counts, part, count=f"{part}_sharers")
+    return items
+
+
 class ItemIndex:
-    """Indexes each item whole, and its question and answer apart, in entries of bounded length."""
+    """Indexes each item whole, and its question and answer apart, in entries of bounded length.
+
+    A stock phrase has no entry of its own, or every text that holds it would retrieve all sharers.
+    """
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         self.rule, self.item_ids = rule, items["item_id"].to_pylist()
         words = _words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
         terms, self.term_offsets = text_ngrams(words, TERM_WORDS)
         self.question_words = _words(items["question"]).counts
+        part_words = np.column_stack([self.question_words, words.counts - self.question_words])
+        sharers = np.column_stack([items[f"{part}_sharers"].to_numpy() for part in _PARTS])
+        self.is_stock = (sharers >= rule.min_stock_items) & (part_words <= rule.max_stock_words)
+        self.is_stock &= part_words.all(axis=1, keepdims=True)
         entries = [
             (item, self.term_offsets[item] + start, length)
             for item in np.flatnonzero(words.counts >= rule.min_item_words)
-            for start, length in self._entries(self.question_words[item], words.counts[item])
+            for start, length in self._entries(item, words.counts[item])
         ]
         self.entry_items, starts, lengths = np.array(entries, np.int64).reshape(-1, 3).T
         self.index = Bm25Index(terms[ranges(starts, lengths)], lengths)
@@ -126,8 +149,8 @@ class ItemIndex:
                 leaks[text].append((self.item_ids[item], scores[text, item], *overlaps))
         return [leaks]
 
-    def _entries(self, n_question: int, n_words: int) -> Iterator[tuple[int, int]]:
-        parts = [(0, n_question), (n_question, n_words)]
+    def _entries(self, item: int, n_words: int) -> Iterator[tuple[int, int]]:
+        parts = compress(pairwise([0, self.question_words[item], n_words]), ~self.is_stock[item])
         long_parts = [(start, end) for start, end in parts if end - start >= self.rule.min_words]
         for start, end in sorted({(0, n_words), *long_parts}):
             n_terms = end - start - TERM_WORDS + 1
@@ -156,6 +179,9 @@ class ItemIndex:
         terms = self.item_terms[self.term_offsets[item] : self.term_offsets[item + 1]].tolist()
         covered = np.convolve([term in seen for term in terms], np.ones(TERM_WORDS)) > 0
         parts = covered[: self.question_words[item]], covered[self.question_words[item] :]
+        beside_stock = compress(reversed(parts), self.is_stock[item])
+        if any(part.mean() < self.rule.min_overlap for part in beside_stock):
+            return None
         least = min(self.rule.min_words, len(covered))
         for part in (covered, *parts):
             if np.count_nonzero(part) >= max(least, self.rule.min_overlap * len(part)):

@@ -57,6 +57,7 @@ def test_wand_returns_exactly_the_entries_above_the_threshold(entries, query, th
 def test_a_quotation_is_found_whole_at_every_offset(n_words):
     rng = random.Random(14)
     item = {"item_id": 7, "question": prose(rng, n_words - 2), "answer": prose(rng, 2)}
+    item |= {"question_sharers": 1, "answer_sharers": 1}
     quotation = f"{item['question']} {item['answer']}"
     texts = [f"{prose(rng, n)} {quotation} {prose(rng, n % 3)}" for n in range(140)]
     (leaks,) = ItemIndex(pa.Table.from_pylist([item]), LeakRule()).leaks(pa.array(texts))
@@ -97,6 +98,33 @@ def test_planted_quotations_are_found_and_nothing_else(spark, monkeypatch, index
     assert_same_rows(kept.select("doc_id"), clean)
 
 
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 6000])
+def test_a_stock_phrase_leaks_only_with_the_rest_of_its_item(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    rng = random.Random(16)
+    question = "Which one of the following statements about the text is true?"
+    answer = "None of the answers that are given above is the correct one."
+    passage, repeated = prose(rng, 40, "de"), prose(rng, 12, "de")
+    items = [(n, prose(rng, 12, "de"), answer) for n in range(10)]
+    items += [(n, question, prose(rng, 4, "de")) for n in range(10, 20)]
+    items += [(n, passage, prose(rng, 4, "de")) for n in range(20, 30)]
+    items += [(n, repeated, "Yes.") for n in range(30, 40)] + [(40, question, answer)]
+    planted = {
+        answer: [],
+        question: [],
+        items[3][1]: [3],
+        f"{items[4][1]} {answer}": [4],
+        f"{question} {items[15][2]}": [15],
+        passage: list(range(20, 30)),
+        repeated: list(range(30, 40)),
+        f"{question} {answer}": [40],
+    }
+    rows = [(n, f"{prose(rng, 50)} {text} {prose(rng, 50)}") for n, text in enumerate(planted)]
+    found = find_contamination(documents(spark, rows), local_table(spark, items, ITEM_SCHEMA))
+    leaked = found.orderBy("doc_id").select("leaks.item_id").collect()
+    assert [row.item_id for row in leaked] == list(planted.values())
+
+
 def test_no_items_and_no_documents(spark):
     items = local_table(spark, [(1, "one two three four five", "six")], ITEM_SCHEMA)
     assert find_contamination(documents(spark, []), items).collect() == []
