@@ -2,10 +2,12 @@
 
 The model is trained by stochastic gradient descent on word windows of all lengths, so that it also
 knows short texts. One more class learns from random buckets, which is how the subwords of a foreign
-script hash. The temperature is then fitted on documents held back from training. That makes the
+script hash. A mean does not show how much evidence it rests on, so a temperature that falls with a
+text's length is then fitted, with the biases, on documents held back from training. That makes the
 winning probability an estimate of being right, and a text is rejected where it is too low.
 """
 
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +35,11 @@ DIMENSIONS = 16
 BATCH_EXAMPLES, FOREIGN_EXAMPLES = 32, 2
 STEPS_PER_LANGUAGE = 150
 MAX_WINDOW_WORDS = 32
-EMBEDDING_RATE, OUTPUT_RATE = 2.0, 0.1
-CALIBRATION_SHARE, CALIBRATION_EXAMPLES = 0.2, 4096
-TEMPERATURES = np.geomspace(0.25, 8, 31)
+# Every example moves the output layer, so faster steps would drown what parts related languages.
+EMBEDDING_RATE, OUTPUT_RATE = 2.0, 0.01
+CALIBRATION_SHARE, CALIBRATION_EXAMPLES, CALIBRATION_WORDS = 0.2, 4096, 512
+CALIBRATION_ROUNDS = 10
+TEMPERATURES = np.geomspace(1 / 64, 16, 21)
 # Larger than other operators' slices, since each distinct word of a slice is embedded once.
 SLICE_BYTES = 2**21
 
@@ -58,36 +62,46 @@ class Subwords:
         self.buckets, self.sizes = hashes.view(np.intp).reshape(-1), n_starts * len(masks)
         self.word_offsets = offsets_of(self.sizes)
 
-    def text_means(self, embeddings: np.ndarray) -> np.ndarray:
-        """The mean embedding of all subwords of each text; zeros if it has none."""
+    def means(self, embeddings: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The mean embedding of all subwords of each run of ``words``; zeros if it has none."""
         per_word = (run_sums(row[self.buckets], self.word_offsets) for row in embeddings)
-        sums = [run_sums(row.astype(float)[self.tokens], self.text_offsets) for row in per_word]
-        counts = run_sums(self.sizes[self.tokens], self.text_offsets)
+        sums = [run_sums(row.astype(float)[words], offsets) for row in per_word]
+        counts = run_sums(self.sizes[words], offsets)
         return np.stack(sums, axis=1) / np.maximum(counts, 1)[:, None]
 
-    def windows(self, texts: np.ndarray, random: np.random.Generator) -> tuple:
-        """The buckets of a random run of words from each of ``texts``, and how many each has."""
+    def windows(self, texts: np.ndarray, max_words: int, random: np.random.Generator) -> tuple:
+        """The words of a random run from each of ``texts``, and the offset of each run."""
         available = self.text_offsets[texts + 1] - self.text_offsets[texts]
-        wanted = ((MAX_WINDOW_WORDS + 1) ** random.random(len(texts))).astype(int)
+        wanted = ((max_words + 1) ** random.random(len(texts))).astype(int)
         lengths = np.minimum(wanted, available)
         starts = self.text_offsets[texts] + random.integers(available - lengths + 1)
-        words = self.tokens[ranges(starts, lengths)]
+        return self.tokens[ranges(starts, lengths)], offsets_of(lengths)
+
+    def buckets_of(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of all runs of ``words``, and how many each run has."""
         sizes = self.sizes[words]
-        buckets = self.buckets[ranges(self.word_offsets[words], sizes)]
-        return buckets, run_sums(sizes, offsets_of(lengths))
+        return self.buckets[ranges(self.word_offsets[words], sizes)], run_sums(sizes, offsets)
 
 
 class LanguageIdentifier(NamedTuple):
-    """``embeddings`` has a column per bucket; ``output`` has one per language and one for none."""
+    """``embeddings`` has a column per bucket; ``output`` has one per language and one for none.
+
+    A text of ``n`` words has the temperature ``temperature + word_noise / n``.
+    """
 
     languages: list[str]
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    word_noise: float = 0.0
 
-    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        return log_softmax((hidden @ self.output + self.bias) / self.temperature)
+    def temperatures(self, word_offsets: np.ndarray) -> np.ndarray:
+        return self.temperature + self.word_noise / np.maximum(np.diff(word_offsets), 1)
+
+    def log_probabilities(self, hidden: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+        logits = hidden @ self.output + self.bias
+        return log_softmax(logits / self.temperatures(word_offsets)[:, None])
 
     def narrowed(self) -> "LanguageIdentifier":
         """The same model with the output layer folded into the embeddings, if that shrinks them."""
@@ -102,7 +116,9 @@ class LanguageIdentifier(NamedTuple):
         has_letter = has_letter.to_numpy(zero_copy_only=False)
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), has_letter
-        log_p = self.log_probabilities(Subwords(texts).text_means(self.embeddings))[:, :-1]
+        subwords = Subwords(texts)
+        hidden = subwords.means(self.embeddings, subwords.tokens, subwords.text_offsets)
+        log_p = self.log_probabilities(hidden, subwords.text_offsets)[:, :-1]
         best = np.array(self.languages, object)[log_p.argmax(axis=1)]
         scores = np.exp(log_p.max(axis=1)) * has_letter
         return np.where(has_letter, best, UNDETERMINED), scores, has_letter
@@ -132,7 +148,7 @@ def fit_language_identifier(
         .toArrow()
         .sort_by([("lang", "ascending"), ("before", "ascending")])
     )
-    return _train(sample, np.random.default_rng(seed)).narrowed()
+    return _train(sample, np.random.default_rng(seed))
 
 
 def with_language(
@@ -175,18 +191,20 @@ def _train(sample: pa.Table, random: np.random.Generator) -> LanguageIdentifier:
         return model
     subwords, n_held_back = Subwords(sample["text"]), (counts * CALIBRATION_SHARE).astype(int)
 
-    def examples(n: int, starts: np.ndarray, n_texts: np.ndarray, n_foreign: int = 0) -> tuple:
-        labels = random.integers(len(languages), size=n)
-        buckets, sizes = subwords.windows(starts[labels] + random.integers(n_texts[labels]), random)
-        labels[:n_foreign], n_scrambled = foreign, sizes[:n_foreign].sum()
-        buckets[:n_scrambled] = random.integers(2**BUCKET_BITS, size=n_scrambled)
-        sums = [run_sums(row[buckets], offsets_of(sizes)) for row in embeddings]
-        return labels, np.stack(sums, axis=1) / np.maximum(sizes, 1)[:, None], buckets, sizes
+    def windows(labels: np.ndarray, max_words: int, starts: np.ndarray, n: np.ndarray) -> tuple:
+        return subwords.windows(starts[labels] + random.integers(n[labels]), max_words, random)
 
-    training = firsts + n_held_back, counts - n_held_back
+    training, in_turn = (firsts + n_held_back, counts - n_held_back), cycle(range(len(languages)))
     for remaining in np.linspace(1, 0, STEPS_PER_LANGUAGE * len(languages), endpoint=False):
-        labels, hidden, buckets, sizes = examples(BATCH_EXAMPLES, *training, FOREIGN_EXAMPLES)
-        errors = np.exp(model.log_probabilities(hidden))
+        scrambled = random.integers(len(languages), size=FOREIGN_EXAMPLES)
+        labels = np.append(scrambled, np.fromiter(in_turn, int, BATCH_EXAMPLES))
+        words, offsets = windows(labels, MAX_WINDOW_WORDS, *training)
+        buckets, sizes = subwords.buckets_of(words, offsets)
+        labels[:FOREIGN_EXAMPLES], n_scrambled = foreign, sizes[:FOREIGN_EXAMPLES].sum()
+        buckets[:n_scrambled] = random.integers(2**BUCKET_BITS, size=n_scrambled)
+        sums = [run_sums(row[buckets], offsets_of(sizes)) for row in embeddings]
+        hidden = np.stack(sums, axis=1) / np.maximum(sizes, 1)[:, None]
+        errors = np.exp(model.log_probabilities(hidden, offsets))
         errors[np.arange(len(labels)), labels] -= 1
         steps = (-EMBEDDING_RATE * remaining / np.maximum(sizes, 1)) * (output @ errors.T)
         output -= OUTPUT_RATE * remaining * hidden.T @ errors
@@ -195,9 +213,27 @@ def _train(sample: pa.Table, random: np.random.Generator) -> LanguageIdentifier:
             np.add.at(row, buckets, np.repeat(step, sizes))
 
     # A language with too few texts to hold one back is calibrated on a training text.
-    labels, hidden, _, _ = examples(CALIBRATION_EXAMPLES, firsts, np.maximum(n_held_back, 1))
+    model, labels = model.narrowed(), np.fromiter(in_turn, int, CALIBRATION_EXAMPLES)
+    words, offsets = windows(labels, CALIBRATION_WORDS, firsts, np.maximum(n_held_back, 1))
+    return _calibrate(model, subwords.means(model.embeddings, words, offsets), offsets, labels)
 
-    def surprise(candidate: LanguageIdentifier) -> float:
-        return -candidate.log_probabilities(hidden)[np.arange(len(labels)), labels].mean()
 
-    return min((model._replace(temperature=value) for value in TEMPERATURES), key=surprise)
+def _calibrate(
+    model: LanguageIdentifier, hidden: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+) -> LanguageIdentifier:
+    """Lower the log loss by turns: over the languages' biases and both parts of the temperature."""
+    is_true = labels[:, None] == np.arange(len(model.bias))
+
+    def surprise(candidate: LanguageIdentifier) -> float:
+        return -candidate.log_probabilities(hidden, offsets)[is_true].mean()
+
+    for _ in range(CALIBRATION_ROUNDS):
+        p, slope = np.exp(model.log_probabilities(hidden, offsets)), 1 / model.temperatures(offsets)
+        # Damped, so that among distinct languages a few mislabelled texts move no bias far.
+        newton_step = (slope @ (is_true - p) / (slope**2 @ (p * (1 - p)) + len(labels)))[:-1]
+        shift = np.append(newton_step - newton_step.mean(), 0)
+        biases = [model.bias + share * shift for share in (0, 0.1, 0.5, 1)]
+        model = min((model._replace(bias=bias) for bias in biases), key=surprise)
+        model = min((model._replace(word_noise=value) for value in TEMPERATURES), key=surprise)
+        model = min((model._replace(temperature=value) for value in TEMPERATURES), key=surprise)
+    return model
