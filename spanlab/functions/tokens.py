@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spanlab.functions import ragged
+from spanlab.sources.vocabulary_files import digest_of, read_vocabulary_file, ship
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -21,10 +22,11 @@ Encoder = Callable[[list[str]], list[list[int]]]
 class Vocabulary:
     """A SentencePiece ``.model`` or ``tokenizers`` ``.json`` file and its special ids.
 
-    ``file`` is an absolute path, or a name in the folder that ``TOKENIZER_DIR`` names, and must
-    exist on every executor. ``size`` is the number of its ids. Set ``wordwise`` only if
+    ``file`` is a URI, an absolute path, or a name in the folder that ``TOKENIZER_DIR`` names;
+    executors need no copy. ``size`` is the number of its ids. Set ``wordwise`` only if
     no token reaches from a word into the space after it; each distinct word of a batch is then
-    encoded once, which is several times faster and gives the same ids.
+    encoded once, which is several times faster and gives the same ids. Once a vocabulary has a
+    ``digest``, a file with any other content is refused.
     """
 
     file: str
@@ -33,6 +35,14 @@ class Vocabulary:
     end_id: int
     pad_id: int
     wordwise: bool = False
+    digest: str | None = None
+
+    def content(self) -> bytes:
+        return read_vocabulary_file(self.file, self.digest)
+
+    def pinned(self) -> "Vocabulary":
+        """The same vocabulary, tied to what its file holds now. Store this one beside token ids."""
+        return replace(self, digest=digest_of(self.content()))
 
     @property
     def is_sentencepiece(self) -> bool:
@@ -63,9 +73,9 @@ def read_vocabulary(file: str, **stated: int) -> Vocabulary:
     """Take size and special ids from the file. ``stated`` fields must agree with what it declares.
 
     Unless they are stated, a missing start token is the end token, and a missing padding id is the
-    first free id.
+    first free id. The result is pinned.
     """
-    tokenizer = _open_tokenizer(file)
+    tokenizer = _open_tokenizer(file, content := read_vocabulary_file(file))
     if file.endswith(".model"):
         size = tokenizer.vocab_size()
         start_id, end_id, pad_id = tokenizer.bos_id(), tokenizer.eos_id(), tokenizer.pad_id()
@@ -84,7 +94,7 @@ def read_vocabulary(file: str, **stated: int) -> Vocabulary:
             raise ValueError(f"{name} of {file} is {declared[name]}, not {value}")
     if "end_id" not in declared:
         raise ValueError(f"{file} has none of the end tokens {END_TOKENS}; state its end_id")
-    implied = {"start_id": declared["end_id"], "pad_id": size}
+    implied = {"start_id": declared["end_id"], "pad_id": size, "digest": digest_of(content)}
     return Vocabulary(file, **implied | declared, wordwise=file in VOCABULARIES)
 
 
@@ -94,10 +104,11 @@ def tokenize(text: Column | str, vocabulary: Vocabulary, keep: int | None = None
     The whole text is always encoded and ``n`` is its full token count. ``keep`` limits only how
     many leading ids are returned, for callers that would cut the rest anyway.
     """
+    file = ship(vocabulary.content())
 
     @F.arrow_udf("ids binary, n int")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load_encoder(vocabulary)
+        encoder = load_encoder(vocabulary, file.value)
         for texts in batches:
             ids, offsets = encode_texts(texts, encoder, vocabulary)
             kept = ragged.packed_column(ids, offsets)
@@ -109,9 +120,9 @@ def tokenize(text: Column | str, vocabulary: Vocabulary, keep: int | None = None
     return token_ids(text)
 
 
-def load_encoder(vocabulary: Vocabulary) -> Encoder:
+def load_encoder(vocabulary: Vocabulary, content: bytes | None = None) -> Encoder:
     """Spark already runs one task per core, so the encoder is held to one thread."""
-    tokenizer = _open_tokenizer(vocabulary.file)
+    tokenizer = _open_tokenizer(vocabulary.file, content or vocabulary.content())
     if vocabulary.is_sentencepiece:
         return lambda texts: tokenizer.encode(texts, num_threads=1)
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -138,12 +149,11 @@ def encode_texts(texts: pa.Array, encoder: Encoder, vocabulary: Vocabulary) -> r
     return ragged.Ragged(ids, offsets[first_part])
 
 
-def _open_tokenizer(file: str) -> SentencePieceProcessor | Tokenizer:
-    """Open a vocabulary file with the library that reads its format."""
-    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), file)
-    if not os.path.isfile(path):
-        raise ValueError(f"unknown vocabulary {file!r}: give its path, or set TOKENIZER_DIR")
-    return SentencePieceProcessor(path) if file.endswith(".model") else Tokenizer.from_file(path)
+def _open_tokenizer(file: str, content: bytes) -> SentencePieceProcessor | Tokenizer:
+    """Open a vocabulary with the library that reads the format of its file."""
+    if file.endswith(".model"):
+        return SentencePieceProcessor(model_proto=content)
+    return Tokenizer.from_buffer(content)
 
 
 def _split_words(texts: pa.Array, drop_space: bool) -> tuple[pa.Array, np.ndarray]:

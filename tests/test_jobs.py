@@ -124,7 +124,7 @@ def test_a_whole_run_is_prepared_on_the_folds_of_a_file(spark, awkward, inputs,
 
 def test_vocabularies_are_compared(spark, awkward, tmp_path):
     vocabularies, expected = list(map(read_vocabulary, VOCABULARIES)), []
-    assert vocabularies == list(VOCABULARIES.values())
+    assert vocabularies == [known.pinned() for known in VOCABULARIES.values()]
     report = compare_vocabularies(spark, awkward.folder, str(tmp_path), vocabularies)
     for vocabulary, encode in zip(vocabularies, (plain.piece_ids, plain.byte_ids, plain.word_ids)):
         name, size, start, end, pad, _ = vars(vocabulary).values()
