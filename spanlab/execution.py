@@ -61,7 +61,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Remove, when the block ends, the tables that :func:`materialize` wrote within it.
 
     Results may be read from those tables, so write or collect them inside the block, or pass them
@@ -71,7 +71,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     with temporary_folder(spark, shared_folder(spark)) as folder:
         outer = _table_folder.set(folder)
         try:
-            yield lambda rows: outside.copy().run(materialize, rows)
+            yield lambda rows, **options: outside.copy().run(materialize, rows, **options)
         finally:
             _table_folder.reset(outer)
 
@@ -87,20 +87,26 @@ def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return tidy_job
 
 
-def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
+def materialize(rows: DataFrame, compress: bool = True, group_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive executors.
 
     Unlike a checkpoint, the table is compact, can be read a column at a time and has a known size.
     Do not ``compress`` rows whose copies lie together: scans are split by bytes, and files full
-    of copies would shrink until a single task read them all.
+    of copies would shrink until a single task read them all. Give ``group_rows`` for very wide
+    rows, so that a task reads no more than so many at a time.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_intermediate(rows, compress))
+    path = write_intermediate(rows, compress, group_rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_intermediate(rows: DataFrame, compress: bool = True) -> str:
+def write_intermediate(
+    rows: DataFrame, compress: bool = True, group_rows: int | None = None
+) -> str:
     """The writing half of :func:`materialize`; returns the path of the new Parquet table."""
     path = f"{_table_folder.get() or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
     options = {} if compress else {"compression": "none", "parquet.enable.dictionary": False}
+    if group_rows is not None:
+        options["parquet.block.row.count.limit"] = group_rows
     with session_defaults(rows.sparkSession, SHUFFLE_CLEANUP):
         rows.write.options(**options).parquet(path)
     return path
@@ -144,6 +150,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame, task_bytes: int) -> int:
+    """:func:`task_count`, or more if each task is to stand for at most ``task_bytes`` of input."""
+    size = input_bytes(rows)
+    return max(task_count(rows.sparkSession), size // task_bytes if size < UNKNOWN_SIZE else 0)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that come from too few files to occupy the cores, before a CPU-heavy step.
 

@@ -1,9 +1,12 @@
 """Gap-free positions, shards and shuffles, without moving a table into one task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,23 +36,14 @@ def row_index(
 
     Rows are range-partitioned, sorted and stored; each partition then adds the count of the rows
     before it. One count per partition and group is collected, so ``within`` must have few distinct
-    values, while a group may be of any size.
+    values, while a group may be of any size. For many groups, see :func:`index_within_groups`.
 
     Unless ``order`` is known to be ``unique``, the rows are first stored with a serial number. It
     lets a tie of any size be split among tasks, the same way each time a task is retried, and it
     spares a costly input from being computed a second time to choose the ranges.
     """
-    keyed, keys = rows.selectExpr("*", f"{within or 0} AS _group"), ["_group", *order]
-    if not unique:
-        keyed = materialize(keyed.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-        keys.append("_serial")
-    ranked = materialize(
-        keyed.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .drop("_serial")
-        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"),
-        compress=False,
-    )
+    keyed = rows.selectExpr("*", f"{within or 0} AS _group")
+    ranked = materialize(_range_sorted(keyed, ["_group", *order], unique), compress=False)
     runs = ranked.groupBy("_part", "_group").agg(F.expr("min(_id) AS first"), F.expr("count(*)"))
     counts, part_shifts, group_starts, n_before = Counter(), {}, {}, 0
     for part, group, first, size in sorted(runs.collect(), key=lambda run: run.first):
@@ -69,6 +63,35 @@ def row_index(
     return Numbered(ranked.select(*rows.columns, position.alias(name)), counts)
 
 
+def index_within_groups(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "row_index",
+    unique: bool = False,
+) -> DataFrame:
+    """Number the rows of each group from 0 under ``order``, for groups of any number and size.
+
+    This is a segmented prefix sum. Rows are range-sorted by group and order, so a hot group spreads
+    over many tasks, and each task counts along its own runs. Only a task's first run can continue
+    an earlier one, so one row per partition is all that is collected to complete the counts.
+    ``groups`` are columns of atomic types; nulls form a group. See :func:`row_index` on ``unique``.
+    """
+    in_order = _range_sorted(rows, [*groups, *order], unique)
+    ranked = materialize(in_order.withColumn("_place", _place_in_run(groups)), compress=False)
+    borders = ranked.groupBy("_part").agg(
+        F.expr("min(_id) AS first_id"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("max_by(_place, _id) + 1 AS last_run"),
+        F.min_by(F.struct(*groups), "_id").alias("first_group"),
+        F.max_by(F.struct(*groups), "_id").alias("last_group"),
+    )
+    first_ids, carries = _carries(borders.toArrow().sort_by("_part"))
+    first_id, carry = (F.get(constant(by, "array<bigint>"), "_part") for by in (first_ids, carries))
+    carried = F.when(F.col("_id") - F.col("_place") == first_id, carry).otherwise(0)
+    return ranked.withColumn(name, F.col("_place") + carried).drop("_part", "_id", "_place")
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows under ``order``, led by their ``position`` from 0."""
     # Within a single partition, the generated ids count up from 0.
@@ -128,3 +151,60 @@ def shuffle_rows(rows: DataFrame, seed: int = defaults.SEED) -> DataFrame:
     """Add ``position``, a repeatable random permutation of 0 to N - 1."""
     keyed, order = scatter_copies(count_copies(rows), seed), ["shuffle_key", *rows.columns]
     return row_index(keyed, order, "position", unique=True).rows.drop("shuffle_key")
+
+
+def _range_sorted(rows: DataFrame, keys: list[Column | str], unique: bool) -> DataFrame:
+    """Sort across partitions, adding ``_part`` and an ``_id`` that counts up within each."""
+    if not unique:
+        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+        keys = [*keys, "_serial"]
+    return (
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .drop("_serial")
+        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id")
+    )
+
+
+def _place_in_run(groups: Sequence[str]) -> Column:
+    """How many rows of its group come right before a row in its partition.
+
+    A window would shuffle the sorted rows again, and bring each group into a single task.
+    """
+
+    @F.arrow_udf("bigint")
+    def place_in_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_place = None, -1
+        for keys in batches:
+            starts = _differ(keys, pa.concat_arrays([last_key or keys[:1], keys[:-1]]))
+            row = np.arange(len(keys))
+            places = row - np.maximum.accumulate(np.where(starts, row, -1 - last_place))
+            last_key, last_place = keys[-1:], places[-1]
+            yield pa.array(places)
+
+    return place_in_run.asNondeterministic()(F.struct(*groups))
+
+
+def _carries(borders: pa.Table) -> tuple[list[int], list[int]]:
+    """By partition: its first id, and how many rows of its first group lie in earlier ones."""
+    firsts, lasts = (borders[name].combine_chunks() for name in ("first_group", "last_group"))
+    continues = [False, *~_differ(firsts[1:], lasts[:-1])]
+    n_parts = 1 + max(borders["_part"].to_pylist(), default=0)
+    first_ids, carries, open_run = [0] * n_parts, [0] * n_parts, 0
+    parts = borders.drop_columns(["first_group", "last_group"]).to_pylist()
+    for part, is_continued in zip(parts, continues):
+        carry = open_run if is_continued else 0
+        first_ids[part["_part"]], carries[part["_part"]] = part["first_id"], carry
+        open_run = part["last_run"] + (carry if part["last_run"] == part["n_rows"] else 0)
+    return first_ids, carries
+
+
+def _differ(keys: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+    """Compare row by row as ``groupBy`` does: null equals null, and NaN equals NaN."""
+    differ = np.zeros(len(keys), bool)
+    for ours, theirs in zip(keys.flatten(), others.flatten()):
+        unequal = pc.not_equal(ours, theirs)
+        if pa.types.is_floating(ours.type):
+            unequal = pc.and_not(unequal, pc.and_(pc.is_nan(ours), pc.is_nan(theirs)))
+        differ |= np.asarray(pc.coalesce(unequal, pc.xor(ours.is_null(), theirs.is_null())))
+    return differ

@@ -5,13 +5,20 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spanlab.execution import local_table
 from spanlab.operators import ordering
-from spanlab.operators.ordering import equal_shards, first_rows, row_index, shuffle_rows
+from spanlab.operators.ordering import (
+    equal_shards,
+    first_rows,
+    index_within_groups,
+    row_index,
+    shuffle_rows,
+)
 from spanlab.queries import splits
-from tests.support import assert_same_rows, spark_settings
+from tests.support import assert_same_rows, failing_once, spark_settings
 
 
 @pytest.fixture(autouse=True)
@@ -45,8 +52,42 @@ def test_row_index_splits_a_hot_tie(spark, n_parts):
     assert by_position == list(enumerate(sorted(value for _, value in by_position)))
 
 
+@pytest.mark.parametrize(
+    "groups",
+    [
+        ["if(id % 3 = 0, 'hot', nullif(string(id % 1500), '1'))"],
+        ["id"],
+        ["0"],
+        ["nullif(id % 3, 0)", "binary(string(id % 7))"],
+        ["array(double('nan'), 0d, -0d, NULL, 1d)[id % 5]", "timestamp_micros(id % 2)"],
+    ],
+    ids=["many and a hot one", "all alone", "one", "two columns", "floats and times"],
+)
+def test_numbers_within_groups_equal_a_window(spark, groups):
+    names = [f"group_{n}" for n in range(len(groups))]
+    rows = spark.range(0, 6000, 1, 3).selectExpr(*groups, "hash(id) % 50").toDF(*names, "value")
+    window = Window.partitionBy(*names).orderBy(F.desc("value"))
+    expected = rows.withColumn("place", F.row_number().over(window) - 1)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        numbered = index_within_groups(failing_once(rows), names, [F.desc("value")], "place")
+    assert numbered.columns == expected.columns
+    assert numbered.count() == 6000 and numbered.exceptAll(expected).isEmpty()
+
+
+def test_numbering_within_groups_splits_a_hot_group_and_collects_only_borders(spark, monkeypatch):
+    collected, carries = [], ordering._carries
+    monkeypatch.setattr(ordering, "_carries", lambda rows: collected.append(rows) or carries(rows))
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("if(id % 2 = 0, -1, id div 4) AS essay", "id")
+    numbered = index_within_groups(rows, ["essay"], ["id"], unique=True)
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 60_000 / 4
+    assert len(collected[0]) <= 8
+    assert numbered.where("row_index != if(essay < 0, id div 2, id % 4 div 2)").isEmpty()
+
+
 def test_empty_tables_are_numbered(spark):
     nothing = spark.range(0)
+    assert index_within_groups(nothing, ["id"], ["id"]).isEmpty()
     assert row_index(nothing, ["id"]).rows.isEmpty()
     assert equal_shards(nothing, ["id"], 3).isEmpty()
     assert shuffle_rows(nothing).isEmpty()
