@@ -1,16 +1,21 @@
 """Each operator applied, with its default settings, to a whole table in a folder of tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlab.execution import scratch_folder
 from spanlab.llm.decontamination import find_contamination, split_items
+from spanlab.llm.divergence import audit_sources
 from spanlab.llm.exact_dedup import find_exact_duplicates
 from spanlab.llm.html_text import extract_main_text
 from spanlab.llm.jaccard_join import find_near_duplicates
 from spanlab.llm.language_id import fit_language_identifier, with_language
 from spanlab.llm.language_model import score_documents
+from spanlab.llm.merkle import LEAF_COLUMNS, build_manifest, fold_proof, leaf_digest, proof_digest
 from spanlab.llm.mixing import plan_mix
+from spanlab.llm.packing import pack_documents
 from spanlab.llm.quality import fit_quality_model, with_quality
 from spanlab.llm.sharding import assign_shards
 from spanlab.llm.warc import read_archives, write_archives
@@ -145,3 +150,67 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     items = split_items(read(spark, sf_dir, "benchmark"))
     found = find_contamination(read(spark, sf_dir, "documents"), items)
     return found.selectExpr("doc_id", "contaminated", "bigint(size(leaks)) AS n_leaks", "leaks")
+
+
+def source_divergences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's wording is from each other's, and its 200 most typical terms."""
+    return audit_sources(read(spark, sf_dir, "documents"))
+
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER same AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+    WINDOW same AS (PARTITION BY lang)
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, q, count(doc) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), pair_sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN pair_sums USING (lang, source, item) WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1,024 ids, with its checksum."""
+    pieces = pack_documents(read(spark, sf_dir, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def verified_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's Merkle proof, put to the test with a fifth of the texts in lower case."""
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    presented = F.when(in_fold(0, 5), lowered).otherwise(F.col("text"))
+    claim = leaf_digest([presented if name == "text" else name for name in LEAF_COLUMNS])
+    manifest = build_manifest(read(spark, sf_dir, "documents"), carry={"claim": claim})
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest().alias("proof_sha256"),
+        fold_proof("claim").alias("folded_root"),
+    ).withColumn("verified", F.expr("folded_root = root"))

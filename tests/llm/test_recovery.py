@@ -3,17 +3,29 @@
 import pytest
 
 from spanlab.llm import queries
+from spanlab.llm.divergence import audit_sources
 from spanlab.llm.exact_dedup import find_exact_duplicates
 from spanlab.llm.jaccard_join import drop_near_duplicates
 from spanlab.llm.language_model import score_documents
+from spanlab.llm.merkle import build_manifest
 from spanlab.llm.mixing import plan_mix
+from spanlab.llm.packing import pack_documents
 from spanlab.llm.sharding import assign_shards
 from tests.support import assert_same_rows, failing_once
 
 
 @pytest.mark.parametrize(
     "operator",
-    [score_documents, find_exact_duplicates, drop_near_duplicates, assign_shards, plan_mix],
+    [
+        score_documents,
+        find_exact_duplicates,
+        drop_near_duplicates,
+        assign_shards,
+        plan_mix,
+        audit_sources,
+        pack_documents,
+        build_manifest,
+    ],
 )
 def test_retried_tasks_change_nothing(spark, small, operator):
     docs = queries.read(spark, small.folder, "documents")
