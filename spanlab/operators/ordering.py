@@ -25,6 +25,14 @@ class Numbered(NamedTuple):
     counts: Counter
 
 
+def range_sorted(rows: DataFrame, keys: Sequence[Column | str], unique: bool = False) -> DataFrame:
+    """Sort across partitions, splitting ties of any size; see :func:`row_index` on ``unique``."""
+    if not unique:
+        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+        keys = [*keys, "_serial"]
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_serial")
+
+
 def row_index(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -43,7 +51,7 @@ def row_index(
     spares a costly input from being computed a second time to choose the ranges.
     """
     keyed = rows.selectExpr("*", f"{within or 0} AS _group")
-    ranked = materialize(_range_sorted(keyed, ["_group", *order], unique), compress=False)
+    ranked = materialize(_with_ids(range_sorted(keyed, ["_group", *order], unique)), compress=False)
     runs = ranked.groupBy("_part", "_group").agg(F.expr("min(_id) AS first"), F.expr("count(*)"))
     counts, part_shifts, group_starts, n_before = Counter(), {}, {}, 0
     for part, group, first, size in sorted(runs.collect(), key=lambda run: run.first):
@@ -77,7 +85,7 @@ def index_within_groups(
     an earlier one, so one row per partition is all that is collected to complete the counts.
     ``groups`` are columns of atomic types; nulls form a group. See :func:`row_index` on ``unique``.
     """
-    in_order = _range_sorted(rows, [*groups, *order], unique)
+    in_order = _with_ids(range_sorted(rows, [*groups, *order], unique))
     ranked = materialize(in_order.withColumn("_place", _place_in_run(groups)), compress=False)
     borders = ranked.groupBy("_part").agg(
         F.expr("min(_id) AS first_id"),
@@ -153,17 +161,9 @@ def shuffle_rows(rows: DataFrame, seed: int = defaults.SEED) -> DataFrame:
     return row_index(keyed, order, "position", unique=True).rows.drop("shuffle_key")
 
 
-def _range_sorted(rows: DataFrame, keys: list[Column | str], unique: bool) -> DataFrame:
-    """Sort across partitions, adding ``_part`` and an ``_id`` that counts up within each."""
-    if not unique:
-        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-        keys = [*keys, "_serial"]
-    return (
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .drop("_serial")
-        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id")
-    )
+def _with_ids(rows: DataFrame) -> DataFrame:
+    """Add ``_part`` and an ``_id`` that counts up within each partition."""
+    return rows.selectExpr("*", "spark_partition_id() _part", "monotonically_increasing_id() _id")
 
 
 def _place_in_run(groups: Sequence[str]) -> Column:

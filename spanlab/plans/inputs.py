@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from spanlab.execution import cleans_up, materialize, run_together
 from spanlab.operators.corpus import concat_parts
 from spanlab.operators.folds import NO_FOLD, group_kfold
+from spanlab.operators.joins import lookup
+from spanlab.operators.ordering import index_within_groups
 from spanlab.operators.scores import match_template
 from spanlab.operators.screening import Screened, screen_spans
-from spanlab.schemas import ESSAY_SCHEMA
-from spanlab.sources.csv_files import read_folds, read_predictions, read_spans
+from spanlab.schemas import ESSAY_SCHEMA, SPAN_COLUMNS
+from spanlab.sources.csv_files import read_folds, read_predictions, read_spans, require_columns
+from spanlab.sources.csv_scan import INVALID_TEXT, CsvFiles
+from spanlab.sources.filesystem import is_folder
 from spanlab.sources.tables import QUARANTINE, has_table, quarantine, read_table, write_table
-from spanlab.sources.text_folders import INVALID_TEXT, fetch_essays, read_essays
+from spanlab.sources.text_folders import fetch_essays, read_essays
 
 PARTS = ("train", "test")
 TEMPLATE_FILE = "sample_submission.csv"
@@ -109,6 +113,42 @@ def fold_table(folded: DataFrame) -> DataFrame:
     return essays.where("kfold >= 0").drop("highest")
 
 
+@cleans_up
+def load_span_file(
+    spark: SparkSession, span_file: str, output_folder: str, strict: bool = False
+) -> DataFrame:
+    """Load one CSV file of labelled spans, however large, into the table ``spans``.
+
+    The file may have grown by appended deliveries with line ends of their own. Every good record is
+    kept, repeats too, with its ``position`` among them and its ``span_no`` among those of its
+    essay, both from 0 in file order; without an essay id there is no ``span_no``. Records that are
+    not UTF-8, have the wrong number of fields or lack an id go to ``quarantine/records``.
+    """
+    if is_folder(spark, span_file):
+        raise IsADirectoryError(f"{span_file} is a folder, whose records have no one order")
+    files = CsvFiles(spark, span_file)
+    header = require_columns(files.header(), SPAN_COLUMNS, span_file)
+    records = files.records(header, key="discourse_id").selectExpr(
+        "* EXCEPT (file, fields)",
+        *(f"nullif(get(fields, {header.index(name)}), '') AS {name}" for name in SPAN_COLUMNS),
+        "if(reason IS NULL, NULL, fields) AS raw_fields",
+    )
+    records = materialize(records)
+    screened = Screened(records.select("record_no", "raw_fields", "reason"))
+    quarantine(screened, output_folder, f"{QUARANTINE}/records", strict)
+
+    good = records.where("reason IS NULL")
+    # There is one run for each byte range of the file, so this window holds few rows.
+    runs = good.groupBy("run").agg(F.expr("count(*) AS n_rows"))
+    runs = materialize(runs.selectExpr("*", "sum(n_rows) OVER (ORDER BY run) - n_rows AS n_before"))
+    spans = lookup(good, runs, "run", count="n_rows").selectExpr(
+        "n_before + place AS position", *SPAN_COLUMNS
+    )
+    numbered = index_within_groups(spans, ["essay_id"], ["position"], "span_no", unique=True)
+    places = ("position", "if(essay_id IS NULL, NULL, span_no) AS span_no")
+    return write_table(numbered.selectExpr(*places, *SPAN_COLUMNS), output_folder, "spans")
+
+
 @cleans_up
 def build_essay_table(
     spark: SparkSession, input_folder: str, output_folder: str, parts: Sequence[str] = PARTS
@@ -117,7 +157,8 @@ def build_essay_table(
 
     Files that are not valid UTF-8 are listed in ``quarantine/essays`` instead.
     """
-    folders = {part: read_essays(spark, f"{input_folder}/{part}") for part in parts}
+    readers = (partial(read_essays, spark, f"{input_folder}/{part}") for part in parts)
+    folders = dict(zip(parts, run_together(*readers)))
     reason = f"if(essay_text IS NULL, '{INVALID_TEXT}', NULL) AS reason"
     files = concat_parts(folders, "folder").selectExpr("*", "length(essay_text) AS n_chars", reason)
     essays = quarantine(Screened(materialize(files)), output_folder, f"{QUARANTINE}/essays")

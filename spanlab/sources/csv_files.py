@@ -1,30 +1,33 @@
 """Span, fold and prediction files: CSV with a header, in which text survives unchanged.
 
 Every reader declares its schema and fails on a header or record that does not fit it. An empty
-field is read as null; the texts ``NA`` and ``null`` stay texts.
+field is read as null; the texts ``NA`` and ``null`` stay texts. A file of any size is read by many
+tasks and may mix line ends; see :mod:`spanlab.sources.csv_scan`.
 """
 
+import csv
+import io
 import logging
-import re
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
-from urllib.parse import unquote, urlsplit
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import posixpath
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spanlab.execution import local_table
+from spanlab.execution import local_table, temporary_tables
+from spanlab.operators.ordering import range_sorted
 from spanlab.schemas import (
     CLASS_NAMES,
     FOLD_FILE_SCHEMA,
     SCORE_COLUMNS,
     SPAN_COLUMNS,
-    UNLABELLED_COLUMNS,
+    SPAN_SCHEMA,
+    UNLABELLED_SCHEMA,
 )
 from spanlab.sources import filesystem
+from spanlab.sources.csv_scan import CsvFiles
+from spanlab.sources.single_file import join_parts, written_parts
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +35,7 @@ FOLD_FILE = "train_folds"
 FOLD_PREDICTIONS = "predictions"
 PREDICTION_HEADER = ["discourse_id", *CLASS_NAMES]
 PREDICTION_SCHEMA = ", ".join(["discourse_id string", *(f"{name} double" for name in CLASS_NAMES)])
-MAX_HEADER_BYTES = 2**14
-# The line ends of more files than this are looked up by tasks.
-FEW_FILES = 64
 
-READ_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "multiLine": True,
-    "escape": '"',
-    # Left unset, this defaults to NUL, which is then dropped from texts.
-    "charToEscapeQuoteEscaping": '"',
-}
 # The writer trims by default, which would turn distinct texts into duplicates.
 WRITE_OPTIONS = {
     "header": True,
@@ -57,15 +48,53 @@ WRITE_OPTIONS = {
 def read_spans(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """Spans from a CSV file or a folder of them.
 
-    Columns are found by name and are all declared as strings; further columns are ignored. Texts
-    hold line breaks, so a file cannot be split: deliver a large corpus as many files.
+    Columns are found by name and are all declared as strings; further columns are ignored.
     """
-    columns = SPAN_COLUMNS if labelled else UNLABELLED_COLUMNS
-    header = _header(spark, path)
+    schema = SPAN_SCHEMA if labelled else UNLABELLED_SCHEMA
+    return read_numbered(spark, path, schema).drop("file", "record_no")
+
+
+def read_numbered(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema``, found by name, with each record's ``file`` and ``record_no``."""
+    files, declared = CsvFiles(spark, path), StructType.fromDDL(schema)
+    return _typed(files, require_columns(files.header(), declared.names, path), declared)
+
+
+def require_columns(header: list[str], columns: Sequence[str], path: str) -> list[str]:
+    """The header, after making sure that it names each of ``columns`` once."""
     if missing := [name for name in columns if name not in header]:
         raise ValueError(f"the header of {path} lacks the columns {missing}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return _read(spark, path, schema).select(*columns)
+    if repeated := [name for name in columns if header.count(name) > 1]:
+        raise ValueError(f"the header of {path} repeats the columns {repeated}")
+    return header
+
+
+def export_csv(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    path: str,
+    columns: Sequence[str] | None = None,
+    unique: bool = False,
+) -> None:
+    """Write ``columns``, by default all, as one headed file in place of an earlier one.
+
+    Tasks sort and write the rows beside ``path``, and the finished file takes its place in one
+    step. Ties in ``order`` are broken by the columns. Unless ``order`` is known to be ``unique``,
+    the rows are stored first, so that several tasks can share the copies of one row.
+    """
+    spark, columns, header = rows.sparkSession, list(columns or rows.columns), io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(columns)
+    fields = [F.col(f"`{name}`") for name in columns]
+    # A lone null would make an empty line, which is no record.
+    shown = fields if len(fields) > 1 else [F.coalesce(fields[0].cast("string"), F.lit(""))]
+    folder = posixpath.dirname(path) or "."
+    with temporary_tables(spark), filesystem.temporary_folder(spark, folder) as drafts:
+        in_order = range_sorted(rows, order if unique else [*order, *fields], unique).select(shown)
+        _writer(in_order).csv(f"{drafts}/parts", header=False, compression="none")
+        parts = written_parts(spark, f"{drafts}/parts")
+        join_parts(spark, header.getvalue().encode(), parts, f"{drafts}/whole")
+        filesystem.put_in_place(spark, f"{drafts}/whole", path)
+    log.info("wrote %s", path)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -82,24 +111,24 @@ def write_folds(folded: DataFrame, folder: str) -> str:
 
 
 def read_folds(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, FOLD_FILE_SCHEMA)
+    return read_numbered(spark, path, FOLD_FILE_SCHEMA).drop("file", "record_no")
 
 
 def write_predictions(scores: DataFrame, folder: str, name: str) -> str:
     """Write one prediction file: the id and a column per class, named after the class."""
-    return write_csv(_prediction_layout(scores), folder, name)
+    return write_csv(prediction_layout(scores), folder, name)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """A prediction file or template, with the class columns in lower case."""
-    if (header := _header(spark, path)) != PREDICTION_HEADER:
+    if (header := (files := CsvFiles(spark, path)).header()) != PREDICTION_HEADER:
         raise ValueError(f"the header of {path} is {header}, not {PREDICTION_HEADER}")
-    return _read(spark, path, PREDICTION_SCHEMA).toDF("discourse_id", *SCORE_COLUMNS)
+    return _scores(files).drop("file", "record_no")
 
 
 def write_fold_predictions(scores: DataFrame, folder: str) -> None:
     """Write ``predictions/fold=<k>`` for each fold in ``scores``, leaving other folds untouched."""
-    writer = _writer(_prediction_layout(scores, "fold")).partitionBy("fold")
+    writer = _writer(prediction_layout(scores, "fold")).partitionBy("fold")
     writer.option("partitionOverwriteMode", "dynamic").csv(f"{folder}/{FOLD_PREDICTIONS}")
     log.info("wrote %s/%s", folder, FOLD_PREDICTIONS)
 
@@ -113,55 +142,37 @@ def write_empty_fold_predictions(spark: SparkSession, folder: str, folds: Iterab
 
 def read_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """All that :func:`write_fold_predictions` has written to ``folder``, with ``fold``."""
-    scores = _read(spark, f"{folder}/{FOLD_PREDICTIONS}", f"{PREDICTION_SCHEMA}, fold bigint")
-    return scores.toDF("id", *SCORE_COLUMNS, "fold").selectExpr(
-        "fold", "coalesce(id, '') AS discourse_id", *SCORE_COLUMNS
-    )
+    fold = "bigint(substring_index(substring_index(file, '/fold=', -1), '/', 1)) AS fold"
+    scores = _scores(CsvFiles(spark, f"{folder}/{FOLD_PREDICTIONS}"))
+    return scores.selectExpr(fold, "coalesce(discourse_id, '') AS discourse_id", *SCORE_COLUMNS)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The header of one file. The scan then holds every other file to the same one."""
-    return spark.read.csv(path, header=True, inferSchema=False).columns
-
-
-def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Unless Spark is told the line end, it turns a CRLF within a quoted text into LF."""
-
-    def read(line_end: str) -> DataFrame:
-        return spark.read.csv(path, schema, lineSep=line_end, **READ_OPTIONS)
-
-    files = defaultdict(list)
-    for file, line_end in _line_ends(spark, read("\n").inputFiles()):
-        files[line_end].append(unquote(urlsplit(file).path))
-    if len(files) <= 1:
-        return read(next(iter(files), "\n"))
-    own_path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
-    return reduce(DataFrame.union, (read(end).where(own_path.isin(files[end])) for end in files))
+def prediction_layout(scores: DataFrame, *further: str) -> DataFrame:
+    """The id and a column per class, named after the class, and then the ``further`` columns."""
+    headed = (F.col(column).alias(name) for column, name in zip(SCORE_COLUMNS, CLASS_NAMES))
+    return scores.select("discourse_id", *headed, *further)
 
 
-def _line_ends(spark: SparkSession, files: list[str]) -> list[tuple[str, str]]:
-    """Each file's URI with the line end of its header."""
-    if len(files) <= FEW_FILES:
-        return [(file, _line_end(file)) for file in files]
+def _scores(files: CsvFiles) -> DataFrame:
+    scores = _typed(files, PREDICTION_HEADER, StructType.fromDDL(PREDICTION_SCHEMA))
+    return scores.withColumnsRenamed(dict(zip(CLASS_NAMES, SCORE_COLUMNS)))
 
-    @F.arrow_udf("string")
-    def line_end(uris: pa.Array) -> pa.Array:
-        return pa.array(map(_line_end, uris.to_pylist()), pa.string())
 
-    listed = local_table(spark, [(file,) for file in files], "uri string")
-    return listed.select("uri", line_end("uri")).collect()
+def _typed(files: CsvFiles, header: list[str], schema: StructType) -> DataFrame:
+    def malformed(fault: Column | str) -> Column:
+        message = F.format_string("MALFORMED record %d of %s: %s", "record_no", "file", fault)
+        return F.raise_error(message)
 
+    def column(field: StructField) -> Column:
+        text = F.expr(f"nullif(get(fields, {header.index(field.name)}), '')")
+        if field.dataType == StringType():
+            return text
+        misfit = malformed(F.lit(f"{field.name} is no {field.dataType.simpleString()}"))
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), misfit))
 
-def _line_end(uri: str) -> str:
-    store, location = filesystem.open_store(uri)
-    with store.open_input_stream(location, compression="detect") as file:
-        return re.search(rb"\r\n|\n|\r", file.read(MAX_HEADER_BYTES) + b"\n")[0].decode()
+    sound = files.records(header).where(F.isnull("reason") | malformed("reason").cast("boolean"))
+    return sound.select(*(column(field).alias(field.name) for field in schema), "file", "record_no")
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**WRITE_OPTIONS)
-
-
-def _prediction_layout(scores: DataFrame, *further: str) -> DataFrame:
-    headed = (F.col(column).alias(name) for column, name in zip(SCORE_COLUMNS, CLASS_NAMES))
-    return scores.select("discourse_id", *headed, *further)

@@ -1,17 +1,23 @@
 """Small files and listings, through the same file systems and credentials that Spark uses."""
 
+import os
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from itertools import batched
 from string import punctuation
 from urllib.parse import quote
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+PARTS_PER_CONCAT = 512
+COPY_BYTES = 2**22
+
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The full URI that Spark takes ``path`` to mean."""
@@ -29,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -82,6 +93,41 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"cannot publish {path}")
 
 
+def concatenate(spark: SparkSession, head: bytes, parts: Sequence[str], path: str) -> None:
+    """Make a new file of ``head`` and ``parts``: of their blocks if possible, else as a copy."""
+    filesystem, location = _locate(spark, path)
+    sources = [_locate(spark, part)[1] for part in parts]
+    if sources and filesystem.hasPathCapability(location, "fs.capability.paths.concat"):
+        # Blocks can only be handed to a file of the same folder.
+        write_bytes(spark, folder := sources[0].getParent().toString(), "_joined", head)
+        for batch in batched(sources, PARTS_PER_CONCAT):
+            joined = _locate(spark, f"{folder}/_joined")[1]
+            filesystem.concat(joined, _java_array(spark, "org.apache.hadoop.fs.Path", batch))
+        return put_in_place(spark, f"{folder}/_joined", path)
+    with closing(filesystem.create(location, False)) as whole:
+        whole.write(head)
+        for source in sources:
+            with closing(filesystem.open(source)) as part:
+                _java(spark, "org.apache.hadoop.io.IOUtils").copyBytes(part, whole, COPY_BYTES)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file the name ``path``, where it supersedes a file but never a folder."""
+    (filesystem, location), source = _locate(spark, path), _locate(spark, draft)[1]
+    if filesystem.isDirectory(location):
+        raise IsADirectoryError(f"{path} is a folder, not a file")
+    if (uri := qualified_uri(spark, path)).startswith("file:"):
+        os.replace(open_store(qualified_uri(spark, draft))[1], open_store(uri)[1])
+    elif filesystem.exists(location):
+        options = "org.apache.hadoop.fs.Options$Rename"
+        overwrite = _java_array(spark, options, [_java(spark, options).OVERWRITE])
+        contexts = _java(spark, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(filesystem.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(source, location, overwrite)
+    elif not filesystem.rename(source, location):
+        raise OSError(f"cannot publish {path}")
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of all files in and below ``path``."""
     filesystem, location = _locate(spark, path)
@@ -107,3 +153,10 @@ def _locate(spark: SparkSession, path: str) -> tuple:
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
+
+
+def _java_array(spark: SparkSession, class_name: str, values: Sequence) -> JavaArray:
+    array = spark.sparkContext._gateway.new_array(_java(spark, class_name), len(values))
+    for place, value in enumerate(values):
+        array[place] = value
+    return array

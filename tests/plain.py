@@ -4,9 +4,10 @@ import csv
 import io
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
-from itertools import batched
+from itertools import batched, count
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -136,6 +137,30 @@ def extended_folds(tables: Tables) -> list[tuple]:
     return [(essay, fold, sizes[essay], essay in new) for essay, fold in (known | new).items()]
 
 
+def csv_records(text: str) -> list[list[str]]:
+    csv.field_size_limit(2**30)
+    return list(filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))))
+
+
+def grown_span_file(tables: Tables) -> str:
+    """The labelled spans as CSV, with every upload but for its header appended."""
+    text, spans = io.StringIO(), sorted(tables["train_spans"], key=itemgetter("discourse_id"))
+    csv.writer(text, lineterminator="\n").writerows([spans[0], *map(dict.values, spans)])
+    for upload in sorted(tables["span_uploads"], key=itemgetter("received_at", "file_name")):
+        text.write(upload["csv_text"].partition("\n")[2] + "\n")
+    return text.getvalue()
+
+
+def numbered_spans(text: str) -> list[tuple]:
+    """The good records of a span file, each after its place in the file and in its essay."""
+    good = [fields for fields in csv_records(text)[1:] if len(fields) == 5 and fields[0]]
+    numbers = defaultdict(count)
+    return [
+        (position, next(numbers[fields[1]]) if fields[1] else None, *(f or None for f in fields))
+        for position, fields in enumerate(good)
+    ]
+
+
 def assert_stratified(spans: list[dict], folds: dict[str, int], n_folds: int = 5) -> None:
     """Each fold has its share of each stratum and of all rows, as far as whole essays allow."""
     strata: dict[object, Counter] = {}
