@@ -4,13 +4,18 @@ Essays are hashed into buckets of bounded size, and each bucket is dealt greedil
 own. Spark then counts every stratum in every fold, however many strata there are. While some miss
 their tolerance, the essays of each such stratum meet in a task that moves a few of them, knowing
 the counts of their other strata too. The rows as a whole count as one more stratum.
+
+Where such single moves stall, the essays around the uneven strata are searched for chains of moves.
+The folds that are returned have been counted and found within tolerance; otherwise there are none.
 """
 
 import itertools
 import logging
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlab import defaults
@@ -27,8 +32,9 @@ from spanlab.operators.fold_balancing import (
     deal_bucket,
     mend_bucket,
 )
+from spanlab.operators.fold_chains import ChainSearch, Stratum
 from spanlab.operators.folds import require_enough_essays, sum_per_fold
-from spanlab.operators.joins import lookup
+from spanlab.operators.joins import filter_by_keys, lookup
 from spanlab.schemas import RATING
 
 log = logging.getLogger(__name__)
@@ -36,20 +42,49 @@ log = logging.getLogger(__name__)
 BUCKET_ESSAYS = 2**14
 # Essays with more than this share of all rows are dealt together, so that they avoid each other.
 HUGE_SHARE = 2**-10
-# Mending ends when so many rounds in a row have brought no improvement.
+# Single moves give way to chains when so many rounds in a row have brought no improvement.
 PATIENCE = 3
+# A search for chains starts from so many uneven strata. With each hop, it takes in so many more
+# essays of each fold of each stratum reached. The hops double while searches find nothing.
+SEARCHED_STRATA = 64
+ESSAYS_PER_HOP = 32
+FIRST_HOPS, MAX_HOPS = 2, 32
+SEARCHED_ESSAYS = 2**15
 
 _ESSAY_SCHEMA = (
     "essay_id string, n_rows long, cells array<struct<stratum: long, n: long>>, kfold int"
 )
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """How far a fold may miss its *due*, which is a stratum's rows over the number of folds.
+
+    That is the share ``stratum`` of the due, or ``total`` for the rows as a whole, plus ``essays``
+    times the stratum's second largest count in one essay. A stratum is exempt if one essay holds
+    more than the share ``lopsided`` of the due.
+    """
+
+    stratum: float = STRATUM_SLACK
+    total: float = TOTAL_SLACK
+    essays: float = ESSAY_SLACK
+    lopsided: float = LOPSIDED_ABOVE
+
+
+class UnbalancedFoldsError(ValueError):
+    """No way was found to deal the essays within the tolerance."""
+
+
 def stratified_group_kfold(
-    spans: DataFrame, n_folds: int = defaults.N_FOLDS, seed: int = defaults.SEED
+    spans: DataFrame,
+    n_folds: int = defaults.N_FOLDS,
+    seed: int = defaults.SEED,
+    tolerance: Tolerance = Tolerance(),
 ) -> DataFrame:
-    """A balanced fold table. The same rows and seed give the same folds in any row order.
+    """A fold table with no empty fold and every stratum within ``tolerance``, or else an error.
 
-    Spans that lack a type or a rating form a stratum of their own.
+    The same rows and seed give the same folds in any row order. Spans that lack a type or a rating
+    form a stratum of their own.
     """
     stratum = F.xxhash64(F.when(is_filled("discourse_type") & is_filled(RATING), stratum_key()))
     all_rows = f"array(struct({ALL_ROWS}L AS stratum, sum(n) AS n))"
@@ -70,32 +105,99 @@ def stratified_group_kfold(
     draw = f"xxhash64({seed}, essay_id) AS draw"
     buckets = essays.selectExpr("*", draw, bucket).groupBy("bucket")
     dealt = buckets.applyInArrow(lambda bucket: deal_bucket(bucket, n_folds), _ESSAY_SCHEMA)
-    return _mended(materialize(dealt), n_folds).drop("cells")
+    mended, excess = _mended(materialize(dealt), n_folds, tolerance)
+    return (_repaired(mended, n_folds, tolerance) if excess else mended).drop("cells")
 
 
-def _mended(essays: DataFrame, n_folds: int) -> DataFrame:
+def _mended(essays: DataFrame, n_folds: int, tolerance: Tolerance) -> tuple[DataFrame, int]:
+    """The best folds that rounds of single moves reach, and the excess that is left in them."""
     best, least_excess, best_turn = essays, math.inf, 0
     for turn in itertools.count():
-        strata = _count_strata(essays, n_folds)
-        excess = strata.where("excess > 0").agg(F.sum("excess")).first()[0]
-        if excess is None:
-            return essays
-        if excess < least_excess:
+        strata = _count_strata(essays, n_folds, tolerance)
+        if (excess := _total_excess(strata)) < least_excess:
             best, least_excess, best_turn = essays, excess, turn
-        elif turn - best_turn >= PATIENCE:
-            log.warning("the folds miss the tolerances of their strata by %d rows", least_excess)
-            return best
+        if excess == 0 or turn - best_turn >= PATIENCE:
+            return best, least_excess
         essays = _mend(essays, materialize(strata), n_folds, turn)
 
 
-def _count_strata(essays: DataFrame, n_folds: int) -> DataFrame:
-    """Per stratum: its rows ``per_fold``, its ``slack``, and the ``excess`` of rows beyond that."""
+def _repaired(essays: DataFrame, n_folds: int, tolerance: Tolerance) -> DataFrame:
+    """Apply chains of moves until no excess is left. They use exact counts, so it never rises."""
+    is_whole, hops, excess_before = essays.count() <= SEARCHED_ESSAYS, FIRST_HOPS, math.inf
+    for turn in itertools.count():
+        strata = materialize(_count_strata(essays, n_folds, tolerance))
+        if (excess := _total_excess(strata)) == 0:
+            return essays
+        if excess == excess_before:
+            if is_whole or hops >= MAX_HOPS:
+                worst = strata.orderBy(F.desc("excess"), "stratum").first()
+                raise UnbalancedFoldsError(
+                    f"the best folds miss the tolerance by {excess} rows: a stratum has"
+                    f" {worst.per_fold} rows per fold instead of {worst.low} to {worst.high}"
+                )
+            hops *= 2
+        log.info("searching chains of moves for an excess of %d rows", excess)
+        searched = essays if is_whole else _around_uneven_strata(essays, strata, hops, turn)
+        draw = F.xxhash64(F.lit(turn), "essay_id")
+        informed = materialize(_with_strata(searched, strata)).withColumn("draw", draw)
+        moved = materialize(informed.groupBy().applyInArrow(_search_chains, _ESSAY_SCHEMA))
+        others = filter_by_keys(essays, moved.select("essay_id"), "left_anti")
+        essays, excess_before = materialize(moved.unionByName(others)), excess
+
+
+def _around_uneven_strata(essays: DataFrame, strata: DataFrame, hops: int, turn: int) -> DataFrame:
+    """Up to ``SEARCHED_ESSAYS`` essays: of uneven strata, of those essays' strata, and so on."""
+    cells = essays.selectExpr(
+        "essay_id", "kfold", f"xxhash64({turn}, essay_id) draw", "explode(cells.stratum) stratum"
+    )
+    uneven = strata.where("excess > 0").orderBy(F.xxhash64(F.lit(turn), "stratum"))
+    reached, chosen = uneven.limit(SEARCHED_STRATA), essays.select("essay_id").limit(0)
+    place, n_chosen = F.row_number().over(Window.partitionBy("stratum", "kfold").orderBy("draw")), 0
+    for hop in range(hops):
+        offered = filter_by_keys(cells, reached.select("stratum"))
+        nearest = (
+            offered.join(F.broadcast(chosen), "essay_id", "left_anti")
+            .withColumn("place", place)
+            .where(F.col("place") <= ESSAYS_PER_HOP)
+            .groupBy("essay_id", "draw")
+            .agg(F.min("place").alias("place"))
+            .orderBy("place", "draw")
+            .limit((SEARCHED_ESSAYS - n_chosen) // (hops - hop))
+        )
+        chosen = materialize(chosen.union(nearest.select("essay_id")))
+        if n_chosen == (n_chosen := chosen.count()):
+            break
+        reached = cells.join(F.broadcast(chosen), "essay_id")
+    return materialize(essays.join(F.broadcast(chosen), "essay_id"))
+
+
+def _search_chains(essays: pa.Table) -> pa.Table:
+    essays = essays.sort_by("draw")
+    cells = [tuple((c["stratum"], c["n"]) for c in own) for own in essays["cells"].to_pylist()]
+    strata = {
+        stratum["stratum"]: Stratum(stratum["per_fold"], stratum["low"], stratum["high"])
+        for own in essays["strata"]
+        for stratum in own.as_py()
+    }
+    search = ChainSearch(cells, essays["kfold"].to_pylist(), strata)
+    search.repair()
+    kept = essays.select(["essay_id", "n_rows", "cells"])
+    return kept.append_column("kfold", pa.array(search.folds, pa.int32()))
+
+
+def _total_excess(strata: DataFrame) -> int:
+    return strata.agg(F.sum("excess")).first()[0]
+
+
+def _count_strata(essays: DataFrame, n_folds: int, tolerance: Tolerance) -> DataFrame:
+    """Per stratum: its rows ``per_fold``, the bounds of these, and the ``excess`` beyond them."""
     per_fold = ", ".join(f"sum(per_fold[{fold}])" for fold in range(n_folds))
     sizes = "sort_array(flatten(collect_list(array_repeat(n, int(least(n_essays, 2))))), false)"
-    share = f"if(stratum = {ALL_ROWS}, {TOTAL_SLACK}, {STRATUM_SLACK})"
-    slack = f"""if(sizes[0] * {n_folds} > {LOPSIDED_ABOVE} * total, {LOPSIDED_SLACK} * total,
-        {share} * due + {ESSAY_SLACK} * get(sizes, 1))"""
-    gap = "greatest(array_max(per_fold) - due, due - array_min(per_fold))"
+    share = f"if(stratum = {ALL_ROWS}, {tolerance.total}, {tolerance.stratum})"
+    slack = f"""if(sizes[0] * {n_folds} > {tolerance.lopsided} * total, {LOPSIDED_SLACK} * total,
+        {share} * due + {tolerance.essays} * coalesce(get(sizes, 1), 0))"""
+    low = f"greatest(ceil(due - slack), if(stratum = {ALL_ROWS}, 1, 0))"
+    excess = "aggregate(per_fold, 0L, (sum, n) -> sum + greatest(n - high, low - n, 0))"
     return (
         essays.selectExpr("kfold", "inline(cells)")
         .groupBy("stratum", "n")
@@ -107,21 +209,29 @@ def _count_strata(essays: DataFrame, n_folds: int) -> DataFrame:
             F.expr("sum(n * n_essays) AS total"),
         )
         .selectExpr("*", f"total / {n_folds} AS due", f"{slack} AS slack")
-        .selectExpr("stratum", "per_fold", "total", "slack", f"ceil({gap} - slack) AS excess")
+        .selectExpr("*", f"{low} AS low", "floor(due + slack) AS high")
+        .selectExpr("* EXCEPT (sizes, due, slack)", "greatest(slack, 1) slack", f"{excess} excess")
     )
 
 
-def _mend(essays: DataFrame, strata: DataFrame, n_folds: int, turn: int) -> DataFrame:
-    """An essay goes with the smallest of its uneven strata; a large stratum is mended in pieces."""
+def _with_strata(essays: DataFrame, strata: DataFrame) -> DataFrame:
+    """Add each cell's counts as ``strata``, and the smallest of the uneven ones as ``owner``."""
     cells = essays.selectExpr("* EXCEPT (cells)", "inline(cells)")
-    cells = lookup(cells, strata, "stratum", count="total")
-    informed = materialize(
-        cells.groupBy("essay_id", "n_rows", "kfold").agg(
+    counts = "struct(stratum, per_fold, slack, low, high, excess)"
+    return (
+        lookup(cells, strata, "stratum", count="total")
+        .groupBy("essay_id", "n_rows", "kfold")
+        .agg(
             F.expr("sort_array(collect_list(struct(stratum, n))) AS cells"),
-            F.expr("sort_array(collect_list(struct(stratum, per_fold, slack, excess))) AS strata"),
+            F.expr(f"sort_array(collect_list({counts})) AS strata"),
             F.expr("min(if(excess > 0, struct(total, stratum), NULL)) AS owner"),
         )
     )
+
+
+def _mend(essays: DataFrame, strata: DataFrame, n_folds: int, turn: int) -> DataFrame:
+    """An essay goes with the smallest of its uneven strata; a large stratum is mended in pieces."""
+    informed = materialize(_with_strata(essays, strata))
     movable = informed.where("owner IS NOT NULL")
     n_buckets = math.ceil(movable.count() / BUCKET_ESSAYS)
     piece = f"pmod(draw, owner.total div {BUCKET_ESSAYS} + 1)"
