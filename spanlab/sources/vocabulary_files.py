@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from spanlab.sources import filesystem
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+DIGEST_FILE = "vocabulary.sha256"
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
 _shipped: MutableMapping[SparkContext, dict[str, Broadcast]] = WeakKeyDictionary()
@@ -49,6 +50,14 @@ def verified(content: bytes, file: str, digest: str | None) -> bytes:
     return content
 
 
+def hold_to_vocabulary(spark: SparkSession, folder: str, file: str, content: bytes) -> None:
+    """Record a folder's vocabulary the first time, and refuse any other from then on."""
+    if filesystem.exists(spark, path := f"{folder}/{DIGEST_FILE}"):
+        verified(content, file, filesystem.read_bytes(spark, path).decode())
+    else:
+        filesystem.publish_bytes(spark, path, digest_of(content).encode())
+
+
 def ship(content: bytes) -> Broadcast:
     """Make a vocabulary available to tasks. Each executor fetches it once per application."""
     if len(content) > MAX_VOCABULARY_BYTES:

@@ -1,7 +1,8 @@
 """Prepare or score spans as they arrive, against a complete table of essays.
 
-When a job first starts, it tokenizes the essays into a table in its folder that is bucketed by id.
-A batch then reads only the buckets of its own essays, and so does every later start.
+When a job first starts, it tokenizes the essays into a table in its folder that is sorted by id. A
+batch then reads only its own essays, and so does every later start. The folder is tied to the
+vocabulary of the first start.
 """
 
 from collections.abc import Callable
@@ -20,6 +21,7 @@ from spanlab.plans.scoring import head_probabilities
 from spanlab.schemas import TABLE_SCHEMAS
 from spanlab.sources.stored_table import StoredTable, indexed_copy
 from spanlab.sources.tables import QUARANTINE
+from spanlab.sources.vocabulary_files import hold_to_vocabulary
 from spanlab.sources.weights import Heads
 from spanlab.streaming.runner import StreamingJob, first_arrivals, start
 
@@ -33,13 +35,14 @@ def prepare_arrivals(
     interval: str | None = None,
 ) -> StreamingJob:
     """Append each usable span's framed, packed ids, uncut token count and label to ``samples``."""
+    vocabulary = vocabulary.pinned()
     schema = "discourse_id string, ids binary, n_tokens int, targets int"
     table = StoredTable(spans.sparkSession, f"{folder}/samples", schema)
 
     def prepare(batch: DataFrame, contexts: DataFrame) -> DataFrame:
         return model_inputs(batch, contexts, vocabulary, max_len)
 
-    tokenized = tokenize_essays(essays, vocabulary, token_budget(max_len))
+    tokenized = _tokenized_for(folder, essays, vocabulary, max_len)
     return _append_per_span(spans, tokenized, prepare, folder, table, interval)
 
 
@@ -54,17 +57,24 @@ def score_arrivals(
     interval: str | None = None,
 ) -> StreamingJob:
     """Append each usable span's probabilities, the mean over all heads, to ``predictions``."""
-    schema = TABLE_SCHEMAS["submission_template"]
+    vocabulary, schema = vocabulary.pinned(), TABLE_SCHEMAS["submission_template"]
     table = StoredTable(spans.sparkSession, f"{folder}/predictions", schema)
 
     def score(batch: DataFrame, contexts: DataFrame) -> DataFrame:
         scores = head_probabilities(batch, contexts, embeddings, heads, vocabulary, max_len)
         return blend_folds(scores)
 
-    tokenized = tokenize_essays(essays, vocabulary, token_budget(max_len))
+    tokenized = _tokenized_for(folder, essays, vocabulary, max_len)
     return _append_per_span(spans, tokenized, score, folder, table, interval)
 
 
+def _tokenized_for(
+    folder: str, essays: DataFrame, vocabulary: Vocabulary, max_len: int
+) -> DataFrame:
+    hold_to_vocabulary(essays.sparkSession, folder, vocabulary.file, vocabulary.content())
+    return tokenize_essays(essays, vocabulary, token_budget(max_len))
+
+
 def _append_per_span(
     spans: DataFrame,
     essays: DataFrame,

@@ -14,7 +14,7 @@ from spanlab.operators.samples import unpack_ids
 from spanlab.plans.scoring import load_stored_weights
 from spanlab.queries import evaluation, streams
 from spanlab.schemas import SPAN_COLUMNS
-from spanlab.sources import stored_table
+from spanlab.sources import sorted_parquet
 from spanlab.sources.stored_table import StoredTable
 from spanlab.sources.tables import read_corpus, read_table, stream_table
 from spanlab.sources.uploads import stream_upload_folder
@@ -72,8 +72,8 @@ def _failing(commit):
 
 @pytest.fixture
 def deliveries(spark, awkward, tmp_path, monkeypatch) -> Deliveries:
-    monkeypatch.setattr(stored_table, "BUCKET_BYTES", 1)
-    monkeypatch.setattr(stored_table, "MAX_BUCKETS", 8)
+    for setting, value in {"SCAN_BYTES": 1, "BUCKET_BYTES": 1, "MAX_BUCKETS": 8}.items():
+        monkeypatch.setattr(sorted_parquet, setting, value)
     return Deliveries(spark, awkward, tmp_path)
 
 
@@ -142,7 +142,7 @@ def test_predictions_are_appended_once(spark, awkward, deliveries):
 
 
 @pytest.mark.parametrize("job", ["samples", "pairs", "log loss", "checkpoints"])
-def test_a_small_batch_reads_only_its_own_bucket(spark, awkward, deliveries, monkeypatch, job):
+def test_a_batch_fetches_its_rows_and_scans_no_bucket(spark, awkward, deliveries, monkeypatch, job):
     spans, essays = read_corpus(spark, awkward.folder, "train")
     names, start = {
         "samples": (["train_spans"], lambda rows, folder: prepare_arrivals(rows, essays, folder)),
@@ -153,18 +153,19 @@ def test_a_small_batch_reads_only_its_own_bucket(spark, awkward, deliveries, mon
     scanned, scan = set(), StoredTable._scan
 
     def recording_scan(*arguments) -> DataFrame:
-        scanned.update(Path(file).parent.name for file in scan(*arguments).inputFiles())
-        return scan(*arguments)
+        rows = scan(*arguments)
+        scanned.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
 
     monkeypatch.setattr(StoredTable, "_scan", recording_scan)
-    for delivery, part in enumerate([slice(2, None), slice(0, 1), slice(1, 2)]):
+    for delivery, part in enumerate([slice(20, None), slice(0, 1), slice(1, 20)]):
         for name in names:
             rows = [tuple(row.values()) for row in awkward[name]]
             made_up.write_part(deliveries.landing, name, f"part-{delivery}", rows[part])
         scanned.clear()
         sources = (stream_table(spark, str(deliveries.landing), name) for name in names)
         start(*sources, deliveries.folder).query.awaitTermination()
-        assert delivery == 0 or sum(name.startswith("_bucket=") for name in scanned) <= len(names)
+        assert not any(name.startswith("_bucket=") for name in scanned)
     assert len({path.name for path in Path(deliveries.folder).rglob("_bucket=*")}) > 4
 
 
