@@ -1,12 +1,17 @@
-"""Exact column profiles. Each takes one scan, however many columns it describes."""
+"""Exact column profiles. Their scans serve all columns at once."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlab.execution import local_table
 from spanlab.operators.ordering import row_index
+from spanlab.operators.selection import Census, exact_quantiles, take_census
+
+POINTS = {"min": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max": 1}
+NOT_FINITE = ("null", "nan", "infinite")
 
 
 def column_info(rows: DataFrame) -> DataFrame:
@@ -38,30 +43,27 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles of integer columns.
+    """Count, mean, sample deviation, extremes and interpolated quartiles of the finite values."""
+    return describe_reals(rows, columns).drop(*(f"n_{kind}" for kind in NOT_FINITE))
+
 
-    Meant for classes and lengths, which have few distinct values however many rows there are:
-    the quartiles are read off the histogram. Moments are summed as decimals, hence exactly.
+def describe_reals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_numeric`, with the counts ``n_null``, ``n_nan`` and ``n_infinite``.
+
+    Every figure is rounded only once, at the end, so none depends on the order of the rows or
+    suffers from values of very different sizes. The rows are scanned a few times and must not
+    change meanwhile; see :mod:`spanlab.operators.selection`.
     """
-    moments = (
-        _histograms(rows, columns)
-        .withColumn("exact", F.expr("cast(value AS decimal(19, 0))"))
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(weight) AS n"),
-            F.expr("sum(exact * weight) AS total"),
-            F.expr("sum(exact * exact * weight) AS squares"),
-            F.expr("percentile(value, array(0, 0.25, 0.5, 0.75, 1), weight) AS points"),
-        )
-    )
-    points = ("min", "p25", "p50", "p75", "max")
-    return moments.selectExpr(
-        "column_name",
-        "n",
-        "try_divide(double(total), n) AS mean",
-        "sqrt(try_divide(double(n * squares - total * total), double(n) * (n - 1))) AS std",
-        *(f"get(points, {place}) AS {name}" for place, name in enumerate(points)),
-    )
+    censuses = take_census(rows, columns)
+    points = exact_quantiles(rows, censuses, list(POINTS.values()))
+    described = [
+        (name, census.n, *(census.others[k] for k in NOT_FINITE), *_moments(census), *points[name])
+        for name, census in censuses.items()
+    ]
+    counts = ", ".join(f"n_{kind} bigint" for kind in NOT_FINITE)
+    figures = ", ".join(f"{name} double" for name in ("mean", "std", *POINTS))
+    schema = f"column_name string, n bigint, {counts}, {figures}"
+    return local_table(rows.sparkSession, described, schema)
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -76,6 +78,15 @@ def ranked_value_counts(rows: DataFrame, column: str) -> DataFrame:
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
+def _moments(census: Census) -> tuple[float | None, float | None]:
+    """The mean and the sample deviation. A variance can be too large for a float, or too small."""
+    if census.n < 2:
+        return float(census.total) if census.n else None, None
+    variance = (census.squares - census.total**2 / census.n) / (census.n - 1)
+    deviation = (Decimal(variance.numerator) / variance.denominator).sqrt()
+    return float(census.total / census.n), float(deviation)
+
+
 def _histograms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, value, weight`` for non-null values.
 

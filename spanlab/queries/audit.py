@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlab.execution import run_together
 from spanlab.operators import duplicates, profile, sketches
 from spanlab.operators.ordering import first_rows
 from spanlab.operators.screening import with_label
-from spanlab.schemas import SPAN_COLUMNS
+from spanlab.schemas import SCORE_COLUMNS, SPAN_COLUMNS
 from spanlab.sources.tables import read_table
 
 LABEL_SQL = "list_position(['Ineffective', 'Adequate', 'Effective'], discourse_effectiveness) - 1"
@@ -71,6 +72,30 @@ GROUP BY ALL
 """
 
 
+def describe_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing and non-finite counts, moments and exact quartiles of scores and logged losses."""
+    scores, losses = run_together(
+        lambda: profile.describe_reals(read_table(spark, tables, "span_scores"), SCORE_COLUMNS),
+        lambda: profile.describe_reals(read_table(spark, tables, "validation_log"), ["valid_loss"]),
+    )
+    return scores.union(losses)
+
+
+DESCRIBE_SCORES_SQL = """
+SELECT column_name, count(finite) AS n, count(*) FILTER (value IS NULL) AS n_null,
+       count(*) FILTER (isnan(value)) AS n_nan, count(*) FILTER (isinf(value)) AS n_infinite,
+       avg(finite) AS mean, stddev_samp(finite) AS std, min(finite) AS min,
+       quantile_cont(finite, 0.25) AS p25, quantile_cont(finite, 0.5) AS p50,
+       quantile_cont(finite, 0.75) AS p75, max(finite) AS max
+FROM (
+    SELECT *, if(isfinite(value), value, NULL) AS finite
+    FROM (SELECT column_name, value FROM span_scores
+          UNPIVOT INCLUDE NULLS (value FOR column_name IN (ineffective, adequate, effective))
+          UNION ALL SELECT 'valid_loss', valid_loss FROM validation_log))
+GROUP BY ALL
+"""
+
+
 def type_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The span types, ranked by frequency."""
     return profile.ranked_value_counts(read_table(spark, tables, "train_spans"), "discourse_type")
