@@ -14,10 +14,12 @@ from spanlab.execution import temporary_tables
 from spanlab.functions.sequences import PADDING_SIDES
 from spanlab.functions.tokens import PIECE_BPE, Vocabulary, read_vocabulary
 from spanlab.plans.audit import audit_span_file
+from spanlab.plans.export import export_fold_file, export_predictions, export_table
 from spanlab.plans.fold_file import extend_fold_file, make_fold_file
-from spanlab.plans.inputs import PARTS, build_essay_table, validate_input_folder
+from spanlab.plans.inputs import PARTS, build_essay_table, load_span_file, validate_input_folder
 from spanlab.plans.preparation import compare_vocabularies, prepare_fold, prepare_training_run
 from spanlab.plans.publishing import blend_prediction_files
+from spanlab.plans.release import release_model, score_with_release
 from spanlab.plans.scoring import score_with_heads, score_with_models, score_with_onnx
 from spanlab.plans.training import cross_validate, train_from_fold_file
 from spanlab.plans.uploads import apply_upload_folder, batch_sample_store
@@ -52,6 +54,7 @@ def parse_vocabulary(text: str) -> Vocabulary:
 JOBS = {
     "audit": audit_span_file,
     "validate": validate_input_folder,
+    "load-spans": load_span_file,
     "load-essays": build_essay_table,
     "make-folds": make_fold_file,
     "extend-folds": extend_fold_file,
@@ -60,10 +63,15 @@ JOBS = {
     "compare-vocabularies": compare_vocabularies,
     "train": cross_validate,
     "train-on-folds": train_from_fold_file,
+    "release": release_model,
     "score": score_with_models,
+    "score-release": score_with_release,
     "score-heads": score_with_heads,
     "score-onnx": score_with_onnx,
     "blend": blend_prediction_files,
+    "export": export_table,
+    "export-folds": export_fold_file,
+    "export-predictions": export_predictions,
     "apply-uploads": apply_upload_folder,
     "batch-store": batch_sample_store,
     "watch-uploads": watch_upload_folder,
@@ -75,6 +83,9 @@ ARGUMENTS = {
     "span_file": {"help": "a headed CSV file of labelled spans, or a folder of such files"},
     "fold_file": {"help": "spans with their kfold, as 'make-folds' writes them"},
     "essay_folder": {"help": "the folder of essay files, or a .parquet table of essays"},
+    "csv_file": {"help": "the one file to write, in place of an earlier one"},
+    "order": {"nargs": "+", "help": "the columns to sort by"},
+    "released_model": {"help": "the folder 'model' that 'release' wrote, or a copy of it"},
     "sample_store": {"help": "the folder 'samples' that 'apply-uploads' keeps"},
     "input_folder": {"help": "the folder with the span files and essay folders"},
     "table_folder": {"help": "the folder with the Parquet tables"},
@@ -99,6 +110,7 @@ ARGUMENTS = {
         "type": parse_vocabulary,
         "help": f"a file, by path or by its name in TOKENIZER_DIR (default: {PIECE_BPE.file})",
     },
+    "vocabulary_name": {"help": "a file, by its name in TOKENIZER_DIR, its path or its URI"},
     "vocabularies": {"type": parse_vocabulary, "nargs": "+", "help": "the files to compare"},
     "max_len": {"type": int, "help": "the most ids in a model input, both marks included"},
     "padding_side": {"choices": PADDING_SIDES, "help": "where short rows are padded"},

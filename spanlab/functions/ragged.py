@@ -75,6 +75,13 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+    """One row for each start: so many values from there on."""
+    offsets = np.append(0, np.cumsum(lengths))
+    places = np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    return Ragged(values[places], offsets)
+
+
 def reduce_rows(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Fold each row's values in double precision; an empty row gives zeros."""
     result = np.zeros((len(offsets) - 1, *values.shape[1:]))

@@ -22,7 +22,7 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_a_vocabulary_is_read_from_its_file_and_checked(capsys):
-    assert cli.parse_vocabulary("byte_bpe_50k.json") == BYTE_BPE
+    assert cli.parse_vocabulary("byte_bpe_50k.json") == BYTE_BPE.pinned()
     assert cli.parse_vocabulary("piece_bpe_32k.model,size=32000,pad_id=0").pad_id == 0
     with pytest.raises(SystemExit):
         cli.main(["prepare", "in", "out", "--vocabulary", "piece_bpe_32k.model,end_id=7"])
