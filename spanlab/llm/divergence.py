@@ -189,7 +189,7 @@ def _pair_values(cells: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _price_block(rows: pa.Table) -> pa.Table:
-    """Per pair of sources: the ``value`` of this block's terms, and of a term ``absent`` in both."""
+    """Per pair of sources: the ``value`` of the block's terms, and of a term ``absent`` in both."""
     has_term = pc.is_valid(rows["term"])
     sources = rows.filter(pc.invert(has_term))
     cells = rows.select(["source", "term", "lang_n", "p"]).filter(has_term)
