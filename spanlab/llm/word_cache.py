@@ -1,14 +1,16 @@
 """Tokenize a stream of texts with a ``tokenizers`` vocabulary, encoding each word only once.
 
 A byte-level BPE first splits text into runs of letters, of digits, of other signs and of white
-space, and no token crosses such a border. Where ASCII alone proves a border, the text is cut
-there, and each distinct word goes to the tokenizer the first time that a task meets it. Any other
-kind of vocabulary, and any text that spells out an added token, is encoded uncut.
+space, and no token crosses such a border. Where a few well-known characters prove a border, the
+text is cut there, and each distinct word goes to the tokenizer the first time that a task meets it.
+Any other kind of vocabulary, and any text that spells out an added token, is encoded uncut.
 """
 
 import json
 import os
+import re
 from itertools import repeat
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,12 @@ from spanlab.llm.arrays import offsets_of, ranges
 from spanlab.llm.words import utf8_bytes
 
 # The cache starts afresh beyond this size. An entry takes about ENTRY_BYTES beside its text.
-CACHE_BYTES = 2**26
+CACHE_BYTES = 2**27
 ENTRY_BYTES = 128
+# The Latin and Cyrillic letters of two bytes. They are letters in every version of Unicode.
+WIDE_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x180), *range(0x400, 0x460)])))
+
+_LETTER_RUN = re.compile(f" ?[{ascii_letters}{WIDE_LETTERS}]*")
 
 
 def _is_border(before: bytes, after: bytes) -> bool:
@@ -33,8 +39,10 @@ def _is_border(before: bytes, after: bytes) -> bool:
 
 
 _BYTES = [bytes([value]) for value in range(256)]
-# Indexed by two neighbouring bytes, read as one little-endian number.
+# Both are indexed by two neighbouring bytes, read as one little-endian number.
 _IS_BORDER = np.array([_is_border(before, after) for after in _BYTES for before in _BYTES])
+_IS_WIDE_LETTER = np.isin(np.arange(2**16), np.frombuffer(WIDE_LETTERS.encode(), "<u2"))
+_ENDS_LETTERS = _IS_BORDER[ord("a") :: 256]
 
 
 def id_type(vocabulary: bytes, *further_ids: int) -> np.dtype:
@@ -53,7 +61,13 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._may_cut = _is_plain_byte_level(self._tokenizer)
+        has_added_word = any(map(_LETTER_RUN.fullmatch, self._added))
+        self._may_cut = _is_plain_byte_level(self._tokenizer) and not has_added_word
+        if self._may_cut:
+            split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            signs = f" {ascii_letters}{WIDE_LETTERS}"
+            self._spelling = {ord(sign): split(sign)[0][0] for sign in signs}
+            self._merge = self._tokenizer.model.tokenize
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -70,7 +84,10 @@ class CachingTokenizer:
         data, bounds = utf8_bytes(texts)
         is_start = np.zeros(len(data) + 1, bool)
         if self._may_cut and len(data) > 1:
-            is_start[1:-1] = _IS_BORDER[np.ndarray(len(data) - 1, "<u2", data, strides=(1,))]
+            pairs = np.ndarray(len(data) - 1, "<u2", data, strides=(1,))
+            is_start[1:-1] = _IS_BORDER[pairs]
+            wide = np.flatnonzero(data[:-2] >= 0xC0)
+            is_start[wide + 2] = _IS_WIDE_LETTER[pairs[wide]] & _ENDS_LETTERS[data[wide + 2]]
             content = data.tobytes()
             for token in (token for token in self._added if token.encode() in content):
                 for text in np.flatnonzero(pc.match_substring(texts, token).fill_null(False)):
@@ -93,13 +110,18 @@ class CachingTokenizer:
         self._entries.update(zip(unknown, entries[new].tolist()))
         self._n_bytes += sum(map(len, unknown)) + ENTRY_BYTES * len(unknown)
 
-        encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
         id_lists = pa.list_(pa.from_numpy_dtype(self._kind))
-        ids, offsets = read_lists(pa.array([encoding.ids for encoding in encodings], id_lists))
+        ids, offsets = read_lists(pa.array(list(map(self._ids_of, unknown)), id_lists))
         self._offsets = np.append(self._offsets, offsets[1:] + self._offsets[-1])
         self._ids = np.append(self._ids, ids)
         return entries
 
+    def _ids_of(self, word: str) -> list[int]:
+        """A run of letters cannot be split further, and splitting is most of a tokenizer's work."""
+        if self._may_cut and _LETTER_RUN.fullmatch(word):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
     def _forget(self) -> None:
         self._entries, self._n_bytes = {}, 0
         self._ids, self._offsets = np.empty(0, self._kind), np.zeros(1, np.int64)

@@ -22,7 +22,8 @@ from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import assert_same_rows, physical_plan
 
 BYTE_LEVEL = Packing().vocabulary
-FRAGMENTS = [*"aZ7 .'\n\t\r\x0b\x1c\x7f\0é中\xa0 ²", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ7 .'\n\t\r\x0b\x1c\x7f\0éß×я中\xa0 ²"]
+FRAGMENTS += ["'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 @cache
