@@ -132,3 +132,17 @@ def shuffle_rows(spark: SparkSession, tables: str, seed: int = defaults.SEED) ->
     """All spans in a repeatable random order."""
     ids = read_table(spark, tables, "train_spans").select("discourse_id", "essay_id")
     return ordering.shuffle_rows(ids, seed).select("position", *ids.columns)
+
+
+def number_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Each span's place by id among the spans of its essay, however many essays there are."""
+    spans = read_table(spark, tables, "train_spans").where("essay_id != ''")
+    ids = spans.select("essay_id", "discourse_id")
+    return ordering.index_within_groups(ids, ["essay_id"], ["discourse_id"], "span_no")
+
+
+NUMBER_SPANS_SQL = """
+SELECT essay_id, discourse_id,
+       row_number() OVER (PARTITION BY essay_id ORDER BY discourse_id) - 1 AS span_no
+FROM train_spans WHERE essay_id != ''
+"""

@@ -21,8 +21,8 @@ from spanlab.sources import filesystem
 from spanlab.sources.csv_splits import record_ranges
 
 INVALID_TEXT, WRONG_FIELD_COUNT = "invalid_utf8", "wrong_field_count"
-MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 2**20, 2**25
-SPLITS_PER_TASK = 4
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 2**20, 2**24
+SPLITS_PER_TASK = 8
 BATCH_CHARS = 2**21
 # A quote that is never closed would otherwise make one field of the rest of a file.
 MAX_FIELD_CHARS = 2**28

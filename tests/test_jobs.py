@@ -127,7 +127,7 @@ def test_vocabularies_are_compared(spark, awkward, tmp_path):
     assert vocabularies == [known.pinned() for known in VOCABULARIES.values()]
     report = compare_vocabularies(spark, awkward.folder, str(tmp_path), vocabularies)
     for vocabulary, encode in zip(vocabularies, (plain.piece_ids, plain.byte_ids, plain.word_ids)):
-        name, size, start, end, pad, _ = vars(vocabulary).values()
+        name, size, start, end, pad, *_ = vars(vocabulary).values()
         tokens = [sample.tokens for sample in plain.samples(awkward, encode=encode)]
         sizes, used = list(map(len, tokens)), {token for row in tokens for token in row[:1022]}
         totals = len(sizes), sum(sizes), sum(size > 1022 for size in sizes), len(used)
