@@ -4,13 +4,15 @@
 2. Representatives that share a signature are candidates. Similar sets share several signatures, so
    each document can ignore its commonest ones, which come from boilerplate, and lose no partner.
 3. The holders of a signature join the *neighbourhood* of the smallest of them. Near copies share
-   hundreds of signatures but only a few neighbourhoods, so a text travels only a few times.
+   hundreds of signatures but only a few neighbourhoods, so a text travels only a few times. Texts
+   from one template lie in dozens of overlapping neighbourhoods, which are merged into one.
 4. Neighbourhoods are verified on the texts, in cells of bounded size. Documents that are already
    connected are not compared again, so a group of near copies costs work in line with its size.
 5. A neighbourhood that took several cells and still holds several components is a *crowd*. A member
    with too few common shingles for any link there meets only the holders of its rare ones.
 6. For the other members the cells are paired up, in turns of growing reach, so only a document
-   that finds no way into the largest component meets all of it.
+   that finds no way into the largest component meets all of it. Such a meeting is between bit
+   sketches; a text travels to it only if its sketch allows a link there.
 """
 
 from typing import NamedTuple
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanlab.execution import constant, materialize, temporary_tables
+from spanlab.execution import constant, materialize, task_count, temporary_tables
 from spanlab.llm.components import connected_components
 from spanlab.llm.frames import filter_by_ids, for_python, from_text, id_and_text, with_fields
 from spanlab.llm.partenum import BAND_MASK, PartEnum
@@ -30,11 +32,15 @@ from spanlab.operators.joins import lookup
 # A cell is expected to hold no more than so many shingles and so many documents.
 CELL_SHINGLES = 2**18
 CELL_DOCUMENTS = 2**8
+# A document that lies in more neighbourhoods than this is taken to come from a template.
+FEW_NEIGHBOURHOODS = 8
 # A shingle is rare if at most so many members of all crowds hold it.
 RARE_HOLDERS = 64
 # A cell meets this many others in the first turn, and this many times more in each further one.
 REACH = 4
 
+_CELL = ("host", "cell")
+
 
 class NearDuplicates(NamedTuple):
     """``members`` has a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
@@ -56,7 +62,8 @@ def find_near_duplicates(
     Words lie between ASCII white space and have A-Z lower-cased; shingles are compared by 64-bit
     hashes. A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has
     none and is linked with nothing; so is a row without an id, whose component is null. Rows with
-    the same id are each returned, and a link to one of them is a link to all.
+    the same id are each returned, and a link to one of them is a link to all. A text of any length
+    is compared whole. An empty table gives no rows, and other columns play no part.
 
     The components are the same with ``every_link``, but the work then grows with the square of a
     group of near copies.
@@ -147,12 +154,41 @@ def _neighbourhoods(docs: DataFrame, classes: DataFrame, shingler: Shingler) ->
         .distinct()
         .join(sizes, "doc_id")
     )
+    members = _merge_overlapping(members)
     hosts = members.groupBy("host").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first_id"), _n_cells().alias("n_cells")
     )
     return lookup(members, hosts.where("n > 1"), "host", count="n").drop("n")
 
 
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Merge neighbourhoods that mostly hold template texts, where that makes fewer pairs meet.
+
+    Each goes with the largest neighbourhood of any of those members. No merger can part a pair.
+    """
+    counts = members.groupBy("doc_id").count()
+    busy = materialize(counts.where(F.col("count") > FEW_NEIGHBOURHOODS).select("doc_id"))
+    if busy.isEmpty():
+        return members
+    hosts = members.groupBy("host").agg(F.expr("count(*) AS n"))
+    seats = materialize(lookup(members.join(busy, "doc_id"), hosts, "host", count="n"))
+    homes = seats.groupBy("doc_id").agg(F.expr("max(struct(n, host)) AS home"))
+    moves = materialize(
+        seats.join(homes, "doc_id")
+        .groupBy("host", "n")
+        .agg(F.expr("max(home).host AS home"), F.expr("count(*) AS n_busy"))
+        .where("2 * n_busy > n AND n_busy > 1")
+    )
+    apart = moves.groupBy("home").agg(F.expr("sum(double(n) * n) AS n_pairs"))
+    together = lookup(members, moves, "host", count="n").groupBy("home")
+    gains = together.agg(F.expr("double(count(DISTINCT doc_id)) AS size")).join(apart, "home")
+    moves = materialize(moves.join(gains.where("2 * size * size <= n_pairs"), "home", "left_semi"))
+    if moves.isEmpty():
+        return members
+    moved = lookup(members, moves, "host", how="left", count="n")
+    return materialize(moved.selectExpr("nvl(home, host) host", "doc_id", "n_shingles").distinct())
+
+
 def _connect(
     docs: DataFrame, neighbours: DataFrame, shingler: Shingler, every_link: bool
 ) -> tuple[DataFrame, DataFrame]:
@@ -182,12 +218,13 @@ def _connect(
 
     crowds, seats = _set_outsiders_apart(texts, crowds, shingler)
     add_links(seats)
-    crowds, reach = _unsettled(crowds), REACH
+    crowds, reach, sketches = _unsettled(crowds), REACH, None
     while not crowds.isEmpty():
+        sketches = sketches or _sketches(filter_by_ids(texts, crowds), shingler)
         meets_all = F.lit(every_link) | F.expr(f"n_mixed = 1 OR n_cells <= {REACH * reach}")
         first_met = F.when(meets_all, 0).otherwise(F.col("n_cells") - reach)
         members = _in_cells(crowds).withColumn("first_met", first_met)
-        add_links(_paired_cells(members))
+        add_links(_screen(sketches, _paired_cells(members), shingler))
         crowds = _unsettled(_with_components(members.where("first_met > 0"), components))
         reach *= REACH
     return links, components
@@ -199,7 +236,24 @@ def _verify(docs: DataFrame, seats: DataFrame, shingler: Shingler, every_link: b
 
     cells = filter_by_ids(docs, seats).join(seats.hint("shuffle_hash"), "doc_id")
     schema = "doc_id long, other_id long, jaccard double"
-    return materialize(cells.groupBy("host", "cell").applyInArrow(link, schema))
+    return materialize(cells.groupBy(*_CELL).applyInArrow(link, schema))
+
+
+def _sketches(docs: DataFrame, shingler: Shingler) -> DataFrame:
+    sketched = from_text("text", shingler.sketches, "n_shingles long, sketch binary")
+    return materialize(with_fields(docs, sketched).drop("text"))
+
+
+def _screen(sketches: DataFrame, seats: DataFrame, shingler: Shingler) -> DataFrame:
+    """The seats at which a link is possible. Sketches never rule out a true one."""
+
+    def screen(cell: pa.Table) -> pa.Table:
+        return cell.filter(shingler.screen(cell)).drop_columns(["own", "n_shingles", "sketch"])
+
+    # Seats are tiny beside the work they stand for, so their size must not choose the task count.
+    cells = seats.join(sketches, "doc_id").repartition(task_count(seats.sparkSession), *_CELL)
+    schema = "host long, cell long, doc_id long, component_id long"
+    return cells.groupBy(*_CELL).applyInArrow(screen, schema)
 
 
 def _set_outsiders_apart(
@@ -302,5 +356,6 @@ def _paired_cells(members: DataFrame) -> DataFrame:
     return (
         members.where(start < stop)
         .withColumn("met", F.explode(F.sequence(start, stop - 1)))
-        .selectExpr("host", "sort_array(array(own, met)) AS cell", "doc_id", "component_id")
+        .withColumn("cell", F.expr("least(own, met) * n_cells + greatest(own, met)"))
+        .select(*_CELL, "own", "doc_id", "component_id")
     )

@@ -9,6 +9,9 @@ from spanlab.llm.arrays import offsets_of, owners, ranges, run_starts, run_sums
 from spanlab.llm.partenum import PartEnum
 from spanlab.llm.words import split_words, text_ngrams
 
+# A sketch has at least so many bits for each shingle of its set.
+SKETCH_BITS = 4
+
 _LINK_SCHEMA = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -44,6 +47,43 @@ class Shingler:
         """The signatures of all sets, and the number of each one's text."""
         return self.scheme.sign(*self.sets(texts))
 
+    def sketches(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+        """The size of each set, and a bitmap in which each of its shingles has flipped one bit.
+
+        Two sketches differ in at most as many bits as their sets do in shingles. Their widths are
+        powers of two, so a wider one folds into the one that it would have been if narrower.
+        """
+        shingles, offsets = self.sets(texts)
+        sizes = np.diff(offsets)
+        widths = 2 ** np.ceil(np.log2(np.maximum(SKETCH_BITS * sizes, 64))).astype(np.int64)
+        starts, text = offsets_of(widths), owners(sizes)
+        bits = starts[text] + (shingles.view(np.int64) & widths[text] - 1)
+        flipped = np.zeros(starts[-1] // 8, np.uint8)
+        np.bitwise_xor.at(flipped, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+        return sizes, list(map(bytes, np.split(flipped, starts[1:-1] // 8)))
+
+    def screen(self, cell: pa.Table) -> np.ndarray:
+        """Whether each row's ``sketch`` allows a link to a row of another ``component_id``.
+
+        Where rows come from two ``own`` cells, only the links between these cells count.
+        """
+        sizes, components = cell["n_shingles"].to_numpy(), cell["component_id"].to_numpy()
+        sketches = [np.frombuffer(sketch, np.uint64) for sketch in cell["sketch"].to_pylist()]
+        width = min(map(len, sketches))
+        folded = np.array([np.bitwise_xor.reduce(own.reshape(-1, width)) for own in sketches]).T
+        is_first = cell["own"].to_numpy() == cell["own"][0].as_py()
+        ones, others = np.flatnonzero(is_first), np.flatnonzero(is_first == is_first.all())
+        distances = np.zeros((len(ones), len(others)), np.int32)
+        for words in folded:
+            distances += np.bitwise_count(words[ones, None] ^ words[others])
+        totals = sizes[ones, None] + sizes[others]
+        distances = np.maximum(distances, np.abs(sizes[ones, None] - sizes[others]))
+        may_link = self.scheme.is_similar((totals - distances) // 2, totals)
+        may_link &= components[ones, None] != components[others]
+        has_partner = np.zeros(len(cell), bool)
+        has_partner[ones[may_link.any(axis=1)]] = has_partner[others[may_link.any(axis=0)]] = True
+        return has_partner
+
     def link(self, cell: pa.Table, every_link: bool) -> pa.Table:
         """Similar pairs of rows that differ in ``component_id``: all, or enough to merge those."""
         doc_ids, components = cell["doc_id"].to_pylist(), cell["component_id"].to_numpy().copy()

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,6 +27,13 @@ def shingles_of(text: str | None, n: int = 5) -> set:
     return {tuple(words[k : k + n]) for k in range(max(len(words) - n, 0) + bool(words))}
 
 
+def form_letters(n_letters: int) -> list[str]:
+    """Letters of 160 words, in which every tenth is one of four choices. Hardly any two link."""
+    rng, choices = random.Random(10), ["first", "second", "third", "fourth"]
+    form = " ".join(f"word{n}" if n % 10 != 5 else "{}" for n in range(160))
+    return [form.format(*rng.choices(choices, k=16)) for _ in range(n_letters)]
+
+
 def smallest_reachable(nodes, links) -> dict:
     members = {node: {node} for node in nodes}
     for one, other in links:
@@ -168,6 +176,31 @@ def test_a_crowd_is_spared_meetings_and_keeps_single_partners(spark, monkeypatch
     assert set(n_loners) == {len(loners) if rare_holders == 1 else 0}
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.integers(1, 300), st.floats(0, 1), st.integers(0, 2**32))
+def test_a_sketch_never_rules_out_a_link_at_the_threshold(overlap, split, seed):
+    words, shingler = [f"{seed}/{n}" for n in range(overlap * 5 // 4)], Shingler(PartEnum(0.8), 1)
+    n_first = overlap + int(split * (len(words) - overlap))
+    texts = [" ".join(words[:n_first]), " ".join(words[n_first - overlap :])]
+    sizes, sketches = shingler.sketches(pa.array(texts))
+    cell = {"n_shingles": sizes, "sketch": sketches, "component_id": [1, 2], "own": [0, seed % 2]}
+    assert shingler.screen(pa.table(cell)).all()
+
+
+@pytest.mark.parametrize("n_letters", [400, 1600])
+def test_form_letters_lose_no_link_and_each_travels_only_a_few_times(spark, monkeypatch, n_letters):
+    texts, n_seats, verify = form_letters(n_letters), [], jaccard_join._verify
+    texts += [text.replace(" first ", " second ", n % 6) for n, text in enumerate(texts[:60])]
+
+    def counting(docs, seats, *arguments):
+        n_seats.append(seats.count())
+        return verify(docs, seats, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    assert len(assert_same_as_all_pairs(spark, list(enumerate(texts)))) > 20
+    assert sum(n_seats) < 2 * len(texts)
+
+
 def test_links_are_counted_per_row_with_copies_and_odd_rows(spark):
     counted = [f"w{n}" for n in range(200)]
     texts = [" ".join(counted[start : start + 100]) for start in (0, 0, 0, 5, 10, 10, 15, 25, 90)]
