@@ -1,23 +1,25 @@
 """Find identical texts by their content-defined chunk recipes.
 
 A text is cut wherever a hash of the last eight bytes is small, so a passage is cut alike wherever
-it stands. Chunks are deduplicated by their bytes, which is the only time that text is shuffled,
-and this shows which short identifiers name exactly one content. A text's *recipe* is the list of
-its chunks' identifiers, with a chunk spelled out if its identifier is ambiguous. Two texts are
-therefore equal exactly if their recipes are, whatever hashes collide.
+it stands. Identifiers are counted first, as one that occurs once needs no proof. The chunks of the
+others are deduplicated by their bytes, which is the only text that is shuffled, and this shows
+which short identifiers name exactly one content. A text's *recipe* is the list of its chunks'
+identifiers, with a chunk spelled out if its identifier is ambiguous. Two texts are therefore equal
+exactly if their recipes are, whatever hashes collide.
 """
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import collect_at_most, materialize
+from spanlab.execution import collect_at_most, materialize, temporary_tables
 from spanlab.llm.arrays import GOLDEN
 from spanlab.llm.frames import for_python, from_text, id_and_text, sliced, with_fields
 from spanlab.llm.words import utf8_bytes, windows_of_eight
@@ -25,6 +27,9 @@ from spanlab.operators.joins import lookup
 
 # With 8-byte identifiers, the 10**11 chunks of 100 TB have about 300 ambiguous ones.
 MAX_AMBIGUOUS_IDS = 2**20
+# Tasks learn the repeated identifiers from a bitmap with so many bits for each, up to 32 MB. The
+# fuller it gets, the more chunks are verified without need; none that needs it is ever missed.
+BITS_PER_ID, MAX_BITMAP_BITS = 32, 2**28
 
 
 @dataclass(frozen=True)
@@ -62,44 +67,78 @@ def find_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker()) -> Data
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``n_chunks``.
     Nothing is normalized, and a null text counts as empty. A null id is smaller than any other.
-    Repeated rows all count, and exactly one row of each group is kept.
+    Repeated rows all count, and exactly one row of each group is kept. A text of any length is
+    compared whole. An empty table gives no rows, and other columns play no part.
     """
     docs = for_python(id_and_text(docs))
-    contents = distinct_chunks(docs, chunker).groupBy("chunk_id").count().where("count > 1")
-    found = collect_at_most(contents, MAX_AMBIGUOUS_IDS, "ambiguous identifiers; raise id_bytes")
-    ambiguous = {bytes(row.chunk_id) for row in found}
+    with temporary_tables(docs.sparkSession) as keep:
+        recipes = _recipes(docs, chunker, ambiguous=frozenset())
+        uses = recipes.selectExpr("explode(chunk_ids) AS chunk_id").groupBy("chunk_id").count()
+        chunks = distinct_chunks(docs, chunker, among=uses.where("count > 1"))
+        contents = chunks.groupBy("chunk_id").count().where("count > 1")
+        if found := collect_at_most(contents, MAX_AMBIGUOUS_IDS, "ambiguous ids; raise id_bytes"):
+            recipes = _recipes(docs, chunker, ambiguous={bytes(row.chunk_id) for row in found})
+
+        groups = recipes.groupBy("recipe").agg(F.expr("max(rank) top"), F.expr("count(*) n_rows"))
+        repeated = materialize(groups.where("n_rows > 1"))
+        verdicts = lookup(recipes, repeated, "recipe", how="left", count="n_rows").selectExpr(
+            "doc_id",
+            "coalesce(top, rank).doc_id AS keep_id",
+            "coalesce(n_rows, 1) AS group_size",
+            "coalesce(top.serial = rank.serial, true) AS kept",
+            "text_sha256",
+            "n_chunks",
+        )
+        return keep(verdicts)
+
+
+def distinct_chunks(
+    docs: DataFrame, chunker: Chunker = Chunker(), among: DataFrame | None = None
+) -> DataFrame:
+    """``chunk_id`` and ``content`` of every chunk that occurs in any text, once.
+
+    Given a table of the ``chunk_id`` values to look ``among``, most other chunks are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(b"\xff" if among is None else _bitmap(among))
+
+    def is_wanted(chunk_id: bytes) -> bool:
+        byte, bit = divmod(crc32(chunk_id) % (8 * len(shared.value)), 8)
+        return bool(shared.value[byte] >> bit & 1)
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            distinct = {chunk for cut in chunker.cut(batch["text"]) for chunk in cut}
+            named = zip(map(chunker.identify, distinct), distinct)
+            if found := [chunk for chunk in named if is_wanted(chunk[0])]:
+                yield pa.record_batch(list(zip(*found)), ["chunk_id", "content"])
+
+    return docs.select("text").mapInArrow(chunks, "chunk_id binary, content binary").distinct()
 
-    def ingredient(chunk: bytes) -> bytes:
-        chunk_id = chunker.identify(chunk)
+
+def _recipes(docs: DataFrame, chunker: Chunker, ambiguous: Set[bytes]) -> DataFrame:
+    """A stored table of each row's ``recipe`` and ``chunk_ids``, and a ``rank`` that is its own."""
+
+    def ingredient(chunk: bytes, chunk_id: bytes) -> bytes:
         return b"=%d:%b" % (len(chunk), chunk) if chunk_id in ambiguous else b"#" + chunk_id
 
-    def describe(texts: pa.Array) -> tuple[list, list, list]:
+    def describe(texts: pa.Array) -> tuple[list, ...]:
         cut = list(chunker.cut(texts))
-        recipes = [b"".join(map(ingredient, chunks)) for chunks in cut]
+        ids = [list(map(chunker.identify, chunks)) for chunks in cut]
+        recipes = [b"".join(map(ingredient, *text)) for text in zip(cut, ids)]
         digests = [hashlib.sha256(b"".join(chunks)).hexdigest() for chunks in cut]
-        return recipes, digests, list(map(len, cut))
+        return recipes, ids, digests, list(map(len, cut))
 
-    described = from_text("text", describe, "recipe binary, text_sha256 string, n_chunks long")
+    schema = "recipe binary, chunk_ids array<binary>, text_sha256 string, n_chunks long"
     rank = F.struct("doc_id", F.monotonically_increasing_id().alias("serial"))
-    recipes = materialize(with_fields(docs, described).drop("text").withColumn("rank", rank))
-    groups = recipes.groupBy("recipe").agg(F.expr("max(rank) top"), F.expr("count(*) n_rows"))
-    repeated = materialize(groups.where("n_rows > 1"))
-    return lookup(recipes, repeated, "recipe", how="left", count="n_rows").selectExpr(
-        "doc_id",
-        "coalesce(top, rank).doc_id AS keep_id",
-        "coalesce(n_rows, 1) AS group_size",
-        "coalesce(top.serial = rank.serial, true) AS kept",
-        "text_sha256",
-        "n_chunks",
-    )
-
-
-def distinct_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """``chunk_id`` and ``content`` of every chunk that occurs in any text, once."""
-
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            if found := list({chunk for cut in chunker.cut(batch["text"]) for chunk in cut}):
-                yield pa.record_batch({"chunk_id": map(chunker.identify, found), "content": found})
-
-    return docs.select("text").mapInArrow(chunks, "chunk_id binary, content binary").distinct()
+    described = with_fields(docs, from_text("text", describe, schema))
+    return materialize(described.drop("text").withColumn("rank", rank))
+
+
+def _bitmap(ids: DataFrame) -> bytes:
+    ids = materialize(ids.selectExpr("crc32(chunk_id) AS hash"))
+    n_bits = min(2 ** (BITS_PER_ID * ids.count() + 63).bit_length(), MAX_BITMAP_BITS)
+    filled = ids.groupBy(F.expr(f"int(hash % {n_bits} div 64) AS word"))
+    filled = filled.agg(F.expr("bit_or(shiftleft(1L, int(hash % 64))) AS bits")).toArrow()
+    words = np.zeros(n_bits // 64, "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words.tobytes()

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from spanlab.llm import queries
+from spanlab.llm import exact_dedup, queries
 from spanlab.llm.exact_dedup import Chunker, distinct_chunks, find_exact_duplicates
 from tests.llm.corpora import assert_matches_sql, documents, odd_documents, prose
 from tests.support import assert_same_rows
@@ -49,6 +49,23 @@ def test_a_shared_passage_is_stored_once(spark):
     assert sum(len(row.content) for row in distinct_chunks(docs).collect()) < 1.5 * len(passage)
 
 
+@pytest.mark.parametrize("max_bits, most", [(exact_dedup.MAX_BITMAP_BITS, 0.1), (64, 1)])
+def test_only_repeated_chunks_travel_until_the_bitmap_is_full(spark, monkeypatch, max_bits, most):
+    rng, verified = random.Random(5), []
+    texts = [prose(rng, 500) for _ in range(600)]
+
+    def recording(*arguments, **options):
+        chunks = distinct_chunks(*arguments, **options)
+        verified.extend(len(row.content) for row in chunks.collect())
+        return chunks
+
+    monkeypatch.setattr(exact_dedup, "MAX_BITMAP_BITS", max_bits)
+    monkeypatch.setattr(exact_dedup, "distinct_chunks", recording)
+    found = find_exact_duplicates(documents(spark, list(enumerate(texts + texts[:30]))))
+    assert_same_rows(found.where("NOT kept").select("doc_id"), [(n,) for n in range(30)])
+    assert sum(map(len, texts[:30])) <= sum(verified) <= most * sum(map(len, texts))
+
+
 def test_an_empty_table(spark):
     assert find_exact_duplicates(documents(spark, [])).collect() == []
 
