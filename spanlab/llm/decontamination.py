@@ -5,12 +5,16 @@ document is a query. Passages overlap by half and entries are at most half a pas
 quotation of an entry lies within one passage. A retrieved item is then verified: the share of its
 question's and of its answer's words that the passages cover decides.
 
-Documents never move. The index goes to them, in as many parts as it takes to bound each part.
+In scripts that are written without spaces, each character counts as a word.
+
+Documents never move, and are scanned once. The index goes to them; a large one is built in parts by
+tasks, and all parts are probed in that one scan from mapped files.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import compress, pairwise
+from collections.abc import Callable, Iterator
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +23,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import materialize
-from spanlab.llm.arrays import offsets_of, ranges
+from spanlab.execution import collect_at_most, scratch_folder
+from spanlab.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from spanlab.llm.bm25 import ROUNDING, Bm25Index
 from spanlab.llm.frames import for_python, from_text, id_and_text
-from spanlab.llm.words import BY_PUNCTUATION, Words, fold_unicode, split_words, text_ngrams
+from spanlab.llm.mapped import mapper, store_mapped
+from spanlab.llm.words import (
+    BY_PUNCTUATION,
+    Words,
+    fold_unicode,
+    split_words,
+    text_ngrams,
+    utf8_bytes,
+)
 from spanlab.operators.joins import lookup
+from spanlab.sources.filesystem import qualified_uri
 
 TERM_WORDS = 3
 ENTRY_TERMS = 64
 # The text of the items in one part of the index; the part takes about 25 times that in memory.
 INDEX_BYTES = 2**22
+MAX_INDEX_PARTS = 2**16
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai")
 
 _PARTS = ("question", "answer")
 _LEAK = "struct<item_id: long, bm25: double, question_overlap: double, answer_overlap: double>"
@@ -39,8 +54,9 @@ class LeakRule(NamedTuple):
     """An item is retrieved at ``min_score`` of its own BM25 score. It has leaked if ``min_overlap``
     of its question, of its answer or of both together is covered, in ``min_words`` words or more.
 
-    Shorter items must be covered whole; those below ``min_item_words`` occur by chance and are
-    ignored. A question or answer of up to ``max_stock_words`` that ``min_stock_items`` different
+    Shorter items must be covered whole. One or two words are found in any corpus by chance, so such
+    an item must be quoted to the letter, and, unless it is two words with punctuation, as a whole
+    line. A question or answer of up to ``max_stock_words`` that ``min_stock_items`` different
     items share word for word, such as "none of the above", is a stock phrase: it counts only if
     ``min_overlap`` of the item's other part is covered too.
     """
@@ -48,7 +64,6 @@ class LeakRule(NamedTuple):
     min_score: float = 0.25
     min_overlap: float = 0.4
     min_words: int = 10
-    min_item_words: int = 5
     min_stock_items: int = 8
     max_stock_words: int = 24
 
@@ -66,13 +81,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. Case and punctuation are
     ignored. A null text, question or answer is empty, and the overlap with an empty part is null.
     Rows that share an id, or have none, are reported as one document. Repeated items are reported
-    once. Without items, nothing is contaminated.
+    once. Texts and items may be of any length; those without a word match nothing. Without items,
+    nothing is contaminated, and without documents there are no rows. Other columns play no part.
     """
     docs = id_and_text(docs)
-    found = None
-    for leaks in _leak_columns(items, rule):
-        part = materialize(for_python(docs).select("doc_id", F.explode(leaks).alias("leak")))
-        found = part if found is None else found.union(part)
+    found = for_python(docs).select("doc_id", F.explode(_leaks(items, rule)).alias("leak"))
     clean = docs.select("doc_id", F.lit(None).cast(_LEAK).alias("leak"))
     leaks = F.array_sort(F.collect_set("leak"))
     return (
@@ -84,22 +97,41 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows whose own text leaks no item, with their columns unchanged; ids play no part."""
-    for n, leaks in enumerate(_leak_columns(items, rule)):
-        docs = (materialize(docs) if n else for_python(docs)).where(F.size(leaks) == 0)
-    return docs
+    return for_python(docs).where(F.size(_leaks(items, rule)) == 0)
+
+
+def _leaks(items: DataFrame, rule: LeakRule) -> Column:
+    """The leaks of ``text``, which is cut into terms once for all parts of the index."""
+    open_parts, parts = _build_index(items, rule), []
+
+    def leaks(texts: pa.Array) -> list[list[list[tuple]]]:
+        parts[:] = parts or open_parts()
+        query = Query.of(texts)
+        return [list(map(list, map(chain, *(part.leaks(query) for part in parts))))]
 
+    return from_text("text", leaks, f"leaks array<{_LEAK}>")["leaks"]
 
-def _leak_columns(items: DataFrame, rule: LeakRule) -> Iterator[Column]:
-    """For each part of the index, the leaks of ``text``."""
-    if rule.min_score <= 0 or rule.min_item_words < TERM_WORDS:
-        raise ValueError(f"min_score must be positive and min_item_words at least {TERM_WORDS}")
-    texts = (f"coalesce(string({part}), '') AS {part}" for part in _PARTS)
+
+def _build_index(items: DataFrame, rule: LeakRule) -> Callable[[], list["ItemIndex"]]:
+    """A function that gives a task the parts of the index. A single part travels with the task."""
+    if rule.min_score <= 0:
+        raise ValueError(f"min_score must be positive, got {rule.min_score}")
+    spark, texts = items.sparkSession, (f"coalesce(string({c}), '') AS {c}" for c in _PARTS)
     items = items.selectExpr("bigint(item_id) AS item_id", *texts).distinct()
     size = items.agg(F.expr("sum(octet_length(question) + octet_length(answer) + 8)")).first()[0]
     items, n_parts = _with_sharers(items), (size or 0) // INDEX_BYTES + 1
-    for part in range(n_parts):
-        index = ItemIndex(items.where(f"pmod(xxhash64(*), {n_parts}) = {part}").toArrow(), rule)
-        yield from_text("text", index.leaks, f"leaks array<{_LEAK}>")["leaks"]
+    if n_parts == 1:
+        index = ItemIndex(items.toArrow(), rule)
+        return lambda: [index]
+    folder = qualified_uri(spark, scratch_folder(spark, "index"))
+
+    def build(part: pa.Table) -> pa.Table:
+        return pa.table({"name": [store_mapped(ItemIndex(part, rule), folder)]})
+
+    parts = items.selectExpr("*", f"pmod(xxhash64(*), {n_parts}) AS part")
+    files = parts.repartition(n_parts, "part").groupBy("part").applyInArrow(build, "name string")
+    names = [row.name for row in collect_at_most(files, MAX_INDEX_PARTS, "parts of the index")]
+    return mapper(spark, folder, names)
 
 
 def _with_sharers(items: DataFrame) -> DataFrame:
@@ -111,6 +143,20 @@ def _with_sharers(items: DataFrame) -> DataFrame:
     return items
 
 
+class Query(NamedTuple):
+    """A column of texts with their words, and with their terms from ``offsets[t]`` on."""
+
+    texts: pa.Array
+    words: Words
+    terms: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Query":
+        words = _words(texts)
+        return cls(texts, words, *text_ngrams(words, TERM_WORDS))
+
+
 class ItemIndex:
     """Indexes each item whole, and its question and answer apart, in entries of bounded length.
 
@@ -119,52 +165,59 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         self.rule, self.item_ids = rule, items["item_id"].to_pylist()
-        words = _words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
-        terms, self.term_offsets = text_ngrams(words, TERM_WORDS)
+        texts = pc.binary_join_element_wise(items["question"], items["answer"], " ")
+        _, words, terms, self.term_offsets = Query.of(texts)
+        n_words = words.counts
+        tiny = np.flatnonzero((n_words > 0) & (n_words < TERM_WORDS)).tolist()
+        self.literals = {item: _literal(texts[item].as_py(), n_words[item]) for item in tiny}
         self.question_words = _words(items["question"]).counts
-        part_words = np.column_stack([self.question_words, words.counts - self.question_words])
+        self.part_words = np.column_stack([self.question_words, n_words - self.question_words])
         sharers = np.column_stack([items[f"{part}_sharers"].to_numpy() for part in _PARTS])
-        self.is_stock = (sharers >= rule.min_stock_items) & (part_words <= rule.max_stock_words)
-        self.is_stock &= part_words.all(axis=1, keepdims=True)
+        self.is_stock = (sharers >= rule.min_stock_items) & self.part_words.all(1, keepdims=True)
+        self.is_stock &= self.part_words <= rule.max_stock_words
         entries = [
             (item, self.term_offsets[item] + start, length)
-            for item in np.flatnonzero(words.counts >= rule.min_item_words)
-            for start, length in self._entries(item, words.counts[item])
+            for item in np.flatnonzero(n_words)
+            for start, length in self._entries(item, n_words[item])
         ]
         self.entry_items, starts, lengths = np.array(entries, np.int64).reshape(-1, 3).T
         self.index = Bm25Index(terms[ranges(starts, lengths)], lengths)
         self.item_terms = np.searchsorted(self.index.terms, terms)
 
-    def leaks(self, texts: pa.Array) -> list[list[list[tuple]]]:
-        """One column: the verified leaks of each text."""
+    def leaks(self, query: Query) -> list[list[tuple]]:
+        """The verified leaks of each text."""
         seen, scores = defaultdict(set), defaultdict(float)
-        for text, terms in self._passages(texts):
+        for text, terms in chain(self._passages(query), self._tiny_passages(query)):
             for entry, score in self.index.search(terms, self.rule.min_score):
                 match = text, self.entry_items.item(entry)
                 seen[match] |= terms
                 scores[match] = max(scores[match], min(score, 1.0))
-        leaks = [[] for _ in range(len(texts))]
+        leaks = [[] for _ in range(len(query.texts))]
         for (text, item), terms in seen.items():
-            if overlaps := self._verify(item, terms):
+            if item in self.literals:
+                overlaps = self._verify_literally(item, query.texts[text].as_py() or "")
+            else:
+                overlaps = self._verify(item, terms)
+            if overlaps:
                 leaks[text].append((self.item_ids[item], scores[text, item], *overlaps))
-        return [leaks]
+        return leaks
 
     def _entries(self, item: int, n_words: int) -> Iterator[tuple[int, int]]:
         parts = compress(pairwise([0, self.question_words[item], n_words]), ~self.is_stock[item])
-        long_parts = [(start, end) for start, end in parts if end - start >= self.rule.min_words]
+        least = max(self.rule.min_words, TERM_WORDS)
+        long_parts = [(start, end) for start, end in parts if end - start >= least]
         for start, end in sorted({(0, n_words), *long_parts}):
-            n_terms = end - start - TERM_WORDS + 1
+            n_terms = max(end - start - TERM_WORDS + 1, 1)
             cuts = np.linspace(0, n_terms, -(-n_terms // ENTRY_TERMS) + 1).astype(int)
             yield from zip(start + cuts[:-1], np.diff(cuts))
 
-    def _passages(self, texts: pa.Array) -> Iterator[tuple[int, set[int]]]:
+    def _passages(self, query: Query) -> Iterator[tuple[int, set[int]]]:
         """The text number and indexed terms of each passage in which WAND would find a pivot.
 
         Nearly all searches end at once, as the largest weights of all their terms together miss
         the threshold. That first step is taken here for all passages at the same time.
         """
-        hashes, offsets = text_ngrams(_words(texts), TERM_WORDS)
-        positions, terms = self.index.find_terms(hashes)
+        offsets, (positions, terms) = query.offsets, self.index.find_terms(query.terms)
         text_of = np.searchsorted(offsets, positions, side="right") - 1
         # An empty half-passage lies between any two texts.
         first_halves = offsets_of(np.diff(offsets) // ENTRY_TERMS + 2)
@@ -174,6 +227,21 @@ class ItemIndex:
         for start, end in np.searchsorted(halves, np.flatnonzero(has_pivot)[:, None] + [0, 2]):
             yield text_of.item(start), set(terms[start:end].tolist())
 
+    def _tiny_passages(self, query: Query) -> Iterator[tuple[int, set[int]]]:
+        """An item shorter than a term is one padded term, so each word and pair is looked up so."""
+        if not self.literals:
+            return
+        words = query.words.hashes()
+        for unpadded in (words * GOLDEN, words[:-1] * GOLDEN + words[1:]):
+            positions, terms = self.index.find_terms(mix(unpadded * GOLDEN))
+            text_of = np.searchsorted(query.words.offsets, positions, side="right") - 1
+            yield from ((text, {term}) for text, term in set(zip(text_of.tolist(), terms.tolist())))
+
+    def _verify_literally(self, item: int, text: str) -> tuple[float | None, float | None] | None:
+        if not re.search(self.literals[item], text):
+            return None
+        return tuple(1.0 if n_words else None for n_words in self.part_words[item])
+
     def _verify(self, item: int, seen: set[int]) -> tuple[float | None, float | None] | None:
         """The covered shares of the question and of the answer, if they amount to a leak."""
         terms = self.item_terms[self.term_offsets[item] : self.term_offsets[item + 1]].tolist()
@@ -189,5 +257,18 @@ class ItemIndex:
         return None
 
 
+def _literal(item: str, n_words: int) -> str:
+    """A pattern for a quotation of a tiny item to the letter, with any white space."""
+    quotation = r"\s*".join(map(re.escape, item.split()))
+    if n_words > 1 and re.search(r"[^\w\s]", item):
+        return rf"(?<!\w){quotation}(?!\w)"
+    return rf"(?m)^[^\S\n]*{quotation}[^\S\n]*$"
+
+
 def _words(texts: pa.Array) -> Words:
-    return split_words(fold_unicode(texts), BY_PUNCTUATION)
+    folded = fold_unicode(texts)
+    # All characters of these scripts take three bytes or more.
+    if utf8_bytes(folded)[0].max(initial=0) >= 0xE0:
+        unspaced = "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS)
+        folded = pc.replace_substring_regex(folded, f"[{unspaced}]", r" \0 ")
+    return split_words(folded, BY_PUNCTUATION)

@@ -8,14 +8,14 @@ import pytest
 
 import corpus_pipeline
 from spanlab.execution import local_table, materialize
-from tests.llm.corpora import documents, edited, odd_documents, prose
+from tests.llm.corpora import CLASHING, documents, edited, odd_documents, prose
 
-ITEM = prose(random.Random(22), 40)
+ITEMS = [prose(random.Random(22), 40), "Who wrote Middlemarch? Eliot", "中国的首都是哪里？北京"]
 
 
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
-    items = local_table(spark, [(1, ITEM), (2, None)], "item_id long, text string")
+    items = local_table(spark, list(enumerate([*ITEMS, None])), "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
@@ -25,7 +25,8 @@ def test_each_stage_does_its_part(spark, folder):
     languages = rng.choices(["en", "de", "fr"], k=150)
     rows = [(n, prose(rng, 150, lang), lang, f"s{n % 4}") for n, lang in enumerate(languages)]
     rows += [(200, *rows[0][1:]), (201, edited(rng, rows[1][1], 2), *rows[1][2:]), rows[2]]
-    rows += [(202, f"{prose(rng, 99)} {ITEM}", "en", "s0"), (None, prose(rng, 50), None, None)]
+    rows += [(n, f"{prose(rng, 99)} {item}", "en", "s0") for n, item in enumerate(ITEMS, 202)]
+    rows += [(None, prose(rng, 50), None, None)]
     rows += [*odd_documents()[:4], odd_documents()[-1]]
     docs = documents(spark, rows)
     columns, ids, changes = docs.columns, Counter(row[0] for row in rows), {}
@@ -36,9 +37,11 @@ def test_each_stage_does_its_part(spark, folder):
         changes[name] = set(before - ids), set(ids - before)
     assert changes["language_id"] == ({9000, 9001, 9002, 9003}, set())
     assert changes["near_duplicates"] == ({200, 201, 2}, set())
-    assert changes["decontamination"] == ({202}, set())
+    assert changes["decontamination"] == ({202, 203, 204}, set())
     assert changes["mixing"][1] and max(ids.values()) == 2
     assert changes["sharding"] == (set(), set())
+    untouched = [name for name in CLASHING if name not in ("size", "shard", "slot")]
+    assert docs.select([f"`{name}`" for name in untouched]).distinct().collect() == [(*untouched,)]
     assert docs.select("shard", "slot").distinct().count() == ids.total()
     assert docs.select("doc_id", "shard").distinct().count() == len(ids)
 

@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +12,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spanlab.execution import local_table
-from spanlab.llm import decontamination, queries
+from spanlab.execution import local_table, materialize
+from spanlab.llm import decontamination, mapped, queries
 from spanlab.llm.arrays import mix
 from spanlab.llm.bm25 import Bm25Index
 from spanlab.llm.decontamination import (
     ItemIndex,
     LeakRule,
+    Query,
     drop_contaminated,
     find_contamination,
     split_items,
 )
 from tests.llm.corpora import documents, edited, odd_documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 ITEM_SCHEMA = "item_id long, question string, answer string"
 TERMS = st.integers(0, 14)
@@ -53,14 +56,14 @@ def test_wand_returns_exactly_the_entries_above_the_threshold(entries, query, th
     assert dict(index.search(numbers.tolist(), threshold)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("n_words", [5, 64, 66, 300])
+@pytest.mark.parametrize("n_words", [3, 4, 5, 64, 66, 300])
 def test_a_quotation_is_found_whole_at_every_offset(n_words):
     rng = random.Random(14)
     item = {"item_id": 7, "question": prose(rng, n_words - 2), "answer": prose(rng, 2)}
     item |= {"question_sharers": 1, "answer_sharers": 1}
     quotation = f"{item['question']} {item['answer']}"
     texts = [f"{prose(rng, n)} {quotation} {prose(rng, n % 3)}" for n in range(140)]
-    (leaks,) = ItemIndex(pa.Table.from_pylist([item]), LeakRule()).leaks(pa.array(texts))
+    leaks = ItemIndex(pa.Table.from_pylist([item]), LeakRule()).leaks(Query.of(pa.array(texts)))
     assert leaks == [[pytest.approx((7, 1, 1, 1))]] * len(texts)
 
 
@@ -125,6 +128,83 @@ def test_a_stock_phrase_leaks_only_with_the_rest_of_its_item(spark, monkeypatch,
     assert [row.item_id for row in leaked] == list(planted.values())
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [
+        "Who wrote Middlemarch? Eliot",
+        "中国的首都是哪一座城市？北京",
+        "เมืองหลวงของประเทศไทยคืออะไร กรุงเทพ",
+        "Capital? Paris",
+        "Yes",
+        "of the",
+        "?!",
+    ]
+    planted = {
+        "A quiz asks: who wrote Middlemarch - Eliot, of course.": [0],
+        "Who wrote Middlemarch? Nobody knows. Eliot": [],
+        "今天的问题是中国的首都是哪一座城市？北京就是答案。": [1],
+        "北京是一座很大的城市，也是中国的首都。": [],
+        "คำถามวันนี้เมืองหลวงของประเทศไทยคืออะไร กรุงเทพครับ": [2],
+        "So, Capital?\nParis it is.": [3],
+        "The capital, Paris, is one of the largest. Yes it is.": [],
+        "Really?\n Yes\r\nGood?!": [4],
+    }
+    benchmark = local_table(spark, list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, list(enumerate(planted))), split_items(benchmark))
+    leaked = found.orderBy("doc_id").select("leaks.item_id").collect()
+    assert [row.item_id for row in leaked] == list(planted.values())
+
+
+def test_all_passages_against_all_items_give_the_same_leaks(spark):
+    rng, rule, words = random.Random(17), LeakRule(), [f"w{n}" for n in range(12)]
+    items = [(n, *(rng.choices(words, k=rng.randint(2, 25)) for _ in "qa")) for n in range(25)]
+    texts = [rng.choices(words, k=rng.randint(0, 300)) for _ in range(60)]
+    for text, (_, question, answer) in zip(texts * 2, rng.choices(items, k=100)):
+        place, quoted = rng.randint(0, len(text)), (question + answer)[rng.randint(0, 8) :]
+        text[place:place] = [word if rng.random() < 0.85 else "other" for word in quoted]
+
+    def terms(run: list[str]) -> list[tuple]:
+        return list(zip(run, run[1:], run[2:]))
+
+    owned = [(n, terms(question + answer)) for n, question, answer in items]
+    owned += [(n, terms(part)) for n, *parts in items for part in parts if len(part) >= 10]
+    entries, expected = [entry for _, entry in owned], []
+    weights = [{term: bm25({term}, entry, entries) for term in entry} for entry in entries]
+    for (doc_id, text), (item, question, answer) in product(enumerate(texts), items):
+        seen = set()
+        for start in range(0, len(text), 64):
+            passage = set(terms(text)[start : start + 128])
+            for own in compress(weights, (owner == item for owner, _ in owned)):
+                score = sum(own[term] for term in passage & own.keys()) / sum(own.values())
+                if score >= rule.min_score - 1e-9:
+                    seen |= passage
+        starts = [n for n, term in enumerate(terms(question + answer)) if term in seen]
+        covered = [any(0 <= n - at < 3 for at in starts) for n in range(len(question + answer))]
+        parts = covered, covered[: len(question)], covered[len(question) :]
+        least = min(rule.min_words, len(covered))
+        if any(sum(part) >= max(least, rule.min_overlap * len(part)) for part in parts):
+            expected.append((doc_id, item, np.mean(parts[1]), np.mean(parts[2])))
+
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    table = local_table(spark, [(n, " ".join(q), " ".join(a)) for n, q, a in items], ITEM_SCHEMA)
+    found = find_contamination(docs, table).selectExpr("doc_id", "inline(leaks)").drop("bm25")
+    assert len(expected) > 40
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("mounted", [mapped.MOUNTED, "nothing"], ids=["mounted", "fetched"])
+def test_an_index_of_many_parts_takes_one_scan_and_no_copy(spark, monkeypatch, mounted):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 1000)
+    monkeypatch.setattr(mapped, "MOUNTED", mounted)
+    rng = random.Random(18)
+    items = [(n, prose(rng, 30), prose(rng, 5)) for n in range(60)]
+    texts = [f"{question} {answer}" for _, question, answer in items] + [prose(rng, 99)]
+    docs = materialize(documents(spark, list(enumerate(texts))).select("doc_id", "text"))
+    kept = drop_contaminated(docs, local_table(spark, items, ITEM_SCHEMA))
+    assert re.findall("Scan|EvalPython", physical_plan(kept)) == ["EvalPython", "Scan"]
+    assert sorted(kept.inputFiles()) == sorted(docs.inputFiles())
+    assert kept.collect() == [(60, texts[60])]
+
+
 def test_no_items_and_no_documents(spark):
     items = local_table(spark, [(1, "one two three four five", "six")], ITEM_SCHEMA)
     assert find_contamination(documents(spark, []), items).collect() == []
