@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlab import defaults
@@ -85,6 +85,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on a random sample of at most ``max_documents`` documents and ``max_lines`` lines.
 
+    Each document has an equal share of the lines, spread evenly over its text, so that no long one
+    outweighs the others.
+
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other values, nulls and
     ids without a document are ignored, and an id labelled both ways is bad. Without any labelled
     line, the model gives every line a probability of one half.
@@ -95,8 +98,12 @@ def fit_quality_model(
 
     def features(texts: pa.Array) -> list[pa.Array]:
         lines = describe_lines(texts)
-        packed = pa.array([row.tobytes() for row in lines.features], pa.binary())
-        return [pa.ListArray.from_arrays(lines.offsets, packed)]
+        n_lines = np.diff(lines.offsets)
+        n_taken = np.minimum(n_lines, max(max_lines // max_documents, 1))
+        text = owners(n_taken)
+        taken = lines.offsets[text] + ranges(0, n_taken) * n_lines[text] // n_taken[text]
+        packed = pa.array([row.tobytes() for row in lines.features[taken]], pa.binary())
+        return [pa.ListArray.from_arrays(offsets_of(n_taken), packed)]
 
     sample = docs.join(F.broadcast(chosen), "doc_id").distinct()
     table = (
@@ -120,10 +127,15 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     The score is the mean over all lines, weighted by their length, of the probability that the
     line is good. Blank lines are passed over, and a null or blank text scores 0. Each row is
-    judged by its text alone, so repeated rows and null ids need no care.
+    judged by its whole text alone, however long, so equal texts tie and repeated rows and null ids
+    need no care. An empty table stays empty. Input columns of the two names are replaced.
     """
-    judged = from_text("text", model.judge, "score double, bad_lines array<long>")
-    return with_fields(for_python(docs), judged)
+    return with_fields(for_python(docs), judged(model))
+
+
+def judged(model: QualityModel) -> Column:
+    """The columns that :func:`with_quality` adds, as one struct."""
+    return from_text("text", model.judge, "score double, bad_lines array<long>")
 
 
 def describe_lines(texts: pa.Array) -> Lines:
