@@ -15,7 +15,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlab.execution import spread, task_count, temporary_tables
+from spanlab.execution import materialize, spread, task_count, temporary_tables
+from spanlab.operators.joins import lookup
 from spanlab.operators.ordering import index_within_groups
 
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -83,6 +84,20 @@ def build_manifest(
     )
 
 
+def verify_documents(
+    docs: DataFrame, manifest: DataFrame, root: str, columns: Sequence[Column | str] = LEAF_COLUMNS
+) -> DataFrame:
+    """Per row of a copy or an excerpt: ``doc_id``, and whether it is ``verified`` under ``root``.
+
+    Only ``root`` has to be trusted, as a manifest row counts only if its proof leads there. Each
+    row is judged by its own values, so repeated rows and null ids need no care.
+    """
+    proven = manifest.where(fold_proof("leaf") == root).selectExpr("leaf", "true AS verified")
+    leaves = materialize(spread(docs).select("doc_id", leaf_digest(columns).alias("leaf")))
+    found = lookup(leaves, materialize(proven.distinct()), "leaf", how="left")
+    return found.selectExpr("doc_id", "verified IS NOT NULL AS verified")
+
+
 def fold_proof(leaf: Column | str, proof: Column | str = "proof") -> Column:
     """The root that a leaf and its siblings lead to: the manifest's root if the leaf is genuine."""
     return F.aggregate(proof, leaf, lambda node, by: F.sha2(F.concat(by.left, node, by.right), 256))

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanlab.llm import queries
-from spanlab.llm.merkle import LEAF_COLUMNS, build_manifest, fold_proof, leaf_digest
+from spanlab.llm.merkle import (
+    LEAF_COLUMNS,
+    build_manifest,
+    fold_proof,
+    leaf_digest,
+    verify_documents,
+)
 from tests.llm.corpora import documents, odd_documents
 from tests.support import LARGE_TABLES, assert_same_rows, physical_plan, spark_settings
 
@@ -90,6 +96,15 @@ def test_only_a_genuine_row_folds_to_the_root(spark):
         build_manifest(docs, COLUMNS, carry={"Root": forged})
 
 
+def test_an_excerpt_is_verified_by_the_root_even_if_the_manifest_is_forged(spark):
+    rows, altered = [(n, f"text {n}", "en", "web") for n in range(40)], (7, "other", "en", "web")
+    manifest = build_manifest(documents(spark, rows), COLUMNS)
+    forged = manifest.withColumn("leaf", F.expr(f"if(doc_id = 7, '{plain_leaf(*altered)}', leaf)"))
+    excerpt = documents(spark, [rows[3], rows[3], altered, (None, None, None, None)])
+    verdicts = verify_documents(excerpt, forged, manifest.first().root, COLUMNS)
+    assert_same_rows(verdicts, [(3, True), (3, True), (7, False), (None, False)])
+
+
 def test_the_sample_table(spark, medium):
     def leaf(row: dict) -> str:
         return plain_leaf(*(row[name] for name in LEAF_COLUMNS))
