@@ -73,7 +73,8 @@ def score_documents(
 
     A null or blank text is just the end token, and a null ``training`` is false. Ids are only
     carried along, so they may be null; repeated rows are each counted and scored. Without
-    training rows every token is the one unknown word, and both scores are 0.
+    training rows every token is the one unknown word, and both scores are 0. A text of any length
+    is scored whole. An empty table gives no rows, and other columns play no part.
     """
     if order < 1:
         raise ValueError(f"order must be positive, got {order}")

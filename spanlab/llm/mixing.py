@@ -67,6 +67,8 @@ def plan_mix(
     weight, by default :func:`measure`'s; where it is null, NaN or not positive, the row comes last.
     A null text has no words, and null is a source like any other. Rows that are equal in source,
     id and text are taken or left together. The result does not depend on the order of the rows.
+    A text of any length is taken whole or not at all. An empty table stays empty. Input columns of
+    the five names are replaced.
     """
     planned, plan, working = _with_plan(docs, recipe, quality)
     return with_fields(planned, plan).drop(*working)

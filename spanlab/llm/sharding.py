@@ -28,7 +28,9 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, group: Column | None = No
     A row's size is the UTF-8 bytes of its text plus 1; a null text counts as empty. Rows that are
     equal in ``group``, by default the text, share a shard; a null group is the empty one. Repeated
     rows and null ids get slots like any other. A group that outweighs a fair share has its shard
-    to itself, and with fewer groups than shards some stay empty. Texts are shuffled once.
+    to itself, and with fewer groups than shards some stay empty. Groups of equal size are taken in
+    the order of their digests. Texts of any length count in full, and are shuffled once. An empty
+    table stays empty. Input columns of the three names are replaced.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, got {n_shards}")

@@ -40,6 +40,18 @@ def test_bins_differ_by_no_more_than_the_largest_size(sizes, n_bins):
     assert np.ptp(np.bincount(partition(sizes, [0] * n_bins), sizes, n_bins)) <= max(sizes)
 
 
+def test_shards_equal_a_plain_differencing_of_the_groups(spark):
+    rng = random.Random(15)
+    texts = rng.choices(["é" * size for size in rng.sample(range(9000), 60)], k=150)
+    sizes = [n * (len(text.encode()) + 1) for text, n in Counter(texts).items()]
+    partials = [np.array([0, 0, 0, size]) for size in sizes]
+    while len(partials) > 1:
+        *partials, one, other = sorted(partials, key=np.ptp)
+        partials.append(np.sort(one + other[::-1]))
+    placed = assign_shards(documents(spark, list(enumerate(texts))), 4).collect()
+    assert loads_of(placed) == partials[0].tolist()
+
+
 def test_differencing_is_tighter_than_dealing_to_the_lightest_bin():
     sizes, greedy = random.Random(16).sample(range(10**5, 10**6), 403), np.zeros(4)
     for size in sorted(sizes, reverse=True):
