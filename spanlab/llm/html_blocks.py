@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from operator import attrgetter
@@ -27,30 +28,51 @@ SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 # Elements that lay out a page, unlike those that shape a text, such as lists and quotations.
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 
-# Elements and roles that hold boilerplate, and words of a class or id that suggest it.
+# Elements within a sentence.
+INLINE_TAGS = frozenset("a abbr b cite em i mark q s small span strong sub sup time u".split())
+# The marks that end a sentence in several scripts, and what may follow them.
+SENTENCE_ENDS, CLOSING_MARKS = tuple(".!?。！？؟।"), "\"')]»”’」"
+
+# Elements and roles that hold boilerplate.
 BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
+# Words of a class or id. The first kind marks boilerplate in any name. The second kind can also
+# name a topic or a layout, so it is sure only among words of these three lists, and else a hint.
 BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer
-    login menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe tags
-    toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment commentlist
+    comments disqus footer modal nav navbar newsletter pager pagination popup promo sidebar signup
+    sponsored subscribe toolbar""".split()
+)
+SUGGESTIVE_WORDS = frozenset(
+    """advertising banner consent cookie cookies copyright disclaimer foot login menu navigation
+    notice related replies reply respond share sharing social sponsor tags widget""".split()
+)
+PLACE_WORDS = frozenset(
+    """area articles bar bottom box buttons form icons left links list main message posts right site
+    stories top""".split()
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
-# Headings of reader comments in English, German, French and Spanish.
-COMMENT_HEADING = re.compile(
-    r"((\d+|no|readers?|user) )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
-    r"|\d+ (repl(y|ies)|responses?)|leave a (comment|reply)",
+# Headings of reader comments in English, German, French and Spanish: those that can be nothing
+# else, and those that a section of an article may have too.
+_COMMENTS = "(comments?|kommentare?|commentaires?|comentarios?|repl(y|ies)|responses?)"
+READERS_HEADING = re.compile(
+    rf"((\d+|no|readers?'?|user) {_COMMENTS}|({_COMMENTS}|discussion) ?\(\d+\)"
+    r"|leave a (comment|reply)|join the (conversation|discussion)|(what )?(our )?readers say):?",
     re.IGNORECASE,
 )
+COMMENTS_HEADING = re.compile(f"{_COMMENTS}:?", re.IGNORECASE)
+DISCUSSION_HEADING = re.compile("(discussion|diskussion|discusión):?", re.IGNORECASE)
+# A comment often begins with a line that names its author.
+MAX_BYLINE_CHARS = 70
 
-# What the markup around a text says about it, as bits. Inner elements inherit all but the last.
-UNSEEN, LINK, CODE, BOILERPLATE, SUSPECT, HEADER, CONTENT, NAMED_ARTICLE = (2**n for n in range(8))
+# What the markup around a text says about it, as bits. Inner elements inherit the first seven.
+UNSEEN, LINK, CODE, BOILERPLATE, SUSPECT, HEADER, CONTENT = (2**n for n in range(7))
+NAMED_ARTICLE, HINTED = 2**7, 2**8
 
+_ASIDE = BOILERPLATE | SUSPECT | HEADER
 _MARKS_OF_TAG = (
     dict.fromkeys(UNSEEN_TAGS, UNSEEN)
     | dict.fromkeys(BOILERPLATE_TAGS, BOILERPLATE)
@@ -58,6 +80,7 @@ _MARKS_OF_TAG = (
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_OR_TOPIC = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
+_BYLINE = re.compile(r"(\S+ ){0,2}\S+( says| said| wrote)?:\s")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -66,6 +89,7 @@ class Element:
     """An element holds the page's blocks from ``start`` up to ``end``.
 
     ``n_suspects`` counts the elements that suggest boilerplate, among it and all around it.
+    ``hint`` is the ``name``, its class and id, of the nearest one that only hints at boilerplate.
     """
 
     tag: str
@@ -76,18 +100,21 @@ class Element:
     container: "Element | None" = None
     start: int = 0
     end: int = 0
+    name: str = ""
+    hint: str | None = None
 
     @property
     def block(self) -> "Element":
         """The nearest block element, which may be this one."""
         return self if self.tag in BLOCK_TAGS else self.outer_block
 
-    def inner(self, tag: str, own_marks: int, start: int) -> "Element":
+    def inner(self, tag: str, name: str, own_marks: int, start: int) -> "Element":
         """A new element within this one."""
-        marks = self.marks & ~NAMED_ARTICLE | own_marks
+        marks = self.marks & ~(NAMED_ARTICLE | HINTED) | own_marks
         n_suspects = self.n_suspects + bool(own_marks & SUSPECT)
         container = self if self.tag in CONTAINER_TAGS else self.container
-        return Element(tag, marks, n_suspects, self, self.block, container, start)
+        hint = name if own_marks & HINTED else self.hint
+        return Element(tag, marks, n_suspects, self, self.block, container, start, 0, name, hint)
 
     def path(self) -> list["Element"]:
         """This element and all around it, outwards."""
@@ -104,6 +131,10 @@ class Block:
     link_density: float
     marks: int
 
+    @property
+    def is_sentence(self) -> bool:
+        return self.text.rstrip(CLOSING_MARKS).endswith(SENTENCE_ENDS)
+
 
 class Page:
     """``blocks`` in page order, the ``articles`` and ``mains``, and the elements around the title.
@@ -117,9 +148,9 @@ class Page:
         self.articles: list[Element] = []
         self.mains: list[Element] = []
         self._titles: list[Element] = []
-        self._open, self._n_open, self._article_start = [Element("body")], Counter(), 0
+        self._open, self._n_open, self._article_has_text = [Element("body")], Counter(), False
         self._pieces, self._linked_chars = [], 0
-        for text, name, attributes in read_tags(html):
+        for text, name, attributes in _without_unclosed_headers(html):
             if text:
                 self._add_text(text)
             if name.startswith("/"):
@@ -148,18 +179,19 @@ class Page:
             return
         outer, start = self._open[-1], len(self.blocks)
         # The class names within program code name its syntax, such as its comments.
-        marks = _marks_of(tag, {} if tag == "span" and outer.marks & CODE else attributes)
+        is_syntax = tag == "span" and outer.marks & CODE
+        name = "" if is_syntax or not attributes else _name_of(tag, attributes)
+        marks = _marks_of(tag, name, attributes)
         # An article within another one, and after its text, is a comment or a teaser.
-        if tag == "article" and self._n_open[tag] and start > self._article_start + 1:
+        if tag == "article" and self._n_open[tag] and self._article_has_text:
             marks |= SUSPECT
-        self._open.append(element := outer.inner(tag, marks, start))
+        self._open.append(element := outer.inner(tag, name, marks, start))
         self._n_open[tag] += 1
         if tag in HEADINGS and element.marks & CONTENT:
             element.marks &= ~HEADER
         if tag == "article":
             self.articles.append(element)
-            if self._n_open[tag] == 1:
-                self._article_start = start
+            self._article_has_text = self._n_open[tag] > 1
         elif tag == "main" or attributes.get("role") == "main":
             self.mains.append(element)
         elif tag == "h1" and not element.marks & (UNSEEN | BOILERPLATE | HEADER):
@@ -197,24 +229,41 @@ class Page:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1].block
             self.blocks.append(Block(text, element, self._linked_chars / len(text), element.marks))
+            if not (self._article_has_text or element.tag in HEADINGS or element.marks & _ASIDE):
+                is_long = len(text) > 2 * MAX_BYLINE_CHARS
+                self._article_has_text = is_long or _is_running_text(self.blocks[-1])
         self._pieces, self._linked_chars = [], 0
 
     def _mark_comments(self) -> None:
         """Comments reach from their heading to the end of its section, or to a heading as high."""
-        heading, end = None, 0
-        for n, block in enumerate(self.blocks):
-            element = block.element
-            if element.tag in HEADINGS:
-                if n < end and element.outer is heading.outer and element.tag <= heading.tag:
-                    end = n
-                if n >= end and element.tag != "h1" and COMMENT_HEADING.fullmatch(block.text):
-                    heading = section = element
-                    while section.outer and section.end - section.start <= 1:
-                        section = section.outer
-                    end = section.end
-            if n < end:
+        headings = [n for n, block in enumerate(self.blocks) if block.element.tag in HEADINGS]
+        n_peers, reached = Counter(_series(self.blocks[n].element) for n in headings), 0
+        for start in headings:
+            heading, title = self.blocks[start].element, self.blocks[start].text
+            kinds = (READERS_HEADING, COMMENTS_HEADING, DISCUSSION_HEADING)
+            kind = next((kind for kind in kinds if kind.fullmatch(title)), None)
+            if start < reached or heading.tag == "h1" or kind is None:
+                continue
+            reached = self._section_end(start)
+            if kind is not READERS_HEADING and not _is_thread(self.blocks[start + 1 : reached]):
+                has_code = any(block.marks & CODE for block in self.blocks[start:reached])
+                following = [_series(block.element) for block in self.blocks[reached : reached + 1]]
+                goes_on = following == [_series(heading)] or kind is DISCUSSION_HEADING
+                if has_code or (goes_on and n_peers[_series(heading)] > 1):
+                    continue
+            for block in self.blocks[start:reached]:
                 block.marks |= BOILERPLATE
 
+    def _section_end(self, start: int) -> int:
+        heading = section = self.blocks[start].element
+        while section.outer and section.end - section.start <= 1:
+            section = section.outer
+        for n in range(start + 1, section.end):
+            other = self.blocks[n].element
+            if other.tag in HEADINGS and other.outer is heading.outer and other.tag <= heading.tag:
+                return n
+        return section.end
+
     def _headed_majority(self) -> list[Element]:
         """The first element, if any, that starts with a heading and has most of the page's text."""
         totals = [0, *accumulate(len(block.text) for block in self.blocks)]
@@ -237,21 +286,68 @@ class Page:
             start, end = wrapper.start, wrapper.end
 
 
-def _marks_of(tag: str, attributes: dict[str, str]) -> int:
+def _without_unclosed_headers(html: str) -> Iterator[tuple[str, str, str]]:
+    """The page's tags. A ``header`` that never ends would hold the article, so it is a ``div``."""
+    if len(re.findall("(?i)<header", html)) <= len(re.findall("(?i)</header", html)):
+        return read_tags(html)
+    tags, unclosed = list(read_tags(html)), []
+    for n, (_, name, _) in enumerate(tags):
+        if name == "header":
+            unclosed.append(n)
+        elif name == "/header" and unclosed:
+            unclosed.pop()
+    for n in unclosed:
+        tags[n] = tags[n][0], "div", ""
+    return iter(tags)
+
+
+def _series(heading: Element) -> tuple[str, Element | None]:
+    """What the headings of one text's sections have in common."""
+    is_wrapped = heading.outer is not None and heading.outer.tag == "section"
+    return heading.tag, heading.outer.outer if is_wrapped else heading.outer
+
+
+def _is_running_text(block: Block) -> bool:
+    """Whether a block is neither a heading nor a line that names an author."""
+    if block.element.tag in HEADINGS or _BYLINE.match(block.text):
+        return False
+    is_credit = block.text.lower().startswith(("by ", "posted ", "published ", "written "))
+    return len(block.text) > MAX_BYLINE_CHARS or (block.is_sentence and not is_credit)
+
+
+def _is_thread(section: list[Block]) -> bool:
+    """Whether a section opens as reader comments do: with an author, not with text or code."""
+    return not any(
+        _is_running_text(block) or block.marks & CODE or block.text.endswith(":")
+        for block in section[:1]
+    )
+
+
+def _name_of(tag: str, attributes: dict[str, str]) -> str:
+    """The id of a heading repeats its text, for links to point at."""
+    names = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
+    return " ".join(names).strip()
+
+
+def _marks_of(tag: str, name: str, attributes: dict[str, str]) -> int:
     marks = _MARKS_OF_TAG.get(tag, 0)
     if not attributes or tag in ("html", "body"):
         return marks
-    # The id of a heading repeats its text, for links to point at.
-    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    words = set(map(str.lower, _NAME_WORD.findall(_STATE_OR_TOPIC.sub("", names))))
+    parts = _STATE_OR_TOPIC.sub("", name).split()
+    names = [set(map(str.lower, _NAME_WORD.findall(part))) for part in parts]
+    words = set().union(*names)
+    suggestive = [own for own in names if own & SUGGESTIVE_WORDS and tag not in INLINE_TAGS]
+    is_placed = any(own - SUGGESTIVE_WORDS <= PLACE_WORDS for own in suggestive)
+    is_sure = is_placed or words & BOILERPLATE_WORDS
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return (
         marks
         | UNSEEN * is_hidden
         | LINK * (tag == "a" and "href" in attributes)
         | BOILERPLATE * (attributes.get("role") in BOILERPLATE_ROLES)
-        | SUSPECT * bool(words & BOILERPLATE_WORDS or attributes.get("aria-hidden") == "true")
+        | SUSPECT * bool(is_sure or attributes.get("aria-hidden") == "true")
         | HEADER * bool(words & HEADER_WORDS and not words & ARTICLE_WORDS)
         | CONTENT * bool(words & ARTICLE_WORDS - {"content"})
         | NAMED_ARTICLE * bool(words & ARTICLE_WORDS)
+        | HINTED * bool(suggestive)
     )

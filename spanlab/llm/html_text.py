@@ -3,12 +3,13 @@
 The first pass judges each block alone, by its link density, its length and its density of stop
 words. The second gives the blocks that this leaves open the label of their nearest decided
 neighbours. Markup helps where it is clear: blocks in menus, footers, adverts or comments are bad
-from the start, and the edges of a marked article count as good neighbours.
+from the start, and the edges of a marked article count as good neighbours. A name that merely
+hints at boilerplate, such as ``related-work``, decides only where no running text lies under it.
 """
 
 from collections.abc import Iterable, Set
 from enum import Enum
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,15 +23,17 @@ from spanlab.llm.html_blocks import (
     NAMED_ARTICLE,
     SUSPECT,
     Block,
+    Element,
     Page,
 )
 from spanlab.llm.words import STOP_WORDS
 
 Label = Enum("Label", "BAD OPEN NEAR_GOOD GOOD")
+_RUNNING_TEXT = (Label.GOOD, Label.NEAR_GOOD)
 _EXCLUDED = BOILERPLATE | SUSPECT | HEADER
-# Elements that a running text is made of, and the marks that end a sentence in several scripts.
+# Elements that a running text is made of, and those that a table within it is.
 _TEXT_TAGS = frozenset("blockquote dd dt figcaption li p pre".split())
-_SENTENCE_ENDS = tuple(".!?。！？؟।")
+_CELL_TAGS = frozenset("caption td th".split())
 
 
 class BlockRules(NamedTuple):
@@ -50,7 +53,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, and each run of white space becomes one space. Broken markup
     is read as far as it goes. A null or empty page, or one without main text, gives an empty text.
-    Each row is read by its html alone, so repeated rows and null ids need no care.
+    Each row is read by its html alone, in time linear in its length, so repeated rows and null ids
+    need no care. An empty table stays empty. Input columns of the two names are replaced.
     """
 
     def extract(htmls: pa.Array) -> tuple[list[str], list[int]]:
@@ -63,6 +67,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of a page's good blocks, in page order."""
     page = Page(html)
+    _follow_hints(page.blocks, rules)
     if article := _marked_article(page, rules):
         blocks = [block for block in article if not block.marks & _EXCLUDED]
         labels = [classify(block, rules, in_article=True) for block in blocks]
@@ -78,7 +83,7 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
 def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
     """The first pass. A paragraph without stop words stays open: it may be code or foreign.
 
-    Sentences that are mostly in a script other than Latin are judged by their length alone.
+    Stop words are known for few languages, so sentences that lack them are judged by their length.
     """
     most_links = rules.max_article_link_density if in_article else rules.max_link_density
     if block.marks & _EXCLUDED or (block.link_density > most_links and block.element.tag != "h1"):
@@ -87,7 +92,7 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label
         return Label.OPEN
     words = block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if len(block.text.encode()) > 1.5 * len(block.text) and block.text.endswith(_SENTENCE_ENDS):
+    if stop_density < rules.high_stop_density and block.is_sentence and "©" not in block.text:
         stop_density = 1
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.good_length:
         return Label.GOOD
@@ -96,6 +101,15 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label
     return Label.OPEN if in_article or block.element.tag in ("p", "pre", "h1") else Label.BAD
 
 
+def _follow_hints(blocks: list[Block], rules: BlockRules) -> None:
+    """Mark the blocks under each hinting name as boilerplate, unless running text is among them."""
+    hinted = [block for block in blocks if block.element.hint]
+    cleared = {block.element.hint for block in hinted if classify(block, rules) in _RUNNING_TEXT}
+    for block in hinted:
+        if block.element.hint not in cleared and block.element.tag != "h1":
+            block.marks |= BOILERPLATE
+
+
 def _inherit(
     blocks: list[Block], labels: list[Label], undecided: Label, edge: Label
 ) -> list[Label]:
@@ -130,7 +144,8 @@ def _inherit(
 def _are_alike(one: Block, other: Block) -> bool:
     """Whether two blocks are parts of one running text, or elements of one kind side by side."""
     one, other = one.element, other.element
-    if {one.tag, other.tag} <= _TEXT_TAGS and one.container.tag != "body":
+    tags = {one.tag, other.tag} - _CELL_TAGS
+    if tags and tags <= _TEXT_TAGS and one.container.tag != "body":
         return one.container is other.container
     return one.tag == other.tag != "div" and one.outer_block is other.outer_block
 
@@ -167,10 +182,11 @@ def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
 
 
 def _around_title(page: Page, labels: list[Label]) -> tuple[list[Block], list[Label]]:
-    """Narrow an unmarked page to the smallest element that has the title and most good text.
+    """Narrow an unmarked page to the smallest element that has the title and its whole text.
 
-    If no block is good by itself, the first paragraph after the title, or else the longest one,
-    anchors the article.
+    That is one with most of the good text, or one with several paragraphs after which only text
+    under another heading follows. If no block is good by itself, the first paragraph after the
+    title, or else the longest one, anchors the article.
     """
     hopeful = [
         n
@@ -183,12 +199,28 @@ def _around_title(page: Page, labels: list[Label]) -> tuple[list[Block], list[La
         labels[hopeful[0] if page.title_path else longest] = Label.GOOD
     sizes = (len(block.text) * (label is Label.GOOD) for block, label in zip(page.blocks, labels))
     totals = [0, *accumulate(sizes)]
+    tried = None
     for element in page.title_path:
-        if 2 * (totals[element.end] - totals[element.start]) > totals[-1]:
+        if (size := totals[element.end] - totals[element.start]) in (0, tried):
+            continue
+        if 2 * (tried := size) > totals[-1] or _stands_alone(element, page.blocks, labels):
             return page.blocks[element.start : element.end], labels[element.start : element.end]
     return page.blocks, labels
 
 
+def _stands_alone(element: Element, blocks: list[Block], labels: list[Label]) -> bool:
+    """Whether the next good text has a heading of its own and is no further section of this."""
+    running = (n for n in range(element.start, element.end) if labels[n] in _RUNNING_TEXT)
+    if element.tag in ("section", "header") or len(list(islice(running, 2))) < 2:
+        return False
+    for n in range(element.end, len(blocks)):
+        if blocks[n].element.tag in HEADINGS:
+            return not element.name or blocks[n].element.container.name != element.name
+        if labels[n] is Label.GOOD:
+            return False
+    return True
+
+
 def _without_insets(blocks: list[Block], labels: list[Label]) -> tuple[list[Block], list[Label]]:
     """Leave out marked boilerplate amid good text, such as adverts, so that it is no neighbour."""
     good = [n for n, label in enumerate(labels) if label is Label.GOOD]

@@ -26,6 +26,12 @@ KEYWORDS = "cheap flights hotels cars " * 9
 SCRAPS = [LONG, "x", "<", "&#", "&#" + "9" * 5000, "<![x", "<!--", "<a href>", "<p hidden>", "<p/>"]
 TAGS = [f"<{end}{tag}>" for end in ("", "/") for tag in "p a h1 li article main body svg".split()]
 
+
+def wrapped(after: str, start_tags: str) -> str:
+    """The article, with the rest of its body from some point on in further elements."""
+    return f"<article>{BODY.replace(after, after + start_tags)}</article>"
+
+
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article>{BODY}
         <aside>{NOISE}</aside><footer>By someone</footer></article><section><p>{NOISE}</section>
@@ -53,6 +59,20 @@ LAYOUTS = {
     "no h1, in a form": f"<form>{MENU}<div>{UNTITLED}</div><div class='sidebar'>{NOISE}</form>",
     "no h1, topics as classes": f"{MENU}<article class='category-social tag-ads'>{UNTITLED}",
     "a heading with an anchor": BODY.replace("<h2>", "<h2 id='related-work'>"),
+    "a body that can be shared": wrapped("</h1>", "<div class='article-body share-enabled'>"),
+    "a body in a widget": wrapped("</h1>", "<div class='elementor-widget-container'>"),
+    "a widget for each block": "<article>"
+    + "".join(f"<div class='elementor-widget-container'><p>{text}</div>" for text in ARTICLE),
+    "a section on related work": wrapped("Short.", "<section id='related-work'>"),
+    "a section on social impact": wrapped("Short.", "<section id='social-impact'>"),
+    "hinted short lines": f"<article>{BODY}<div class='share-this'><h3>Share</h3>By mail</div>",
+    "a body as inner article": wrapped("</h1>", "<header>By Someone</header><article>"),
+    "an unclosed header": f"<header>{MENU}<div>{BODY}</div><footer>{NOISE}",
+    "an unclosed header in the article": f"<article><header>{BODY}</article>",
+    "a discussion": f"<article>{BODY}<h2>Discussion</h2>{f'<div><b>Sam</b><p>{NOISE}</div>' * 2}",
+    "a discussion without names": f"<div>{BODY}<h3>Discussion</h3>{f'<p>{NOISE}' * 2}</div>",
+    "long letters": f"<div>{BODY}</div><div><h3>From our mailbag</h3>{f'<p>{NOISE}' * 9}</div>",
+    "readers say more": f"<div>{BODY}</div><div><h3>Readers say</h3>{f'<p>{NOISE}' * 9}</div>",
 }
 
 
@@ -102,6 +122,62 @@ def test_a_script_without_stop_words_is_judged_by_its_sentences():
     assert main_blocks(f"{MENU}<div>{text}</div><div>{keywords}</div>") == [text.strip()]
 
 
+@pytest.mark.parametrize("tag", ["div", "td"])
+def test_latin_script_without_known_stop_words(tag):
+    text = "Dzieci bawią się dzisiaj po południu przed domem, ponieważ świeci słońce. " * 4
+    assert main_blocks(f"{MENU}<{tag}>{text}</{tag}><{tag}>{KEYWORDS}") == [text.strip()]
+
+
+def test_an_inner_article_after_a_title_and_a_byline_is_the_body():
+    page = f"<article><h1>Hi</h1><p>By Sam.<article><p>{LONG}</article><article><p>{NOISE}"
+    assert main_blocks(page) == ["Hi", "By Sam.", LONG]
+
+
+def test_a_link_with_a_suggestive_class_stays_in_its_sentence():
+    page = "<p>See <a class='related-link'>the report</a> now."
+    assert main_blocks(page) == ["See the report now."]
+
+
+@pytest.mark.parametrize(
+    "sections",
+    [
+        {"Names": LONG, "Comments": NOISE, "Loops": OTHER},
+        {"Names": LONG, "Comments": f"{NOISE}<pre># so</pre>"},
+        {"Results": LONG, "Discussion": OTHER},
+    ],
+    ids=["amid a manual", "with code", "of a paper"],
+)
+@pytest.mark.parametrize("layout", ["<h2>{}</h2><p>{}", "<section><h2>{}</h2><p>{}</section>"])
+def test_an_articles_own_section_on_comments_stays(sections, layout):
+    page = "<article>" + "".join(layout.format(*section) for section in sections.items())
+    assert " ".join(main_blocks(page)) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_a_table_at_the_end_of_an_unmarked_article():
+    page = f"<div><p>{LONG}<table><tr><th>Year<th>Fare<tr><td>2020<td>3</table></div><p>Imprint"
+    assert main_blocks(page) == [LONG, "Year", "Fare", "2020", "3"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("gnob", max_size=12))
+def test_both_passes_equal_a_plain_version_on_pages_without_telling_markup(kinds):
+    medium = "It is the case that this line of the page is long and has a lot of the small words"
+    texts = {"g": LONG, "n": medium, "o": "short", "b": KEYWORDS.strip()}
+    labels = f"b{(kinds := kinds + 'g')}b"
+    # Nearly good blocks need one good neighbour among the decided ones; short ones need two.
+    labels = re.sub("(?<=g)[no]+|[no]+(?=g)", lambda run: run[0].replace("n", "g"), labels)
+    labels = re.sub("(?<=g)o+(?=g)", lambda run: "g" * len(run[0]), labels)
+    blocks = [f"{n} {texts[kind]}" for n, kind in enumerate(kinds)]
+    expected = [block for block, label in zip(blocks, labels[1:]) if label == "g"]
+    assert main_blocks("".join(f"<div>{block}</div>" for block in blocks)) == expected
+
+
+def test_the_sample_pages_need_no_article_tag_or_class(medium):
+    for page in (row["html"] for row in medium["pages"]):
+        unmarked = re.sub(' class="[^"]*"', "", page).replace("article>", "div>")
+        assert main_blocks(unmarked) == main_blocks(page)
+
+
 def test_the_first_pass():
     medium = "It is the case that this line of the page is long and has a lot of the small words."
     texts = [LONG, medium, "Short.", KEYWORDS, f"<a href='/'>{LONG}</a>"]
