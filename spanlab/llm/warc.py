@@ -78,7 +78,9 @@ def write_archives(
     The index has each record's ``page_id``, ``file``, ``offset`` and ``length``. Of equal payloads
     of ``min_revisit_bytes`` or more, that with the smallest id is a response and the others
     revisit it. Repeats of that id, and rows without an id, are responses too. A null html is an
-    empty payload, a null url is ``about:blank``, and an empty table gives just an empty index.
+    empty payload, a null url is ``about:blank``, and an empty table gives just an empty index. A
+    page of any length is one record, every record has an id of its own, and other columns play no
+    part.
 
     Each task writes one file under a hidden name and renames it when it is whole, so a task that
     is lost or run twice leaves every record in place exactly once.
@@ -94,16 +96,19 @@ def write_archives(
 
     may_repeat = f"page_id IS NOT NULL AND length(payload) >= {settings.min_revisit_bytes}"
     digest = f"if({may_repeat}, unhex(sha2(payload, 256)), NULL) AS digest"
-    keyed = for_python(pages).selectExpr("*", digest)
+    keyed = for_python(pages).selectExpr("*", digest, "0L AS serial")
     with temporary_tables(spark):
+        if not pages.groupBy("page_id").count().where("count > 1").isEmpty():
+            # Only their position tells repeats apart, and it stays the same only in a stored table.
+            keyed = materialize(keyed.withColumn("serial", F.monotonically_increasing_id()))
         repeated = materialize(
             keyed.groupBy("digest")
-            .agg(F.expr("min(struct(page_id, url)) AS original"), F.expr("count(digest) AS n"))
+            .agg(F.expr("min(struct(page_id, url, serial)) original"), F.expr("count(digest) n"))
             .where("n > 1")
         )
         original = "if(original.page_id < page_id, original, NULL) AS original"
         records = lookup(keyed, repeated, "digest", how="left", count="n")
-        records = records.selectExpr(*pages.columns, original)
+        records = records.selectExpr(*pages.columns, "serial", original)
         write = partial(_write_file, qualified_uri(spark, folder), dictionary, date, settings.level)
         return write_table(records.mapInArrow(write, from_arrow_schema(_INDEX)), folder, "index")
 

@@ -28,14 +28,22 @@ _FRAME_HEADER = "<II"
 
 
 def format_record(
-    page_id: int | None, url: str | None, payload: bytes, date: str, original: dict | None = None
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    date: str,
+    serial: int = 0,
+    original: dict | None = None,
 ) -> bytes:
-    """A response, or a revisit of the ``page_id`` and ``url`` in ``original``, without payload."""
+    """A response, or a revisit without payload of the page that ``original`` describes.
+
+    The ``serial`` gives rows that are otherwise equal different record ids.
+    """
     digest = hashlib.sha256(payload).hexdigest()
     block = HTTP_HEAD % len(payload) + BLANK_LINE + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page_id, url, digest),
+        "WARC-Record-ID": _record_id(digest, page_id, url, serial),
         "WARC-Date": date,
         "WARC-Target-URI": _uri(url),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -44,7 +52,7 @@ def format_record(
     if original:
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest),
+            "WARC-Refers-To": _record_id(digest, **original),
             "WARC-Refers-To-Target-URI": _uri(original["url"]),
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
@@ -118,8 +126,8 @@ def _as_row(fields: dict[str, str], block: bytes) -> dict:
     }
 
 
-def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {digest} {url}').urn}>"
+def _record_id(digest: str, page_id: int | None, url: str | None, serial: int) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {serial} {digest} {url}').urn}>"
 
 
 def _uri(url: str | None) -> str:

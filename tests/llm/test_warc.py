@@ -31,6 +31,7 @@ def test_pages_come_back_exactly_although_every_task_fails_once(spark, tmp_path)
     with spark_settings(spark, LARGE_TABLES):
         write_archives(failing_once(pages_of(spark, rows).drop("a.b")), folder)
     records = read_archives(spark, folder).collect()
+    assert len({record.record_id for record in records}) == len(rows)
 
     responses = {record.record_id: record for record in records if record.record_type == "response"}
     restored = []
