@@ -5,6 +5,10 @@ knows short texts. One more class learns from random buckets, which is how the s
 script hash. A mean does not show how much evidence it rests on, so a temperature that falls with a
 text's length is then fitted, with the biases, on documents held back from training. That makes the
 winning probability an estimate of being right, and a text is rejected where it is too low.
+
+A softmax only ranks the known languages, so an unknown one in the same script can still win it. A
+text is therefore also rejected if too few of its words are *familiar* from training. How few is
+calibrated by leaving each language out in turn, and seeing how familiar its words are to the rest.
 """
 
 from itertools import cycle
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spanlab import defaults
 from spanlab.execution import collect_at_most, constant
-from spanlab.llm.arrays import GOLDEN, offsets_of, ranges, run_sums
+from spanlab.llm.arrays import GOLDEN, offsets_of, owners, ranges, run_sums
 from spanlab.llm.frames import for_python, from_text, uniform, with_fields
 from spanlab.llm.words import BY_NON_LETTERS, bytes_at, fold_unicode, split_words
 from spanlab.training.passes import log_softmax
@@ -33,12 +37,18 @@ BUCKET_BITS = 17
 DIMENSIONS = 16
 
 BATCH_EXAMPLES, FOREIGN_EXAMPLES = 32, 2
-STEPS_PER_LANGUAGE = 150
-MAX_WINDOW_WORDS = 32
+# A small sample is gone through more often than asked, so that the embeddings can settle.
+MIN_STEPS_PER_LANGUAGE = 150
+MAX_WINDOW_WORDS, MEAN_WINDOW_WORDS = 32, 8.5
+# A product of so few rows is done sooner than NumPy could share it out among threads.
+BLOCK_BUCKETS = 448
 # Every example moves the output layer, so faster steps would drown what parts related languages.
 EMBEDDING_RATE, OUTPUT_RATE = 2.0, 0.01
 CALIBRATION_SHARE, CALIBRATION_EXAMPLES, CALIBRATION_WORDS = 0.2, 4096, 512
 CALIBRATION_ROUNDS = 10
+# A text is foreign only below this share of its language's usual familiarity, and only if it lies
+# so many deviations below what is usual for its number of words.
+MAX_FOREIGN_FAMILIARITY, FOREIGN_DEVIATIONS = 0.6, 3.5
 TEMPERATURES = np.geomspace(1 / 64, 16, 21)
 # Larger than other operators' slices, since each distinct word of a slice is embedded once.
 SLICE_BYTES = 2**21
@@ -51,7 +61,8 @@ class Subwords:
         words = split_words(fold_unicode(texts), BY_NON_LETTERS)
         numbered = pc.dictionary_encode(words.hashes())
         self.tokens, self.text_offsets = numbered.indices.to_numpy().astype(np.intp), words.offsets
-        example = np.empty(len(numbered.dictionary), np.intp)
+        self.hashes = numbered.dictionary.to_numpy()
+        example = np.empty(len(self.hashes), np.intp)
         example[self.tokens] = np.arange(len(self.tokens))
         n_starts = words.ends[example] - words.starts[example] + 1
         starts = ranges(words.starts[example] - 1, n_starts)
@@ -83,6 +94,29 @@ class Subwords:
         return self.buckets[ranges(self.word_offsets[words], sizes)], run_sums(sizes, offsets)
 
 
+class Familiarity(NamedTuple):
+    """Sorted hashes of the training words; by language, their usual and least share of a text."""
+
+    words: np.ndarray
+    usual: np.ndarray
+    least: np.ndarray
+
+    def is_foreign(self, subwords: Subwords, languages: np.ndarray) -> np.ndarray:
+        """Whether each text has too few familiar words to be in the language it comes nearest."""
+        nearest = self.words.take(np.searchsorted(self.words, subwords.hashes), mode="clip")
+        tokens, offsets = subwords.tokens, subwords.text_offsets
+        n_familiar = run_sums((nearest == subwords.hashes)[tokens], offsets)
+        n_words = np.diff(offsets)
+        is_foreign = n_familiar < n_words * self.least[languages]
+        for text in np.flatnonzero(is_foreign):
+            # The repeats of a word are no further evidence.
+            n = len(np.unique(tokens[offsets[text] : offsets[text + 1]]))
+            usual = self.usual[languages[text]]
+            margin = FOREIGN_DEVIATIONS * np.sqrt(usual * (1 - usual) / n) + 1 / n
+            is_foreign[text] = n_familiar[text] < n_words[text] * (usual - margin)
+        return is_foreign
+
+
 class LanguageIdentifier(NamedTuple):
     """``embeddings`` has a column per bucket; ``output`` has one per language and one for none.
 
@@ -95,6 +129,7 @@ class LanguageIdentifier(NamedTuple):
     bias: np.ndarray
     temperature: float = 1.0
     word_noise: float = 0.0
+    familiarity: Familiarity | None = None
 
     def temperatures(self, word_offsets: np.ndarray) -> np.ndarray:
         return self.temperature + self.word_noise / np.maximum(np.diff(word_offsets), 1)
@@ -111,7 +146,7 @@ class LanguageIdentifier(NamedTuple):
         return self._replace(embeddings=embeddings, output=np.eye(len(self.bias)))
 
     def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's likeliest language, that language's probability, and if it has a letter."""
+        """Each text's likeliest language, its probability, and if the text can be in any at all."""
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         has_letter = has_letter.to_numpy(zero_copy_only=False)
         if not self.languages:
@@ -121,16 +156,18 @@ class LanguageIdentifier(NamedTuple):
         log_p = self.log_probabilities(hidden, subwords.text_offsets)[:, :-1]
         best = np.array(self.languages, object)[log_p.argmax(axis=1)]
         scores = np.exp(log_p.max(axis=1)) * has_letter
-        return np.where(has_letter, best, UNDETERMINED), scores, has_letter
+        is_foreign = self.familiarity.is_foreign(subwords, log_p.argmax(axis=1))
+        return np.where(has_letter, best, UNDETERMINED), scores, has_letter & ~is_foreign
 
 
 def fit_language_identifier(
-    docs: DataFrame, sample_bytes: int = 2**22, seed: int = defaults.SEED
+    docs: DataFrame, sample_bytes: int = 2**22, passes: int = 1, seed: int = defaults.SEED
 ) -> LanguageIdentifier:
     """Fit on a random sample of ``text`` and ``lang``; rows with a null in either are ignored.
 
     The languages share ``sample_bytes`` equally. Each takes whole texts until its share is full,
     and only a text that alone exceeds the share is cut to it. Copies of a text count once.
+    Training draws as many words as ``passes`` over the sample would, so it grows with the sample.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("lang", "text")
     # Draws go by the text, so that a text with many copies does not crowd out all others.
@@ -148,7 +185,7 @@ def fit_language_identifier(
         .toArrow()
         .sort_by([("lang", "ascending"), ("before", "ascending")])
     )
-    return _train(sample, np.random.default_rng(seed))
+    return _train(sample, passes, np.random.default_rng(seed))
 
 
 def with_language(
@@ -156,10 +193,11 @@ def with_language(
 ) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
-    A text is rejected unless its score is above ``min_confidence``. A null text or one without a
-    letter is ``und``, scores 0 and is rejected. A model that knows no language calls all texts
-    ``und`` and rejects only those. Ties go to the language that sorts first. Each row is judged by
-    its whole text alone, so repeated rows and null ids need no care.
+    A text is rejected unless its score is above ``min_confidence`` and enough of its words are
+    familiar. A null text or one without a letter is ``und``, scores 0 and is rejected. A model that
+    knows no language calls all texts ``und`` and rejects only those. Ties go to the language that
+    sorts first. Each row is judged by its whole text alone, so repeated rows and null ids need no
+    care. An empty table stays empty. Input columns of the three names are replaced.
     """
     return with_fields(for_python(docs), _verdict(model, min_confidence))
 
@@ -173,20 +211,21 @@ def drop_unidentified(
 
 def _verdict(model: LanguageIdentifier, min_confidence: float) -> Column:
     def judge(texts: pa.Array) -> tuple:
-        languages, scores, has_letter = model.identify(texts)
-        return languages, scores, scores <= min_confidence if model.languages else ~has_letter
+        languages, scores, is_plausible = model.identify(texts)
+        is_unsure = (scores <= min_confidence) & bool(model.languages)
+        return languages, scores, is_unsure | ~is_plausible
 
     return from_text("text", judge, "lang_pred string, score double, rejected boolean", SLICE_BYTES)
 
 
-def _train(sample: pa.Table, random: np.random.Generator) -> LanguageIdentifier:
+def _train(sample: pa.Table, passes: int, random: np.random.Generator) -> LanguageIdentifier:
     """``sample`` is sorted by language and otherwise in random order."""
     names = np.array(sample["lang"].to_pylist(), object)
     languages, firsts, counts = np.unique(names, return_index=True, return_counts=True)
-    embeddings = np.zeros((DIMENSIONS, 2**BUCKET_BITS), np.float32)
+    by_bucket = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
     foreign = len(languages)
     output, bias = random.normal(size=(DIMENSIONS, foreign + 1)), np.zeros(foreign + 1)
-    model = LanguageIdentifier(languages.tolist(), embeddings, output, bias)
+    model = LanguageIdentifier(languages.tolist(), by_bucket.T, output, bias)
     if not model.languages:
         return model
     subwords, n_held_back = Subwords(sample["text"]), (counts * CALIBRATION_SHARE).astype(int)
@@ -195,29 +234,59 @@ def _train(sample: pa.Table, random: np.random.Generator) -> LanguageIdentifier:
         return subwords.windows(starts[labels] + random.integers(n[labels]), max_words, random)
 
     training, in_turn = (firsts + n_held_back, counts - n_held_back), cycle(range(len(languages)))
-    for remaining in np.linspace(1, 0, STEPS_PER_LANGUAGE * len(languages), endpoint=False):
+    # Each language's words: first those held back, then those to train on.
+    bounds = subwords.text_offsets[np.column_stack([firsts, training[0], firsts + counts])]
+    n_steps = passes * np.diff(bounds)[:, 1].sum() / (BATCH_EXAMPLES * MEAN_WINDOW_WORDS)
+    n_steps = max(round(n_steps), MIN_STEPS_PER_LANGUAGE * len(languages))
+    for remaining in np.linspace(1, 0, n_steps, endpoint=False):
         scrambled = random.integers(len(languages), size=FOREIGN_EXAMPLES)
         labels = np.append(scrambled, np.fromiter(in_turn, int, BATCH_EXAMPLES))
         words, offsets = windows(labels, MAX_WINDOW_WORDS, *training)
         buckets, sizes = subwords.buckets_of(words, offsets)
         labels[:FOREIGN_EXAMPLES], n_scrambled = foreign, sizes[:FOREIGN_EXAMPLES].sum()
         buckets[:n_scrambled] = random.integers(2**BUCKET_BITS, size=n_scrambled)
-        sums = [run_sums(row[buckets], offsets_of(sizes)) for row in embeddings]
-        hidden = np.stack(sums, axis=1) / np.maximum(sizes, 1)[:, None]
+        blocks, sizes = _count_blocks(buckets, sizes), np.maximum(sizes, 1)[:, None]
+        hidden = sum(counts.T @ by_bucket.take(used, axis=0) for used, counts in blocks) / sizes
         errors = np.exp(model.log_probabilities(hidden, offsets))
         errors[np.arange(len(labels)), labels] -= 1
-        steps = (-EMBEDDING_RATE * remaining / np.maximum(sizes, 1)) * (output @ errors.T)
+        steps = (EMBEDDING_RATE * remaining * errors @ output.T / sizes).astype(np.float32)
         output -= OUTPUT_RATE * remaining * hidden.T @ errors
         bias -= OUTPUT_RATE * remaining * errors.sum(axis=0)
-        for row, step in zip(embeddings, steps.astype(np.float32)):
-            np.add.at(row, buckets, np.repeat(step, sizes))
+        for used, counts in blocks:
+            by_bucket[used] = by_bucket.take(used, axis=0) - counts @ steps
 
     # A language with too few texts to hold one back is calibrated on a training text.
-    model, labels = model.narrowed(), np.fromiter(in_turn, int, CALIBRATION_EXAMPLES)
+    familiarity = _calibrate_familiarity(subwords, bounds)
+    model = model._replace(embeddings=by_bucket.T.copy(), familiarity=familiarity).narrowed()
+    labels = np.fromiter(in_turn, int, CALIBRATION_EXAMPLES)
     words, offsets = windows(labels, CALIBRATION_WORDS, firsts, np.maximum(n_held_back, 1))
     return _calibrate(model, subwords.means(model.embeddings, words, offsets), offsets, labels)
 
 
+def _count_blocks(buckets: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of the distinct buckets of some examples, with each one's count in each example."""
+    numbered = pc.dictionary_encode(buckets)
+    used, cells = numbered.dictionary.to_numpy(), numbered.indices.to_numpy() * len(sizes)
+    counts = np.zeros((len(used), len(sizes)), np.float32)
+    np.add.at(counts.ravel(), cells + owners(sizes), np.float32(1))
+    parts = (slice(start, start + BLOCK_BUCKETS) for start in range(0, len(used), BLOCK_BUCKETS))
+    return [(used[part], counts[part]) for part in parts]
+
+
+def _calibrate_familiarity(subwords: Subwords, bounds: np.ndarray) -> Familiarity:
+    """The least share lies halfway from a language's usual one to the best of a left-out one."""
+    held_back = [subwords.tokens[start:end] for start, end, _ in bounds]
+    learned = [np.unique(subwords.tokens[start:end]) for _, start, end in bounds]
+    n_languages = np.bincount(np.concatenate(learned), minlength=len(subwords.hashes))
+    usual, left_out = np.zeros(len(bounds)), 0
+    for language, (words, own) in enumerate(zip(held_back, learned)):
+        usual[language] = np.count_nonzero(n_languages[words]) / (len(words) + 1)
+        n_borrowed = np.count_nonzero(n_languages[words] > np.isin(words, own))
+        left_out = max(left_out, n_borrowed / (len(words) + 1))
+    least = np.minimum((usual + left_out) / 2, MAX_FOREIGN_FAMILIARITY * usual)
+    return Familiarity(np.sort(subwords.hashes[n_languages > 0]), usual, least)
+
+
 def _calibrate(
     model: LanguageIdentifier, hidden: np.ndarray, offsets: np.ndarray, labels: np.ndarray
 ) -> LanguageIdentifier:
