@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return their input's columns
-unchanged, extra ones included. An empty table passes through every stage.
+unchanged, extra ones included. Texts of any length are read whole, and an empty table passes
+through every stage.
 """
 
 import argparse
@@ -12,39 +13,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import materialize, temporary_tables
 from spanlab.llm.decontamination import drop_contaminated, split_items
+from spanlab.llm.frames import for_python, unused_name
 from spanlab.llm.jaccard_join import drop_near_duplicates
 from spanlab.llm.language_id import drop_unidentified, fit_language_identifier
 from spanlab.llm.mixing import mix_sources
+from spanlab.llm.quality import fit_quality_model, judged
 from spanlab.llm.queries import read
 from spanlab.llm.sharding import assign_shards
 from spanlab.session import session_builder
+from spanlab.sources.tables import has_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the corpus's languages.
 
-    The languages are learned from ``lang``; a row where it is null is judged like any other.
+    The languages are learned from ``lang``; a row where it is null is judged like any other. A
+    text that is as likely in two languages goes, and repeated rows all fare alike.
     """
     return drop_unidentified(docs, fit_language_identifier(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: that with the smallest id."""
+    """Keep one row of each group of copies and near copies: that with the smallest id.
+
+    Of a repeated row one stays. Rows with a null id, and null or blank texts, are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that quote an item of the table ``benchmark``."""
+    """Drop texts that quote an item of the table ``benchmark``.
+
+    Each row is judged by its text alone; a null text or item quotes nothing.
+    """
     return drop_contaminated(docs, split_items(read(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, so that the sources weigh 5, 2 and 1 in turn."""
-    return mix_sources(docs)
+    """Take each row up to twice, so that the sources weigh 5, 2 and 1 in turn.
+
+    Better texts are likelier to be taken. Their quality is learned from the table ``labels`` if
+    there is one, and otherwise measured roughly. Null is a source like any other, a null text has
+    no words, and repeated rows are taken or left together.
+    """
+    if not has_table(spark, sf_dir, "labels"):
+        return mix_sources(docs)
+    model, quality = fit_quality_model(docs, read(spark, sf_dir, "labels")), unused_name()
+    scored = for_python(docs).withColumn(quality, judged(model)["score"])
+    return mix_sources(scored, quality=scored[quality]).drop(quality)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``; the repeats of a document share its shard."""
+    """Add ``size``, ``shard`` and ``slot``; the repeats of a document share its shard.
+
+    Input columns of these names are replaced. A null text is empty, and a null id has a slot too.
+    """
     return assign_shards(docs)
 
 
