@@ -23,8 +23,15 @@ UNSEEN_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-# A start tag of these ends an open element of the same name.
-SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
+# The open elements that a start tag ends, from the inside out.
+ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Elements that lay out a page, unlike those that shape a text, such as lists and quotations.
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 
@@ -39,7 +46,8 @@ BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 # Words of a class or id. The first kind marks boilerplate in any name. The second kind can also
-# name a topic or a layout, so it is sure only among words of these three lists, and else a hint.
+# name a topic or a layout, so it is sure only beside another of its kind or among mere words of
+# place, and is otherwise a hint.
 BOILERPLATE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment commentlist
     comments disqus footer modal nav navbar newsletter pager pagination popup promo sidebar signup
@@ -50,8 +58,9 @@ SUGGESTIVE_WORDS = frozenset(
     notice related replies reply respond share sharing social sponsor tags widget""".split()
 )
 PLACE_WORDS = frozenset(
-    """area articles bar bottom box buttons form icons left links list main message posts right site
-    stories top""".split()
+    """area articles bar block bottom box buttons container content form icons info items left links
+    list main media message panel posts primary right section site stories text top wrap
+    wrapper""".split()
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
@@ -79,7 +88,9 @@ _MARKS_OF_TAG = (
     | dict(pre=CODE, code=CODE, form=SUSPECT, header=HEADER, article=CONTENT, main=CONTENT)
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_OR_TOPIC = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
+_STATE_OR_TOPIC = re.compile(
+    r"\b(?:has|no|with|without|category|tag)[-_]\S+|(?<!\S)\S+[-_](?:(?:dis|en)abled|free)\b"
+)
 _BYLINE = re.compile(r"(\S+ ){0,2}\S+( says| said| wrote)?:\s")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -150,7 +161,7 @@ class Page:
         self._titles: list[Element] = []
         self._open, self._n_open, self._article_has_text = [Element("body")], Counter(), False
         self._pieces, self._linked_chars = [], 0
-        for text, name, attributes in _without_unclosed_headers(html):
+        for text, name, attributes in _without_endless_tops(html):
             if text:
                 self._add_text(text)
             if name.startswith("/"):
@@ -173,8 +184,11 @@ class Page:
             self._close("p")
         elif tag == "br":
             self._pieces.append(" ")
-        if tag == "a" or (tag in SELF_ENDING_TAGS and self._open[-1].block.tag == tag):
+        if tag == "a":
             self._close(tag)
+        for ended in ENDED_BY.get(tag, ()):
+            if self._open[-1].block.tag == ended:
+                self._close(ended)
         if tag in VOID_TAGS:
             return
         outer, start = self._open[-1], len(self.blocks)
@@ -228,6 +242,8 @@ class Page:
             return
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1].block
+            if element.tag in HEADINGS and element.marks & SUSPECT:
+                _clear_anchor(element, text)
             self.blocks.append(Block(text, element, self._linked_chars / len(text), element.marks))
             if not (self._article_has_text or element.tag in HEADINGS or element.marks & _ASIDE):
                 is_long = len(text) > 2 * MAX_BYLINE_CHARS
@@ -245,7 +261,7 @@ class Page:
             if start < reached or heading.tag == "h1" or kind is None:
                 continue
             reached = self._section_end(start)
-            if kind is not READERS_HEADING and not _is_thread(self.blocks[start + 1 : reached]):
+            if kind is not READERS_HEADING and not any(signs_of_thread(self.blocks[start:reached])):
                 has_code = any(block.marks & CODE for block in self.blocks[start:reached])
                 following = [_series(block.element) for block in self.blocks[reached : reached + 1]]
                 goes_on = following == [_series(heading)] or kind is DISCUSSION_HEADING
@@ -286,21 +302,33 @@ class Page:
             start, end = wrapper.start, wrapper.end
 
 
-def _without_unclosed_headers(html: str) -> Iterator[tuple[str, str, str]]:
-    """The page's tags. A ``header`` that never ends would hold the article, so it is a ``div``."""
-    if len(re.findall("(?i)<header", html)) <= len(re.findall("(?i)</header", html)):
+def _without_endless_tops(html: str) -> Iterator[tuple[str, str, str]]:
+    """The page's tags. A header or menu that never ends would hold the article, so it is a div."""
+    starts, ends = (len(re.findall(rf"(?i)<{end}(?:header|nav)\b", html)) for end in ("", "/"))
+    if starts <= ends:
         return read_tags(html)
-    tags, unclosed = list(read_tags(html)), []
+    tags, unclosed = list(read_tags(html)), {"header": [], "nav": []}
     for n, (_, name, _) in enumerate(tags):
-        if name == "header":
-            unclosed.append(n)
-        elif name == "/header" and unclosed:
-            unclosed.pop()
-    for n in unclosed:
+        if name in unclosed:
+            unclosed[name].append(n)
+        elif name.startswith("/") and unclosed.get(name[1:]):
+            unclosed[name[1:]].pop()
+    for n in unclosed["header"] + unclosed["nav"]:
         tags[n] = tags[n][0], "div", ""
     return iter(tags)
 
 
+def _clear_anchor(heading: Element, title: str) -> None:
+    """A section whose name spells out its heading is named for its topic, for links to point at."""
+    section = heading.outer
+    words = re.findall(r"[^\W_]+", section.name.lower())
+    is_topic = len(words) > 2 or BOILERPLATE_WORDS.isdisjoint(words)
+    if section.tag == "section" and is_topic and [] != words == re.findall(r"\w+", title.lower()):
+        for element in (section, heading):
+            element.marks = element.marks & ~SUSPECT | section.outer.marks & SUSPECT
+            element.n_suspects, element.hint = section.outer.n_suspects, section.name
+
+
 def _series(heading: Element) -> tuple[str, Element | None]:
     """What the headings of one text's sections have in common."""
     is_wrapped = heading.outer is not None and heading.outer.tag == "section"
@@ -315,12 +343,16 @@ def _is_running_text(block: Block) -> bool:
     return len(block.text) > MAX_BYLINE_CHARS or (block.is_sentence and not is_credit)
 
 
-def _is_thread(section: list[Block]) -> bool:
-    """Whether a section opens as reader comments do: with an author, not with text or code."""
-    return not any(
+def signs_of_thread(section: list[Block]) -> tuple[bool, bool]:
+    """Whether a heading's section opens with an author, and whether it is a series of entries."""
+    heading, *rest = section
+    has_byline = not any(
         _is_running_text(block) or block.marks & CODE or block.text.endswith(":")
-        for block in section[:1]
+        for block in rest[:1]
     )
+    entries = {block.element.outer_block for block in rest if block.element.tag == "p"}
+    is_wrapped = all(e.tag in ("div", "li") and e.start >= heading.element.end for e in entries)
+    return has_byline, is_wrapped and len(entries) > 1
 
 
 def _name_of(tag: str, attributes: dict[str, str]) -> str:
@@ -338,7 +370,8 @@ def _marks_of(tag: str, name: str, attributes: dict[str, str]) -> int:
     words = set().union(*names)
     suggestive = [own for own in names if own & SUGGESTIVE_WORDS and tag not in INLINE_TAGS]
     is_placed = any(own - SUGGESTIVE_WORDS <= PLACE_WORDS for own in suggestive)
-    is_sure = is_placed or words & BOILERPLATE_WORDS
+    is_doubled = any(len(own & SUGGESTIVE_WORDS) > 1 for own in suggestive)
+    is_sure = is_placed or is_doubled or words & BOILERPLATE_WORDS
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return (
         marks
@@ -346,7 +379,7 @@ def _marks_of(tag: str, name: str, attributes: dict[str, str]) -> int:
         | LINK * (tag == "a" and "href" in attributes)
         | BOILERPLATE * (attributes.get("role") in BOILERPLATE_ROLES)
         | SUSPECT * bool(is_sure or attributes.get("aria-hidden") == "true")
-        | HEADER * bool(words & HEADER_WORDS and not words & ARTICLE_WORDS)
+        | HEADER * bool(words & HEADER_WORDS and not words & ARTICLE_WORDS and tag != "tr")
         | CONTENT * bool(words & ARTICLE_WORDS - {"content"})
         | NAMED_ARTICLE * bool(words & ARTICLE_WORDS)
         | HINTED * bool(suggestive)

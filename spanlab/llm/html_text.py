@@ -7,6 +7,7 @@ from the start, and the edges of a marked article count as good neighbours. A na
 hints at boilerplate, such as ``related-work``, decides only where no running text lies under it.
 """
 
+import re
 from collections.abc import Iterable, Set
 from enum import Enum
 from itertools import accumulate, islice
@@ -25,6 +26,7 @@ from spanlab.llm.html_blocks import (
     Block,
     Element,
     Page,
+    signs_of_thread,
 )
 from spanlab.llm.words import STOP_WORDS
 
@@ -34,6 +36,7 @@ _EXCLUDED = BOILERPLATE | SUSPECT | HEADER
 # Elements that a running text is made of, and those that a table within it is.
 _TEXT_TAGS = frozenset("blockquote dd dt figcaption li p pre".split())
 _CELL_TAGS = frozenset("caption td th".split())
+_COPYRIGHT = re.compile("©|^copyright |all rights reserved", re.IGNORECASE)
 
 
 class BlockRules(NamedTuple):
@@ -90,9 +93,12 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label
         return Label.BAD
     if len(block.text) < rules.short_length:
         return Label.OPEN
+    is_loose = not in_article and block.element.tag not in _TEXT_TAGS
+    if is_loose and len(block.text) < rules.good_length and _COPYRIGHT.search(block.text):
+        return Label.BAD
     words = block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if stop_density < rules.high_stop_density and block.is_sentence and "©" not in block.text:
+    if stop_density < rules.high_stop_density and block.is_sentence:
         stop_density = 1
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.good_length:
         return Label.GOOD
@@ -185,8 +191,9 @@ def _around_title(page: Page, labels: list[Label]) -> tuple[list[Block], list[La
     """Narrow an unmarked page to the smallest element that has the title and its whole text.
 
     That is one with most of the good text, or one with several paragraphs after which only text
-    under another heading follows. If no block is good by itself, the first paragraph after the
-    title, or else the longest one, anchors the article.
+    under another heading follows. What stands before the title goes, unless it is most of the text.
+    If no block is good by itself, the first paragraph after the title, or else the longest one,
+    anchors the article.
     """
     hopeful = [
         n
@@ -203,22 +210,26 @@ def _around_title(page: Page, labels: list[Label]) -> tuple[list[Block], list[La
     for element in page.title_path:
         if (size := totals[element.end] - totals[element.start]) in (0, tried):
             continue
-        if 2 * (tried := size) > totals[-1] or _stands_alone(element, page.blocks, labels):
-            return page.blocks[element.start : element.end], labels[element.start : element.end]
+        if _is_whole(element, page.blocks, labels, has_most=2 * (tried := size) > totals[-1]):
+            start = page.title_path[0].start
+            start = start if 2 * (totals[element.end] - totals[start]) > size else element.start
+            return page.blocks[start : element.end], labels[start : element.end]
     return page.blocks, labels
 
 
-def _stands_alone(element: Element, blocks: list[Block], labels: list[Label]) -> bool:
-    """Whether the next good text has a heading of its own and is no further section of this."""
-    running = (n for n in range(element.start, element.end) if labels[n] in _RUNNING_TEXT)
-    if element.tag in ("section", "header") or len(list(islice(running, 2))) < 2:
+def _is_whole(element: Element, blocks: list[Block], labels: list[Label], has_most: bool) -> bool:
+    """Whether the next good text is no part of the article that begins in an element."""
+    following = range(element.end, len(blocks))
+    good = next((n for n in following if labels[n] is Label.GOOD), element.end)
+    headings = (n for n in range(element.end, good) if blocks[n].element.tag in HEADINGS)
+    if (heading := next(headings, None)) is None:
+        return has_most
+    box = blocks[heading].element.container
+    if box.tag == element.tag and (box.tag == "section" or box.name == element.name != ""):
         return False
-    for n in range(element.end, len(blocks)):
-        if blocks[n].element.tag in HEADINGS:
-            return not element.name or blocks[n].element.container.name != element.name
-        if labels[n] is Label.GOOD:
-            return False
-    return True
+    paragraphs = (n for n in range(element.start, element.end) if labels[n] in _RUNNING_TEXT)
+    has_several = element.tag != "header" and len(list(islice(paragraphs, 2))) == 2
+    return has_most or has_several or all(signs_of_thread(blocks[heading : box.end]))
 
 
 def _without_insets(blocks: list[Block], labels: list[Label]) -> tuple[list[Block], list[Label]]:

@@ -71,6 +71,13 @@ LAYOUTS = {
     "an unclosed header in the article": f"<article><header>{BODY}</article>",
     "a discussion": f"<article>{BODY}<h2>Discussion</h2>{f'<div><b>Sam</b><p>{NOISE}</div>' * 2}",
     "a discussion without names": f"<div>{BODY}<h3>Discussion</h3>{f'<p>{NOISE}' * 2}</div>",
+    "unmarked notices": f"<div>{NOISE}</div>{BODY}<div>{NOISE[:70]}. All rights reserved.</div>",
+    "a notice of several names": f"<main>{BODY}<div class='eu-cookie-consent'><p>{NOISE}</div>",
+    "a body that is free of adverts": wrapped("</h1>", "<div class='comments-enabled ad-free'>"),
+    "an unclosed menu": f"<nav>{MENU}<article>{BODY}</article>",
+    "two sections": "<section>" + BODY.replace("<h2>", "</section><section><h2>"),
+    "two rows": "<div class='row'>" + BODY.replace("<h2>", "</div><div class='row'><h2>"),
+    "a discussion as a list": f"<article>{BODY}<h2>Discussion</h2><ul>{f'<li><p>{NOISE}' * 2}",
     "long letters": f"<div>{BODY}</div><div><h3>From our mailbag</h3>{f'<p>{NOISE}' * 9}</div>",
     "readers say more": f"<div>{BODY}</div><div><h3>Readers say</h3>{f'<p>{NOISE}' * 9}</div>",
 }
@@ -154,10 +161,22 @@ def test_an_articles_own_section_on_comments_stays(sections, layout):
 
 
 def test_a_table_at_the_end_of_an_unmarked_article():
-    page = f"<div><p>{LONG}<table><tr><th>Year<th>Fare<tr><td>2020<td>3</table></div><p>Imprint"
+    table = "<table><tr class='header'><th>Year<th>Fare<tr><td>2020<td>3</table>"
+    page = f"<div><p>{LONG}{table}</div><p>Imprint"
     assert main_blocks(page) == [LONG, "Year", "Fare", "2020", "3"]
 
 
+@pytest.mark.parametrize("title", ["Navigation", "Ad hoc networks"])
+def test_a_section_that_is_named_after_its_heading_stays(title):
+    section = f"<section id='{title.lower().replace(' ', '-')}'><h2>{title}</h2><p>{OTHER}"
+    assert main_blocks(f"<article><p>{LONG}{section}") == [LONG, title, OTHER]
+
+
+def test_a_long_thread_beside_a_single_paragraph_goes():
+    thread = f"<h3>Your thoughts</h3>{f'<div><b>Sam</b><p>{NOISE}</div>' * 3}"
+    assert main_blocks(f"<div><h1>Hi</h1><p>{LONG}</div><div>{thread}</div>") == ["Hi", LONG]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("gnob", max_size=12))
 def test_both_passes_equal_a_plain_version_on_pages_without_telling_markup(kinds):
