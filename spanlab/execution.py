@@ -150,6 +150,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def scan_task_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session gives to one task of a scan."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def tasks_for(rows: DataFrame, task_bytes: int) -> int:
     """:func:`task_count`, or more if each task is to stand for at most ``task_bytes`` of input."""
     size = input_bytes(rows)

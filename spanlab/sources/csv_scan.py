@@ -16,13 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlab.execution import input_bytes, materialize
+from spanlab.execution import input_bytes, materialize, scan_task_bytes
 from spanlab.sources import filesystem
 from spanlab.sources.csv_splits import record_ranges
 
 INVALID_TEXT, WRONG_FIELD_COUNT = "invalid_utf8", "wrong_field_count"
 MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 2**20, 2**24
-SPLITS_PER_TASK = 8
 BATCH_CHARS = 2**21
 # A quote that is never closed would otherwise make one field of the rest of a file.
 MAX_FIELD_CHARS = 2**28
@@ -74,18 +73,18 @@ class CsvFiles:
     def ranges(self) -> DataFrame:
         """Each task's share of the files, as rows of :class:`RecordRange`.
 
-        Large files are read once more for this, but not parsed. No byte of a file is shuffled.
+        Large files are read once more for this, but not parsed. No byte of a file is shuffled, and
+        a task's share is at most about ``spark.sql.files.maxPartitionBytes``, as in any scan.
         """
-        size = input_bytes(self._files)
-        cores = self._files.sparkSession.sparkContext.defaultParallelism
-        split_bytes = min(max(size // cores + 1, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+        spark, size = self._files.sparkSession, input_bytes(self._files)
+        cores, task_bytes = spark.sparkContext.defaultParallelism, scan_task_bytes(spark)
+        split_bytes = min(max(size // cores + 1, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES, task_bytes)
         is_large = (self._files["size"] > 2 * split_bytes) & ~self._files.file.rlike(COMPRESSED)
         whole = ("file", "0L AS start", "bigint(NULL) AS stop", "0L AS n_before")
         small, large = self._files.where(~is_large).selectExpr(*whole), self._files.where(is_large)
         if size <= 2 * split_bytes or large.isEmpty():
             return small
-        n_splits = size // split_bytes + 1
-        n_tasks = max(min(n_splits, cores), n_splits // SPLITS_PER_TASK)
+        n_tasks = max(min(size // split_bytes + 1, cores), size // task_bytes)
         ranges = materialize(record_ranges(large, split_bytes, n_tasks))
         return small.union(ranges.repartitionByRange(n_tasks, "file", "start"))
 

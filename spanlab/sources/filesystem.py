@@ -5,8 +5,10 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from importlib.util import find_spec
 from itertools import batched
 from string import punctuation
+from typing import Any
 from urllib.parse import quote
 
 from py4j.java_collections import JavaArray
@@ -30,6 +32,17 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=punctuation)))
 
 
+def can_call_s3(uri: str) -> bool:
+    """Whether a URI lies on S3, and the optional client for requests that Arrow lacks is there."""
+    return bool(re.match("s3[an]?:", uri)) and find_spec("boto3") is not None
+
+
+def s3_client() -> Any:
+    import boto3
+
+    return boto3.client("s3")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import datetime
 from functools import reduce
-from importlib.util import find_spec
 from itertools import batched, pairwise, takewhile
 from os.path import commonprefix
 from typing import Any, NamedTuple, Protocol
@@ -27,8 +26,8 @@ PAGE_NAMES = 1000
 RANGE_PAGES = 8
 MAX_SPLIT = 256
 GUESSES = 32
-# A mounted folder has a range for each so many bytes of its own size: about 7,000 short names.
-RANGE_BYTES = 2**18
+# A mounted folder has a range for each so many bytes of its own size: about 2,000 short names.
+RANGE_BYTES = 2**16
 # Where a folder that is kept in the order of its names' hashes ends, as on ext4 and Lustre.
 LAST_HASH = 2**63 - 1
 
@@ -69,8 +68,7 @@ def list_files(
     Paths are those within the folder's Arrow file system, dealt evenly among tasks. The time is
     null where the listing does not give it for free.
     """
-    store, root = filesystem.open_store(uri)
-    lister = lister or lister_for(store)
+    lister, root = lister or lister_for(uri), filesystem.open_store(uri)[1]
 
     def list_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = (Range(**row) for batch in batches for row in batch.to_pylist())
@@ -91,12 +89,11 @@ def list_files(
     return files.repartition(task_count(spark), "path").dropDuplicates(["path"])
 
 
-def lister_for(store: fs.FileSystem) -> Lister:
-    if isinstance(store, fs.LocalFileSystem):
-        return MountedLister()
-    if store.type_name == "s3" and find_spec("boto3"):
-        return KeyRangeLister(_s3_client)
-    return WholeFolderLister(store)
+def lister_for(uri: str) -> Lister:
+    if filesystem.can_call_s3(uri):
+        return KeyRangeLister(filesystem.s3_client)
+    store, _ = filesystem.open_store(uri)
+    return MountedLister() if isinstance(store, fs.LocalFileSystem) else WholeFolderLister(store)
 
 
 class KeyRangeLister:
@@ -214,9 +211,3 @@ def _opened(folder: str) -> Iterator[int]:
         yield descriptor
     finally:
         os.close(descriptor)
-
-
-def _s3_client() -> Any:
-    import boto3
-
-    return boto3.client("s3")

@@ -1,15 +1,17 @@
 """Join the parts that Spark writes into one plain file, for tools that cannot read a folder.
 
 The parts' sizes give each its offset in the file. On a mounted file system, tasks then copy their
-parts into place side by side, and HDFS joins parts without copying. Any other store takes a file
-only as one stream, so there the parts are streamed one after the other.
+parts into place side by side; on S3 they upload its pieces side by side; and HDFS joins parts
+without copying. Any other store takes a file only as one stream, so there the parts are streamed
+one after the other.
 """
 
 import os
 import shutil
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
 from itertools import accumulate
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -19,6 +21,8 @@ from spanlab.execution import collect_at_most, local_table
 from spanlab.sources import filesystem
 
 MAX_PARTS = 2**20
+# S3 takes a file in at most so many pieces, which must have 5 MB each but for the last.
+MAX_PIECES, PIECE_BYTES = 10_000, 2**25
 
 
 class Part(NamedTuple):
@@ -40,10 +44,45 @@ def join_parts(spark: SparkSession, head: bytes, parts: Sequence[Part], path: st
     uri = filesystem.qualified_uri(spark, path)
     if uri.startswith("file:"):
         _copy_side_by_side(spark, head, parts, filesystem.open_store(uri)[1])
+    elif filesystem.can_call_s3(uri):
+        upload_side_by_side(spark, head, parts, filesystem.open_store(uri)[1], filesystem.s3_client)
     else:
         filesystem.concatenate(spark, head, [part.path for part in parts], path)
 
 
+def upload_side_by_side(
+    spark: SparkSession, head: bytes, parts: Sequence[Part], path: str, connect: Callable[[], Any]
+) -> None:
+    """Make the object ``<bucket>/<key>`` by a multipart upload, with a task for each piece."""
+    offsets = list(accumulate((part.size for part in parts), initial=len(head)))
+    piece_bytes = max(PIECE_BYTES, offsets[-1] // MAX_PIECES + 1)
+    n_pieces = max(-(-offsets[-1] // piece_bytes), 1)
+    client, upload = connect(), dict(zip(("Bucket", "Key"), path.split("/", 1)))
+    upload["UploadId"] = client.create_multipart_upload(**upload)["UploadId"]
+
+    def send(piece: int) -> str:
+        start, stop = piece * piece_bytes, min((piece + 1) * piece_bytes, offsets[-1])
+        body = bytearray(head[start:stop])
+        for n in range(max(bisect_right(offsets, start) - 1, 0), bisect_left(offsets, stop)):
+            store, location = filesystem.open_store(parts[n].uri)
+            first, end = max(start, offsets[n]), min(stop, offsets[n + 1])
+            with store.open_input_file(location) as part:
+                body += part.read_at(end - first, first - offsets[n])
+        return connect().upload_part(**upload, PartNumber=piece + 1, Body=body)["ETag"]
+
+    @F.arrow_udf("string")
+    def sent(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(send, pieces.to_pylist()), pa.string())
+
+    try:
+        tags = spark.range(0, n_pieces, 1, n_pieces).select(sent("id")).collect()
+        pieces = [{"PartNumber": number, "ETag": tag} for number, (tag,) in enumerate(tags, 1)]
+        client.complete_multipart_upload(**upload, MultipartUpload={"Parts": pieces})
+    except BaseException:
+        client.abort_multipart_upload(**upload)
+        raise
+
+
 def _copy_side_by_side(spark: SparkSession, head: bytes, parts: Sequence[Part], path: str) -> None:
     """A task that is retried writes the same bytes to the same place, which does no harm."""
     offsets = list(accumulate((part.size for part in parts), initial=len(head)))
