@@ -51,8 +51,9 @@ class CsvFiles:
 
     def header(self) -> list[str]:
         """The first record of one file; none if all files are empty."""
-        first = self._files.first()
-        return [] if first is None else next(parse_range(RecordRange(first.file)), [])
+        # The names stay in the JVM, and only those that are tried come over.
+        uris = self._files._jdf.inputFiles()
+        return next((record for uri in uris for record in parse_range(RecordRange(uri))), [])
 
     def records(self, header: Sequence[str], key: str | None = None) -> DataFrame:
         """``file``, ``record_no`` from 0 after the header, ``fields`` and ``reason`` per record.
@@ -82,7 +83,7 @@ class CsvFiles:
         is_large = (self._files["size"] > 2 * split_bytes) & ~self._files.file.rlike(COMPRESSED)
         whole = ("file", "0L AS start", "bigint(NULL) AS stop", "0L AS n_before")
         small, large = self._files.where(~is_large).selectExpr(*whole), self._files.where(is_large)
-        if size <= 2 * split_bytes or large.isEmpty():
+        if size <= 2 * split_bytes or large.orderBy("size").first() is None:
             return small
         n_tasks = max(min(size // split_bytes + 1, cores), size // task_bytes)
         ranges = materialize(record_ranges(large, split_bytes, n_tasks))
