@@ -1,8 +1,8 @@
 """Cut a CSV file into byte ranges of whole records, although its fields hold line breaks.
 
 Whether a line break ends a record depends on every quote before it. But a split of the file can
-begin in only two states, inside or outside a quoted field, so tasks survey their splits for both at
-once. A prefix scan over these surveys, a few numbers per split, then tells each split's true state,
+begin in only two states, inside or outside a quoted field, so tasks sum up their splits for both at
+once. A prefix scan over these outcomes, a few numbers per split, then tells each one's true state,
 and with it where its first record starts and how many records come before.
 
 The rules are those of Python's ``csv`` module, also for stray quotes. They reduce to three for a
@@ -43,13 +43,13 @@ def record_ranges(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame
 
     @F.arrow_udf("array<struct<first_record: bigint, n_records: bigint, state: int>>")
     def outcomes(uris: pa.Array, starts: pa.Array) -> pa.Array:
-        def surveys() -> Iterator[list[Outcome]]:
+        def summaries() -> Iterator[list[Outcome]]:
             for uri, start in zip(uris.to_pylist(), starts.to_pylist()):
                 store, path = filesystem.open_store(uri)
                 with store.open_input_file(path) as file:
-                    yield survey_split(file, start, start + split_bytes)
+                    yield summarize_split(file, start, start + split_bytes)
 
-        return pa.array(surveys(), pa.list_(_OUTCOME))
+        return pa.array(summaries(), pa.list_(_OUTCOME))
 
     in_order = "OVER (PARTITION BY file ORDER BY split)"
     return (
@@ -72,7 +72,7 @@ def record_ranges(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame
     )
 
 
-def survey_split(file: pa.NativeFile, start: int, stop: int) -> list[Outcome]:
+def summarize_split(file: pa.NativeFile, start: int, stop: int) -> list[Outcome]:
     """What a byte range holds if it begins outside quotes, and if it begins inside."""
     content_start = 0
     if start <= len(BOM_UTF8) and file.read_at(len(BOM_UTF8), 0) == BOM_UTF8:

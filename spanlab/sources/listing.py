@@ -28,7 +28,7 @@ MAX_SPLIT = 256
 GUESSES = 32
 # A mounted folder has a range for each so many bytes of its own size: about 2,000 short names.
 RANGE_BYTES = 2**16
-# Where a folder that is kept in the order of its names' hashes ends, as on ext4 and Lustre.
+# Where a folder that is kept in the order of its names' hashes ends, as on ext4.
 LAST_HASH = 2**63 - 1
 
 _RANGE_SCHEMA = "folder string, after string, upto string"
