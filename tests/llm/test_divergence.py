@@ -72,8 +72,8 @@ def test_products_of_small_blocks_and_tiles_give_the_plain_sums(n_groups, n_term
 
 def test_odd_rows_termless_groups_and_ties(spark):
     rows = mixed_corpus(4) + odd_documents()
-    rows += [(1, "Été ÉTÉ été a_b 中文x1y ￿ \N{GRINNING FACE}", "xx", "web")] * 3
-    rows += [(2, "123", "xx", source) for source in ("￿", "\N{GRINNING FACE}", None, "")]
+    rows += [(1, "Été ÉTÉ été a_b 中文x1y \uffff \N{GRINNING FACE}", "xx", "web")] * 3
+    rows += [(2, "123", "xx", source) for source in ("\uffff", "\N{GRINNING FACE}", None, "")]
     rows += [(3, "other words", "xx", "books")] * 3
     rows += [(4, "too rare", "yy", "a"), (5, "too rare too", "yy", "b")]
     expected = plain_audit(rows)

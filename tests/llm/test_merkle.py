@@ -77,7 +77,7 @@ def test_many_tiers_in_a_hot_source_and_among_many_sources(spark):
 
 
 def test_odd_rows_and_the_byte_order_of_sources(spark):
-    names = ["=", "Z", "a", "é", "￿", "\N{GRINNING FACE}"]
+    names = ["=", "Z", "a", "é", "\uffff", "\N{GRINNING FACE}"]
     assert_plain(spark, odd_documents() + [(7, t, "-", s) for s in names for t in ("-", "1:-")])
 
 

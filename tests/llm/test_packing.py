@@ -22,7 +22,7 @@ from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import assert_same_rows, physical_plan
 
 BYTE_LEVEL = Packing().vocabulary
-FRAGMENTS = [*"aZ7 .'\n\t\r\x0b\x1c\x7f\0éß×я中\xa0 ²"]
+FRAGMENTS = [*"aZ7 .'\n\t\r\x0b\x1c\x7f\0éß×я中\xa0\u2003²"]
 FRAGMENTS += ["'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
