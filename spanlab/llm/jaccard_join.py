@@ -182,9 +182,9 @@ def _merge_overlapping(members: DataFrame) -> DataFrame:
     apart = moves.groupBy("home").agg(F.expr("sum(double(n) * n) AS n_pairs"))
     together = lookup(members, moves, "host", count="n").groupBy("home")
     gains = together.agg(F.expr("double(count(DISTINCT doc_id)) AS size")).join(apart, "home")
-    moves = materialize(moves.join(gains.where("2 * size * size <= n_pairs"), "home", "left_semi"))
-    if moves.isEmpty():
+    if (gains := materialize(gains.where("2 * size * size <= n_pairs").select("home"))).isEmpty():
         return members
+    moves = materialize(lookup(moves, gains, "home"))
     moved = lookup(members, moves, "host", how="left", count="n")
     return materialize(moved.selectExpr("nvl(home, host) host", "doc_id", "n_shingles").distinct())
 
