@@ -116,10 +116,11 @@ def _with_plan(
     docs: DataFrame, recipe: Recipe, quality: Column | None
 ) -> tuple[DataFrame, Column, list[str]]:
     """The rows with working columns, a row's plan as a struct, and those columns' names."""
-    spark, own, shared = docs.sparkSession, unused_name(), unused_name()
-    measured = from_text("text", measure, "size long, quality double")
-    docs = for_python(docs).withColumn(own, measured)
-    weight = F.col(own)["quality"] if quality is None else quality.cast("double")
+    spark, (own, given, shared) = docs.sparkSession, (unused_name() for _ in range(3))
+    measured = {own: from_text("text", measure, "size long, quality double")}
+    # Computed in the same step, a quality that needs Python shares each task's one worker.
+    docs = for_python(docs).withColumns(measured | ({} if quality is None else {given: quality}))
+    weight = F.col(own)["quality"] if quality is None else F.col(given).cast("double")
     weight = F.least(F.greatest(F.nanvl(weight, F.lit(0)), F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY))
     log_key = F.log(-F.log(uniform(recipe.seed, "doc_id", "text")) / weight)
     size, source = F.col(own)["size"], F.col("source").cast("string")
@@ -140,7 +141,7 @@ def _with_plan(
         copies.alias("copies"),
         (copies * size).alias("taken"),
     )
-    return docs.join(plans, source.eqNullSafe(of_source["source"])), plan, [own, shared]
+    return docs.join(plans, source.eqNullSafe(of_source["source"])), plan, [own, given, shared]
 
 
 def _plan_sources(keyed: DataFrame, recipe: Recipe) -> list[tuple]:

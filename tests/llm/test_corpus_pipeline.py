@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from spanlab.execution import local_table, materialize
+from spanlab.llm.queries import read
 from tests.llm.corpora import CLASHING, documents, edited, odd_documents, prose
+from tests.support import physical_plan
 
 ITEMS = [prose(random.Random(22), 40), "Who wrote Middlemarch? Eliot", "中国的首都是哪里？北京"]
 
@@ -46,6 +49,17 @@ def test_each_stage_does_its_part(spark, folder):
     assert docs.select("doc_id", "shard").distinct().count() == len(ids)
 
 
+def test_the_mix_prefers_texts_like_those_labelled_good_in_one_python_step(spark, medium):
+    mixed = corpus_pipeline.mix(spark, read(spark, medium.folder, "documents"), medium.folder)
+    assert physical_plan(mixed).count("EvalPython") == 1
+    copies = Counter(row.doc_id for row in mixed.select("doc_id").collect())
+    bad, good = (
+        mean(copies[label["doc_id"]] for label in medium["labels"] if label["quality"] == quality)
+        for quality in (0, 1)
+    )
+    assert bad < good - 0.1
+
+
 def test_an_empty_table_passes_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
