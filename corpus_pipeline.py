@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanlab.execution import materialize, temporary_tables
 from spanlab.llm.decontamination import drop_contaminated, split_items
-from spanlab.llm.frames import for_python, unused_name
 from spanlab.llm.jaccard_join import drop_near_duplicates
 from spanlab.llm.language_id import drop_unidentified, fit_language_identifier
 from spanlab.llm.mixing import mix_sources
@@ -58,9 +57,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     if not has_table(spark, sf_dir, "labels"):
         return mix_sources(docs)
-    model, quality = fit_quality_model(docs, read(spark, sf_dir, "labels")), unused_name()
-    scored = for_python(docs).withColumn(quality, judged(model)["score"])
-    return mix_sources(scored, quality=scored[quality]).drop(quality)
+    model = fit_quality_model(docs, read(spark, sf_dir, "labels"))
+    return mix_sources(docs, quality=judged(model)["score"])
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
