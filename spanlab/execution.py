@@ -103,7 +103,7 @@ def write_intermediate(
     rows: DataFrame, compress: bool = True, group_rows: int | None = None
 ) -> str:
     """The writing half of :func:`materialize`; returns the path of the new Parquet table."""
-    path = f"{_table_folder.get() or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = intermediate_path(rows.sparkSession, "table")
     options = {} if compress else {"compression": "none", "parquet.enable.dictionary": False}
     if group_rows is not None:
         options["parquet.block.row.count.limit"] = group_rows
@@ -112,6 +112,11 @@ def write_intermediate(
     return path
 
 
+def intermediate_path(spark: SparkSession, purpose: str) -> str:
+    """A new shared path, which an enclosing :func:`temporary_tables` removes with its tables."""
+    return f"{_table_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` are computed from; enormous if Spark does not know it."""
     return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _inputs(rows))

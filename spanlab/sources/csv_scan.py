@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanlab.execution import input_bytes, materialize, scan_task_bytes
 from spanlab.sources import filesystem
+from spanlab.sources.compressed import COMPRESSED, plain_copies
 from spanlab.sources.csv_splits import record_ranges
 
 INVALID_TEXT, WRONG_FIELD_COUNT = "invalid_utf8", "wrong_field_count"
@@ -25,8 +27,6 @@ MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 2**20, 2**24
 BATCH_CHARS = 2**21
 # A quote that is never closed would otherwise make one field of the rest of a file.
 MAX_FIELD_CHARS = 2**28
-# The endings of compressed files, which can only be read from their start.
-COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
 
 _RECORD_SCHEMA = (
     "file string, record_no bigint, fields array<string>, reason string, run bigint, place bigint"
@@ -34,12 +34,16 @@ _RECORD_SCHEMA = (
 
 
 class RecordRange(NamedTuple):
-    """Whole records of a file, after ``n_before`` others. Without a ``stop``, all of the file."""
+    """Whole records of a file, after ``n_before`` others. Without a ``stop``, all of the file.
+
+    Part of a compressed file is read from its plain ``copy``.
+    """
 
     file: str
     start: int = 0
     stop: int | None = None
     n_before: int = 0
+    copy: str | None = None
 
 
 class CsvFiles:
@@ -75,16 +79,27 @@ class CsvFiles:
         """Each task's share of the files, as rows of :class:`RecordRange`.
 
         Large files are read once more for this, but not parsed. No byte of a file is shuffled, and
-        a task's share is at most about ``spark.sql.files.maxPartitionBytes``, as in any scan.
+        a task's share is at most about ``spark.sql.files.maxPartitionBytes``, as in any scan. A
+        compressed file is read whole, unless it is over twice one core's share of all the files
+        and would keep the others waiting. It is then expanded, and cut like any other.
         """
         spark, size = self._files.sparkSession, input_bytes(self._files)
         cores, task_bytes = spark.sparkContext.defaultParallelism, scan_task_bytes(spark)
         split_bytes = min(max(size // cores + 1, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES, task_bytes)
-        is_large = (self._files["size"] > 2 * split_bytes) & ~self._files.file.rlike(COMPRESSED)
-        whole = ("file", "0L AS start", "bigint(NULL) AS stop", "0L AS n_before")
+        is_compressed = F.col("file").rlike(COMPRESSED)
+        share = F.when(is_compressed, max(split_bytes, size // cores)).otherwise(split_bytes)
+        is_large = F.col("size") > 2 * share.cast("long")
+        whole = ("file", "0L start", "bigint(NULL) stop", "0L n_before", "string(NULL) copy")
         small, large = self._files.where(~is_large).selectExpr(*whole), self._files.where(is_large)
-        if size <= 2 * split_bytes or large.orderBy("size").first() is None:
+        kinds = large.select(is_compressed.alias("compressed")).orderBy(F.desc("compressed"))
+        if size <= 2 * split_bytes or (found := kinds.first()) is None:
             return small
+        compressed = large.where(is_compressed)
+        large = large.where(~is_compressed).selectExpr("file", "string(NULL) AS copy", "size")
+        if found.compressed:
+            copies = plain_copies(compressed)
+            size += copies.agg(F.sum("size")).first()[0]
+            large = large.union(copies.where("size > 0"))
         n_tasks = max(min(size // split_bytes + 1, cores), size // task_bytes)
         ranges = materialize(record_ranges(large, split_bytes, n_tasks))
         return small.union(ranges.repartitionByRange(n_tasks, "file", "start"))
@@ -92,7 +107,7 @@ class CsvFiles:
 
 def parse_range(records: RecordRange) -> Iterator[list[str]]:
     """The fields of each record. Bytes that are not UTF-8 appear as lone surrogates."""
-    store, path = filesystem.open_store(records.file)
+    store, path = filesystem.open_store(records.copy or records.file)
     is_whole = records.stop is None
     csv.field_size_limit(MAX_FIELD_CHARS)
     with store.open_input_stream(path) if is_whole else store.open_input_file(path) as file:

@@ -36,9 +36,10 @@ class Outcome(NamedTuple):
 
 
 def record_ranges(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame:
-    """From ``file`` and ``size`` to ``file``, ``start``, ``stop`` and ``n_before``.
+    """Cut each ``file`` of a positive ``size`` into ranges: ``start``, ``stop`` and ``n_before``.
 
     A range holds the records that start in one split; ``n_before`` counts the file's earlier ones.
+    Where a file has a plain ``copy``, sizes and places are those of the copy.
     """
 
     @F.arrow_udf("array<struct<first_record: bigint, n_records: bigint, state: int>>")
@@ -55,7 +56,7 @@ def record_ranges(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame
     return (
         files.selectExpr("*", f"explode(sequence(0L, size - 1, {split_bytes}L)) AS split")
         .repartition(n_tasks)
-        .withColumn("outcomes", outcomes("file", "split"))
+        .withColumn("outcomes", outcomes(F.coalesce("copy", "file"), "split"))
         # A split keeps the state, turns it over, or sets it whatever it was. So the state after a
         # split is the parity of the turns since the last split that set it.
         .selectExpr("*", "outcomes[0].state AS turn", "turn = outcomes[1].state AS sets")
@@ -68,6 +69,7 @@ def record_ranges(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame
             "own.first_record AS start",
             f"coalesce(lead(own.first_record) {in_order}, size) AS stop",
             f"sum(own.n_records) {in_order} - own.n_records AS n_before",
+            "copy",
         )
     )
 
