@@ -43,6 +43,18 @@ def s3_client() -> Any:
     return boto3.client("s3")
 
 
+def can_call_gcs(uri: str) -> bool:
+    """Whether a URI lies on Google Cloud Storage, and its optional client is there."""
+    packages = ("google", "google.cloud", "google.cloud.storage")
+    return uri.startswith("gs:") and all(map(find_spec, packages))
+
+
+def gcs_client() -> Any:
+    from google.cloud import storage
+
+    return storage.Client()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)

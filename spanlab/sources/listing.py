@@ -92,6 +92,8 @@ def list_files(
 def lister_for(uri: str) -> Lister:
     if filesystem.can_call_s3(uri):
         return KeyRangeLister(filesystem.s3_client)
+    if filesystem.can_call_gcs(uri):
+        return GcsRangeLister(filesystem.gcs_client)
     store, _ = filesystem.open_store(uri)
     return MountedLister() if isinstance(store, fs.LocalFileSystem) else WholeFolderLister(store)
 
@@ -112,23 +114,36 @@ class KeyRangeLister:
     def entries(self, names: Range) -> Iterator[File | Range]:
         self._client = self._client or self._connect()
         bucket, _, prefix = f"{names.folder}/".partition("/")
-        request = {"StartAfter": prefix + (names.after or "")}
         seen = []
-        while len(seen) < RANGE_PAGES * PAGE_NAMES:
+        for key, modified_at in self._keys(bucket, prefix, prefix + (names.after or "")):
+            seen.append(name := key.removeprefix(prefix))
+            if names.upto is not None and name > names.upto:
+                return
+            if not any(map(_is_hidden, name.split("/")[:-1])):
+                yield File(f"{names.folder}/{name}", modified_at)
+            if len(seen) == RANGE_PAGES * PAGE_NAMES:
+                borders = [name, *split_names(seen, names.upto), names.upto]
+                yield from (Range(names.folder, *ends) for ends in pairwise(borders))
+                return
+
+    def _keys(self, bucket: str, prefix: str, after: str) -> Iterator[tuple[str, datetime]]:
+        """The ascending keys beyond ``after`` with their times, fetched a page at a time."""
+        request = {"StartAfter": after}
+        while request:
             page = self._client.list_objects_v2(
                 Bucket=bucket, Prefix=prefix, MaxKeys=PAGE_NAMES, **request
             )
-            for entry in page.get("Contents", ()):
-                seen.append(name := entry["Key"].removeprefix(prefix))
-                if names.upto is not None and name > names.upto:
-                    return
-                if not any(map(_is_hidden, name.split("/")[:-1])):
-                    yield File(f"{names.folder}/{name}", entry["LastModified"])
-            if not page["IsTruncated"]:
-                return
-            request = {"ContinuationToken": page["NextContinuationToken"]}
-        borders = [seen[-1], *split_names(seen, names.upto), names.upto]
-        yield from (Range(names.folder, *ends) for ends in pairwise(borders))
+            yield from ((entry["Key"], entry["LastModified"]) for entry in page.get("Contents", ()))
+            request = page["IsTruncated"] and {"ContinuationToken": page["NextContinuationToken"]}
+
+
+class GcsRangeLister(KeyRangeLister):
+    """The same for Google Cloud Storage, whose listings start at a key and not after it."""
+
+    def _keys(self, bucket: str, prefix: str, after: str) -> Iterator[tuple[str, datetime]]:
+        request = {"prefix": prefix, "start_offset": after, "page_size": PAGE_NAMES}
+        blobs = self._client.list_blobs(bucket, **request)
+        return ((blob.name, blob.updated) for blob in blobs if blob.name != after)
 
 
 class MountedLister:

@@ -1,9 +1,11 @@
 """Folders are listed range by range, so that no task walks a whole one."""
 
 import random
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
@@ -11,6 +13,7 @@ from pyarrow import fs
 from spanlab.sources import listing
 from spanlab.sources.listing import (
     File,
+    GcsRangeLister,
     KeyRangeLister,
     Lister,
     MountedLister,
@@ -22,7 +25,7 @@ from tests.support import assert_same_rows
 
 
 class Bucket:
-    """Answers ``ListObjectsV2`` from a list of keys, in pages that are not always full."""
+    """Answers as the clients of S3 and GCS do, from a list of keys. Not all pages are full."""
 
     def __init__(self, keys: list[str]):
         self.keys, self.n_requests = sorted(keys, key=str.encode), 0
@@ -38,6 +41,13 @@ class Bucket:
             return {"IsTruncated": False} | ({"Contents": page} if page else {})
         return {"IsTruncated": True, "Contents": page[:size], "NextContinuationToken": keys[-2]}
 
+    def list_blobs(self, bucket: str, prefix: str, start_offset: str, page_size: int) -> Iterator:
+        for n, place in enumerate(range(bisect_left(self.keys, start_offset), len(self.keys))):
+            self.n_requests += n % page_size == 0
+            if not self.keys[place].startswith(prefix):
+                return
+            yield SimpleNamespace(name=self.keys[place], updated=datetime(2024, 3, 1, tzinfo=UTC))
+
 
 def list_in_rounds(lister: Lister, folder: str) -> tuple[list[str], int, int]:
     """The paths, the number of rounds, and the most files that one range gave."""
@@ -61,12 +71,13 @@ def list_in_rounds(lister: Lister, folder: str) -> tuple[list[str], int, int]:
     ],
     ids=["hexadecimal", "padded", "counted", "skewed"],
 )
-def test_an_object_store_is_listed_in_few_rounds_of_short_ranges(monkeypatch, name):
+@pytest.mark.parametrize("lister", [KeyRangeLister, GcsRangeLister])
+def test_an_object_store_is_listed_in_few_rounds_of_short_ranges(monkeypatch, name, lister):
     monkeypatch.setattr(listing, "PAGE_NAMES", 100)
     rng = random.Random(1)
     keys = [f"train/{name(n, rng)}.txt" for n in range(200_000)]
     bucket = Bucket([*keys, "train", "train/_temporary/a.txt", "train0/b.txt", "test/c.txt"])
-    paths, n_rounds, most = list_in_rounds(KeyRangeLister(lambda: bucket), "bucket/train")
+    paths, n_rounds, most = list_in_rounds(lister(lambda: bucket), "bucket/train")
     assert paths == sorted(f"bucket/{key}" for key in keys)
     assert most < 100 * (listing.RANGE_PAGES + 1) and n_rounds <= 6
     assert bucket.n_requests < 5 * len(keys) / 100
@@ -83,7 +94,7 @@ def test_a_folder_in_hash_order_is_split_evenly(tmp_path, monkeypatch):
     assert n_rounds == 1 and most < 5000 / 8
 
 
-@pytest.mark.parametrize("kind", ["mounted", "key ranges", "whole folders"])
+@pytest.mark.parametrize("kind", ["mounted", "key ranges", "offset ranges", "whole folders"])
 def test_every_lister_leads_to_the_same_essays(spark, tmp_path, monkeypatch, kind):
     for setting, value in {"RANGE_BYTES": 64, "PAGE_NAMES": 20, "RANGE_PAGES": 2}.items():
         monkeypatch.setattr(listing, setting, value)
@@ -96,6 +107,7 @@ def test_every_lister_leads_to_the_same_essays(spark, tmp_path, monkeypatch, kin
     lister = {
         "mounted": None,
         "key ranges": KeyRangeLister(partial(Bucket, keys)),
+        "offset ranges": GcsRangeLister(partial(Bucket, keys)),
         "whole folders": WholeFolderLister(fs.LocalFileSystem()),
     }[kind]
     expected = [(name.rpartition("/")[2].removesuffix(".txt"), name) for name in names]
