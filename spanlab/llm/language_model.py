@@ -9,10 +9,11 @@ No n-gram is pruned, so the model is as large as the corpus and is never held in
 
 Smoothing is by a hierarchical Dirichlet prior (MacKay and Peto, 1995): for a history ``h`` that
 shortens to ``g``, ``P(w | h) = (c(hw) + m * P(w | g)) / (c(h) + m)``. The prior's mass ``m``
-rises with ``c(h)``, as the number of words that follow a history does.
+rises with ``c(h)``, as the number of words that follow a history does, at a rate of its own for
+each length of history.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -51,25 +52,30 @@ _SCORE_SCHEMA = (
 class Smoothing(NamedTuple):
     """A history seen ``c`` times gives its shorter form a mass of ``scale * c ** growth``."""
 
-    scale: float = 8.0
-    growth: float = 0.85
+    scale: float
+    growth: float
 
     def mass(self, counts: np.ndarray) -> np.ndarray:
         return self.scale * np.maximum(counts, 1) ** self.growth
 
 
+# For histories of one word, and of two or more. Fitted on a split of the sample's training texts.
+SMOOTHING = (Smoothing(24.0, 0.7), Smoothing(0.85, 1.0))
+
+
 def score_documents(
     docs: DataFrame,
     training: Column | None = None,
     order: int = 3,
-    smoothing: Smoothing = Smoothing(),
+    smoothing: Sequence[Smoothing] = SMOOTHING,
 ) -> DataFrame:
     """Learn from the rows where ``training`` holds, by default all, and score every row.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token.
     Returns per input row ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, and the text's log10 probability by words alone (``base_score``)
-    and by n-grams of up to ``order`` tokens (``score``).
+    and by n-grams of up to ``order`` tokens (``score``). ``smoothing`` has an entry for each
+    length of history from one word on; its last also serves all longer ones.
 
     A null or blank text is just the end token, and a null ``training`` is false. Ids are only
     carried along, so they may be null; repeated rows are each counted and scored. Without
@@ -78,6 +84,8 @@ def score_documents(
     """
     if order < 1:
         raise ValueError(f"order must be positive, got {order}")
+    if not smoothing or min(entry.scale for entry in smoothing) <= 0:
+        raise ValueError(f"smoothing needs entries with a positive scale, got {smoothing}")
     spark = docs.sparkSession
     flag = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     texts = for_python(id_and_text(docs, flag.alias("training")))
@@ -214,7 +222,7 @@ def _number_ngrams(block: _Block, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _build_automaton(
-    block: _Block, counts: list[np.ndarray], word_mass: float, smoothing: Smoothing
+    block: _Block, counts: list[np.ndarray], word_mass: float, smoothing: Sequence[Smoothing]
 ) -> BackoffAutomaton:
     """The states and arcs of the block's n-grams, from their corpus counts in key order."""
     order, n_words = len(counts), len(block.words)
@@ -222,7 +230,7 @@ def _build_automaton(
     first_states = 1 + offsets_of([len(level) for level in counts])
     labels, targets, weights = [], [], []
     failure_targets, failure_weights = [[ROOT]], [[0.0]]
-    shorter_at = probability = target = None
+    shorter_at = probability = target = mass = None
     for n, count in enumerate(counts, start=1):
         rank_at, ends = _number_ngrams(block, n)
         word = block.tokens[ends]
@@ -233,7 +241,6 @@ def _build_automaton(
         else:
             history, suffix = shorter_at[ends - 1], shorter_at[ends]
             source, fallback = first_states[n - 2] + history, target[suffix]
-            mass = smoothing.mass(counts[n - 2])
             probability = count + mass[history] * probability[suffix]
             probability /= (counts[n - 2] + mass)[history]
             has_arc, is_state = count > 0, (count > 0) & (word != END)
@@ -241,7 +248,8 @@ def _build_automaton(
         if n < order:
             target = np.where(is_state, first_states[n - 1] + np.arange(len(count)), fallback)
             failure_targets.append(fallback)
-            failure_weights.append(-np.log10(1 + count / smoothing.mass(count)))
+            mass = smoothing[:n][-1].mass(count)
+            failure_weights.append(-np.log10(1 + count / mass))
         labels.append((source * n_words + word)[has_arc])
         targets.append(target[has_arc].astype(np.int32))
         weights.append(np.log10(probability[has_arc]))
@@ -250,7 +258,7 @@ def _build_automaton(
 
 
 def _score_block(
-    row: pa.Table, answers: pa.Table, order: int, word_mass: float, smoothing: Smoothing
+    row: pa.Table, answers: pa.Table, order: int, word_mass: float, smoothing: Sequence[Smoothing]
 ) -> pa.Table:
     block = _Block(row)
     counts = [read_answers(answers.filter(pc.equal(answers["n"], n + 1))) for n in range(order)]
