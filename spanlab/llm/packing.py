@@ -4,7 +4,6 @@ Documents are tokenized where they lie and hashed into groups of bounded size, w
 shuffle and also mixes the sources. Each group is packed on its own by first-fit decreasing.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -158,13 +157,14 @@ def _per_group(
 def _tokenized(docs: DataFrame, vocabulary: bytes, kind: np.dtype, end_id: int) -> DataFrame:
     """``doc_id``, packed ``ids``, and a ``repeat`` that scatters the rows which share an id.
 
-    It depends on a row's ids, and for copies also on how many its task has seen. So a task that is
-    retried sends the same rows to the same groups, in whatever order it gets them.
+    It depends on a row's ids, and for copies also on how many its task has seen. A task sorts its
+    rows, so that it need only remember the last one to count them. If it is retried, it sends the
+    same rows to the same groups, in whatever order it gets them.
     """
     file = ship(vocabulary)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen, task = None, Counter(), TaskContext.get().partitionId()
+        tokenizer, last_row, n_seen, task = None, None, 0, TaskContext.get().partitionId()
         for batch in sliced(batches):
             tokenizer = tokenizer or CachingTokenizer(file.value, kind)
             ids, offsets = tokenizer.encode(batch["text"])
@@ -172,11 +172,12 @@ def _tokenized(docs: DataFrame, vocabulary: bytes, kind: np.dtype, end_id: int)
             packed = ragged.packed_column(ended, offsets + np.arange(len(offsets)))
             repeats = []
             for row in zip(batch["doc_id"].to_pylist(), map(crc32, packed.to_pylist())):
-                repeats.append([row[1], task, seen[row]] if row in seen else [row[1]])
-                seen[row] += 1
+                last_row, n_seen = row, n_seen + 1 if row == last_row else 0
+                repeats.append([row[1], task, n_seen] if n_seen else [row[1]])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed, "repeat": repeats})
 
-    return for_python(docs).mapInArrow(tokenize, "doc_id long, ids binary, repeat array<long>")
+    in_order = for_python(docs).sortWithinPartitions("doc_id", "text")
+    return in_order.mapInArrow(tokenize, "doc_id long, ids binary, repeat array<long>")
 
 
 def _packed(group: pa.Table, packing: Packing, kind: np.dtype, n_groups: int) -> _PackedGroup:
