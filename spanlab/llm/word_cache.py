@@ -1,15 +1,17 @@
-"""Tokenize a stream of texts with a ``tokenizers`` vocabulary, encoding each word only once.
+"""Tokenize a stream of texts with a ``tokenizers`` vocabulary, encoding most words only once.
 
 A byte-level BPE first splits text into runs of letters, of digits, of other signs and of white
 space, and no token crosses such a border. Where a few well-known characters prove a border, the
 text is cut there, and each distinct word goes to the tokenizer the first time that a task meets it.
 Any other kind of vocabulary, and any text that spells out an added token, is encoded uncut.
+
+The cache is a table of slots that is probed for many words at once. A word counts as found only if
+it equals the one in its slot, so words that share a slot cost time but never give wrong ids.
 """
 
 import json
 import os
 import re
-from itertools import repeat
 from string import ascii_letters
 
 import numpy as np
@@ -18,12 +20,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from spanlab.functions.ragged import Ragged, read_lists
-from spanlab.llm.arrays import offsets_of, ranges
-from spanlab.llm.words import utf8_bytes
+from spanlab.llm.arrays import mix, offsets_of, ranges
+from spanlab.llm.words import bytes_at, utf8_bytes
 
-# The cache starts afresh beyond this size. An entry takes about ENTRY_BYTES beside its text.
+# The cache starts afresh beyond this size. An entry counts ENTRY_BYTES beside its text, which
+# also keeps seven of eight slots free.
 CACHE_BYTES = 2**27
 ENTRY_BYTES = 128
+SLOT_BITS = 23
 # The Latin and Cyrillic letters of two bytes. They are letters in every version of Unicode.
 WIDE_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x180), *range(0x400, 0x460)])))
 
@@ -102,12 +106,12 @@ class CachingTokenizer:
         """The cache entry of each of some distinct words, made now if there was none."""
         if self._n_bytes > CACHE_BYTES:
             self._forget()
-        spelled = words.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._entries.get, spelled, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = np.arange(len(new)) + len(self._entries)
-        unknown = spelled[new].tolist()
-        self._entries.update(zip(unknown, entries[new].tolist()))
+        slots = _slots_of(words)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._entries.take(entries), words))
+        self._slots[slots[new]] = entries[new] = np.arange(len(new)) + len(self._entries)
+        self._entries = pa.concat_arrays([self._entries, added := words.take(new)])
+        unknown = added.to_numpy(zero_copy_only=False).tolist()
         self._n_bytes += sum(map(len, unknown)) + ENTRY_BYTES * len(unknown)
 
         id_lists = pa.list_(pa.from_numpy_dtype(self._kind))
@@ -123,8 +127,19 @@ class CachingTokenizer:
         return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self._entries, self._n_bytes = {}, 0
-        self._ids, self._offsets = np.empty(0, self._kind), np.zeros(1, np.int64)
+        """A free slot leads to entry 0, which is empty and so equals no word."""
+        self._slots = np.zeros(2**SLOT_BITS, np.int32)
+        self._entries, self._n_bytes = pa.array([""], pa.large_string()), 0
+        self._ids, self._offsets = np.empty(0, self._kind), np.zeros(2, np.int64)
+
+
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of the eight bytes at either end."""
+    data, bounds = utf8_bytes(words)
+    padded, starts, lengths = np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds)
+    head = bytes_at(padded, starts, lengths)
+    tail = bytes_at(padded, np.maximum(bounds[1:] - 8, starts), lengths)
+    return (mix(mix(head) + tail + lengths.astype(np.uint64)) >> (64 - SLOT_BITS)).astype(np.intp)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:

@@ -89,6 +89,17 @@ def test_a_full_cache_starts_afresh(monkeypatch):
         assert len(tokenizer._entries) < 300
 
 
+@pytest.mark.parametrize("slot_bits", [1, word_cache.SLOT_BITS])
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch, slot_bits):
+    monkeypatch.setattr(word_cache, "SLOT_BITS", slot_bits)
+    content, rng = read_vocabulary_file(BYTE_LEVEL), random.Random(4)
+    tokenizer = CachingTokenizer(content, id_type(content))
+    alike = [f"beginning{middle}andtheending" for middle in "abcdef"]
+    for _ in range(20):
+        text = " ".join([prose(rng, 30), *rng.choices(alike, k=4)])
+        assert tokenizer.encode(pa.array([text])).values.tolist() == plain_ids(text)
+
+
 def test_odd_documents_can_be_put_together_again(spark):
     rows = odd_documents() + [(1, "a" + " a" * 1022), (2, "a" + " a" * 1023)]
     pieces = pack_documents(documents(spark, rows), Packing(group_bytes=2**18)).collect()
