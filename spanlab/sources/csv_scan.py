@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlab.execution import input_bytes, materialize, scan_task_bytes
+from spanlab.execution import input_bytes, scan_task_bytes
 from spanlab.sources import filesystem
 from spanlab.sources.compressed import COMPRESSED, plain_copies
 from spanlab.sources.csv_splits import record_ranges
@@ -101,7 +101,9 @@ class CsvFiles:
             size += copies.agg(F.sum("size")).first()[0]
             large = large.union(copies.where("size > 0"))
         n_tasks = max(min(size // split_bytes + 1, cores), size // task_bytes)
-        ranges = materialize(record_ranges(large, split_bytes, n_tasks))
+        # Like the splits of any scan, the ranges are part of the plan. An intermediate table would
+        # be removed at the end of a job, while the records that it returns are still to be read.
+        ranges = spark.createDataFrame(record_ranges(large, split_bytes, n_tasks).toArrow())
         return small.union(ranges.repartitionByRange(n_tasks, "file", "start"))
 
 
