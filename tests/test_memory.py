@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from spanlab.functions import ragged, tokens
 from spanlab.functions.tokens import PIECE_BPE, encode_texts, load_encoder
+from spanlab.operators import features
 from tests import plain
 
 MB = 2**20
@@ -38,3 +39,16 @@ def test_an_encoder_that_forgets_its_words_gives_the_same_ids(monkeypatch):
     texts = [f"Line {n} has {n % 7} stops." for n in range(100)]
     ids, offsets = encode_texts(pa.array(texts), load_encoder(PIECE_BPE), PIECE_BPE)
     assert list(map(tuple, np.split(ids, offsets[1:-1]))) == list(map(plain.piece_ids, texts))
+
+
+def long_sequences() -> pa.Array:
+    """5,000 sequences of the ids 0 to 999."""
+    ids = np.tile(np.arange(1000, dtype=PIECE_BPE.id_type), 5000)
+    return ragged.packed_column(ids, np.arange(5001) * 1000)
+
+
+def test_embeddings_of_a_large_batch_are_summed_in_little_memory():
+    sequences, dimensions = long_sequences(), np.arange(2000.0).reshape(2, 1000)
+    sums, peak = traced(lambda: features.sum_embeddings(sequences, dimensions, PIECE_BPE))
+    assert np.array_equal(sums, np.tile(dimensions.sum(axis=1), (5000, 1)))
+    assert peak < 16 * MB
