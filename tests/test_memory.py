@@ -52,3 +52,15 @@ def test_embeddings_of_a_large_batch_are_summed_in_little_memory():
     sums, peak = traced(lambda: features.sum_embeddings(sequences, dimensions, PIECE_BPE))
     assert np.array_equal(sums, np.tile(dimensions.sum(axis=1), (5000, 1)))
     assert peak < 16 * MB
+
+
+def test_token_counts_of_a_large_batch_are_not_held_all_at_once():
+    sequences = long_sequences()
+
+    def count() -> int:
+        vectors = features.count_tokens(sequences, sequences, PIECE_BPE)
+        return sum(piece.field("counts").flatten().sum().as_py() for piece in vectors)
+
+    n_tokens, peak = traced(count)
+    assert n_tokens == 2 * 5000 * 1000
+    assert peak < 32 * MB
