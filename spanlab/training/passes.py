@@ -19,12 +19,11 @@ Summand = Callable[[pa.RecordBatch, Any], np.ndarray]
 
 
 class Samples:
-    """Cached samples that a solver scans many times."""
+    """Cached samples in at most ``n_tasks`` partitions, which a solver scans many times."""
 
     def __init__(self, rows: DataFrame, n_tasks: int):
         self._context = rows.sparkSession.sparkContext
-        # Every task returns a model's worth of sums, so their number must not grow with the files.
-        self._rows, self._n_tasks = rows.coalesce(n_tasks), n_tasks
+        self._rows, self._n_tasks = rows, n_tasks
 
     def sum(self, summand: Summand, parameters: Any, shape: tuple[int, ...]) -> np.ndarray:
         """Add up ``summand(batch, parameters)``, an array of ``shape``, over all Arrow batches."""
@@ -50,9 +49,13 @@ class Samples:
 @contextmanager
 def cached_samples(rows: DataFrame) -> Iterator[Samples]:
     """Keep ``rows`` on the executors while a fit runs. Lost blocks are computed again."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # Every task returns a model's worth of sums, so their number must not grow with the files.
+    # Partitions merged after caching would know only their host, and each scan would fetch most
+    # blocks from the other executors there.
+    n_tasks = task_count(rows.sparkSession)
+    rows = rows.coalesce(n_tasks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield Samples(rows, task_count(rows.sparkSession))
+        yield Samples(rows, n_tasks)
     finally:
         rows.unpersist()
 

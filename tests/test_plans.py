@@ -9,6 +9,7 @@ from spanlab.operators.samples import model_inputs
 from spanlab.plans import fold_file
 from spanlab.queries import audit, evaluation, intake, sequences, splits, vectors
 from spanlab.sources.tables import read_corpus
+from spanlab.training.passes import cached_samples
 from tests.support import LARGE_TABLES, assert_same_rows, physical_plan, spark_settings
 
 # Cross joins, row-at-a-time Python, and windows or sorts over a single partition.
@@ -96,3 +97,9 @@ def test_token_states_are_pooled_before_the_only_shuffle(spark, awkward):
 )
 def test_queries_on_ids_read_no_text(spark, awkward, query):
     assert "_text" not in physical_plan(query(spark, awkward.folder))
+
+
+def test_each_task_of_a_training_scan_reads_one_cached_block(spark):
+    with cached_samples(spark.range(0, 100, 1, 50)) as samples:
+        above_cache, cached = physical_plan(samples._rows).split("InMemoryRelation")
+    assert "Coalesce" not in above_cache and "Coalesce 8" in cached
