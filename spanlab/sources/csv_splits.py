@@ -23,6 +23,8 @@ from spanlab.sources import filesystem
 
 QUOTE, COMMA, CR, LF = b'",\r\n'
 LOOK_AHEAD_BYTES = 2**12
+# A split is looked at this much at a time, as that takes many times its size in memory.
+PIECE_BYTES = 2**20
 
 _OUTCOME = pa.struct({"first_record": pa.int64(), "n_records": pa.int64(), "state": pa.int32()})
 
@@ -76,6 +78,19 @@ def record_ranges(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame
 
 def summarize_split(file: pa.NativeFile, start: int, stop: int) -> list[Outcome]:
     """What a byte range holds if it begins outside quotes, and if it begins inside."""
+    outcomes = [Outcome(None, 0, entry) for entry in (0, 1)]
+    for offset in range(start, min(stop, file.size()), PIECE_BYTES):
+        piece = _summarize_piece(file, offset, min(offset + PIECE_BYTES, stop))
+        outcomes = [_joined(so_far, piece[so_far.state]) for so_far in outcomes]
+    return outcomes
+
+
+def _joined(earlier: Outcome, later: Outcome) -> Outcome:
+    first_record = earlier.first_record if earlier.n_records else later.first_record
+    return Outcome(first_record, earlier.n_records + later.n_records, later.state)
+
+
+def _summarize_piece(file: pa.NativeFile, start: int, stop: int) -> list[Outcome]:
     content_start = 0
     if start <= len(BOM_UTF8) and file.read_at(len(BOM_UTF8), 0) == BOM_UTF8:
         content_start = len(BOM_UTF8)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from spanlab.functions import ragged, tokens
 from spanlab.functions.tokens import PIECE_BPE, encode_texts, load_encoder
 from spanlab.operators import features
+from spanlab.sources.csv_splits import summarize_split
 from tests import plain
 
 MB = 2**20
@@ -64,3 +65,10 @@ def test_token_counts_of_a_large_batch_are_not_held_all_at_once():
     n_tokens, peak = traced(count)
     assert n_tokens == 2 * 5000 * 1000
     assert peak < 32 * MB
+
+
+def test_a_large_split_of_a_csv_file_is_summarized_in_little_memory():
+    content = b'1,"a ""b""\r\nc",de\n' * 900_000
+    outcomes, peak = traced(lambda: summarize_split(pa.BufferReader(content), 0, len(content)))
+    assert outcomes[0] == (0, 900_000, 0)
+    assert peak < 24 * MB
