@@ -81,7 +81,7 @@ def pad_right(spark: SparkSession, tables: str) -> DataFrame:
 
 def collate_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The scoring batches: right-padded id and mask matrices of the unlabelled spans."""
-    inputs = batches.batched_inputs(*read_corpus(spark, tables, "test"))
+    inputs = batches.batched_inputs(*read_corpus(spark, tables, "test"), gather=True)
     return batches.as_matrices(batches.collate_batches(inputs))
 
 
