@@ -10,6 +10,8 @@ from spanlab.functions import ragged, tokens
 from spanlab.functions.tokens import PIECE_BPE, encode_texts, load_encoder
 from spanlab.operators import features
 from spanlab.sources.csv_splits import summarize_split
+from spanlab.training import classifier
+from spanlab.training.settings import ClassifierSettings
 from tests import plain
 
 MB = 2**20
@@ -72,3 +74,10 @@ def test_a_large_split_of_a_csv_file_is_summarized_in_little_memory():
     outcomes, peak = traced(lambda: summarize_split(pa.BufferReader(content), 0, len(content)))
     assert outcomes[0] == (0, 900_000, 0)
     assert peak < 24 * MB
+
+
+def test_essay_profiles_of_a_large_batch_are_counted_in_little_memory():
+    sequences, bucket_counts = long_sequences(), classifier._bucket_counter(ClassifierSettings())
+    counts, peak = traced(lambda: bucket_counts(sequences))
+    assert len(counts) == 5000 and counts[0].sum() == 1000 and (counts == counts[0]).all()
+    assert peak < 24 * MB
