@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType
 from spanlab import defaults
 from spanlab.execution import materialize, temporary_tables
 from spanlab.functions.labels import label_of
-from spanlab.functions.text import is_filled, normalize_newlines, span_prompt
+from spanlab.functions.text import is_filled, span_prompt
 from spanlab.functions.tokens import PIECE_BPE, read_vocabulary
 from spanlab.schemas import CLASS_NAMES, N_CLASSES, RATING
 from spanlab.sources import filesystem
@@ -65,7 +65,7 @@ class _SpanColumns(HasProbabilityCol, HasPredictionCol):
         """The prompt is null for a span that lacks a type or a text."""
         kind, text, essay = map(self.getOrDefault, (self.typeCol, self.textCol, self.essayCol))
         prompt = F.when(is_filled(kind) & is_filled(text), span_prompt(kind, text))
-        return prompt, normalize_newlines(essay)
+        return prompt, F.col(essay).cast("string")
 
 
 class SpanClassifier(

@@ -81,3 +81,19 @@ def test_essay_profiles_of_a_large_batch_are_counted_in_little_memory():
     counts, peak = traced(lambda: bucket_counts(sequences))
     assert len(counts) == 5000 and counts[0].sum() == 1000 and (counts == counts[0]).all()
     assert peak < 24 * MB
+
+
+def test_an_essay_is_summed_once_for_all_its_spans():
+    n_summed = []
+
+    def id_sum(sequences: pa.Array) -> np.ndarray:
+        ids, offsets = ragged.read_packed(sequences, PIECE_BPE.id_type)
+        n_summed.append(len(ids))
+        return ragged.reduce_rows(np.add, ids, offsets)
+
+    essays = ragged.Ragged(np.arange(160, dtype=PIECE_BPE.id_type), np.array([0, 10, 10, 160]))
+    own, n_prompt = np.array([0, 0, 1, 2, 2] + [2] * 50), np.array([1, 95, 3, 0, 120] + [2] * 50)
+    sums = classifier._visible_sums(essays, own, n_prompt, 100, id_sum)
+    rows = np.split(essays.values, essays.offsets[1:-1])
+    assert sums.tolist() == [rows[e][: max(100 - n, 0)].sum() for e, n in zip(own, n_prompt)]
+    assert sum(n_summed) < 400
