@@ -97,3 +97,17 @@ def test_an_essay_is_summed_once_for_all_its_spans():
     rows = np.split(essays.values, essays.offsets[1:-1])
     assert sums.tolist() == [rows[e][: max(100 - n, 0)].sum() for e, n in zip(own, n_prompt)]
     assert sum(n_summed) < 400
+
+
+def test_a_large_batch_of_long_prompts_is_weighed_in_little_memory():
+    sequences, profiles = long_sequences(), classifier._profiles(np.zeros((5000, 64)))
+    layer = np.ones((2, PIECE_BPE.size + classifier.N_DENSE))
+
+    def weigh() -> tuple:
+        inputs = classifier._Inputs(sequences, profiles, PIECE_BPE)
+        return inputs.logits(layer), inputs.token_sums(np.ones((1, 5000)))
+
+    (logits, sums), peak = traced(weigh)
+    np.testing.assert_allclose(logits[:2], np.sqrt(1000) + np.log1p(1000) + 1)
+    assert (sums[0, :1000] == 5000).all() and not sums[0, 1000:].any()
+    assert peak < 16 * MB
