@@ -9,6 +9,7 @@ from spanlab.operators.samples import model_inputs
 from spanlab.plans import fold_file
 from spanlab.queries import audit, evaluation, intake, sequences, splits, vectors
 from spanlab.sources.tables import read_corpus
+from spanlab.sources.text_folders import fetch_essays
 from spanlab.training.passes import cached_samples
 from tests.support import LARGE_TABLES, assert_same_rows, physical_plan, spark_settings
 
@@ -103,3 +104,11 @@ def test_each_task_of_a_training_scan_reads_one_cached_block(spark):
     with cached_samples(spark.range(0, 100, 1, 50)) as samples:
         above_cache, cached = physical_plan(samples._rows).split("InMemoryRelation")
     assert "Coalesce" not in above_cache and "Coalesce 8" in cached
+
+
+def test_essay_files_are_read_by_all_tasks(spark, tmp_path):
+    for n in range(100):
+        (tmp_path / f"{n}.txt").write_text("A made-up essay.")
+    spans = spark.range(300).selectExpr("string(id % 100) AS essay_id")
+    essays = fetch_essays(spans, str(tmp_path))
+    assert essays.count() == 100 and len(essays.inputFiles()) == 8
