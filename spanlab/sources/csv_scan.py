@@ -24,7 +24,8 @@ from spanlab.sources.csv_splits import record_ranges
 
 INVALID_TEXT, WRONG_FIELD_COUNT = "invalid_utf8", "wrong_field_count"
 MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 2**20, 2**24
-BATCH_CHARS = 2**21
+# Short fields take many times their length as Python objects, so their number is bounded too.
+BATCH_CHARS, BATCH_FIELDS = 2**21, 2**15
 # A quote that is never closed would otherwise make one field of the rest of a file.
 MAX_FIELD_CHARS = 2**28
 
@@ -146,13 +147,14 @@ def _screened_batches(
 
 
 def _batches(records: Iterable[list[str]]) -> Iterator[list[list[str]]]:
-    batch, n_chars = [], 0
+    batch, n_chars, n_fields = [], 0, 0
     for record in records:
         batch.append(record)
         n_chars += sum(map(len, record), len(record))
-        if n_chars >= BATCH_CHARS:
+        n_fields += len(record)
+        if n_chars >= BATCH_CHARS or n_fields >= BATCH_FIELDS:
             yield batch
-            batch, n_chars = [], 0
+            batch, n_chars, n_fields = [], 0, 0
     if batch:
         yield batch
 

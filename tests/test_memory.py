@@ -9,6 +9,7 @@ import pyarrow as pa
 from spanlab.functions import ragged, tokens
 from spanlab.functions.tokens import PIECE_BPE, encode_texts, load_encoder
 from spanlab.operators import features
+from spanlab.sources import csv_scan
 from spanlab.sources.csv_splits import summarize_split
 from spanlab.training import classifier
 from spanlab.training.settings import ClassifierSettings
@@ -111,3 +112,11 @@ def test_a_large_batch_of_long_prompts_is_weighed_in_little_memory():
     np.testing.assert_allclose(logits[:2], np.sqrt(1000) + np.log1p(1000) + 1)
     assert (sums[0, :1000] == 5000).all() and not sums[0, 1000:].any()
     assert peak < 16 * MB
+
+
+def test_many_short_records_are_parsed_in_little_memory(tmp_path):
+    (path := tmp_path / "scores.csv").write_text("id,a,b,c\n" + "s1,0.2,0.3,0.5\n" * 150_000)
+    whole, header = csv_scan.RecordRange(path.as_uri()), ["id", "a", "b", "c"]
+    n_records, peak = traced(lambda: sum(map(len, csv_scan._screened_batches(whole, header, None))))
+    assert n_records == 150_000
+    assert peak < 16 * MB
